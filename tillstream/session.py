@@ -1,0 +1,13 @@
+"""A Spark session for the command line. The library itself runs on any session it is given."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session. Whatever is not given comes from `spark-submit` or the cluster."""
+    builder = SparkSession.builder.appName("tillstream")
+    if master:
+        builder = builder.master(master)
+    return builder.config(map=dict(settings or {})).getOrCreate()
