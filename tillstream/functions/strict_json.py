@@ -4,6 +4,8 @@
 and reads `2` and `"2"` alike into a string. The helpers here close those gaps inside the JVM.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
@@ -19,9 +21,9 @@ _STANDARD = {
 }
 
 
-def bind(value: Column, body) -> Column:
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often the body mentions it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.transform(F.array(value), body)[0]
 
 
 def parse_object(text: Column, shape: StructType | MapType) -> Column:
@@ -30,19 +32,20 @@ def parse_object(text: Column, shape: StructType | MapType) -> Column:
     `is_exact` is true if the text is exactly one standard object and every member fits the shape.
     Otherwise `value` holds what could be read, if anything.
 
-    The text is parsed as the first of two array elements. The second carries the text's own hash,
-    so it is only found in its place if the text holds one value and nothing else.
+    The text is parsed as the middle of three array elements. The outer two carry the text's own
+    hash, so both are only found in their places if the text holds one value and nothing else.
     """
     seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
+    guard = F.concat(F.lit(f'{{"{_SEAL}":"'), seal, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"items":['), guard, F.lit(","), text, F.lit(","), guard, F.lit("]}"))
     if isinstance(shape, StructType):
         shape = StructType([*shape.fields, StructField(_SEAL, StringType())])
     schema = StructType([StructField("items", ArrayType(shape)), StructField(_FLAW, StringType())])
 
     def unwrap(parsed: Column) -> Column:
         items = parsed["items"]
-        value = F.get(items, 0)
-        is_sealed = (F.size(items) == 2) & (F.get(items, 1)[_SEAL] == seal)
+        opening, value, closing = (F.get(items, index) for index in range(3))
+        is_sealed = (F.size(items) == 3) & (opening[_SEAL] == seal) & (closing[_SEAL] == seal)
         is_exact = parsed[_FLAW].isNull() & value.isNotNull() & is_sealed
         return F.struct(value.alias("value"), is_exact.eqNullSafe(True).alias("is_exact"))
 

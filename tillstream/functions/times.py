@@ -20,7 +20,7 @@ def is_usable_time(millis: Column) -> Column:
     return millis.isNotNull() & (millis >= 0) & (millis < END_OF_TIME_MS)
 
 
-def floor_to(value: Column, step: int) -> Column:
+def floor_to(value: Column, step: int | Column) -> Column:
     """Round an integer down to a multiple of `step`, also below zero."""
     return value - F.pmod(value, F.lit(step))
 

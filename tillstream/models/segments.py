@@ -35,9 +35,11 @@ def customer_segments(
     The scaling and the segment centres are stored together in `model`, ready for new customers.
     """
     customers = materialize(describe_customers(History(spark, data_dir, policy).decisions()))
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(0))
     features = [name for name in customers.columns if name != "customer_id"]
+    point = F.struct(*features)
+    [some_differ] = customers.agg(F.min(point) < F.max(point)).first()
+    if not some_differ:
+        return customers.withColumn("segment", F.lit(0))
     steps = [
         VectorAssembler(inputCols=features, outputCol="unscaled"),
         StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.choices import first_that_applies
 from tillstream.functions.times import local_date, local_text
-from tillstream.operators.pairing import NO_LANES, Lanes, pair_events
+from tillstream.operators.pairing import Lanes, pair_events
 from tillstream.operators.validation import AUTHORIZED, has_status
 from tillstream.policy import DEFAULT_POLICY, Policy
 from tillstream.schemas import FULFILLMENT_COLUMNS, REVIEW_COLUMNS
@@ -82,7 +82,7 @@ def correlate(
     checkouts: DataFrame,
     payments: DataFrame,
     policy: Policy = DEFAULT_POLICY,
-    lanes: Lanes = NO_LANES,
+    lanes: Lanes | None = None,
 ) -> DataFrame:
     """Pair validated events and decide each pair, in batch or on streams."""
     return decide(pair_events(checkouts, payments, policy, lanes), policy)

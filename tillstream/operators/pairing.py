@@ -21,8 +21,11 @@ _NAMES_IN_PAIR = {
     PAYMENT: {"event_ts": "payment_ts", "amount": "paid_amount", "gateway": "payment_gateway"},
 }
 
-# With slices of six intervals, one checkout in three is copied into a second slice.
-_INTERVALS_PER_SLICE = 6
+# Slice widths, in match intervals. A checkout near a slice's edge is copied into the next one, so
+# narrow slices mean more copies and wide ones more comparisons that find no pair.
+_ANY_ORDER_SLICE = 6
+_HOT_ORDER_SLICE = 2
+_QUIET_ORDER_SLICE = 36
 
 _MOST_HOT_ORDERS = 500
 _LANES_PER_PARTITION = 4
@@ -56,6 +59,11 @@ class Lanes:
             lanes[kind] = {order: math.ceil(rows / size) for order, rows in busiest if rows > size}
         return cls(**lanes)
 
+    def slice_width(self) -> Column:
+        """Narrow slices for the hot orders, and wide ones for all that are known to be quiet."""
+        is_hot = F.col("order_id").isin(*self.checkout, *self.payment)
+        return F.when(is_hot, _HOT_ORDER_SLICE).otherwise(_QUIET_ORDER_SLICE).cast("long")
+
     def assign(self, events: DataFrame, kind: str) -> tuple[DataFrame, list[str]]:
         """Add the lane columns to events of one kind; also return their names."""
         names = []
@@ -73,29 +81,21 @@ class Lanes:
         return events, names
 
 
-NO_LANES = Lanes({}, {})
-
-
 def _lane_count(hot: dict[str, int]) -> Column:
     order = F.col("order_id")
     counts = F.create_map(*(F.lit(part) for entry in hot.items() for part in entry))
     return F.when(order.isin(*hot), counts[order]).otherwise(1)
 
 
-def _slice_of(millis: Column, interval_ms: int) -> Column:
-    return floor_to(millis, _INTERVALS_PER_SLICE * interval_ms)
-
-
-def _slices_between(first: Column, last: Column, interval_ms: int) -> Column:
-    step = F.lit(_INTERVALS_PER_SLICE * interval_ms).cast("long")
-    return F.explode(F.sequence(_slice_of(first, interval_ms), _slice_of(last, interval_ms), step))
+def _slices_between(first: Column, last: Column, width: int | Column) -> Column:
+    return F.explode(F.sequence(floor_to(first, width), floor_to(last, width), F.lit(width)))
 
 
 def pair_events(
     checkouts: DataFrame,
     payments: DataFrame,
     policy: Policy = DEFAULT_POLICY,
-    lanes: Lanes = NO_LANES,
+    lanes: Lanes | None = None,
 ) -> DataFrame:
     """One row for each valid checkout and valid payment of an order within the match interval.
 
@@ -105,20 +105,21 @@ def pair_events(
     On streams, events more than the grace out of order are dropped, and an event is forgotten once
     nothing that is still on time could pair with it.
     """
-    reach = policy.match_interval_ms
-    time = F.col("event_ts")
+    time, reach = F.col("event_ts"), policy.match_interval_ms
+    width = reach * (lanes.slice_width() if lanes else _ANY_ORDER_SLICE)
     shared = set(checkouts.columns) & set(payments.columns) - {"order_id"}
 
     def side(events: DataFrame, kind: str, time_slice: Column) -> tuple[DataFrame, list[str]]:
         if events.isStreaming:
             events = events.withColumn(f"{kind}_clock", event_time(time))
             events = events.withWatermark(f"{kind}_clock", duration(policy.grace_ms))
-        events, lane_names = lanes.assign(events.withColumn("time_slice", time_slice), kind)
+        events = events.withColumn("time_slice", time_slice)
+        events, lane_names = lanes.assign(events, kind) if lanes else (events, [])
         names = {name: f"{kind}_{name}" for name in sorted(shared)} | _NAMES_IN_PAIR[kind]
         return events.withColumnsRenamed(names), ["order_id", "time_slice", *lane_names]
 
-    left, key = side(checkouts, CHECKOUT, _slices_between(time - reach, time + reach, reach))
-    right, _ = side(payments, PAYMENT, _slice_of(time, reach))
+    left, key = side(checkouts, CHECKOUT, _slices_between(time - reach, time + reach, width))
+    right, _ = side(payments, PAYMENT, floor_to(time, width))
     other_key = [f"other_{name}" for name in key]
     right = right.withColumnsRenamed(dict(zip(key, other_key)))
 
@@ -149,15 +150,16 @@ def _join_with_reach(events: DataFrame, partners: DataFrame, reach: int, how: st
     reduced to such stretches. An event meets a handful of them, however busy its order is.
     """
     time, first, last = F.col("event_ts"), F.col("reach_from"), F.col("reach_to")
+    width = reach * _ANY_ORDER_SLICE
     stretches = (
         partners.groupBy(F.col("order_id").alias("other_order_id"), floor_to(time, 2 * reach))
         .agg((F.min(time) - reach).alias("reach_from"), (F.max(time) + reach).alias("reach_to"))
         .select("other_order_id", first, last)
-        .withColumn("time_slice", _slices_between(first, last, reach))
+        .withColumn("time_slice", _slices_between(first, last, width))
     )
     condition = [
         F.col("order_id") == F.col("other_order_id"),
-        _slice_of(time, reach) == F.col("time_slice"),
+        floor_to(time, width) == F.col("time_slice"),
         time.between(first, last),
     ]
     return events.join(stretches, condition, how)

@@ -1,5 +1,8 @@
 """A set of streaming queries that share an output folder and are started and stopped together."""
 
+import math
+import threading
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -27,6 +30,9 @@ _DEFAULT_SETTINGS = {
 
 _POLL_SECONDS = 0.05
 
+# Keeps flows in different threads from taking each other's settings for the session's own.
+_settings_lock = threading.Lock()
+
 
 class Flow:
     """Named streaming stages, each with a stored output and a checkpoint of its own.
@@ -54,7 +60,8 @@ class Flow:
         self.queries: dict[str, StreamingQuery] = {}
         self.tables: dict[str, Table] = {}
         self._trigger_seconds = trigger_seconds
-        self._settings = _default_settings(spark) | dict(settings or {})
+        with _settings_lock:
+            self._settings = _default_settings(spark) | dict(settings or {})
 
     @property
     def state_partitions(self) -> int:
@@ -88,7 +95,7 @@ class Flow:
         else:
             writer = writer.trigger(processingTime=f"{self._trigger_seconds} seconds")
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-        with _session_settings(self.spark, self._settings):
+        with _settings_lock, _session_settings(self.spark, self._settings):
             self.queries[name] = writer.start()
         if table is not None:
             self.tables[name] = table
@@ -127,11 +134,13 @@ class Flow:
             else:
                 query.processAllAvailable()
 
-    def wait(self) -> None:
-        """Wait for the stages to end. Raises as soon as one of them fails."""
+    def wait(self, seconds: float = math.inf) -> bool:
+        """Wait for the stages to end; false if time runs out. Raises as soon as one fails."""
+        deadline = time.monotonic() + seconds
         running = list(self.queries.values())
-        while running:
+        while running and time.monotonic() < deadline:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        return not running
 
     def stop(self) -> None:
         for query in self.queries.values():

@@ -89,6 +89,9 @@ def health_of(
 
     A join's watermark follows its slower input. Event time counts as stalled if one input brought
     nothing while another ran more than `stall_after_ms` ahead: state then grows without end.
+
+    The figures are Spark's own. In the join, an event that was copied to a second time slice or to
+    several lanes counts once for each copy in `state_rows` and `late_rows_dropped`.
     """
     spark = flow.spark
     progress = {name: query.recentProgress for name, query in flow.queries.items()}
