@@ -84,8 +84,9 @@ def write_awkward_shop(folder: Path, seed: int = 7, size: int = 700) -> str:
         )
         for _ in range(size)
     ]
+    verdicts = [True, False, False, None]
     labels = [
-        {"payment_id": f"p{draw.randrange(size + 50)}", "is_fraud": pick([True, False, False, None])}
+        {"payment_id": f"p{draw.randrange(size + 50)}", "is_fraud": pick(verdicts)}
         for _ in range(size)
     ]
     checkouts = spoiled(checkouts)

@@ -32,7 +32,7 @@ def decode(payload: str | None, kind: str) -> dict | str:
             event[field.name] = value
         elif declared == "string":
             event[field.name] = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-        elif declared == "double" and type(value) in (int, float) and math.isfinite(float(str(value))):
+        elif declared == "double" and _is_finite_number(value):
             event[field.name] = float(value)
         elif declared != "double" and type(value) is int and _fits(value, _INTEGER_BITS[declared]):
             event[field.name] = value
@@ -42,6 +42,10 @@ def decode(payload: str | None, kind: str) -> dict | str:
     return event if is_timed else "TIMESTAMP_ERROR"
 
 
+def _is_finite_number(value: object) -> bool:
+    return type(value) in (int, float) and math.isfinite(float(str(value)))
+
+
 def _fits(value: int, bits: int) -> bool:
     return -(2 ** (bits - 1)) <= value < 2 ** (bits - 1)
 

@@ -28,7 +28,7 @@ from tillstream.plans.backfill import rebuild_outputs
 from tillstream.sources import kafka
 from tillstream.sources.filesystem import Location
 from tillstream.sources.inputs import Inputs
-from tillstream.sources.tables import ResultTable
+from tillstream.sources.tables import ResultTable, Table
 from tillstream.streaming import consumers, stages
 from tillstream.streaming.application import OUTPUT_AMOUNTS, TOPIC_ENCODERS, start_application
 from tillstream.streaming.correlation import DEFAULT_REPLAY_START
@@ -63,7 +63,7 @@ def test_stream_and_batch_store_the_same_outputs_and_reruns_change_nothing(spark
         streamed = rows_of(
             consumers.outcome_snapshot(spark, live)
             if is_table
-            else spark.read.parquet(f"{live}/{name}")
+            else Table(Location(spark, live) / name).read()
         )
         assert_same_rows(streamed, rows_of(ResultTable(batch / name).read()))
         if name != schemas.ERROR_LOG:
@@ -75,7 +75,7 @@ def test_stream_and_batch_store_the_same_outputs_and_reruns_change_nothing(spark
 
 def test_live_application_handles_new_messages_until_it_is_stopped(spark, tmp_path):
     source = tmp_path / "in"
-    streams = Inputs(spark, deliver(source, checkout_messages=[message(checkout())]), streaming=True)
+    streams = Inputs(spark, deliver(source, checkout_messages=[message(checkout())])).as_streams()
     with Flow(spark, str(tmp_path / "out"), trigger_seconds=0.2) as flow:
         start_application(flow, {kind: streams.messages(kind) for kind in schemas.EVENT_KINDS})
         deliver(source, payment_messages=[message("made-up junk"), message(payment())])

@@ -22,7 +22,7 @@ from tests.support import (
 from tillstream.jobs import JOBS
 from tillstream.operators import running as scans
 from tillstream.operators.groups import splittable_join
-from tillstream.operators.pairing import Lanes, pair_events
+from tillstream.operators.pairing import Lanes, busiest_orders, lanes_for, pair_events
 from tillstream.plans.history import History
 
 
@@ -79,7 +79,8 @@ def test_lanes_spread_hot_orders_without_changing_the_pairs(spark):
 
     checkouts = events("checkout_events", checkout, "c")
     payments = events("payment_events", payment, "p")
-    lanes = Lanes.measure(checkouts, payments, partitions=8)
+    profiles = (side.agg(busiest_orders(), F.count("*")).first() for side in (checkouts, payments))
+    lanes = Lanes(*(lanes_for(*profile, partitions=8) for profile in profiles))
     assert (set(lanes.checkout), set(lanes.payment)) == ({"both", "c"}, {"both", "p"})
     ids = ("checkout_event_id", "payment_event_id")
     assert values(pair_events(checkouts, payments, lanes=lanes), *ids) == values(
@@ -128,7 +129,8 @@ def first_come_first_served(data_dir: str) -> list[dict]:
 
 
 def test_one_to_one_matching_equals_walking_each_order(spark, shop):
-    assert_same_rows(rows_of(JOBS["one_to_one_matching"](spark, shop)), first_come_first_served(shop))
+    matches = rows_of(JOBS["one_to_one_matching"](spark, shop))
+    assert_same_rows(matches, first_come_first_served(shop))
 
 
 @pytest.mark.parametrize("payments_per_checkout", [0.5, 1, 2])
@@ -143,7 +145,8 @@ def test_one_to_one_matching_carries_the_queue_across_tasks(
     write_awkward_shop(tmp_path, size=150)
     data = deliver(
         tmp_path,
-        checkout_events=[checkout("long", at) for at in times(400)],
-        payment_events=[payment("long", at) for at in times(400 * payments_per_checkout)],
+        checkout_events=[checkout("long", at) for at in times(800)],
+        payment_events=[payment("long", at) for at in times(800 * payments_per_checkout)],
     )
-    assert_same_rows(rows_of(JOBS["one_to_one_matching"](spark, data)), first_come_first_served(data))
+    matches = rows_of(JOBS["one_to_one_matching"](spark, data))
+    assert_same_rows(matches, first_come_first_served(data))

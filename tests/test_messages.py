@@ -134,7 +134,7 @@ def test_published_events_read_back_unchanged(spark, shop, tmp_path):
         for record, event in zip(records, parsed):
             assert list(event) == EVENT_SCHEMAS[kind].names
             assert record["record_key"] is None
-            assert (record["event_id"], record["event_ts"]) == (event["event_id"], event["event_ts"])
+            assert all(record[name] == event[name] for name in ("event_id", "event_ts"))
         quarantined = spark.read.parquet(f"{tmp_path}/unpublishable_{kind}s").count()
         assert quarantined == len(events) - len(fit) > 0
 

@@ -106,7 +106,8 @@ def test_latency_model_beats_the_median(trained, big_shop):
     median = (pairs.payment_ts - pairs.checkout_ts)[pairs.checkout_ts < CUT].median()
     actual = result.payment_latency_ms
     assert len(result) == (pairs.checkout_ts >= CUT).sum()
-    assert (actual - result.predicted_latency_ms).abs().mean() < 0.75 * (actual - median).abs().mean()
+    error = (actual - result.predicted_latency_ms).abs().mean()
+    assert error < 0.75 * (actual - median).abs().mean()
 
 
 def test_forecast_beats_each_citys_mean(trained, big_shop):
@@ -114,7 +115,8 @@ def test_forecast_beats_each_citys_mean(trained, big_shop):
     windows = pd.DataFrame(sql_rows("payment_outcomes_5_minute", big_shop))
     past = windows[windows.window_start < CUT]
     flat = result.shipping_city.map(past.groupby("shipping_city").order_count.sum() / 264)
-    hourly = windows.groupby(["shipping_city", windows.window_start // HOUR * HOUR]).order_count.sum()
+    hour_starts = windows.window_start // HOUR * HOUR
+    hourly = windows.groupby(["shipping_city", hour_starts]).order_count.sum()
     keys = list(zip(result.shipping_city, result.hour_start))
     assert len(set(keys)) == len(keys) == 72 * past.shipping_city.nunique()
     assert list(result.actual_count) == [hourly.get(key, 0) for key in keys]

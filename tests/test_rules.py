@@ -84,7 +84,8 @@ def test_value_band_goes_by_the_net_before_rounding(spark):
 def test_codes_are_upper_cased_but_not_trimmed(spark):
     events = [checkout(category=" straße", customer_tier=None, shipping_city="süd")]
     valid = validate(frame(spark, "checkout_events", events), "checkout")
-    assert values(valid, "category", "customer_tier", "shipping_city") == [(" STRASSE", None, "süd")]
+    codes = values(valid, "category", "customer_tier", "shipping_city")
+    assert codes == [(" STRASSE", None, "süd")]
 
 
 def test_first_failing_rule_decides_and_routes(spark):
@@ -101,10 +102,14 @@ def test_first_failing_rule_decides_and_routes(spark):
     ]
     payments = [payment(payment_id=str(n), **changes) for n, (changes, *_) in enumerate(cases)]
     decisions = decided(spark, [checkout()], payments)
-    shown = ("payment_id", "next_action")
-    assert [row[1] for row in values(decisions, "payment_id", "decision")] == [c[1] for c in cases]
-    assert [row[1] for row in values(route_to_fulfillment(decisions), *shown)] == [cases[0][2]]
-    assert [row[1] for row in values(route_to_review(decisions), *shown)] == [c[2] for c in cases[1:]]
+    _, verdicts, actions = zip(*cases)
+
+    def by_payment(rows, column):
+        return tuple(value for _, value in values(rows, "payment_id", column))
+
+    assert by_payment(decisions, "decision") == verdicts
+    assert by_payment(route_to_fulfillment(decisions), "next_action") == actions[:1]
+    assert by_payment(route_to_review(decisions), "next_action") == actions[1:]
 
 
 def test_interval_includes_both_ends_and_either_order(spark):

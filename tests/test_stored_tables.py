@@ -25,8 +25,9 @@ def folder(spark, tmp_path) -> Location:
 
 def test_commit_happens_once_and_a_failed_one_leaves_no_trace(spark, folder):
     table = VersionedTable(folder)
+    failing = spark.range(3).withColumn("id", F.raise_error("made-up failure").cast("long"))
     with pytest.raises(Exception, match="made-up failure"):
-        table.commit(1, spark.range(3).select(F.raise_error("made-up failure").cast("long").alias("id")))
+        table.commit(1, failing)
     assert (table.versions(), table.read().count()) == ([], 0)
     assert table.commit(1, spark.range(2))
     assert not table.commit(1, spark.range(5))
@@ -61,9 +62,10 @@ def test_day_that_is_redone_without_rows_becomes_empty(spark, folder):
 
 
 def test_redoing_a_day_finds_pairs_across_midnight_and_touches_no_other(spark, tmp_path, folder):
+    before_midnight = MIDNIGHT_IN_INDIA - 10 * MINUTE
     data = deliver(
         tmp_path / "in",
-        checkout_events=[checkout("day_1"), checkout("spanning", at=MIDNIGHT_IN_INDIA - 10 * MINUTE)],
+        checkout_events=[checkout("day_1"), checkout("spanning", at=before_midnight)],
         payment_events=[payment("day_1"), payment("spanning", at=MIDNIGHT_IN_INDIA)],
     )
     JOBS["decisions_backfill"](spark, data, folder.path)

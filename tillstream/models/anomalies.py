@@ -46,8 +46,8 @@ def count_windows(outcomes: DataFrame) -> DataFrame:
 
 
 def _slot(policy: Policy) -> Column:
-    minutes = local_time_of_day(F.col("window_start"), policy.time_zone)
-    return F.floor(minutes / _SLOT_MS).alias("slot")
+    time_of_day = local_time_of_day(F.col("window_start"), policy.time_zone)
+    return F.floor(time_of_day / _SLOT_MS).alias("slot")
 
 
 def _day(policy: Policy) -> Column:
@@ -62,7 +62,7 @@ def _opening_hours(windows: DataFrame, policy: Policy) -> DataFrame:
 
 
 def learn_normal(windows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """For each city and half-hour `slot` of the day: the `expected_count` and each decision's share.
+    """Per city and half-hour `slot` of the day: the `expected_count` and each decision's share.
 
     Given three days or more, the volume leaves out the slot's busiest day, so that one spike does
     not become part of what is normal.
@@ -166,7 +166,7 @@ def unusual_outcome_windows(
     policy: Policy = DEFAULT_POLICY,
     sensitivity: Sensitivity = Sensitivity(),
 ) -> DataFrame:
-    """Learn each city's normal volume and decision mix by time of day, and flag windows that differ.
+    """Learn each city's normal volume and decision mix by time of day, and flag odd windows.
 
     What was learned is stored in `normal_outcomes`; `flag_windows` can apply it to the live table.
     """

@@ -154,7 +154,7 @@ def payment_latency_model(
     def learner(size: int) -> Estimator:
         # The Huber loss keeps the few payments that precede their checkout from pulling the fit.
         return LinearRegression(
-            loss="huber", regParam=3 / size, standardization=False, maxIter=40, tol=1e-5
+            loss="huber", regParam=3 / size, standardization=False, maxIter=20
         )
 
     scored = fit_and_apply(training, fresh, categories(*traits), learner, folder)

@@ -1,4 +1,4 @@
-"""What the predictive models share: features, training on the past, storage and held-out quality."""
+"""What the predictive models share: features, training, storage and held-out quality."""
 
 import logging
 from collections.abc import Callable, Iterable, Mapping
@@ -95,7 +95,7 @@ def with_probability(
     def learner(size: int) -> Estimator:
         # A fixed prior on the weights: it steadies rare categories and fades as the data grow.
         return LogisticRegression(
-            family="binomial", regParam=3 / size, standardization=False, maxIter=40, tol=1e-5
+            family="binomial", regParam=3 / size, standardization=False, maxIter=20
         )
 
     labelled = training.withColumn("label", F.col(label).cast("double"))
@@ -113,6 +113,7 @@ def roc_areas(scored: DataFrame, label: str, scores: list[str]) -> DataFrame:
     positives, negatives = F.col("positives"), F.col("negatives")
     up_to_here = Window.partitionBy("score_name").orderBy("bin")
     outranked = F.sum(negatives).over(up_to_here) - negatives / 2
+    comparisons = F.sum(positives).cast("double") * F.sum(negatives)
     return (
         scored.unpivot([label], scores, "score_name", "score")
         .groupBy("score_name", F.round(F.col("score") * _SCORE_BINS).alias("bin"))
@@ -122,7 +123,7 @@ def roc_areas(scored: DataFrame, label: str, scores: list[str]) -> DataFrame:
         .agg(
             F.sum(positives).alias("positive_rows"),
             F.sum(negatives).alias("negative_rows"),
-            F.try_divide(F.sum("wins"), 1.0 * F.sum(positives) * F.sum(negatives)).alias("roc_area"),
+            F.try_divide(F.sum("wins"), comparisons).alias("roc_area"),
         )
     )
 

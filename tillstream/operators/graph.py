@@ -20,9 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` of an edge, the `root` that its whole component shares.
 
     Each pass merges every node into the neighbour with the lowest random draw, which shrinks the
-    graph by a constant factor, so even a long chain takes a logarithmic number of passes (randomised
-    contraction; Bögeholz, Brand and Todor, ICDE 2020). Before that, every task flattens the paths
-    among its own edges, as a combiner would.
+    graph by a constant factor, so even a long chain takes a logarithmic number of passes
+    (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020). Before that, every task
+    flattens the paths among its own edges, as a combiner would.
 
     `lineage` traces a node's merges down from the root. Sorting by it keeps neighbours together.
     """

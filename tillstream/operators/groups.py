@@ -47,10 +47,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]
 
 
 def splittable_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Inner-join `rows` to a table that was just aggregated by `key`, mentioning each only once.
+    """Inner-join `rows` to a table that was just aggregated by an integer `key`.
 
-    Joining on a wrapped key makes Spark shuffle both sides afresh, which is the only form of join
-    in which adaptive execution splits a hot key. It suits loops, where `lookup` would be heavy.
+    Joining on the key's complement makes Spark shuffle both sides afresh, the only form of join in
+    which adaptive execution splits a hot key. It suits loops, where `lookup` would be heavy.
     """
-    wrapped = table.withColumn("wrapped_key", F.array(key)).drop(key)
-    return rows.join(wrapped, F.array(key) == F.col("wrapped_key")).drop("wrapped_key")
+    complement = F.bitwise_not(key)
+    flipped = table.withColumn("complement", complement).drop(key)
+    return rows.join(flipped, complement == F.col("complement")).drop("complement")

@@ -27,7 +27,8 @@ def compose_clamps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         stride = 1
         while (rows := np.flatnonzero(earlier >= stride)).size:
             bounds = low[rows], high[rows]
-            low[rows], high[rows] = low[rows - stride].clip(*bounds), high[rows - stride].clip(*bounds)
+            low[rows] = low[rows - stride].clip(*bounds)
+            high[rows] = high[rows - stride].clip(*bounds)
             stride *= 2
         carried = (low[-1], high[-1])
         yield batch.assign(low=low[1:], high=high[1:])

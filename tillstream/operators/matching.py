@@ -1,6 +1,4 @@
-"""Choosing one partner per event, where plain pairing would give every combination."""
-
-from collections.abc import Sequence
+"""First-come-first-served matching, in which every event is used at most once."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,75 +6,83 @@ from pyspark.sql import functions as F
 from tillstream.functions.choices import sort_key
 from tillstream.operators import kernels
 from tillstream.operators.groups import stack
-from tillstream.operators.running import (
-    INSTANT,
-    SEGMENT,
-    Reach,
-    Running,
-    as_of,
-    in_range_segments,
-    running,
-)
+from tillstream.operators.pairing import paired
+from tillstream.operators.running import INSTANT, SEGMENT, Running, in_range_segments, running
 from tillstream.policy import DEFAULT_POLICY, Policy
 from tillstream.sources.workspace import materialize
 
-# What happens at one instant of an order's queue of payments, in this order.
-_OFFERED, _CLAIMED, _EXPIRED = range(3)
+# The steps of an order's queue, as match intervals from the event's time. At one instant they
+# happen in this order.
+_OFFERED, _CLAIMED, _EXPIRED = -1, 0, 1
 
 
-def with_nearest_checkout(
-    payments: DataFrame,
+def match_in_order(
     checkouts: DataFrame,
+    payments: DataFrame,
     policy: Policy = DEFAULT_POLICY,
-    ties_by: Sequence[str] = (),
+    most_events_walked: int = 1000,
 ) -> DataFrame:
-    """Add to each payment its order's `nearest` checkout, at any distance, without forming pairs.
+    """Give each distinct checkout, oldest first, the oldest free payment within the interval.
+
+    Orders of up to `most_events_walked` events are walked one by one. Larger ones get the same
+    result from a scan that is spread over the cluster.
 
-    `nearest` is a struct of the checkout's `event_ts` and `ties_by` columns, or null. Ties go to
-    the earlier checkout and then to the smallest by `ties_by`. `candidate_count` is the number of
-    checkouts within the match interval.
+    Returns `order_id`, `checkout_ts`, `checkout_event_id`, `payment_ts` and `payment_event_id`.
     """
-    time, reach = F.col("event_ts"), policy.match_interval_ms
-    checkout = F.when(F.col("change") == 0, sort_key(["event_ts", *ties_by]))
-    marks = checkouts.select(
-        "*",
-        F.stack(F.lit(3), time, F.lit(0), time - reach, F.lit(1), time + reach + 1, F.lit(-1)).alias(
-            INSTANT, "change"
-        ),
-    ).withColumn("checkout", checkout)
-    latest_first = F.when(F.col("change") == 0, F.struct((-time).alias("age"), "checkout"))
-    located = as_of(
-        payments,
-        time,
-        marks,
-        ["order_id"],
-        behind=Running(F.min, latest_first, Reach.UP_TO),
-        ahead=Running(F.min, F.col("checkout"), Reach.FROM),
-        candidate_count=Running(F.sum, F.col("change")),
+    sides = {True: checkouts, False: paired(payments, checkouts, policy)}
+    events = materialize(
+        stack(
+            rows.select("order_id", "event_ts", "event_id", F.lit(is_checkout).alias("is_checkout"))
+            for is_checkout, rows in sides.items()
+        ).distinct()
+    )
+    large = events.groupBy("order_id").count().where(F.col("count") > most_events_walked)
+    if large.isEmpty():
+        return _walk(events, policy.match_interval_ms)
+    large = materialize(large)
+    return stack(
+        match(events.join(large, "order_id", how), policy.match_interval_ms)
+        for match, how in [(_walk, "left_anti"), (_scan, "left_semi")]
     )
-    behind, ahead = F.col("behind.checkout"), F.col("ahead")
-    is_ahead_closer = ahead["event_ts"] - time < time - behind["event_ts"]
-    return located.withColumns(
-        {
-            "nearest": F.when(behind.isNull() | is_ahead_closer, ahead).otherwise(behind),
-            "candidate_count": F.coalesce("candidate_count", F.lit(0)),
-        }
-    ).drop("behind", "ahead")
 
 
-def match_in_order(
-    checkouts: DataFrame, payments: DataFrame, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Give each distinct checkout, oldest first, the oldest free payment within the interval.
+def _walk(events: DataFrame, reach: int) -> DataFrame:
+    """Match orders of bounded size, by folding over each order's sorted checkouts."""
+    event, is_checkout = sort_key(["event_ts", "event_id"]), F.col("is_checkout")
+    orders = events.groupBy("order_id").agg(
+        F.sort_array(F.collect_list(F.when(is_checkout, event))).alias("checkout"),
+        F.sort_array(F.collect_list(F.when(~is_checkout, event))).alias("free"),
+    )
+
+    def take(state: Column, checkout: Column) -> Column:
+        time = checkout["event_ts"]
+        free = F.filter(state["free"], lambda payment: payment["event_ts"] >= time - reach)
+        is_taken = F.get(free, 0)["event_ts"] <= time + reach
+        return F.struct(
+            F.slice(free, F.when(is_taken, 2).otherwise(1), F.size(state["free"])).alias("free"),
+            F.array_append(state["taken"], F.when(is_taken, F.get(free, 0))).alias("taken"),
+        )
+
+    start = F.struct("free", F.slice("free", 1, 0).alias("taken"))
+    taken = F.aggregate("checkout", start, take)["taken"].alias("payment")
+    return orders.select("order_id", F.inline(F.arrays_zip("checkout", taken))).select(
+        "order_id",
+        F.col("checkout.event_ts").alias("checkout_ts"),
+        F.col("checkout.event_id").alias("checkout_event_id"),
+        F.col("payment.event_ts").alias("payment_ts"),
+        F.col("payment.event_id").alias("payment_event_id"),
+    )
+
+
+def _scan(events: DataFrame, reach: int) -> DataFrame:
+    """Match orders of any size, without a task that sees a whole order.
 
     An order's payments form a queue: each is offered one interval before its time and expires one
     interval after. If `gone` payments were taken or expired before a checkout, then afterwards
     `min(max(gone, expired) + 1, offered)` are. Less the checkout's own number, that step is a
-    clamp to a range, and clamps compose. So the queue needs no task that walks a whole order.
-
-    Returns `order_id`, `checkout_ts`, `checkout_event_id`, `payment_ts` and `payment_event_id`.
+    clamp to a range, and clamps compose, so the steps can be combined segment by segment.
     """
-    queue = materialize(_queue_events(checkouts, payments, policy.match_interval_ms))
+    queue = materialize(_queue_events(events, reach))
     number = F.col("claimed")
     claims = queue.where(F.col("step") == _CLAIMED).withColumns(
         {
@@ -102,18 +108,13 @@ def match_in_order(
     return choices.join(offers, ["order_id", "position"], "left").drop("position")
 
 
-def _queue_events(checkouts: DataFrame, payments: DataFrame, reach: int) -> DataFrame:
+def _queue_events(events: DataFrame, reach: int) -> DataFrame:
     """Offers and claims in queue order, with the counts offered, claimed and expired so far."""
-    time, step = F.col("event_ts"), F.col("step")
-    identity = ["order_id", "event_ts", "event_id"]
-    offer_and_expiry = F.stack(F.lit(2), time - reach, F.lit(_OFFERED), time + reach, F.lit(_EXPIRED))
-    claim = [time.alias(INSTANT), F.lit(_CLAIMED).alias("step")]
-    events = stack(
-        [
-            checkouts.select(*identity).distinct().select("*", *claim),
-            payments.select(*identity).distinct().select("*", offer_and_expiry.alias(INSTANT, "step")),
-        ]
-    ).withColumn("has_no_id", F.isnull("event_id"))
+    step = F.col("step")
+    steps = F.when(F.col("is_checkout"), F.lit([_CLAIMED])).otherwise(F.lit([_OFFERED, _EXPIRED]))
+    events = events.withColumn("step", F.explode(steps)).withColumns(
+        {INSTANT: F.col("event_ts") + step.cast("long") * reach, "has_no_id": F.isnull("event_id")}
+    )
 
     def count_of(kind: int) -> Running:
         return Running(F.sum, (step == kind).cast("long"))
@@ -127,7 +128,7 @@ def _queue_events(checkouts: DataFrame, payments: DataFrame, reach: int) -> Data
         claimed=count_of(_CLAIMED),
         expired=count_of(_EXPIRED),
     )
-    return counted.where(step != _EXPIRED).drop(INSTANT, "has_no_id")
+    return counted.where(step != _EXPIRED).drop(INSTANT, "has_no_id", "is_checkout")
 
 
 def _compose(clamps: DataFrame, group: list[str]) -> DataFrame:

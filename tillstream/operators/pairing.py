@@ -7,6 +7,7 @@ hot orders are dealt out over `Lanes`.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,7 @@ _NAMES_IN_PAIR = {
 
 # Slice widths, in match intervals. A checkout near a slice's edge is copied into the next one, so
 # narrow slices mean more copies and wide ones more comparisons that find no pair.
-_ANY_ORDER_SLICE = 6
+ANY_ORDER_SLICE = 6
 _HOT_ORDER_SLICE = 2
 _QUIET_ORDER_SLICE = 36
 
@@ -43,22 +44,6 @@ class Lanes:
     checkout: dict[str, int]
     payment: dict[str, int]
 
-    @classmethod
-    def measure(cls, checkouts: DataFrame, payments: DataFrame, partitions: int) -> "Lanes":
-        """Size the lanes from stored events, in one pass with a fixed-size sketch per feed."""
-
-        def profile(events: DataFrame, kind: str) -> DataFrame:
-            return events.where(F.col("order_id").isNotNull()).agg(
-                F.lit(kind), F.count("*"), F.expr(f"approx_top_k(order_id, {_MOST_HOT_ORDERS})")
-            )
-
-        lanes = {}
-        profiles = profile(checkouts, CHECKOUT).union(profile(payments, PAYMENT))
-        for kind, total, busiest in profiles.collect():
-            size = max(total / (partitions * _LANES_PER_PARTITION), _LEAST_ROWS_PER_LANE)
-            lanes[kind] = {order: math.ceil(rows / size) for order, rows in busiest if rows > size}
-        return cls(**lanes)
-
     def slice_width(self) -> Column:
         """Narrow slices for the hot orders, and wide ones for all that are known to be quiet."""
         is_hot = F.col("order_id").isin(*self.checkout, *self.payment)
@@ -81,13 +66,25 @@ class Lanes:
         return events, names
 
 
+def busiest_orders() -> Column:
+    """Aggregate: the most frequent order ids with their row counts, from a fixed-size sketch."""
+    return F.expr(f"approx_top_k(order_id, {_MOST_HOT_ORDERS})")
+
+
+def lanes_for(busiest: Iterable[tuple[str, int]], total: int, partitions: int) -> dict[str, int]:
+    """Lanes for one feed, such that none holds more than a fraction of a partition's fair share."""
+    size = max(total / (partitions * _LANES_PER_PARTITION), _LEAST_ROWS_PER_LANE)
+    return {order: math.ceil(rows / size) for order, rows in busiest if rows > size}
+
+
 def _lane_count(hot: dict[str, int]) -> Column:
     order = F.col("order_id")
     counts = F.create_map(*(F.lit(part) for entry in hot.items() for part in entry))
     return F.when(order.isin(*hot), counts[order]).otherwise(1)
 
 
-def _slices_between(first: Column, last: Column, width: int | Column) -> Column:
+def slices_between(first: Column, last: Column, width: int | Column) -> Column:
+    """Generates a row for the start of each slice of time that a span touches."""
     return F.explode(F.sequence(floor_to(first, width), floor_to(last, width), F.lit(width)))
 
 
@@ -106,7 +103,7 @@ def pair_events(
     nothing that is still on time could pair with it.
     """
     time, reach = F.col("event_ts"), policy.match_interval_ms
-    width = reach * (lanes.slice_width() if lanes else _ANY_ORDER_SLICE)
+    width = reach * (lanes.slice_width() if lanes else ANY_ORDER_SLICE)
     shared = set(checkouts.columns) & set(payments.columns) - {"order_id"}
 
     def side(events: DataFrame, kind: str, time_slice: Column) -> tuple[DataFrame, list[str]]:
@@ -118,7 +115,7 @@ def pair_events(
         names = {name: f"{kind}_{name}" for name in sorted(shared)} | _NAMES_IN_PAIR[kind]
         return events.withColumnsRenamed(names), ["order_id", "time_slice", *lane_names]
 
-    left, key = side(checkouts, CHECKOUT, _slices_between(time - reach, time + reach, width))
+    left, key = side(checkouts, CHECKOUT, slices_between(time - reach, time + reach, width))
     right, _ = side(payments, PAYMENT, floor_to(time, width))
     other_key = [f"other_{name}" for name in key]
     right = right.withColumnsRenamed(dict(zip(key, other_key)))
@@ -150,12 +147,12 @@ def _join_with_reach(events: DataFrame, partners: DataFrame, reach: int, how: st
     reduced to such stretches. An event meets a handful of them, however busy its order is.
     """
     time, first, last = F.col("event_ts"), F.col("reach_from"), F.col("reach_to")
-    width = reach * _ANY_ORDER_SLICE
+    width = reach * ANY_ORDER_SLICE
     stretches = (
         partners.groupBy(F.col("order_id").alias("other_order_id"), floor_to(time, 2 * reach))
         .agg((F.min(time) - reach).alias("reach_from"), (F.max(time) + reach).alias("reach_to"))
         .select("other_order_id", first, last)
-        .withColumn("time_slice", _slices_between(first, last, width))
+        .withColumn("time_slice", slices_between(first, last, width))
     )
     condition = [
         F.col("order_id") == F.col("other_order_id"),

@@ -69,18 +69,17 @@ def running(
     `segmented` comes from `in_time_segments` or `in_range_segments`. Null is a key like any other.
     """
 
-    def frame(group: list[str], lead: list[Column], order: Sequence[str], reach: Reach) -> WindowSpec:
+    def frame(group: list[str], order: Sequence[str], reach: Reach, *lead: Column) -> WindowSpec:
         direction = F.desc if reach.looks_ahead else F.asc
         window = Window.partitionBy(*group).orderBy(*lead, *map(direction, order))
         return window.rowsBetween(Window.unboundedPreceding, 0 if reach.is_inclusive else -1)
 
     def across_segments(name: str, measure: Running) -> Column:
         reach = Reach.AFTER if measure.reach.looks_ahead else Reach.BEFORE
-        return measure.aggregate(name).over(frame([*key], [], [SEGMENT], reach))
+        return measure.aggregate(name).over(frame([*key], [SEGMENT], reach))
 
     def within_segment(name: str, measure: Running) -> Column:
-        carry_first = [F.desc("is_carry")]
-        window = frame([*key, SEGMENT], carry_first, order_by, measure.reach)
+        window = frame([*key, SEGMENT], order_by, measure.reach, F.desc("is_carry"))
         return measure.aggregate(name).over(window)
 
     rows = segmented.withColumns({name: measure.value for name, measure in measures.items()})
@@ -89,9 +88,10 @@ def running(
         .agg(*(measure.aggregate(name).alias(name) for name, measure in measures.items()))
         .withColumns({name: across_segments(name, measure) for name, measure in measures.items()})
         .dropna(how="all", subset=list(measures))
+        .withColumn("is_carry", F.lit(True))
     )
     return (
-        stack([rows.withColumn("is_carry", F.lit(False)), carries.withColumn("is_carry", F.lit(True))])
+        stack([rows.withColumn("is_carry", F.lit(False)), carries])
         .withColumns({name: within_segment(name, measure) for name, measure in measures.items()})
         .where(~F.col("is_carry"))
         .drop("is_carry")

@@ -33,5 +33,6 @@ def _with_dependencies(name: str) -> list[str]:
 
 def statement(name: str) -> str:
     """A complete query over the input tables, which must exist as views under their names."""
-    parts = ",\n".join(f"{part} AS MATERIALIZED (\n{_texts()[part]})" for part in _with_dependencies(name))
+    names = _with_dependencies(name)
+    parts = ",\n".join(f"{part} AS MATERIALIZED (\n{_texts()[part]})" for part in names)
     return f"WITH {parts}\nSELECT * FROM {name}"

@@ -1,6 +1,7 @@
 -- uses: checkouts, payments, decisions
 SELECT order_id,
-       CASE WHEN order_id IN (SELECT order_id FROM decisions WHERE is_fulfillment_ready) THEN 'READY'
+       CASE WHEN order_id IN (SELECT order_id FROM decisions WHERE is_fulfillment_ready)
+                THEN 'READY'
             WHEN order_id IN (SELECT order_id FROM decisions) THEN 'IN_REVIEW'
             WHEN payment_count = 0 THEN 'AWAITING_PAYMENT'
             WHEN checkout_count = 0 THEN 'AWAITING_CHECKOUT'

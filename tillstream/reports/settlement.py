@@ -7,7 +7,8 @@ from tillstream.functions.choices import first_that_applies
 from tillstream.functions.money import exact_difference, exact_sum
 from tillstream.operators.decisions import decision_time, next_action, verdict
 from tillstream.operators.groups import lookup, stack
-from tillstream.operators.matching import match_in_order, with_nearest_checkout
+from tillstream.operators.matching import match_in_order
+from tillstream.operators.nearest import with_nearest_partner
 from tillstream.operators.running import numbered
 from tillstream.operators.validation import AUTHORIZED, FAILED, has_status
 from tillstream.plans.history import History
@@ -82,13 +83,13 @@ def nearest_checkout_match(
 ) -> DataFrame:
     """Decide each payment once, against its closest checkout, so resubmissions do not multiply."""
     history = History(spark, data_dir, policy)
-    located = with_nearest_checkout(
+    located = with_nearest_partner(
         history.payments(),
         history.checkouts(),
-        policy,
+        policy.match_interval_ms,
         ties_by=["expected_amount", "currency", "event_id"],
     )
-    pairs = located.where(F.col("candidate_count") > 0).withColumns(
+    pairs = located.withColumns(
         {
             "checkout_event_id": F.col("nearest.event_id"),
             "checkout_ts": F.col("nearest.event_ts"),

@@ -1,7 +1,8 @@
 -- Every row of both feeds with whether it is readable, valid and paired.
 -- uses: judged_checkouts, judged_payments
 WITH events AS (
-    SELECT 'checkout' AS event_kind, event_id, order_id, event_ts, received_at, is_readable, is_valid
+    SELECT 'checkout' AS event_kind, event_id, order_id, event_ts, received_at,
+           is_readable, is_valid
     FROM judged_checkouts
     UNION ALL
     SELECT 'payment', event_id, order_id, event_ts, received_at, is_readable, is_valid

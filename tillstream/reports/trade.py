@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import floor_to, local_date
 from tillstream.operators import decisions as rules
 from tillstream.operators.groups import stack
+from tillstream.operators.nearest import with_surrounding_times
 from tillstream.operators.pricing import TIER_RATES, with_catalogue
-from tillstream.operators.running import INSTANT, Reach, Running, as_of, in_time_segments, running
+from tillstream.operators.running import INSTANT, Reach, Running, in_time_segments, running
 from tillstream.operators.validation import AUTHORIZED, has_status
 from tillstream.plans.history import History
 from tillstream.policy import DEFAULT_POLICY, Policy
@@ -31,6 +32,7 @@ def city_outcome_dashboard(
 ) -> DataFrame:
     """Summarize decisions by city and day, with the day before's ready share for comparison."""
     decision = F.col("decision")
+    counts = (F.count_if(decision == value).alias(name) for value, name in _DECISION_COUNTS.items())
     by_date = Window.partitionBy("shipping_city").orderBy(F.unix_date("decision_date"))
     return (
         History(spark, data_dir, policy)
@@ -38,7 +40,7 @@ def city_outcome_dashboard(
         .where(F.col("shipping_city").isNotNull())
         .groupBy(rules.decision_date(policy), "shipping_city")
         .agg(
-            *(F.count_if(decision == value).alias(name) for value, name in _DECISION_COUNTS.items()),
+            *counts,
             (F.count_if(decision == rules.READY) / F.count("*")).alias("ready_share"),
             F.avg("fraud_score").alias("mean_fraud_score"),
         )
@@ -131,15 +133,15 @@ def waiting_peaks(checkouts: DataFrame, payments: DataFrame, policy: Policy) ->
     A wait ends with its first authorized payment, or times out after the match interval.
     """
     time, reach = F.col("event_ts"), policy.match_interval_ms
-    authorized = payments.where(has_status(AUTHORIZED)).select("order_id", time.alias(INSTANT))
-    first_payment = Running(F.min, F.col(INSTANT), Reach.FROM)
-    starts = checkouts.select("order_id", time)
+    # A payment of the interval up to the checkout if there is one, or else the first after it.
+    paid_in_advance = F.when(F.col("last_before") >= time - reach, F.col("last_before"))
+    paid_at = F.coalesce(paid_in_advance, "first_within", "first_after")
     waits = (
-        as_of(starts, time - reach, authorized, ["order_id"], paid_at=first_payment)
+        with_surrounding_times(checkouts, payments.where(has_status(AUTHORIZED)), reach)
         .select(
             time,
-            F.least("paid_at", time + reach).alias("ends_at"),
-            F.when(F.col("paid_at") <= time + reach, 0).otherwise(1).alias("times_out"),
+            F.least(paid_at, time + reach).alias("ends_at"),
+            F.when(paid_at <= time + reach, 0).otherwise(1).alias("times_out"),
         )
         .where(F.col("ends_at") > time)
     )
@@ -245,7 +247,7 @@ def approx_distinct_customers(
     output_dir: str | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Estimate distinct paying customers from stored daily sketches that merge into wider groups."""
+    """Estimate distinct paying customers from stored daily sketches that can be merged."""
     sketches = customer_sketches(History(spark, data_dir, policy).decisions(), policy)
     table = ResultTable(output_folder(spark, output_dir) / "customer_sketches")
     return combine_sketches(table.replace(sketches))

@@ -173,7 +173,7 @@ def fraud_limit_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_drift(payments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per gateway and day, the Kolmogorov-Smirnov distance of its scores from its previous day's."""
+    """Per gateway and day, the Kolmogorov-Smirnov distance from the previous day's scores."""
     score, payment_count = F.col("fraud_score"), F.col("payment_count")
     day = ["gateway_key", "payment_date"]
     # Inside a struct, a null gateway joins like any other.
@@ -225,5 +225,5 @@ def measure_drift(payments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
 def fraud_score_drift(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Detect day-to-day shifts in each gateway's fraud scores, which change what the limit blocks."""
+    """Detect day-to-day shifts in each gateway's fraud scores, which change what is blocked."""
     return measure_drift(History(spark, data_dir, policy).payments(), policy)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.choices import first_that_applies
 from tillstream.functions.times import local_date
 from tillstream.operators.groups import lookup, stack
-from tillstream.operators.matching import with_nearest_checkout
+from tillstream.operators.nearest import is_ahead_closer, with_surrounding_times
 from tillstream.operators.pairing import unpaired
 from tillstream.operators.validation import AUTHORIZED, has_status, is_readable, is_valid
 from tillstream.plans.history import History
@@ -86,9 +86,12 @@ def orphan_payments(
     """Find authorized money that reached no decision, and how far off the nearest checkout is."""
     history = History(spark, data_dir, policy)
     authorized = history.payments().where(has_status(AUTHORIZED))
-    nearest_ts, gap = F.col("nearest.event_ts"), F.col("gap_ms")
+    time, behind, ahead, gap = map(F.col, ("event_ts", "last_before", "first_after", "gap_ms"))
+    nearest_ts = F.when(is_ahead_closer(time, behind, ahead), ahead).otherwise(behind)
+    # A step is one interval long, so a checkout in the payment's own step always pairs with it.
     return (
-        with_nearest_checkout(authorized, history.checkouts(), policy)
+        with_surrounding_times(authorized, history.checkouts(), policy.match_interval_ms)
+        .where(F.col("first_within").isNull())
         .select(
             "event_id",
             "order_id",
@@ -97,7 +100,7 @@ def orphan_payments(
             "amount",
             "currency",
             nearest_ts.alias("nearest_checkout_ts"),
-            (F.col("event_ts") - nearest_ts).alias("gap_ms"),
+            (time - nearest_ts).alias("gap_ms"),
         )
         .where(gap.isNull() | (F.abs(gap) > policy.match_interval_ms))
     )

@@ -10,13 +10,15 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillstream.sources.filesystem import Location
 
 VERSION = "version"
+_HIDDEN = "hidden"
 
 
 class Table:
@@ -46,11 +48,18 @@ class Table:
 
     def read(self) -> DataFrame:
         """Everything stored so far."""
-        return self.spark.read.load(self.folder.path, self.file_format, self.schema)
+        return self._load(self.spark.read, self.folder.path)
 
     def follow(self) -> DataFrame:
         """A stream of everything stored so far and from now on."""
-        return self.spark.readStream.load(self.folder.path, self.file_format, self.schema)
+        return self._load(self.spark.readStream, self.folder.path)
+
+    def _load(
+        self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]
+    ) -> DataFrame:
+        rows = reader.load(paths, self.file_format, self.schema, basePath=self.folder.path)
+        hidden = [field.name for field in self.schema if field.metadata.get(_HIDDEN)]
+        return rows.drop(*hidden) if hidden else rows
 
     def _own_fields(self) -> list[StructField]:
         return []
@@ -68,17 +77,19 @@ class VersionedTable(Table):
     def folder_of(self, version: int) -> Location:
         return self.folder / f"{VERSION}={version}"
 
+    def has_version(self, version: int) -> bool:
+        return self.folder_of(version).exists()
+
     def commit(self, version: int, rows: DataFrame, notes: dict | None = None) -> bool:
         """Store `rows`, and small `notes` with them. False if the version was there already."""
-        target = self.folder_of(version)
-        if target.exists():
+        if self.has_version(version):
             return False
         self.declare(rows.schema)
         staged = self.folder / f"_staged/{uuid.uuid4().hex}"
         rows.write.partitionBy(*self.partition_by).save(staged.path, self.file_format)
         if notes is not None:
             (staged / "_notes.json").write_json(notes)
-        staged.move_to(target)
+        staged.move_to(self.folder_of(version))
         return True
 
     def notes(self, version: int) -> dict:
@@ -89,13 +100,19 @@ class VersionedTable(Table):
         return self._read_folders([f"{VERSION}={version}"]).drop(VERSION)
 
     def _read_folders(self, names: Iterable[str]) -> DataFrame:
-        paths = [f"{self.folder}/{name}" for name in names]
-        return self.spark.read.load(paths, self.file_format, self.schema, basePath=self.folder.path)
+        return self._load(self.spark.read, [f"{self.folder}/{name}" for name in names])
 
     def _own_fields(self) -> list[StructField]:
         return [StructField(VERSION, LongType())]
 
 
+class AppendedTable(VersionedTable):
+    """The output of a stream, whose readers need not know which commit brought a row."""
+
+    def _own_fields(self) -> list[StructField]:
+        return [StructField(VERSION, LongType(), metadata={_HIDDEN: True})]
+
+
 class ResultTable(VersionedTable):
     """The output of a batch job, which each run replaces as a whole."""
 

@@ -58,11 +58,7 @@ def start_application(
         if kind == CHECKOUT:
             flow.append(schemas.REJECTED_CHECKOUTS, reject(events, kind))
     stages.store_error_log(flow)
-
-    valid = {kind: flow.follow(name) for kind, name in schemas.VALID_OUTPUTS.items()}
-    backlog = {kind: flow.read(name) for kind, name in schemas.VALID_OUTPUTS.items()}
-    flow.append(schemas.DECISIONS, stages.decision_stream(flow, valid, backlog, policy))
-
+    stages.store_decisions_of_stages(flow, schemas.VALID_OUTPUTS, policy)
     stages.store_outcomes(flow, policy)
     stages.store_fulfillment(flow)
     stages.store_review(flow)

@@ -18,6 +18,7 @@ from tillstream.sources.inputs import Inputs
 from tillstream.sources.tables import VersionedTable
 from tillstream.streaming import stages
 from tillstream.streaming.flow import Flow
+from tillstream.streaming.join import store_pairs
 
 DEFAULT_REPLAY_START = datetime(2024, 3, 1, 14, 42, 30, tzinfo=timezone.utc)
 
@@ -106,14 +107,15 @@ def replay_from_position(
     from every other consumer's.
     """
     inputs = Inputs(spark, data_dir)
+
+    def valid_in(intake: DataFrame, kind: str) -> DataFrame:
+        return validate(stages.intake_events(intake, kind), kind, policy)
+
     with Flow(spark, output_dir) as flow:
         for kind in EVENT_KINDS:
             stages.store_intake(flow, messages_from(flow, inputs, kind, start), kind)
         intakes = {kind: flow.output(stages.intake_name(kind)) for kind in EVENT_KINDS}
-        valid = {
-            kind: validate(stages.intake_events(intake.follow(), kind), kind, policy)
-            for kind, intake in intakes.items()
-        }
-        backlog = {kind: intake.read() for kind, intake in intakes.items()}
-        flow.append(schemas.DECISIONS, stages.decision_stream(flow, valid, backlog, policy))
+        valid = {kind: valid_in(intake.follow(), kind) for kind, intake in intakes.items()}
+        backlog = {kind: valid_in(intake.read(), kind) for kind, intake in intakes.items()}
+        store_pairs(flow, valid, backlog, policy)
     return flow.read(schemas.DECISIONS).select(*schemas.BRIEF_DECISION_COLUMNS)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.groups import stack
 from tillstream.sources.filesystem import Location
-from tillstream.sources.tables import VERSION, VersionedTable
-from tillstream.streaming.flow import Flow
+from tillstream.sources.tables import AppendedTable, VersionedTable
+from tillstream.streaming.flow import Flow, watermark_after
 
 FEED = "feed"
 _IS_FINAL = "is_final"
@@ -36,7 +36,7 @@ class Detector:
     keep: Callable[[DataFrame, DataFrame, int], DataFrame]
 
 
-class Findings(VersionedTable):
+class Findings(AppendedTable):
     """A detector's output. Settled findings are appended once; open ones are kept beside them."""
 
     def __init__(self, folder: Location):
@@ -44,10 +44,10 @@ class Findings(VersionedTable):
 
     def read(self) -> DataFrame:
         """The findings that no event within the grace can change any more."""
-        return super().read().where(F.col(_IS_FINAL)).drop(VERSION, _IS_FINAL)
+        return super().read().where(F.col(_IS_FINAL)).drop(_IS_FINAL)
 
     def follow(self) -> DataFrame:
-        return super().follow().where(F.col(_IS_FINAL)).drop(VERSION, _IS_FINAL)
+        return super().follow().where(F.col(_IS_FINAL)).drop(_IS_FINAL)
 
     def open_at(self, version: int) -> DataFrame:
         return self.read_version(version).where(~F.col(_IS_FINAL)).drop(_IS_FINAL)
@@ -57,11 +57,6 @@ class Findings(VersionedTable):
         return stack([self.read(), *map(self.open_at, self.versions()[-1:])])
 
 
-def _watermark(newest: Mapping[str, int | None], grace_ms: int) -> int:
-    """Events before this time are late. As in Spark, the slowest feed sets the pace."""
-    return 0 if None in newest.values() else max(0, min(newest.values()) - grace_ms)
-
-
 def store_findings(
     flow: Flow, name: str, feeds: Mapping[str, DataFrame], detector: Detector, grace_ms: int
 ) -> Findings:
@@ -81,11 +76,11 @@ def store_findings(
     def store(batch: DataFrame, batch_id: int) -> None:
         is_first = batch_id == 0
         newest = dict.fromkeys(feeds) if is_first else carried.notes(batch_id - 1)
-        late_before = _watermark(newest, grace_ms)
+        late_before = watermark_after(newest.values(), grace_ms)
         spans = batch.groupBy(FEED).agg(F.min("event_ts"), F.max("event_ts")).collect()
         for feed, _, latest in spans:
             newest[feed] = max(latest, newest[feed] or 0)
-        watermark = _watermark(newest, grace_ms)
+        watermark = watermark_after(newest.values(), grace_ms)
 
         is_on_time = F.col("event_ts") >= late_before
         if any(earliest < late_before for _, earliest, _ in spans):

@@ -89,8 +89,7 @@ def decisions_after_restart(
 
     def run(run_no: int) -> Flow:
         def add_stages(flow: Flow, inputs: Inputs) -> None:
-            decisions = stages.decision_stream_of(flow, inputs, policy)
-            flow.append(schemas.DECISIONS, decisions.withColumn("run_no", F.lit(run_no)))
+            stages.store_decisions(flow, inputs, policy, F.lit(run_no).alias("run_no"))
 
         return drill.run(run_no, add_stages)
 

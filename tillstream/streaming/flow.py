@@ -3,7 +3,7 @@
 import math
 import threading
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -60,9 +60,14 @@ class Flow:
         self.queries: dict[str, StreamingQuery] = {}
         self.tables: dict[str, Table] = {}
         self._trigger_seconds = trigger_seconds
+        self._live: set[str] = set()
         with _settings_lock:
             self._settings = _default_settings(spark) | dict(settings or {})
 
+    @property
+    def is_live(self) -> bool:
+        return self._trigger_seconds is not None
+
     @property
     def state_partitions(self) -> int:
         """The number of partitions that new stateful stages get, and then keep for good."""
@@ -86,20 +91,35 @@ class Flow:
 
         self.start(name, rows.writeStream.outputMode("update").foreachBatch(store), table)
 
-    def start(self, name: str, writer: DataStreamWriter, table: Table | None = None) -> None:
-        """Start any writer as the stage `name`. `table` is what it writes, if that can be read."""
+    def start(
+        self, name: str, writer: DataStreamWriter, table: Table | None = None, once: bool = False
+    ) -> None:
+        """Start any writer as the stage `name`. `table` is what it writes, if that can be read.
+
+        With `once` the query ends when it has caught up, even in a live flow. Another query may
+        then take over the stage and its checkpoint.
+        """
+        if name in self._live:
+            raise ValueError(f"the stage {name} is running already")
         if name in self.queries:
-            raise ValueError(f"the flow already has a stage called {name}")
-        if self._trigger_seconds is None:
-            writer = writer.trigger(availableNow=True)
-        else:
+            self.queries[name].awaitTermination()
+        if self.is_live and not once:
+            self._live.add(name)
             writer = writer.trigger(processingTime=f"{self._trigger_seconds} seconds")
+        else:
+            writer = writer.trigger(availableNow=True)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
         with _settings_lock, _session_settings(self.spark, self._settings):
             self.queries[name] = writer.start()
         if table is not None:
             self.tables[name] = table
 
+    def run_once(self, name: str, writer: DataStreamWriter) -> None:
+        """Run a query over the available input and wait for it. It does not become a stage."""
+        self.start(name, writer, once=True)
+        self.queries[name].awaitTermination()
+        del self.queries[name]
+
     def output(self, name: str) -> Table:
         """A stage's output, once the stage has stored its backlog.
 
@@ -107,7 +127,7 @@ class Flow:
         """
         query = self.queries[name]
         while not query.awaitTermination(_POLL_SECONDS):
-            if self._trigger_seconds is not None and query.lastProgress is not None:
+            if name in self._live and query.lastProgress is not None:
                 break
         return self.tables[name]
 
@@ -128,11 +148,11 @@ class Flow:
 
     def catch_up(self) -> None:
         """Wait until every stage, upstream first, has consumed all input that is there."""
-        for query in self.queries.values():
-            if self._trigger_seconds is None:
-                query.awaitTermination()
-            else:
+        for name, query in self.queries.items():
+            if name in self._live:
                 query.processAllAvailable()
+            else:
+                query.awaitTermination()
 
     def wait(self, seconds: float = math.inf) -> bool:
         """Wait for the stages to end; false if time runs out. Raises as soon as one fails."""
@@ -151,12 +171,17 @@ class Flow:
 
     def __exit__(self, error_type, error, trace) -> None:
         try:
-            if error is None and self._trigger_seconds is None:
+            if error is None and not self.is_live:
                 self.wait()
         finally:
             self.stop()
 
 
+def watermark_after(newest: Collection[int | None], grace_ms: int) -> int:
+    """The time before which events are late. Of the feeds' newest times, the oldest counts."""
+    return 0 if None in newest else max(0, min(newest) - grace_ms)
+
+
 def drain(batch: DataFrame) -> None:
     """Run a micro-batch whose output is stored already, so that its state is committed too."""
     batch.write.format("noop").mode("append").save()

@@ -13,7 +13,7 @@ from tillstream.operators.validation import validate
 from tillstream.policy import DEFAULT_POLICY, Policy
 from tillstream.schemas import EVENT_KINDS
 from tillstream.sources.inputs import Inputs
-from tillstream.sources.tables import VERSION, KeyedTable, VersionedTable
+from tillstream.sources.tables import AppendedTable, KeyedTable
 from tillstream.streaming import stages
 from tillstream.streaming.flow import Flow, drain
 
@@ -33,28 +33,25 @@ def store_first_per_key(flow: Flow, name: str, rows: DataFrame, key: str) -> Non
     values = [column for column in rows.columns if column != key]
     has_key, is_copy = F.col(key).isNotNull(), F.col("times_seen").isNull()
     tallies = rows.where(has_key).groupBy(key).agg(F.count("*").alias("times_seen"))
-    table = VersionedTable(flow.folder / name)
+    table = AppendedTable(flow.folder / name)
     table.declare(rows.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice, but its state must be updated only once.
-        batch.persist()
-        try:
-            firsts = (
-                batch.where(has_key)
-                .groupBy(key)
-                .agg(
-                    F.min(F.when(is_copy, sort_key(values))).alias("chosen"),
-                    (F.count_if(is_copy) == F.max("times_seen")).alias("is_new"),
-                )
-                .where(F.col("is_new"))
-                .select(key, "chosen.*")
+        # A row without a key is a group of its own. Such rows come straight from the source's
+        # files, so a retried task numbers them the same way.
+        loner = F.when(~has_key, F.monotonically_increasing_id())
+        firsts = (
+            batch.withColumn("loner", loner)
+            .groupBy(key, "loner")
+            .agg(
+                F.min(F.when(is_copy, sort_key(values))).alias("chosen"),
+                (F.count_if(is_copy) == F.max("times_seen")).alias("is_new"),
             )
-            kept = stack([firsts, batch.where(~has_key)]).select(*rows.columns)
-            if not table.commit(batch_id, kept):
-                drain(batch)
-        finally:
-            batch.unpersist()
+            .where(~has_key | F.col("is_new"))
+            .select(key, "chosen.*")
+        )
+        if not table.commit(batch_id, firsts.select(*rows.columns)):
+            drain(batch)
 
     writer = stack([rows, tallies]).writeStream.outputMode("update").foreachBatch(store)
     flow.start(name, writer, table)
@@ -77,9 +74,7 @@ def deduplicated_decisions(
             valid = validate(streams.events(kind), kind, policy)
             by_arrival = valid.select("received_at", *schemas.VALID_COLUMNS[kind])
             store_first_per_key(flow, name, by_arrival, "event_id")
-        distinct = {kind: flow.follow(name) for kind, name in names.items()}
-        backlog = {kind: flow.read(name) for kind, name in names.items()}
-        flow.append(schemas.DECISIONS, stages.decision_stream(flow, distinct, backlog, policy))
+        stages.store_decisions_of_stages(flow, names, policy)
     return flow.read(schemas.DECISIONS).select(*schemas.BRIEF_DECISION_COLUMNS)
 
 
@@ -98,7 +93,7 @@ def fulfill_once(
     with Flow(spark, output_dir) as flow:
         stages.store_decisions(flow, Inputs(spark, data_dir), policy)
         store_releases(flow)
-    return flow.read(RELEASES).drop(VERSION)
+    return flow.read(RELEASES)
 
 
 def _demand_changes(days: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -1,22 +1,21 @@
 """The stages of the order application. Each adds streaming queries to a `Flow`."""
 
 from collections.abc import Mapping
-from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.operators.codec import decode, decoded_events, decoding_errors
-from tillstream.operators.decisions import correlate, route_to_fulfillment, route_to_review
+from tillstream.operators.decisions import route_to_fulfillment, route_to_review
 from tillstream.operators.groups import stack
 from tillstream.operators.outcomes import summarize_outcomes
-from tillstream.operators.pairing import Lanes
 from tillstream.operators.validation import validate
 from tillstream.policy import Policy
-from tillstream.schemas import CHECKOUT, EVENT_KINDS, PAYMENT
+from tillstream.schemas import EVENT_KINDS
 from tillstream.sources.inputs import Inputs
 from tillstream.streaming.flow import Flow
+from tillstream.streaming.join import store_pairs
 
 
 def intake_name(kind: str) -> str:
@@ -48,33 +47,19 @@ def store_valid(flow: Flow, events: DataFrame, kind: str, policy: Policy) -> Non
     flow.append(schemas.VALID_OUTPUTS[kind], valid)
 
 
-def decision_stream(
-    flow: Flow, valid: Mapping[str, DataFrame], backlog: Mapping[str, DataFrame], policy: Policy
-) -> DataFrame:
-    """Pair and decide the `valid` streams of both kinds.
-
-    `backlog` holds, as batches, what the two feeds have stored so far. It is read at the first
-    start only, to find the orders that need several lanes.
-    """
-
-    def measure() -> dict:
-        return asdict(Lanes.measure(backlog[CHECKOUT], backlog[PAYMENT], flow.state_partitions))
-
-    lanes = Lanes(**flow.remembered("lanes", measure))
-    decisions = correlate(valid[CHECKOUT], valid[PAYMENT], policy, lanes)
-    return decisions.select(*schemas.DECISION_COLUMNS)
+def store_decisions(flow: Flow, inputs: Inputs, policy: Policy, *marks: Column) -> None:
+    """Validate, pair and decide the two event tables as streams, and store the decisions."""
 
+    def valid_events(source: Inputs) -> dict[str, DataFrame]:
+        return {kind: validate(source.events(kind), kind, policy) for kind in EVENT_KINDS}
 
-def decision_stream_of(flow: Flow, inputs: Inputs, policy: Policy) -> DataFrame:
-    """Validate, pair and decide the two event tables of `inputs`, read as streams."""
-    streams = inputs.as_streams()
-    valid = {kind: validate(streams.events(kind), kind, policy) for kind in EVENT_KINDS}
-    return decision_stream(flow, valid, {kind: inputs.events(kind) for kind in EVENT_KINDS}, policy)
+    store_pairs(flow, valid_events(inputs.as_streams()), valid_events(inputs), policy, *marks)
 
 
-def store_decisions(flow: Flow, inputs: Inputs, policy: Policy) -> None:
-    """Store the decisions once, so that their many readers do not each repeat the join."""
-    flow.append(schemas.DECISIONS, decision_stream_of(flow, inputs, policy))
+def store_decisions_of_stages(flow: Flow, names: Mapping[str, str], policy: Policy) -> None:
+    """Pair and decide the valid events that two earlier stages store, one for each kind."""
+    valid = {kind: flow.follow(name) for kind, name in names.items()}
+    store_pairs(flow, valid, {kind: flow.read(name) for kind, name in names.items()}, policy)
 
 
 def store_fulfillment(flow: Flow) -> None:
