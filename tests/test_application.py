@@ -30,7 +30,7 @@ from tillstream.sources.filesystem import Location
 from tillstream.sources.inputs import Inputs
 from tillstream.sources.tables import ResultTable, Table
 from tillstream.streaming import consumers, stages
-from tillstream.streaming.application import OUTPUT_AMOUNTS, TOPIC_ENCODERS, start_application
+from tillstream.streaming.application import OUTPUT_AMOUNTS, TOPICS, start_application
 from tillstream.streaming.correlation import DEFAULT_REPLAY_START
 from tillstream.streaming.flow import Flow
 from tillstream.streaming.health import MONITORED, health_of
@@ -86,7 +86,8 @@ def test_live_application_handles_new_messages_until_it_is_stopped(spark, tmp_pa
     assert not any(query.isActive for query in flow.queries.values())
 
     changes = flow.output(schemas.OUTCOMES).changes()
-    key, value = kafka.as_kafka_records(TOPIC_ENCODERS[schemas.OUTCOMES](changes)).first()
+    _, encode = TOPICS[schemas.OUTCOMES]
+    key, value = kafka.as_kafka_records(encode(changes)).first()
     assert list(json.loads(key)) == schemas.OUTCOME_KEY
     assert list(json.loads(value)) == [*schemas.OUTCOME_VALUES, "version"]
 

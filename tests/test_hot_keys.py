@@ -21,8 +21,8 @@ from tests.support import (
 )
 from tillstream.jobs import JOBS
 from tillstream.operators import running as scans
-from tillstream.operators.groups import splittable_join
-from tillstream.operators.pairing import Lanes, busiest_orders, lanes_for, pair_events
+from tillstream.operators.groups import lookup, splittable_join
+from tillstream.operators.pairing import Lanes, order_profile, pair_events
 from tillstream.plans.history import History
 
 
@@ -79,8 +79,9 @@ def test_lanes_spread_hot_orders_without_changing_the_pairs(spark):
 
     checkouts = events("checkout_events", checkout, "c")
     payments = events("payment_events", payment, "p")
-    profiles = (side.agg(busiest_orders(), F.count("*")).first() for side in (checkouts, payments))
-    lanes = Lanes(*(lanes_for(*profile, partitions=8) for profile in profiles))
+    feeds = {"checkout": checkouts, "payment": payments}
+    profiles = {kind: rows.agg(*order_profile()).first() for kind, rows in feeds.items()}
+    lanes = Lanes.sized_for(profiles, partitions=8)
     assert (set(lanes.checkout), set(lanes.payment)) == ({"both", "c"}, {"both", "p"})
     ids = ("checkout_event_id", "payment_event_id")
     assert values(pair_events(checkouts, payments, lanes=lanes), *ids) == values(
@@ -101,6 +102,14 @@ def test_join_with_a_fresh_aggregate_is_split(spark, eager_to_split):
     assert "skew=true" in executed_plan(splittable_join(rows, rows.groupBy("key").count(), "key"))
 
 
+def test_lookup_splits_a_crowd_of_exact_copies(spark, eager_to_split):
+    rows = spark.range(60_000, numPartitions=4).withColumn("key", F.least("id", F.lit(100)))
+    names = F.broadcast(spark.range(50, 101).select(F.col("id").alias("key"), F.lit("known")))
+    found = lookup(rows, names, "key", spread_by=["key"])
+    assert "skew=true" in executed_plan(found)
+    assert tuple(found.agg(F.count("*"), F.count("known")).first()) == (60_000, 59_950)
+
+
 def test_reports_read_only_what_they_need(spark, shop, settings):
     settings({"spark.sql.maxMetadataStringLength": 2000})
     plan = executed_plan(JOBS["rule_failure_overlap"](spark, shop))

@@ -15,7 +15,7 @@ from tillstream.policy import Policy
 from tillstream.schemas import EVENT_KINDS
 from tillstream.sources.inputs import Inputs
 from tillstream.sources.kafka import read_topic
-from tillstream.streaming.application import publish_to_kafka, start_application
+from tillstream.streaming import application
 from tillstream.streaming.flow import Flow
 from tillstream.streaming.health import health_of
 
@@ -66,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     live.set_defaults(command=_live)
     live.add_argument("output_dir", help="folder for the stored outputs and progress")
     live.add_argument("--data-dir", help="follow the message tables there instead of Kafka")
-    live.add_argument("--topic-prefix", default="", help="start of the names of all topics")
+    live.add_argument("--topic-prefix", default=application.DEFAULT_TOPIC_PREFIX)
     live.add_argument("--trigger-seconds", type=float, default=10.0)
     live.add_argument("--report-seconds", type=float, default=300.0)
     assignments(live, "--kafka", "a Kafka option, such as kafka.bootstrap.servers", _assignment)
@@ -113,9 +113,9 @@ def _live(arguments: argparse.Namespace) -> None:
         for kind in EVENT_KINDS
     }
     with Flow(spark, arguments.output_dir, arguments.trigger_seconds) as flow:
-        start_application(flow, messages, policy)
+        application.start_application(flow, messages, policy)
         if connection:
-            publish_to_kafka(flow, connection, prefix)
+            application.publish_to_kafka(flow, connection, prefix)
         while not flow.wait(arguments.report_seconds):
             health_of(flow, policy).show(len(flow.queries), truncate=False)
 

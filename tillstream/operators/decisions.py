@@ -25,6 +25,9 @@ NEXT_ACTIONS = {
     READY: "ALLOCATE_INVENTORY",
 }
 
+_MARGINS_PER_BAND = 31
+_LAST_BAND = 1e12
+
 
 def amount_gap() -> Column:
     """How far the amount paid is from the amount due."""
@@ -88,6 +91,36 @@ def correlate(
     return decide(pair_events(checkouts, payments, policy, lanes), policy)
 
 
+def could_be_ready(policy: Policy = DEFAULT_POLICY) -> Column:
+    """Whether a valid payment passes the rules that do not depend on the checkout."""
+    return has_status(AUTHORIZED) & ~is_high_risk(policy)
+
+
+def pairs_that_agree(
+    checkouts: DataFrame, payments: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Just the pairs that agree in currency and amount, in batch.
+
+    The currency and a coarse band of the amount become part of the join key, so the unrelated
+    events under a placeholder id never meet.
+    """
+    margin, due = policy.amount_tolerance + 1, F.col("expected_amount")
+
+    def band(amount: Column) -> Column:
+        return F.floor(F.least(amount / (_MARGINS_PER_BAND * margin), F.lit(_LAST_BAND)))
+
+    pairs = pair_events(
+        checkouts.withColumn("band", F.explode(F.sequence(band(due - margin), band(due + margin)))),
+        payments.withColumn("band", band(F.col("amount"))),
+        policy,
+    )
+    return pairs.where(
+        (F.col("checkout_band") == F.col("payment_band"))
+        & (F.col("order_currency") == F.col("payment_currency"))
+        & (amount_gap() <= policy.amount_tolerance)
+    ).drop("checkout_band", "payment_band")
+
+
 def route_to_fulfillment(decisions: DataFrame) -> DataFrame:
     """What the warehouse needs to know of each pair that passes all rules."""
     ready = decisions.where(F.col("is_fulfillment_ready"))

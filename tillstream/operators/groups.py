@@ -39,11 +39,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]
 
     Adaptive execution cannot split a join with a side that was just aggregated by the join key.
     Here the table's row is copied to exactly the lanes that its key uses: one or two for an
-    ordinary key, all of them for a hot one.
+    ordinary key, all of them for a hot one. Exact copies share a lane, so the lanes are numbered
+    anew for the last join; both its sides are then freshly shuffled and it can be split further.
     """
-    laned = rows.withColumn("lane", F.pmod(F.xxhash64(*spread_by), F.lit(_LOOKUP_LANES)))
-    copies = laned.select(key, "lane").distinct().join(table, key)
-    return laned.join(copies, [key, "lane"], "left").drop("lane")
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(_LOOKUP_LANES)))
+    copies = salted.select(key, "salt").distinct().join(table, key)
+    left, right = (side.withColumn("salt", F.bitwise_not("salt")) for side in (salted, copies))
+    return left.join(right, [key, "salt"], "left").drop("salt")
 
 
 def splittable_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

@@ -1,12 +1,12 @@
-"""Finding an event's closest partners in time without forming pairs.
+"""Finding and counting an event's partners in time without forming pairs.
 
 Partners are reduced to steps or instants of time before a window sees them, so the work stays
 linear and evenly spread even for an order that is hot in both feeds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstream.functions.choices import sort_key
@@ -43,6 +43,55 @@ def is_ahead_closer(time: Column, behind: Column, ahead: Column) -> Column:
     return behind.isNull() | (ahead - time < time - behind)
 
 
+def _along_slice() -> WindowSpec:
+    return Window.partitionBy("order_id", "time_slice").orderBy("event_ts")
+
+
+def _sum_within(column: str, reach_ms: int) -> Column:
+    """A difference of running sums, since a sliding frame would be summed anew for every row."""
+
+    def up_to(offset_ms: int) -> Column:
+        frame = _along_slice().rangeBetween(Window.unboundedPreceding, offset_ms)
+        return F.coalesce(F.sum(column).over(frame), F.lit(0))
+
+    return up_to(reach_ms) - up_to(-reach_ms - 1)
+
+
+def count_partners(feeds: Mapping[str, DataFrame], reaches_ms: Sequence[int]) -> DataFrame:
+    """A row for each order and event time, with the number of events of each feed around it.
+
+    The column `FEED` counts a feed's events at that very time, and `FEED_within_REACH` those at
+    most that many milliseconds away.
+    """
+    time, widest = F.col("event_ts"), max(reaches_ms)
+    width = widest * ANY_ORDER_SLICE
+    around = {
+        f"{name}_within_{reach}": _sum_within(name, reach) for name in feeds for reach in reaches_ms
+    }
+    return (
+        stack(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
+        .withColumn("time_slice", slices_between(time - widest, time + widest, width))
+        .groupBy("order_id", "time_slice", time)
+        .agg(*(F.count_if(F.col("feed") == name).alias(name) for name in feeds))
+        .withColumns(around)
+        .where(F.col("time_slice") == floor_to(time, width))
+    )
+
+
+def ends_of_steps(events: DataFrame, alike_in: Sequence[str], step_ms: int) -> DataFrame:
+    """Of an order's alike events, just the first and last time in each step of `step_ms`.
+
+    Whether two such groups come within one step of each other, or any longer distance, shows in
+    these alone.
+    """
+    time = F.col("event_ts")
+    return (
+        events.groupBy("order_id", *alike_in, floor_to(time, step_ms))
+        .agg(F.array_distinct(F.array(F.min(time), F.max(time))).alias("ends"))
+        .select("order_id", *alike_in, F.explode("ends").alias("event_ts"))
+    )
+
+
 def with_nearest_partner(
     events: DataFrame, partners: DataFrame, reach_ms: int, ties_by: Sequence[str]
 ) -> DataFrame:
@@ -67,20 +116,14 @@ def with_nearest_partner(
         )
     )
 
-    in_slice = Window.partitionBy("order_id", "time_slice")
-
-    def partners_up_to(offset_ms: int) -> Column:
-        frame = in_slice.orderBy(time).rangeBetween(Window.unboundedPreceding, offset_ms)
-        return F.coalesce(F.sum("partners").over(frame), F.lit(0))
-
     behind, ahead = F.col("behind"), F.col("ahead")
     takes_ahead = is_ahead_closer(time, behind["event_ts"], ahead["event_ts"])
     answers = (
         instants.withColumns(
             {
-                "candidate_count": partners_up_to(reach_ms) - partners_up_to(-reach_ms - 1),
-                "behind": F.last("best", ignorenulls=True).over(in_slice.orderBy(time)),
-                "ahead": F.expr("lead(best) IGNORE NULLS").over(in_slice.orderBy(time)),
+                "candidate_count": _sum_within("partners", reach_ms),
+                "behind": F.last("best", ignorenulls=True).over(_along_slice()),
+                "ahead": F.expr("lead(best) IGNORE NULLS").over(_along_slice()),
             }
         )
         .where(F.col("is_asked") & (F.col("candidate_count") > 0))

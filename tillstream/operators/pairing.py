@@ -7,10 +7,10 @@ hot orders are dealt out over `Lanes`.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import duration, event_time, floor_to
@@ -44,6 +44,24 @@ class Lanes:
     checkout: dict[str, int]
     payment: dict[str, int]
 
+    @classmethod
+    def sized_for(cls, feeds: Mapping[str, Row], partitions: int) -> "Lanes":
+        """Lanes of a fraction of a partition's fair share each, from `order_profile` rows."""
+
+        def wanted(feed: Row) -> dict[str, float]:
+            size = max(feed.rows / (partitions * _LANES_PER_PARTITION), _LEAST_ROWS_PER_LANE)
+            return {order: rows / size for order, rows in feed.busiest if rows > size}
+
+        def granted(own: dict[str, float], other: dict[str, float]) -> dict[str, int]:
+            # The lanes of an order that is hot in both feeds multiply, so each side needs fewer.
+            return {
+                order: math.ceil(lanes / math.sqrt(min(lanes, other.get(order, 1))))
+                for order, lanes in own.items()
+            }
+
+        checkout, payment = wanted(feeds[CHECKOUT]), wanted(feeds[PAYMENT])
+        return cls(granted(checkout, payment), granted(payment, checkout))
+
     def slice_width(self) -> Column:
         """Narrow slices for the hot orders, and wide ones for all that are known to be quiet."""
         is_hot = F.col("order_id").isin(*self.checkout, *self.payment)
@@ -66,15 +84,10 @@ class Lanes:
         return events, names
 
 
-def busiest_orders() -> Column:
-    """Aggregate: the most frequent order ids with their row counts, from a fixed-size sketch."""
-    return F.expr(f"approx_top_k(order_id, {_MOST_HOT_ORDERS})")
-
-
-def lanes_for(busiest: Iterable[tuple[str, int]], total: int, partitions: int) -> dict[str, int]:
-    """Lanes for one feed, such that none holds more than a fraction of a partition's fair share."""
-    size = max(total / (partitions * _LANES_PER_PARTITION), _LEAST_ROWS_PER_LANE)
-    return {order: math.ceil(rows / size) for order, rows in busiest if rows > size}
+def order_profile() -> list[Column]:
+    """Aggregates over a feed: its `rows`, and its `busiest` orders from a fixed-size sketch."""
+    busiest = F.expr(f"approx_top_k(order_id, {_MOST_HOT_ORDERS})")
+    return [F.count("*").alias("rows"), busiest.alias("busiest")]
 
 
 def _lane_count(hot: dict[str, int]) -> Column:
@@ -124,6 +137,8 @@ def pair_events(
         start, span = F.col("checkout_clock"), F.expr(f"INTERVAL {duration(reach)}")
         is_near = F.col("payment_clock").between(start - span, start + span)
     else:
+        # Both feeds grow without bound, so neither is broadcast on the strength of an estimate.
+        left = left.hint("merge")
         is_near = F.abs(F.col("payment_ts") - F.col("checkout_ts")) <= reach
     same_key = [F.col(name) == F.col(other) for name, other in zip(key, other_key)]
     pairs = left.join(right, [*same_key, is_near])

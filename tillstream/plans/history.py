@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.operators.decisions import correlate, release_candidates
+from tillstream.operators.decisions import (
+    correlate,
+    could_be_ready,
+    decide,
+    pairs_that_agree,
+    release_candidates,
+)
 from tillstream.operators.groups import smallest_per_key
 from tillstream.operators.validation import validate
 from tillstream.policy import DEFAULT_POLICY, Policy
@@ -31,6 +37,11 @@ class History:
         """Every decided pair, however late its events arrived."""
         return correlate(self.checkouts(), self.payments(), self.policy)
 
+    def ready_decisions(self) -> DataFrame:
+        """The decisions that are ready for fulfillment, found without forming the others."""
+        payments = self.payments().where(could_be_ready(self.policy))
+        return decide(pairs_that_agree(self.checkouts(), payments, self.policy), self.policy)
+
     def releases(self) -> DataFrame:
         """One row for each ready order, from its earliest ready pair."""
-        return smallest_per_key(release_candidates(self.decisions()), "order_id")
+        return smallest_per_key(release_candidates(self.ready_decisions()), "order_id")

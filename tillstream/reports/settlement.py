@@ -8,7 +8,7 @@ from tillstream.functions.money import exact_difference, exact_sum
 from tillstream.operators.decisions import decision_time, next_action, verdict
 from tillstream.operators.groups import lookup, stack
 from tillstream.operators.matching import match_in_order
-from tillstream.operators.nearest import with_nearest_partner
+from tillstream.operators.nearest import count_partners, with_nearest_partner
 from tillstream.operators.running import numbered
 from tillstream.operators.validation import AUTHORIZED, FAILED, has_status
 from tillstream.plans.history import History
@@ -181,22 +181,23 @@ def payment_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_fanout_report(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Expose orders whose retries, resends or placeholder ids multiply the decisions."""
-    history = History(spark, data_dir, policy)
-    sightings = [
-        history.checkouts().select("order_id", F.lit(True).alias("is_checkout")),
-        history.payments().select("order_id", F.lit(True).alias("is_payment")),
-        history.decisions().select("order_id", "is_fulfillment_ready"),
-    ]
+    """Expose orders whose retries, resends or placeholder ids multiply the decisions.
+
+    The decisions are counted without being formed, so the report stays cheap for the very orders
+    that make the join expensive.
+    """
+    history, reach = History(spark, data_dir, policy), policy.match_interval_ms
+    feeds = {"checkouts": history.checkouts(), "payments": history.payments()}
+    ready_pairs = history.ready_decisions().select("order_id", F.lit(True).alias("is_ready_pair"))
     decided, ready = F.col("decision_count"), F.col("ready_count")
     return (
-        stack(sightings)
+        stack([count_partners(feeds, [reach]), ready_pairs])
         .groupBy("order_id")
         .agg(
-            F.count("is_checkout").alias("checkout_count"),
-            F.count("is_payment").alias("payment_count"),
-            F.count("is_fulfillment_ready").alias("decision_count"),
-            F.count_if("is_fulfillment_ready").alias("ready_count"),
+            F.sum("checkouts").alias("checkout_count"),
+            F.sum("payments").alias("payment_count"),
+            F.sum(F.col("checkouts") * F.col(f"payments_within_{reach}")).alias("decision_count"),
+            F.count("is_ready_pair").alias("ready_count"),
         )
         .where(decided > 1)
         .withColumn("in_both_branches", (ready > 0) & (ready < decided))

@@ -248,6 +248,6 @@ def approx_distinct_customers(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Estimate distinct paying customers from stored daily sketches that can be merged."""
-    sketches = customer_sketches(History(spark, data_dir, policy).decisions(), policy)
+    sketches = customer_sketches(History(spark, data_dir, policy).ready_decisions(), policy)
     table = ResultTable(output_folder(spark, output_dir) / "customer_sketches")
     return combine_sketches(table.replace(sketches))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import MINUTE_MS, local_date
 from tillstream.operators import decisions as rules
 from tillstream.operators.groups import stack, sum_where, sweep
+from tillstream.operators.nearest import count_partners, ends_of_steps
 from tillstream.operators.running import Reach, Running, in_range_segments, running
 from tillstream.plans.history import History
 from tillstream.policy import DEFAULT_POLICY, Policy
-from tillstream.schemas import EVENT_KINDS, RULE_INPUTS
 from tillstream.sources.workspace import materialize
 
 _RULE_FLAGS = {
@@ -92,48 +92,33 @@ def match_interval_sweep(
 ) -> DataFrame:
     """Show how many pairs and ready orders a narrower or wider match interval would give.
 
-    The events are joined once, at the widest interval and with their copies counted instead of
-    repeated. Every pair, event and order is then tagged with the interval that it needs.
+    Pairs are counted along each order's timeline without being formed. Only events that would make
+    a ready pair are joined, once, and each order is tagged with the interval that it needs.
     """
     history = History(spark, data_dir, policy)
-    widest = replace(policy, match_interval_ms=max(interval_minutes) * MINUTE_MS)
-    sides = [
-        history.valid(kind)
-        .groupBy(*RULE_INPUTS[kind])
-        .agg(F.count("*").alias("copies"))
-        .withColumn("row", F.struct(*RULE_INPUTS[kind]))
-        for kind in EVENT_KINDS
-    ]
-    pairs = materialize(
-        rules.correlate(*sides, widest).select(
-            "order_id",
-            "is_fulfillment_ready",
-            *(f"{kind}_{part}" for kind in EVENT_KINDS for part in ("row", "copies")),
-            F.abs("payment_latency_ms").alias("distance"),
-        )
-    )
-
-    def closest(rows: DataFrame, identity: str, weight: Column) -> DataFrame:
-        nearest = F.min("distance").alias("distance")
-        return rows.groupBy(identity).agg(nearest, F.min(weight).alias("weight"))
-
-    things = {
-        "pair_count": pairs.withColumn("weight", F.expr("checkout_copies * payment_copies")),
-        "paired_checkouts": closest(pairs, "checkout_row", F.col("checkout_copies")),
-        "paired_payments": closest(pairs, "payment_row", F.col("payment_copies")),
-        "ready_orders": closest(pairs.where(F.col("is_fulfillment_ready")), "order_id", F.lit(1)),
-    }
-    tagged = stack(
-        rows.select(F.lit(name).alias("thing"), "distance", "weight")
-        for name, rows in things.items()
+    checkouts, payments = history.checkouts(), history.payments()
+    reaches = [minutes * MINUTE_MS for minutes in interval_minutes]
+    instants = count_partners({"checkouts": checkouts, "payments": payments}, reaches)
+    acceptable = payments.where(rules.could_be_ready(policy))
+    ready_pairs = rules.pairs_that_agree(
+        ends_of_steps(checkouts, ["currency", "expected_amount"], min(reaches)),
+        ends_of_steps(acceptable, ["currency", "amount"], min(reaches)),
+        replace(policy, match_interval_ms=max(reaches)),
     )
-
-    def counts(minutes: int) -> dict[str, Column]:
-        is_near = F.col("distance") <= minutes * MINUTE_MS
-        found = {name: sum_where(is_near & (F.col("thing") == name), "weight") for name in things}
-        return {"interval_minutes": F.lit(minutes)} | found
-
-    return sweep(tagged, map(counts, interval_minutes))
+    distance = F.abs(F.col("payment_ts") - F.col("checkout_ts"))
+    ready_orders = ready_pairs.groupBy("order_id").agg(F.min(distance).alias("needed"))
+
+    def counts(reach: int) -> dict[str, Column]:
+        payments_near = F.col(f"payments_within_{reach}")
+        return {
+            "interval_minutes": F.lit(reach // MINUTE_MS),
+            "pair_count": F.coalesce(F.sum(F.col("checkouts") * payments_near), F.lit(0)),
+            "paired_checkouts": sum_where(payments_near > 0, "checkouts"),
+            "paired_payments": sum_where(F.col(f"checkouts_within_{reach}") > 0, "payments"),
+            "ready_orders": F.count_if(F.col("needed") <= reach),
+        }
+
+    return sweep(stack([instants, ready_orders]), map(counts, reaches))
 
 
 def evaluate_limits(payments: DataFrame, labels: DataFrame) -> DataFrame:

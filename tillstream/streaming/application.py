@@ -29,15 +29,17 @@ OUTPUT_AMOUNTS = {
     schemas.ERROR_LOG: None,
 }
 
-# How each output is encoded when it is published to a topic.
-TOPIC_ENCODERS = {
-    schemas.VALID_CHECKOUTS: keyless_records,
-    schemas.REJECTED_CHECKOUTS: keyless_records,
-    schemas.VALID_PAYMENTS: keyless_records,
-    schemas.DECISIONS: order_records,
-    schemas.FULFILLMENT: order_records,
-    schemas.REVIEW: order_records,
-    schemas.OUTCOMES: outcome_topic_records,
+DEFAULT_TOPIC_PREFIX = "ecommerce_"
+
+# For each published output: its topic's name after the prefix, and how its rows are encoded.
+TOPICS = {
+    schemas.VALID_CHECKOUTS: ("valid_checkout_events", keyless_records),
+    schemas.REJECTED_CHECKOUTS: ("rejected_checkout_events", keyless_records),
+    schemas.VALID_PAYMENTS: ("valid_payment_events", keyless_records),
+    schemas.DECISIONS: ("order_payment_decisions", order_records),
+    schemas.FULFILLMENT: ("fulfillment_ready", order_records),
+    schemas.REVIEW: ("payment_review", order_records),
+    schemas.OUTCOMES: ("payment_outcomes_5_minute", outcome_topic_records),
 }
 
 
@@ -51,7 +53,7 @@ def start_application(
     once however many outputs follow.
     """
     for kind in EVENT_KINDS:
-        stages.store_intake(flow, messages[kind], kind)
+        stages.store_intake(flow, messages[kind], kind, policy)
     for kind in EVENT_KINDS:
         events = stages.intake_events(flow.follow(stages.intake_name(kind)), kind)
         stages.store_valid(flow, events, kind, policy)
@@ -64,10 +66,12 @@ def start_application(
     stages.store_review(flow)
 
 
-def publish_to_kafka(flow: Flow, connection: Mapping[str, str], topic_prefix: str = "") -> None:
-    """Forward the outputs of a started application to topics that bear their names."""
-    for name, encode in TOPIC_ENCODERS.items():
-        writer = topic_writer(encode(flow.follow(name)), topic_prefix + name, connection)
+def publish_to_kafka(
+    flow: Flow, connection: Mapping[str, str], topic_prefix: str = DEFAULT_TOPIC_PREFIX
+) -> None:
+    """Forward the stored outputs of a started application to their topics."""
+    for name, (topic, encode) in TOPICS.items():
+        writer = topic_writer(encode(flow.follow(name)), topic_prefix + topic, connection)
         flow.start(f"publish_{name}", writer)
 
 

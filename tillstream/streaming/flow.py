@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.sources.tables import KeyedTable, Table
-from tillstream.sources.workspace import output_folder
+from tillstream.sources.workspace import is_single_machine, output_folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -189,7 +189,10 @@ def drain(batch: DataFrame) -> None:
 
 def _default_settings(spark: SparkSession) -> dict[str, str]:
     """The library's streaming defaults, wherever the session has not made its own choice."""
-    defaults = {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    defaults = {_SHUFFLE_PARTITIONS: spark.conf.get(_SHUFFLE_PARTITIONS)}
+    if is_single_machine(spark):
+        # Stateful queries cannot coalesce partitions, and each one is a store to open and commit.
+        defaults[_SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     provider = spark.conf.get(f"{_STATE_STORE}.providerClass", None)
     if provider is None or "RocksDB" in provider:
         defaults |= _DEFAULT_SETTINGS

@@ -20,7 +20,7 @@ from tillstream.streaming.flow import Flow
 
 def _decode_topic(inputs: Inputs, kind: str, output_dir: str | None) -> DataFrame:
     with Flow(inputs.spark, output_dir) as flow:
-        stages.store_intake(flow, inputs.as_streams().messages(kind), kind)
+        stages.store_intake(flow, inputs.as_streams().messages(kind), kind, DEFAULT_POLICY)
     return stages.intake_events(flow.read(stages.intake_name(kind)), kind)
 
 

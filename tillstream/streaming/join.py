@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillstream.operators.decisions import correlate, decision_time
 from tillstream.operators.groups import stack
-from tillstream.operators.pairing import Lanes, busiest_orders, lanes_for
+from tillstream.operators.pairing import Lanes, order_profile
 from tillstream.policy import Policy
 from tillstream.schemas import CHECKOUT, DECISION_COLUMNS, DECISIONS, EVENT_KINDS, PAYMENT
 from tillstream.sources.tables import AppendedTable
@@ -26,16 +26,12 @@ _SETTLED_VERSION = 0
 
 def _profile(backlog: Mapping[str, DataFrame], partitions: int, policy: Policy) -> dict:
     """One pass over the backlog: the watermark that it leads to, and its hot orders' lanes."""
+    newest = F.max("event_ts").alias("newest")
     profiles = stack(
-        events.agg(
-            F.lit(kind).alias("kind"),
-            F.count("*").alias("rows"),
-            F.max("event_ts").alias("newest"),
-            busiest_orders().alias("busiest"),
-        )
+        events.agg(F.lit(kind).alias("kind"), newest, *order_profile())
         for kind, events in backlog.items()
     ).collect()
-    lanes = Lanes(**{row.kind: lanes_for(row.busiest, row.rows, partitions) for row in profiles})
+    lanes = Lanes.sized_for({row.kind: row for row in profiles}, partitions)
     settled_before = watermark_after([row.newest for row in profiles], policy.grace_ms)
     return {"lanes": asdict(lanes), "settled_before": settled_before}
 
@@ -55,7 +51,8 @@ def store_pairs(
         marks: Constant columns to add to the decisions that this run writes.
     """
     profile = flow.remembered("backlog", lambda: _profile(backlog, flow.state_partitions, policy))
-    settled_before, time = profile["settled_before"], F.col("event_ts")
+    lanes, settled_before = Lanes(**profile["lanes"]), profile["settled_before"]
+    time = F.col("event_ts")
     table = AppendedTable(flow.folder / DECISIONS)
 
     def store_joined(decisions: DataFrame, batch_id: int) -> None:
@@ -65,7 +62,7 @@ def store_pairs(
     def join_from(start: int) -> DataStreamWriter:
         checkouts, payments = (valid[kind].where(time >= start) for kind in (CHECKOUT, PAYMENT))
         decisions = (
-            correlate(checkouts, payments, policy, Lanes(**profile["lanes"]))
+            correlate(checkouts, payments, policy, lanes)
             .where(decision_time() >= settled_before)
             .select(*DECISION_COLUMNS, *marks)
         )
@@ -76,7 +73,8 @@ def store_pairs(
         sides = (
             events.where(F.col("kind") == kind).select(*valid[kind].columns) for kind in EVENT_KINDS
         )
-        table.commit(_SETTLED_VERSION, correlate(*sides, policy).select(*DECISION_COLUMNS, *marks))
+        decisions = correlate(*sides, policy, lanes).select(*DECISION_COLUMNS, *marks)
+        table.commit(_SETTLED_VERSION, decisions)
 
     is_first_start = not table.has_version(_SETTLED_VERSION)
     if is_first_start:

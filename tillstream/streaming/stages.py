@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import schemas
+from tillstream.functions.times import duration, event_time
 from tillstream.operators.codec import decode, decoded_events, decoding_errors
 from tillstream.operators.decisions import route_to_fulfillment, route_to_review
 from tillstream.operators.groups import stack
@@ -22,10 +23,19 @@ def intake_name(kind: str) -> str:
     return f"{kind}_intake"
 
 
-def store_intake(flow: Flow, messages: DataFrame, kind: str) -> None:
-    """Decode a topic once. Events and quarantined messages go to two folders in one commit."""
-    decoded = decode(messages, kind).withColumn("quarantined", F.col("error_kind").isNotNull())
-    flow.append(intake_name(kind), decoded, partition_by=["quarantined"])
+def store_intake(flow: Flow, messages: DataFrame, kind: str, policy: Policy) -> None:
+    """Decode a topic once. Events and quarantined messages go to two folders in one commit.
+
+    `event_ts` becomes the stage's event time, so its progress shows how far business time has got.
+    """
+    is_bad = F.col("error_kind").isNotNull()
+    decoded = (
+        decode(messages, kind)
+        .withColumn("clock", F.when(~is_bad, event_time(F.col("event_ts"))))
+        .withWatermark("clock", duration(policy.grace_ms))
+        .withColumn("quarantined", is_bad)
+    )
+    flow.append(intake_name(kind), decoded.drop("clock"), partition_by=["quarantined"])
 
 
 def intake_events(intake: DataFrame, kind: str) -> DataFrame:
