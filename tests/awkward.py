@@ -16,6 +16,7 @@ NAN, INFINITY = float("nan"), float("inf")
 _ANCHORS = [20 * MINUTE, 1_709_649_750_000, 1_709_663_400_000, 1_709_908_950_000]
 _ODD_TIMES = [-1, 0, 2**63 - 1, -(2**63), 253_370_764_799_999, 253_370_764_800_000]
 _DELAYS = [0, 0, 0, -MINUTE, 2 * MINUTE, 2 * MINUTE + 1, 15 * MINUTE, 80 * HOUR]
+_RARE_STATUSES = ["PENDING", "REVERSED", "authorized "]
 
 CATALOGUE = [
     {"product_id": f"prd_{n}", "product_name": f"Item {n}", "category": "Home", "list_price": price}
@@ -75,7 +76,7 @@ def write_awkward_shop(folder: Path, seed: int = 7, size: int = 700) -> str:
             **envelope(),
             payment_id=f"p{draw.randrange(size)}",
             payment_method=pick(["card", "CARD", "wallet"]),
-            payment_status=pick(["authorized"] * 4 + ["Failed"] * 4 + ["PENDING", "authorized "]),
+            payment_status=pick(["authorized", "Failed"] * 5 + _RARE_STATUSES),
             amount=pick([1000.0] * 8 + [1001.0, 1001.01, 999.5, 128.02, 1.005, 5000.0, 950.0]),
             currency=pick(["INR"] * 9 + ["usd"]),
             gateway=pick(["Gate", "gate", "Pörte", ""]),
@@ -84,6 +85,7 @@ def write_awkward_shop(folder: Path, seed: int = 7, size: int = 700) -> str:
         )
         for _ in range(size)
     ]
+    payments += [row | {"payment_status": "reversed"} for row in payments[::7]]
     verdicts = [True, False, False, None]
     labels = [
         {"payment_id": f"p{draw.randrange(size + 50)}", "is_fraud": pick(verdicts)}

@@ -8,13 +8,24 @@ from pyspark.sql import DataFrame
 from tillstream.accounts import rings, risk
 from tillstream.models import anomalies, forecast, predictions, segments
 from tillstream.plans import backfill, incremental, publishing
-from tillstream.reports import gateways, grace, quality, settlement, trade, tuning, unmatched
+from tillstream.reports import (
+    gateways,
+    grace,
+    lifecycle,
+    quality,
+    repairs,
+    review,
+    settlement,
+    trade,
+    tuning,
+    unmatched,
+)
 from tillstream.streaming import alerts, application, correlation, drills, health, intake, once
 
 _MODULES = (
     *(application, intake, correlation, once, alerts, drills, health),
     *(backfill, incremental, publishing),
-    *(unmatched, grace, settlement, quality, tuning, gateways, trade),
+    *(unmatched, grace, settlement, lifecycle, review, quality, repairs, tuning, gateways, trade),
     *(rings, risk),
     *(predictions, forecast, segments, anomalies),
 )

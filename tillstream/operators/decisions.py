@@ -1,5 +1,7 @@
 """The payment rules, and where each decided pair goes next."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,17 +70,21 @@ def decision_date(policy: Policy = DEFAULT_POLICY) -> Column:
     return local_date(decision_time(), policy.time_zone).alias("decision_date")
 
 
+@cache
+def _decided(policy: Policy) -> dict[str, Column]:
+    checkout_ts, payment_ts, decision = F.col("checkout_ts"), F.col("payment_ts"), verdict(policy)
+    return {
+        "payment_latency_ms": payment_ts - checkout_ts,
+        "checkout_time_ist": local_text(checkout_ts, policy.time_zone),
+        "payment_time_ist": local_text(payment_ts, policy.time_zone),
+        "decision": decision,
+        "is_fulfillment_ready": decision == READY,
+    }
+
+
 def decide(pairs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add the decision, the latency and both local times to pairs."""
-    checkout_ts, payment_ts = F.col("checkout_ts"), F.col("payment_ts")
-    return pairs.withColumns(
-        {
-            "payment_latency_ms": payment_ts - checkout_ts,
-            "checkout_time_ist": local_text(checkout_ts, policy.time_zone),
-            "payment_time_ist": local_text(payment_ts, policy.time_zone),
-            "decision": verdict(policy),
-        }
-    ).withColumn("is_fulfillment_ready", F.col("decision") == READY)
+    return pairs.withColumns(_decided(policy))
 
 
 def correlate(

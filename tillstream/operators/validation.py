@@ -5,7 +5,7 @@ either *valid* or *rejected* with the first rule it breaks. Columns beyond the e
 `received_at`, pass through validation unchanged.
 """
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,8 @@ from tillstream.schemas import CHECKOUT, EVENT_SCHEMAS, PAYMENT
 
 AUTHORIZED = "AUTHORIZED"
 FAILED = "FAILED"
+PENDING = "PENDING"
+REVERSED = "REVERSED"
 
 _UPPER_CASED = {
     CHECKOUT: ("customer_tier", "category", "currency", "sales_channel"),
@@ -64,6 +66,7 @@ def is_readable(kind: str) -> Column:
     return is_usable_time(F.col("event_ts")) & ~has_non_finite_number(kind)
 
 
+@cache
 def _meets_all(kind: str) -> Column:
     # A plain conjunction, so that its parts are pushed down to the scan.
     return reduce(and_, _requirements(kind).values(), is_readable(kind))
@@ -74,19 +77,24 @@ def is_valid(kind: str) -> Column:
     return _meets_all(kind).eqNullSafe(True)
 
 
+@cache
+def _standardized(kind: str, policy: Policy) -> dict[str, Column]:
+    columns = {name: F.upper(name) for name in _UPPER_CASED[kind]}
+    if kind == CHECKOUT:
+        net = _subtotal() - F.col("discount_amount")
+        bands = {"HIGH": net >= policy.high_value, "MEDIUM": net >= policy.medium_value}
+        columns["expected_amount"] = F.round(net, 2)
+        columns["order_value_band"] = first_that_applies(bands, "STANDARD")
+    return columns
+
+
 def validate(events: DataFrame, kind: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Keep the valid events and upper-case their codes. Nothing is trimmed or deduplicated.
 
     Checkouts gain `expected_amount`, the net to two places, and `order_value_band`, which goes by
     the net before rounding.
     """
-    derived = {name: F.upper(name) for name in _UPPER_CASED[kind]}
-    if kind == CHECKOUT:
-        net = _subtotal() - F.col("discount_amount")
-        bands = {"HIGH": net >= policy.high_value, "MEDIUM": net >= policy.medium_value}
-        derived["expected_amount"] = F.round(net, 2)
-        derived["order_value_band"] = first_that_applies(bands, "STANDARD")
-    return events.where(_meets_all(kind)).withColumns(derived)
+    return events.where(_meets_all(kind)).withColumns(_standardized(kind, policy))
 
 
 def reject(events: DataFrame, kind: str) -> DataFrame:
