@@ -19,7 +19,7 @@ from tests.support import (
     sql_rows,
     values,
 )
-from tillstream import DEFAULT_POLICY, schemas
+from tillstream import DEFAULT_POLICY, Policy, schemas
 from tillstream.jobs import JOBS
 from tillstream.sources.filesystem import Location
 from tillstream.sources.inputs import Inputs
@@ -121,6 +121,7 @@ def test_join_forgets_only_what_can_no_longer_pair(spark, tmp_path):
             stages.store_decisions(flow, inputs, DEFAULT_POLICY)
         return flow
 
+    run()
     old = [checkout(f"old{n}", at=-HOUR) for n in range(20)]
     flow = run(
         checkout_events=[*old, checkout("edge", at=20 * MINUTE), checkout("x", at=32 * MINUTE)],
@@ -134,6 +135,21 @@ def test_join_forgets_only_what_can_no_longer_pair(spark, tmp_path):
     assert values(flow.read(schemas.DECISIONS), "order_id") == ["early", "edge"]
 
 
+def test_backlog_stays_out_of_the_joins_state(spark, shop):
+    with Flow(spark) as flow:
+        stages.store_decisions(flow, Inputs(spark, shop), DEFAULT_POLICY)
+    progress = flow.progress(schemas.DECISIONS)
+    ever_stored = sum(batch.stateOperators[0].numRowsUpdated for batch in progress)
+    assert 0 < ever_stored < flow.read(schemas.DECISIONS).count() / 100
+
+
+def test_join_refuses_to_resume_with_another_interval(spark, tmp_path, restart):
+    restart(schemas.DECISIONS)
+    folders = str(tmp_path / "in"), str(tmp_path / "out")
+    with pytest.raises(ValueError, match="interval of 600000 ms"):
+        JOBS[schemas.DECISIONS](spark, *folders, Policy(match_interval_ms=HOUR))
+
+
 def test_window_closes_after_its_grace_even_if_only_cityless_decisions_follow(restart):
     restart(
         schemas.OUTCOMES,

@@ -39,6 +39,7 @@ ODD_PAYLOADS = [
     '{"event_ts":1,"unknown":{"event_ts":"nested"},"_seal":1,"_flaw":2,"":3}',
     '{"event_ts":1,"order_id":{"a": [1, 2.5, true, null, "é"]},"currency":false,"event_id":12}',
     '{"event_ts":1,"order_id":"first","order_id":null,"currency":1,"currency":"last"}',
+    '{"event_ts":1,"order_id":' + "7" * 1500 + "}",
     '{"event_ts":"bad","event_ts":5}',
     '{"event_ts":{"a":[1]},"order_id":"kept","event_ts":5}',
     '{"event_ts":5,"event_ts":"5"}',

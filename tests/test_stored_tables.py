@@ -32,6 +32,8 @@ def test_commit_happens_once_and_a_failed_one_leaves_no_trace(spark, folder):
     assert table.commit(1, spark.range(2))
     assert not table.commit(1, spark.range(5))
     assert values(table.read(), "id", "version") == [(0, 1), (1, 1)]
+    with pytest.raises(ValueError, match="other columns"):
+        table.commit(2, spark.range(1).toDF("renamed"))
 
 
 def test_replacing_a_result_does_not_disturb_its_readers(spark, folder):

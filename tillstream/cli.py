@@ -4,6 +4,9 @@ import argparse
 import inspect
 import json
 import logging
+import signal
+import threading
+import time
 from collections.abc import Sequence
 from datetime import date, datetime
 from typing import Any
@@ -17,7 +20,7 @@ from tillstream.sources.inputs import Inputs
 from tillstream.sources.kafka import read_topic
 from tillstream.streaming import application
 from tillstream.streaming.flow import Flow
-from tillstream.streaming.health import health_of
+from tillstream.streaming.health import MONITORED, health_of
 
 # Options that take a comma-separated list.
 _LISTS = {"cuts", "days", "fraud_limits", "grace_seconds", "interval_minutes", "tolerances"}
@@ -112,12 +115,23 @@ def _live(arguments: argparse.Namespace) -> None:
         else read_topic(spark, f"{prefix}{kind}_events", connection)
         for kind in EVENT_KINDS
     }
-    with Flow(spark, arguments.output_dir, arguments.trigger_seconds) as flow:
+    with Flow(spark, arguments.output_dir, arguments.trigger_seconds, MONITORED) as flow:
         application.start_application(flow, messages, policy)
         if connection:
             application.publish_to_kafka(flow, connection, prefix)
-        while not flow.wait(arguments.report_seconds):
+        _watch(flow, policy, arguments.report_seconds)
+
+
+def _watch(flow: Flow, policy: Policy, report_seconds: float) -> None:
+    """Print health reports until a stage fails or the process is asked to stop."""
+    asked_to_stop = threading.Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: asked_to_stop.set())
+    last_report = time.monotonic()
+    while not (asked_to_stop.is_set() or flow.wait(seconds=1)):
+        if time.monotonic() - last_report >= report_seconds:
             health_of(flow, policy).show(len(flow.queries), truncate=False)
+            last_report = time.monotonic()
 
 
 def main(argv: Sequence[str] | None = None) -> None:

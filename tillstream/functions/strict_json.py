@@ -16,6 +16,7 @@ _NO_LIMIT = str(2**31 - 1)
 _STANDARD = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNumLen": _NO_LIMIT,
     "maxStringLen": _NO_LIMIT,
     "columnNameOfCorruptRecord": _FLAW,
 }
@@ -66,6 +67,14 @@ def marked_name(name: str) -> str:
     return f" {name}"
 
 
+def names_before_marking(text: Column, marked_names: Column) -> Column:
+    """The true names of an object's members. Only names that hold a quote need another parse."""
+    has_quote = F.array_join(marked_names, "").contains('"')
+    reparsed = F.map_keys(F.from_json(text, MapType(StringType(), StringType()), _STANDARD))
+    unmarked = F.transform(marked_names, lambda name: F.substr(name, F.lit(2)))
+    return F.when(has_quote, reparsed).otherwise(unmarked)
+
+
 def type_of_marked(value: Column) -> Column:
     """The JSON type of a value that was read as text after `mark_strings`."""
     first = F.substring(value, 1, 1)

@@ -28,11 +28,13 @@ class Sensitivity:
 
     Attributes:
         least_score: How unlikely, in standard deviations.
+        least_pairs: By how many pairs, since one customer's retries can make a few.
         least_volume_ratio: By what factor the volume must rise or fall.
         least_share_rise: By how much one decision's share of the window must rise.
     """
 
     least_score: float = 4.0
+    least_pairs: int = 8
     least_volume_ratio: float = 2.0
     least_share_rise: float = 0.15
 
@@ -127,7 +129,7 @@ def flag_windows(
         deviance = _surprise(count, usual) + _surprise(observed - count, observed - usual)
         return F.struct(
             F.when(count > usual, F.sqrt(deviance)).otherwise(0.0).alias("score"),
-            F.try_divide(count - usual, observed).alias("rise"),
+            (count - usual).alias("surplus"),
             F.when(count > usual, name).alias("decision"),
         )
 
@@ -135,13 +137,18 @@ def flag_windows(
     scored = compared.withColumns(
         {"volume_score": volume_score, "mix": F.greatest(*map(excess, _DECISIONS))}
     )
-    least, ratio = sensitivity.least_score, sensitivity.least_volume_ratio
-    has_risen = F.col("mix.rise") >= sensitivity.least_share_rise
+
+    def departs(score: Column, pairs: Column, least_pairs: Column) -> Column:
+        is_large = pairs >= F.greatest(least_pairs, F.lit(sensitivity.least_pairs))
+        return (score >= sensitivity.least_score) & is_large
+
+    mix, volume, growth = F.col("mix"), F.col("volume_score"), sensitivity.least_volume_ratio - 1
+    least_rise = sensitivity.least_share_rise * observed
     finding = first_that_applies(
         {
-            "DECISION_MIX": (F.col("mix.score") >= least) & has_risen,
-            "VOLUME_SPIKE": (F.col("volume_score") >= least) & (observed >= ratio * expected),
-            "VOLUME_DROP": (F.col("volume_score") <= -least) & (observed <= expected / ratio),
+            "DECISION_MIX": departs(mix["score"], mix["surplus"], least_rise),
+            "VOLUME_SPIKE": departs(volume, observed - expected, growth * expected),
+            "VOLUME_DROP": departs(-volume, expected - observed, growth * observed),
         }
     )
     return scored.select(

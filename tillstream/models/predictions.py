@@ -148,8 +148,8 @@ def payment_latency_model(
     traits = ["payment_method", "payment_gateway", "sales_channel", "order_value_band"]
     pairs = materialize(History(spark, data_dir, policy).decisions().select(*shown, *traits))
     latency, is_past = F.col("payment_latency_ms"), F.col("checkout_ts") < holdout_from_ms
-    training = pairs.where(is_past).withColumn("label", F.asinh(latency / _LATENCY_SCALE_MS))
-    fresh = pairs.where(~is_past)
+    label = F.round(F.asinh(latency / _LATENCY_SCALE_MS), 1)
+    training, fresh = pairs.where(is_past).withColumn("label", label), pairs.where(~is_past)
 
     def learner(size: int) -> Estimator:
         # The Huber loss keeps the few payments that precede their checkout from pulling the fit.

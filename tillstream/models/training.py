@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterable, Mapping
+from itertools import pairwise
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import HOUR_MS, local_time_of_day
 from tillstream.sources.filesystem import Location
 from tillstream.sources.tables import ResultTable, VersionedTable
+from tillstream.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -20,19 +22,22 @@ log = logging.getLogger(__name__)
 DEFAULT_HOLDOUT_FROM_MS = 1_709_942_400_000
 
 _HASHED_FEATURES = 2**12
+_STEPS_PER_RAMP = 4
 _SCORE_BINS = 10_000
 
 
 def ramps(name: str, value: Column, knots: Iterable[float]) -> dict[str, Column]:
     """Features from which a linear model can build any line that bends at the knots.
 
-    Each rises from 0 to 1 between two knots, so an extreme value weighs no more than the last knot.
+    Each rises from 0 to 1 in a few steps between two knots, so an extreme value weighs no more than
+    the last knot, and the number of different feature rows is bounded.
     """
-    knots = list(knots)
-    return {
-        f"{name}_{index}": F.greatest(F.least((value - low) / (high - low), F.lit(1.0)), F.lit(0.0))
-        for index, (low, high) in enumerate(zip(knots, knots[1:]))
-    }
+
+    def ramp(low: float, high: float) -> Column:
+        risen = F.greatest(F.least((value - low) / (high - low), F.lit(1.0)), F.lit(0.0))
+        return F.rint(risen * _STEPS_PER_RAMP) / _STEPS_PER_RAMP
+
+    return {f"{name}_{index}": ramp(*between) for index, between in enumerate(pairwise(knots))}
 
 
 def amount_ramps(amount: str) -> dict[str, Column]:
@@ -69,16 +74,20 @@ def fit_and_apply(
 ) -> DataFrame | None:
     """Fit a model, store it, and apply the stored one to `fresh`. None if there is no training row.
 
-    Text features are hashed, so no vocabulary is collected, and null or unseen values need no
-    special care. `learner` makes the estimator for a given number of training rows.
+    Training rows with equal features and `label` are counted into one weighted case, so the events
+    are scanned once and the solver's passes run over far less. Text features are hashed: no
+    vocabulary is collected, and null or unseen values need no special care. `learner` makes the
+    estimator for a given number of training rows.
     """
-    size = training.count()
+    inputs = {f"feature_{name}": value for name, value in features.items()}
+    alike = training.withColumns(inputs).groupBy(*inputs, "label")
+    cases = materialize(alike.agg(F.count("*").alias("weight")))
+    [size] = cases.agg(F.sum("weight")).first()
     if not size:
         log.warning("Nothing to learn from; no model is stored in %s", folder)
         return None
-    inputs = {f"feature_{name}": value for name, value in features.items()}
     hasher = FeatureHasher(inputCols=[*inputs], outputCol="features", numFeatures=_HASHED_FEATURES)
-    store_model(Pipeline(stages=[hasher, learner(size)]).fit(training.withColumns(inputs)), folder)
+    store_model(Pipeline(stages=[hasher, learner(size).setWeightCol("weight")]).fit(cases), folder)
     return load_model(folder).transform(fresh.withColumns(inputs))
 
 

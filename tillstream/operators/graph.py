@@ -33,20 +33,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
 
-    into = F.col("into")
-    traced = passes.pop().select("node", into.alias("root"), F.array(F.hash(into)).alias("lineage"))
+    into, place = F.col("into"), F.col("place")
+    as_root = F.array(F.xxhash64(into), place)
+    traced = passes.pop().select("node", into.alias("root"), as_root.alias("lineage"))
     for merges in reversed(passes):
-        own_step = F.array(F.hash(into))
         traced = merges.join(traced.withColumnRenamed("node", "into"), "into", "left").select(
             "node",
             F.coalesce("root", into).alias("root"),
-            F.coalesce(F.concat("lineage", own_step), own_step).alias("lineage"),
+            F.coalesce(F.array_append("lineage", place), as_root).alias("lineage"),
         )
     return traced
 
 
 def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """One pass: which node merges `into` which, and the edges left among the merged nodes."""
+    """One pass: which node merges `into` which and at what `place`, and the edges left over."""
 
     def draw(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
@@ -55,16 +55,18 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         return F.struct(draw(node).alias("draw"), F.col(node).alias("node"))
 
     drawn = edges.hint("rebalance", "b").withColumns({"a_draw": draw("a"), "b_draw": draw("b")})
-    stars = materialize(drawn.mapInPandas(kernels.shorten_paths, "a string, b string"))
-    lowest = F.least(by_draw("a"), by_draw("b")).alias("lowest")
+    flattened = drawn.mapInPandas(kernels.shorten_paths, "a string, b string")
+    stars = materialize(flattened.withColumn("row", F.monotonically_increasing_id()))
+    place = 2 * F.col("row") + F.col("side")
+    choice = F.min(F.least(by_draw("a"), by_draw("b")).withField("place", place))
     merges = materialize(
-        stars.select(F.explode(F.array("a", "b")).alias("node"), lowest)
+        stars.select("*", F.posexplode(F.array("b", "a")).alias("side", "node"))
         .groupBy("node")
-        .agg(F.min("lowest")["node"].alias("into"))
+        .agg(choice["node"].alias("into"), choice["place"].alias("place"))
     )
     left = (
-        stars.join(merges.toDF("a", "a_into"), "a")
-        .join(merges.toDF("b", "b_into"), "b")
+        stars.join(merges.selectExpr("node AS a", "`into` AS a_into"), "a")
+        .join(merges.selectExpr("node AS b", "`into` AS b_into"), "b")
         .where(F.col("a_into") != F.col("b_into"))
         .select(F.greatest("a_into", "b_into").alias("a"), F.least("a_into", "b_into").alias("b"))
     )

@@ -45,25 +45,30 @@ def _chunks(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame
         yield pd.concat(held)
 
 
+def _neighbours(edges: pd.DataFrame) -> dict[str, list[str]]:
+    neighbours = defaultdict(list)
+    for a, b in zip(edges["a"], edges["b"]):
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+    return neighbours
+
+
 def shorten_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace each chunk of edges by stars that connect the same nodes.
 
     An edge joins `a` and `b`, which rank by `a_draw` and `b_draw`. In a star, `b` is the node with
-    the lowest draw.
+    the lowest draw, and the others come in depth-first order, so neighbours stay close.
     """
     for edges in _chunks(batches, _EDGES_AT_ONCE):
-        codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
-        draws = np.empty(len(nodes), dtype=np.int64)
-        draws[codes] = np.append(edges["a_draw"], edges["b_draw"])
-        by_draw = np.argsort(draws, kind="stable")
-        a, b = np.argsort(by_draw)[codes].reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        leaves = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pd.DataFrame({"a": nodes[by_draw[leaves]], "b": nodes[by_draw[root[leaves]]]})
+        unvisited, stars = _neighbours(edges), []
+        by_draw = np.argsort(np.append(edges["a_draw"], edges["b_draw"]))
+        for centre in pd.unique(np.append(edges["a"], edges["b"])[by_draw]):
+            waiting = unvisited.pop(centre, [])
+            while waiting:
+                if (node := waiting.pop()) in unvisited:
+                    stars.append((node, centre))
+                    waiting += unvisited.pop(node)
+        yield pd.DataFrame(stars, columns=["a", "b"])
 
 
 def spread_labels(block: pd.DataFrame) -> pd.DataFrame:
@@ -72,11 +77,7 @@ def spread_labels(block: pd.DataFrame) -> pd.DataFrame:
     A row with a `b` is an edge between `a` and `b`. Any other row is a label to start from at `a`.
     """
     is_edge = block["b"].notna()
-    neighbours = defaultdict(list)
-    for a, b in zip(block["a"][is_edge], block["b"][is_edge]):
-        neighbours[a].append(b)
-        neighbours[b].append(a)
-    starts = block[~is_edge]
+    neighbours, starts = _neighbours(block[is_edge]), block[~is_edge]
     waiting = sorted(zip(starts["distance"].astype(int), starts["origin"], starts["a"]))
     reached = {}
     while waiting:

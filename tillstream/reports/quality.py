@@ -99,7 +99,7 @@ def payload_fields(messages: DataFrame) -> DataFrame:
     objects = (
         messages.select("message_id", payload, F.inline(F.array(marked)))
         .where(F.col("is_exact"))
-        .withColumn("names", F.json_object_keys(payload))
+        .withColumn("names", strict_json.names_before_marking(payload, F.map_keys("value")))
     )
     names = F.col("names")
     fields = F.arrays_zip(names.alias("field_name"), F.map_values("value").alias("literal"))

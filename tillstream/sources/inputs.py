@@ -10,6 +10,16 @@ from tillstream import schemas
 from tillstream.sources.filesystem import Location
 
 
+def as_pattern(path: str) -> str:
+    """A pattern that matches just this file, since a stream takes only folders and patterns."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def from_pattern(path: str) -> str:
+    """Undo `as_pattern`. Other paths are returned as they are."""
+    return re.sub(r"\[(.)\]$", r"\1", path)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The tables in `data_dir`, each a Parquet file or folder called `NAME.parquet`.
@@ -48,8 +58,7 @@ class Inputs:
     def _read(self, table: str, schema: StructType) -> DataFrame:
         path = self.path(table)
         if self.streaming and Location(self.spark, path).is_file():
-            # A stream wants a folder or a pattern, so name the file by a pattern.
-            path = re.sub(r"(.)$", r"[\1]", path)
+            path = as_pattern(path)
         reader = self.spark.readStream if self.streaming else self.spark.read
         # Selecting leaves out any columns by which the folder is partitioned.
         return reader.schema(schema).parquet(path).selectExpr(*schema.names)

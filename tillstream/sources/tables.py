@@ -18,7 +18,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tillstream.sources.filesystem import Location
 
 VERSION = "version"
-_HIDDEN = "hidden"
 
 
 class Table:
@@ -34,13 +33,15 @@ class Table:
         self._schema_file = folder / "_schema.json"
 
     def declare(self, schema: StructType) -> None:
-        """Create the table unless it exists."""
+        """Create the table, or check that it exists with the same columns."""
+        # A field's metadata would pass the writer's watermark on to every reader.
+        fields = {field.name: StructField(field.name, field.dataType) for field in schema}
+        folders = [fields.pop(name) for name in self.partition_by]
+        wanted = StructType([*fields.values(), *self._own_fields(), *folders])
         if not self._schema_file.exists():
-            # A field's metadata would pass the writer's watermark on to every reader.
-            fields = {field.name: StructField(field.name, field.dataType) for field in schema}
-            folders = [fields.pop(name) for name in self.partition_by]
-            stored = StructType([*fields.values(), *self._own_fields(), *folders])
-            self._schema_file.write_json(stored.jsonValue())
+            self._schema_file.write_json(wanted.jsonValue())
+        elif self.schema != wanted:
+            raise ValueError(f"{self.folder} holds other columns; write to a new folder")
 
     @cached_property
     def schema(self) -> StructType:
@@ -57,9 +58,7 @@ class Table:
     def _load(
         self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]
     ) -> DataFrame:
-        rows = reader.load(paths, self.file_format, self.schema, basePath=self.folder.path)
-        hidden = [field.name for field in self.schema if field.metadata.get(_HIDDEN)]
-        return rows.drop(*hidden) if hidden else rows
+        return reader.load(paths, self.file_format, self.schema, basePath=self.folder.path)
 
     def _own_fields(self) -> list[StructField]:
         return []
@@ -109,8 +108,11 @@ class VersionedTable(Table):
 class AppendedTable(VersionedTable):
     """The output of a stream, whose readers need not know which commit brought a row."""
 
-    def _own_fields(self) -> list[StructField]:
-        return [StructField(VERSION, LongType(), metadata={_HIDDEN: True})]
+    def read(self) -> DataFrame:
+        return super().read().drop(VERSION)
+
+    def follow(self) -> DataFrame:
+        return super().follow().drop(VERSION)
 
 
 class ResultTable(VersionedTable):

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.schemas import OUTCOME_KEY, OUTCOMES
 from tillstream.sources.filesystem import Location
-from tillstream.sources.tables import KeyedTable, Table
+from tillstream.sources.tables import AppendedTable, KeyedTable
 
 
 def subscribe(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """Follow an appended output: every stored row, old and new, once, until cancelled."""
-    return Table(Location(spark, output_dir) / name).follow()
+    return AppendedTable(Location(spark, output_dir) / name).follow()
 
 
 def _outcome_table(spark: SparkSession, output_dir: str) -> KeyedTable:

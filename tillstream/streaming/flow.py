@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillstream.sources.tables import KeyedTable, Table
 from tillstream.sources.workspace import is_single_machine, output_folder
@@ -58,9 +59,10 @@ class Flow:
         self.spark = spark
         self.folder = output_folder(spark, output_dir)
         self.queries: dict[str, StreamingQuery] = {}
-        self.tables: dict[str, Table] = {}
+        self._tables: dict[str, Table] = {}
         self._trigger_seconds = trigger_seconds
         self._live: set[str] = set()
+        self._taken_over: dict[str, StreamingQuery] = {}
         with _settings_lock:
             self._settings = _default_settings(spark) | dict(settings or {})
 
@@ -103,6 +105,7 @@ class Flow:
             raise ValueError(f"the stage {name} is running already")
         if name in self.queries:
             self.queries[name].awaitTermination()
+            self._taken_over[name] = self.queries[name]
         if self.is_live and not once:
             self._live.add(name)
             writer = writer.trigger(processingTime=f"{self._trigger_seconds} seconds")
@@ -112,7 +115,7 @@ class Flow:
         with _settings_lock, _session_settings(self.spark, self._settings):
             self.queries[name] = writer.start()
         if table is not None:
-            self.tables[name] = table
+            self._tables[name] = table
 
     def run_once(self, name: str, writer: DataStreamWriter) -> None:
         """Run a query over the available input and wait for it. It does not become a stage."""
@@ -136,7 +139,7 @@ class Flow:
 
         while not (query.awaitTermination(_POLL_SECONDS) or has_stored_backlog()):
             continue
-        return self.tables[name]
+        return self._tables[name]
 
     def follow(self, name: str) -> DataFrame:
         """A stage's output as a stream, from its beginning."""
@@ -146,6 +149,11 @@ class Flow:
         """A stage's output as it stands."""
         return self.output(name).read()
 
+    def progress(self, name: str) -> list[StreamingQueryProgress]:
+        """The recent progress reports of a stage, oldest first."""
+        earlier = self._taken_over[name].recentProgress if name in self._taken_over else []
+        return earlier + self.queries[name].recentProgress
+
     def remembered(self, name: str, compute: Callable[[], Any]) -> Any:
         """A small value that shapes saved state: computed at the first start, then reused."""
         saved = self.folder / f"checkpoints/{name}.json"

@@ -11,7 +11,7 @@ from tillstream.functions.times import MINUTE_MS, SECOND_MS, epoch_millis
 from tillstream.operators.groups import stack
 from tillstream.policy import DEFAULT_POLICY, Policy
 from tillstream.schemas import EVENT_KINDS
-from tillstream.sources.inputs import Inputs
+from tillstream.sources.inputs import Inputs, from_pattern
 from tillstream.sources.tables import VersionedTable
 from tillstream.sources.workspace import output_folder
 from tillstream.streaming.application import start_application
@@ -35,9 +35,14 @@ def _millis(text: str | None) -> int | None:
     return None if text is None else epoch_millis(datetime.fromisoformat(text))
 
 
-def _source_name(source: SourceProgress) -> str:
+def _source_path(source: SourceProgress) -> str | None:
     match = _FILE_SOURCE.fullmatch(source.description)
-    return match[1].rsplit("/", 1)[-1] if match else source.description
+    return match and from_pattern(match[1])
+
+
+def _source_name(source: SourceProgress) -> str:
+    path = _source_path(source)
+    return path.rsplit("/", 1)[-1] if path else source.description
 
 
 def _stage_row(name: str, is_active: bool, progress: list[StreamingQueryProgress]) -> tuple:
@@ -70,8 +75,8 @@ def _stage_row(name: str, is_active: bool, progress: list[StreamingQueryProgress
 
 def _backlog(spark: SparkSession, source: SourceProgress, last_look: str) -> DataFrame:
     """The rows that have reached a source since its stage last looked, as `backlog_rows`."""
-    match = _FILE_SOURCE.fullmatch(source.description)
-    if not match:
+    path = _source_path(source)
+    if path is None:
         behind = int(source.metrics.get("maxOffsetsBehindLatest", 0))
         return spark.range(1).select(F.lit(behind).cast("long").alias("backlog_rows"))
     since = datetime.fromisoformat(last_look).astimezone(timezone.utc).replace(tzinfo=None)
@@ -79,7 +84,7 @@ def _backlog(spark: SparkSession, source: SourceProgress, last_look: str) -> Dat
     files = spark.read.schema("event_ts bigint").options(
         modifiedAfter=since.isoformat(), timeZone="UTC"
     )
-    return files.parquet(match[1]).agg(F.count("*").alias("backlog_rows"))
+    return files.parquet(path).agg(F.count("*").alias("backlog_rows"))
 
 
 def health_of(
@@ -94,7 +99,7 @@ def health_of(
     several lanes counts once for each copy in `state_rows` and `late_rows_dropped`.
     """
     spark = flow.spark
-    progress = {name: query.recentProgress for name, query in flow.queries.items()}
+    progress = {name: flow.progress(name) for name in flow.queries}
     rows = [_stage_row(name, flow.queries[name].isActive, seen) for name, seen in progress.items()]
     report = spark.createDataFrame(rows, _STAGE_SCHEMA)
     waiting = [
@@ -141,7 +146,6 @@ def stream_health_report(
     streams = inbox.inputs.as_streams()
     with Flow(spark, folder.path, trigger_seconds=0.25, settings=MONITORED) as flow:
         start_application(flow, {kind: streams.messages(kind) for kind in EVENT_KINDS}, policy)
-        flow.catch_up()
         inbox.deliver(2)
         flow.catch_up()
         reports.commit(version, health_of(flow, policy))

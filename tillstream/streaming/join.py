@@ -50,6 +50,9 @@ def store_pairs(
         backlog: The same events as far as they are stored, in batch. Read at the first start only.
         marks: Constant columns to add to the decisions that this run writes.
     """
+    interval = flow.remembered("match_interval_ms", lambda: policy.match_interval_ms)
+    if interval != policy.match_interval_ms:
+        raise ValueError(f"the state in {flow.folder} was saved for an interval of {interval} ms")
     profile = flow.remembered("backlog", lambda: _profile(backlog, flow.state_partitions, policy))
     lanes, settled_before = Lanes(**profile["lanes"]), profile["settled_before"]
     time = F.col("event_ts")
@@ -78,8 +81,7 @@ def store_pairs(
 
     is_first_start = not table.has_version(_SETTLED_VERSION)
     if is_first_start:
-        still_waiting = join_from(settled_before - policy.match_interval_ms)
-        flow.start(DECISIONS, still_waiting, table, once=True)
+        flow.start(DECISIONS, join_from(settled_before - interval), table, once=True)
         old = stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in valid.items())
         settled = old.where(time < settled_before).writeStream.foreachBatch(store_settled)
         flow.run_once("settled_backlog", settled)
