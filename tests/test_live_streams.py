@@ -188,6 +188,19 @@ def test_timeout_waits_for_the_interval_and_the_grace_on_both_feeds(spark, tmp_p
     assert values(late, "order_id") == ["unpaid"]
 
 
+def test_open_streak_rests_untouched_until_its_order_is_authorized(spark, tmp_path, restart):
+    name = "failure_streak_alerts"
+    failures = [payment(at=n, payment_status="failed") for n in range(3)]
+    restart(name, payment_events=[*failures, payment("other", at=HOUR)])
+    restart(name, payment_events=[payment("other", at=2 * HOUR)])
+    shelf = spark.read.parquet(f"{tmp_path}/out/checkpoints/streak_alerts_shelf/changes")
+    assert values(shelf, "version") == [0, 0, 0]
+
+    restart(name, payment_events=[payment(at=3 * HOUR), payment("other", at=4 * HOUR)])
+    alerts = restart(name, payment_events=[payment(at=5 * HOUR)])
+    assert values(alerts, "authorized_ts", "failed_attempts") == [(T0 + 3 * HOUR, 3)]
+
+
 def test_gateway_alert_is_withdrawn_when_the_window_recovers(restart):
     name = "gateway_failure_alerts"
     assert restart(name, payment_events=[payment(payment_status="failed")] * 5).count() == 3

@@ -1,33 +1,52 @@
 """How far out of order rows arrived, worked out in batch from their arrival times."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import MINUTE_MS
-from tillstream.operators.running import Reach, Running, in_time_segments, running
+from tillstream.operators.running import SEGMENT, Reach, Running, in_time_segments, running
+from tillstream.sources.workspace import materialize
 
-_SEGMENT_MICROS = MINUTE_MS * 1000
 
+def _by_minute(rows: DataFrame) -> DataFrame:
+    return in_time_segments(rows, "arrival", MINUTE_MS * 1000)
 
-def with_stream_time(rows: DataFrame, time: Column, arrival: Column) -> DataFrame:
-    """Add `stream_time`: the greatest `time` among the rows that arrived strictly earlier.
+
+def _with_arrival(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("arrival", F.unix_micros("received_at"))
+
+
+def with_stream_time(rows: DataFrame, time: Column, among: DataFrame | None = None) -> DataFrame:
+    """Add `stream_time`: the greatest `time` of a row with a strictly earlier `received_at`.
 
     It is null for the first arrivals. The running maximum is taken over distinct arrival instants,
-    minute by minute, so the feed is never sorted in one place.
+    minute by minute, so the feed is never sorted in one place. `among` is the whole feed, if `rows`
+    are only some of it.
     """
-    arrived = rows.withColumn("arrival", F.unix_micros(arrival))
-    instants = arrived.groupBy("arrival").agg(F.max(time).alias("newest"))
-    clock = running(
-        in_time_segments(instants, "arrival", _SEGMENT_MICROS),
-        key=[],
-        order_by=["arrival"],
-        stream_time=Running(F.max, F.col("newest"), Reach.BEFORE),
-    )
-    return arrived.join(clock.select("arrival", "stream_time"), "arrival").drop("arrival")
-
-
-def with_lateness(events: DataFrame) -> DataFrame:
+    feed = _with_arrival(rows if among is None else among)
+    instants = feed.groupBy("arrival").agg(F.max(time).alias("newest"))
+    earlier = Running(F.max, F.col("newest"), Reach.BEFORE)
+    clock = running(_by_minute(instants), [], ["arrival"], stream_time=earlier)
+    timed = _with_arrival(rows).join(clock.select("arrival", "stream_time"), "arrival")
+    return timed.drop("arrival")
+
+
+def with_lateness(events: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Add `stream_time` and `lateness_ms` to one feed's valid events. In order, lateness is 0."""
-    timed = with_stream_time(events, F.col("event_ts"), F.col("received_at"))
+    timed = with_stream_time(events, F.col("event_ts"), among)
     behind = F.col("stream_time") - F.col("event_ts")
     return timed.withColumn("lateness_ms", F.greatest(behind, F.lit(0)))
+
+
+def later_than(events: DataFrame, grace_ms: int) -> DataFrame:
+    """The rows of `with_lateness` that exceed the grace.
+
+    Most events are in time even by the stream time at the end of their minute. They are dropped
+    by that small table before any whole row is shuffled.
+    """
+    time, arrived = F.col("event_ts"), _by_minute(_with_arrival(events))
+    by_minutes_end = F.max(F.max(time)).over(Window.orderBy(SEGMENT)).alias("by_minutes_end")
+    minutes = materialize(arrived.groupBy(SEGMENT).agg(by_minutes_end))
+    suspects = arrived.join(minutes, SEGMENT).where(time < F.col("by_minutes_end") - grace_ms)
+    timed = with_lateness(suspects.select(*events.columns), among=events)
+    return timed.where(F.col("lateness_ms") > grace_ms)

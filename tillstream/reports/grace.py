@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import SECOND_MS, floor_to
 from tillstream.operators.decisions import correlate, decision_time
 from tillstream.operators.groups import stack, sweep
-from tillstream.operators.lateness import with_lateness, with_stream_time
+from tillstream.operators.lateness import later_than, with_lateness, with_stream_time
 from tillstream.operators.outcomes import finish_outcomes, outcome_sums
 from tillstream.plans.history import History
 from tillstream.policy import DEFAULT_POLICY, Policy
@@ -42,17 +42,18 @@ def late_events(
 ) -> DataFrame:
     """Store the valid events that came too far out of order for the grace, for reprocessing.
 
-    The stored rows hold all fields of the events; the result shows what identifies them.
+    `late_checkouts` and `late_payments` hold the whole events; the result identifies them.
     """
     history = History(spark, data_dir, policy)
-    timed = stack(
-        with_lateness(history.valid(kind)).withColumn("event_kind", F.lit(kind))
-        for kind in EVENT_KINDS
-    )
-    table = ResultTable(output_folder(spark, output_dir) / "late_events")
-    return table.replace(timed.where(F.col("lateness_ms") > policy.grace_ms)).select(
-        "event_kind", "event_id", "order_id", "event_ts", "stream_time", "lateness_ms"
-    )
+    folder = output_folder(spark, output_dir)
+    shown = ["event_id", "order_id", "event_ts", "stream_time", "lateness_ms"]
+
+    def store(kind: str) -> DataFrame:
+        late = later_than(history.valid(kind), policy.grace_ms)
+        stored = ResultTable(folder / f"late_{kind}s").replace(late)
+        return stored.select(F.lit(kind).alias("event_kind"), *shown)
+
+    return stack(run_together(spark, store, EVENT_KINDS).values())
 
 
 def decisions_with_grace(
@@ -100,7 +101,7 @@ def outcomes_with_grace(
     )
     closes_at = floor_to(decision_time(), policy.window_ms) + policy.window_ms + policy.grace_ms
     is_missed = (F.col("stream_time") >= closes_at).eqNullSafe(True)
-    timed = with_stream_time(decisions, decision_time(), F.col("received_at"))
+    timed = with_stream_time(decisions, decision_time())
     # The sums and the count pass over a decision whose measures are null.
     counted = timed.withColumns({name: F.when(~is_missed, F.col(name)) for name in measures})
     sums = outcome_sums(counted, policy, F.count_if(is_missed).alias("missed_count"))

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillstream.sources.filesystem import Location
+from tillstream.sources.workspace import materialize
 
 VERSION = "version"
 
@@ -164,13 +165,21 @@ class KeyedTable(VersionedTable):
     """A table with one current row per key, stored as an ordered log of changed rows.
 
     `read` gives the current rows and `follow` the changes. Now and then the current rows are
-    saved as well, so that a read never goes back more than `compact_every` commits.
+    saved as well, so that a read never goes back more than `compact_every` commits. A key whose
+    last change fails `is_current` counts as removed.
     """
 
-    def __init__(self, folder: Location, key: Sequence[str], compact_every: int = 30):
+    def __init__(
+        self,
+        folder: Location,
+        key: Sequence[str],
+        compact_every: int = 30,
+        is_current: Column | None = None,
+    ):
         super().__init__(folder / "changes")
         self.key = list(key)
         self._compact_every = compact_every
+        self._is_current = F.lit(True) if is_current is None else is_current
         self._compacted = VersionedTable(folder / "compacted")
 
     def upsert(self, version: int, rows: DataFrame) -> bool:
@@ -181,8 +190,9 @@ class KeyedTable(VersionedTable):
         return is_new
 
     def merge(self, version: int, additions: DataFrame, *combined: Column) -> bool:
-        """Fold `additions` into the current rows of their keys with the aggregates `combined`."""
-        self.declare(additions.schema)
+        """Fold one addition per key into that key's current row with the aggregates `combined`."""
+        if self.has_version(version) or not self.versions():
+            return self.upsert(version, additions)
         both = self.read(keys_of=additions).unionByName(additions)
         return self.upsert(version, both.groupBy(*self.key).agg(*combined))
 
@@ -197,13 +207,14 @@ class KeyedTable(VersionedTable):
         if base is not None:
             saved = self._compacted.read_version(base)
             log = log.unionByName(saved.withColumn(VERSION, F.lit(base)))
-        if keys_of is not None:
+        if keys_of is not None and (recent or base is not None):
             names = [name for name in self.key if name in keys_of.columns]
-            wanted = keys_of.select(F.struct(*names).alias("wanted_key"))
+            # Written out, the keys have a known size. If it is small, the log is not shuffled.
+            wanted = materialize(keys_of.select(F.struct(*names).alias("wanted_key")).distinct())
             log = log.join(wanted, F.struct(*names) == F.col("wanted_key"), "left_semi")
-        if len(recent) + (base is not None) <= 1:
-            return log.drop(VERSION)
-        return newest_per_key(log, self.key)
+        is_one_commit = len(recent) + (base is not None) <= 1
+        newest = log.drop(VERSION) if is_one_commit else newest_per_key(log, self.key)
+        return newest.where(self._is_current)
 
     def _versions_to_read(self) -> tuple[int | None, list[int]]:
         base = max(self._compacted.versions(), default=None)

@@ -103,16 +103,15 @@ def streak_detector(least_failures: int) -> Detector:
         return patterns.failure_streaks(payments).where(F.col("failed_attempts") >= least_failures)
 
     def keep(payments: DataFrame, open_alerts: DataFrame, watermark: int) -> DataFrame:
-        time = F.col("event_ts")
-        settled = payments.where(time < watermark)
-        authorized = settled.where(has_status(AUTHORIZED)).groupBy("order_id")
-        ended = authorized.agg(F.max(time).alias("last_streak_end"))
-        failures = lookup(settled.where(has_status(FAILED)), ended, "order_id", ["payment_id"])
-        in_open_streak = time > F.coalesce("last_streak_end", F.lit(-1))
-        waiting = failures.where(in_open_streak).select(*payments.columns)
-        return payments.where(time >= watermark).unionByName(waiting)
-
-    return Detector(find, F.col("authorized_ts"), keep)
+        authorized = payments.where(has_status(AUTHORIZED)).groupBy("order_id")
+        ended = authorized.agg(F.max("event_ts").alias("last_streak_end"))
+        failures = lookup(payments.where(has_status(FAILED)), ended, "order_id", ["payment_id"])
+        return failures.where(F.col("event_ts") > F.coalesce("last_streak_end", F.lit(-1)))
+
+    def recall(payments: DataFrame) -> DataFrame:
+        return payments.where(has_status(AUTHORIZED)).select("order_id")
+
+    return Detector(find, F.col("authorized_ts"), keep, recall)
 
 
 def failure_streak_alerts(

@@ -1,8 +1,8 @@
-"""Running a batch pattern search on a stream, with the state kept in a table.
+"""Running a batch pattern search on a stream, with the state kept in tables.
 
 Spark's keyed state puts all rows of a key through one task, which the guest account or a
-placeholder order would swamp. A `Detector` instead joins each micro-batch with the events carried
-over from the last one and searches them with ordinary, evenly spread batch operators.
+placeholder order would swamp. A `Detector` instead adds to each micro-batch the events carried over
+from the last one, and searches them with ordinary, evenly spread batch operators.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.groups import stack
 from tillstream.sources.filesystem import Location
-from tillstream.sources.tables import AppendedTable, VersionedTable
+from tillstream.sources.tables import AppendedTable, KeyedTable, VersionedTable
 from tillstream.streaming.flow import Flow, watermark_after
 
 FEED = "feed"
@@ -27,13 +27,17 @@ class Detector:
     Attributes:
         find: From events, tagged with the name of their `feed`, to findings.
         settles_at: For a finding, the latest event time that could still change it.
-        keep: From the events, the unsettled findings and the watermark, to the events that
-            findings settling at or after the watermark may depend on.
+        keep: From the events before the watermark, the open findings and the watermark, to those
+            of the events that later findings may still depend on.
+        recall: For events that may be kept without a time limit, from the newer events to the keys
+            for which they are needed. Kept events then rest on a shelf, without their repeats,
+            instead of being carried through every micro-batch.
     """
 
     find: Callable[[DataFrame], DataFrame]
     settles_at: Column
     keep: Callable[[DataFrame, DataFrame, int], DataFrame]
+    recall: Callable[[DataFrame], DataFrame] | None = None
 
 
 class Findings(AppendedTable):
@@ -57,42 +61,73 @@ class Findings(AppendedTable):
         return stack([self.read(), *map(self.open_at, self.versions()[-1:])])
 
 
-def store_findings(
-    flow: Flow, name: str, feeds: Mapping[str, DataFrame], detector: Detector, grace_ms: int
-) -> Findings:
-    """Start a stage that runs `detector` over the valid events of one or more feeds.
+class _Search:
+    """The work of one micro-batch.
 
-    The carried events and each feed's newest time are committed under the micro-batch's number,
-    so a retried or restarted batch starts from the same state. Late events are kept in
-    `NAME_late_events`.
+    Every write is committed under the batch's number, and the carried events with each feed's
+    newest time come last, so a retried or restarted batch completes what is missing and no more.
     """
-    stream = stack(rows.withColumn(FEED, F.lit(feed)) for feed, rows in feeds.items())
-    findings = Findings(flow.folder / name)
-    carried = VersionedTable(flow.folder / f"checkpoints/{name}_carried")
-    late = VersionedTable(flow.folder / f"{name}_late_events")
-    late.declare(stream.schema)
-    findings.declare(detector.find(late.read()).withColumn(_IS_FINAL, F.lit(True)).schema)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        is_first = batch_id == 0
-        newest = dict.fromkeys(feeds) if is_first else carried.notes(batch_id - 1)
+    def __init__(self, flow: Flow, name: str, stream: DataFrame, detector: Detector):
+        self.detector = detector
+        self.columns = stream.columns
+        self.findings = Findings(flow.folder / name)
+        self.late = AppendedTable(flow.folder / f"{name}_late_events")
+        self.carried = VersionedTable(flow.folder / f"checkpoints/{name}_carried")
+        self.shelf = KeyedTable(
+            flow.folder / f"checkpoints/{name}_shelf", self.columns, is_current=F.col("is_kept")
+        )
+        self.late.declare(stream.schema)
+        nothing_found = detector.find(self.late.read())
+        self.findings.declare(nothing_found.withColumn(_IS_FINAL, F.lit(True)).schema)
+
+    def run(self, batch: DataFrame, batch_id: int, feeds: list[str], grace_ms: int) -> None:
+        time, detector, is_first = F.col("event_ts"), self.detector, batch_id == 0
+        newest = dict.fromkeys(feeds) if is_first else self.carried.notes(batch_id - 1)
         late_before = watermark_after(newest.values(), grace_ms)
-        spans = batch.groupBy(FEED).agg(F.min("event_ts"), F.max("event_ts")).collect()
-        for feed, _, latest in spans:
-            newest[feed] = max(latest, newest[feed] or 0)
+        spans = batch.groupBy(FEED).agg(F.min(time), F.max(time)).collect()
+        newest |= {feed: max(latest, newest[feed] or 0) for feed, _, latest in spans}
         watermark = watermark_after(newest.values(), grace_ms)
-
-        is_on_time = F.col("event_ts") >= late_before
         if any(earliest < late_before for _, earliest, _ in spans):
-            late.commit(batch_id, batch.where(~is_on_time))
-        events = batch.where(is_on_time)
+            self.late.commit(batch_id, batch.where(time < late_before))
+
+        events, recalled = batch.where(time >= late_before), []
         if not is_first:
-            events = events.unionByName(carried.read_version(batch_id - 1))
+            events = stack([events, self.carried.read_version(batch_id - 1)])
+            if detector.recall:
+                recalled = [self.shelf.read(keys_of=detector.recall(events)).drop("is_kept")]
+                events = stack([events, *recalled])
 
         found = detector.find(events).where(detector.settles_at >= late_before)
-        findings.commit(batch_id, found.withColumn(_IS_FINAL, detector.settles_at < watermark))
-        kept = detector.keep(events, findings.open_at(batch_id), watermark)
-        carried.commit(batch_id, kept.select(*batch.columns).hint("rebalance"), notes=newest)
+        self.findings.commit(batch_id, found.withColumn(_IS_FINAL, detector.settles_at < watermark))
+
+        settled, onward = events.where(time < watermark), events.where(time >= watermark)
+        kept = detector.keep(settled, self.findings.open_at(batch_id), watermark)
+        if detector.recall:
+            self._shelve(batch_id, kept, recalled)
+        else:
+            onward = stack([onward, kept.select(*self.columns)])
+        self.carried.commit(batch_id, onward.hint("rebalance"), notes=newest)
+
+    def _shelve(self, batch_id: int, kept: DataFrame, recalled: list[DataFrame]) -> None:
+        """Put the kept events on the shelf, and take off the recalled ones that are not kept."""
+        marked = stack([kept.withColumn("is_kept", F.lit(True)), *recalled])
+        is_kept = (F.count("is_kept") > 0).alias("is_kept")
+        self.shelf.upsert(batch_id, marked.groupBy(*self.columns).agg(is_kept))
+
+
+def store_findings(
+    flow: Flow, name: str, feeds: Mapping[str, DataFrame], detector: Detector, grace_ms: int
+) -> Findings:
+    """Start a stage that runs `detector` over the valid events of one or more feeds.
+
+    Events that come more than the grace out of order are kept in `NAME_late_events`.
+    """
+    stream = stack(rows.withColumn(FEED, F.lit(feed)) for feed, rows in feeds.items())
+    search = _Search(flow, name, stream, detector)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        search.run(batch, batch_id, list(feeds), grace_ms)
 
-    flow.start(name, stream.writeStream.foreachBatch(store), findings)
-    return findings
+    flow.start(name, stream.writeStream.foreachBatch(store), search.findings)
+    return search.findings

@@ -128,7 +128,7 @@ def store_demand(flow: Flow, catalogue: DataFrame, policy: Policy) -> None:
     table.declare(_demand_changes(additions, catalogue).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read(keys_of=batch.select("product_id").distinct())
+        stored = table.read(keys_of=batch.select("product_id"))
         table.upsert(batch_id, _demand_changes(stack([stored, batch]), catalogue))
 
     flow.start(DEMAND, additions.writeStream.foreachBatch(store), table)
