@@ -28,7 +28,7 @@ from tillstream.plans.backfill import rebuild_outputs
 from tillstream.sources import kafka
 from tillstream.sources.filesystem import Location
 from tillstream.sources.inputs import Inputs
-from tillstream.sources.tables import ResultTable, Table
+from tillstream.sources.tables import AppendedTable, ResultTable
 from tillstream.streaming import consumers, stages
 from tillstream.streaming.application import OUTPUT_AMOUNTS, TOPICS, start_application
 from tillstream.streaming.correlation import DEFAULT_REPLAY_START
@@ -63,7 +63,7 @@ def test_stream_and_batch_store_the_same_outputs_and_reruns_change_nothing(spark
         streamed = rows_of(
             consumers.outcome_snapshot(spark, live)
             if is_table
-            else Table(Location(spark, live) / name).read()
+            else AppendedTable(Location(spark, live) / name).read()
         )
         assert_same_rows(streamed, rows_of(ResultTable(batch / name).read()))
         if name != schemas.ERROR_LOG:

@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.awkward import write_awkward_shop
-from tests.support import assert_same_rows, deliver, rows_of, sql_rows, stored_rows
+from tests.support import assert_same_rows, deliver, rows_of, sql_rows, stored_rows, values
 from tillstream.jobs import JOBS
+from tillstream.operators.sketches import frequent_values
 
 
 @pytest.fixture(scope="module", params=["awkward", "shop"])
@@ -67,6 +68,16 @@ def test_heavy_hitters_are_all_found_and_none_is_light(spark, data):
             assert abs(estimate - counts[value]) <= total / 2000
 
 
+def test_sketches_of_many_tasks_add_up(spark):
+    rows = spark.range(1_200_000, numPartitions=300).selectExpr(
+        "CASE WHEN id % 100 = 0 THEN 'spread' WHEN id < 12100 THEN 'burst' ELSE string(id) END AS v"
+    )
+    found = frequent_values(rows, ["v"]).where("count_estimate > 600")
+    assert dict(values(found, "key_value", "count_estimate")) == pytest.approx(
+        {"spread": 12_000, "burst": 11_979}, abs=600
+    )
+
+
 def test_audit_sample_is_even_and_repeatable(spark, data, decisions, tmp_path):
     sample = rows_of(JOBS["decision_audit_sample"](spark, data))
     for decision in {row["decision"] for row in decisions}:

@@ -22,7 +22,8 @@ from tests.support import (
 from tillstream.jobs import JOBS
 from tillstream.operators import running as scans
 from tillstream.operators.groups import lookup, splittable_join
-from tillstream.operators.pairing import Lanes, order_profile, pair_events
+from tillstream.operators.lanes import Lanes, profile_feed
+from tillstream.operators.pairing import pair_events
 from tillstream.plans.history import History
 
 
@@ -80,7 +81,7 @@ def test_lanes_spread_hot_orders_without_changing_the_pairs(spark):
     checkouts = events("checkout_events", checkout, "c")
     payments = events("payment_events", payment, "p")
     feeds = {"checkout": checkouts, "payment": payments}
-    profiles = {kind: rows.agg(*order_profile()).first() for kind, rows in feeds.items()}
+    profiles = {kind: profile_feed(rows).first() for kind, rows in feeds.items()}
     lanes = Lanes.sized_for(profiles, partitions=8)
     assert (set(lanes.checkout), set(lanes.payment)) == ({"both", "c"}, {"both", "p"})
     ids = ("checkout_event_id", "payment_event_id")

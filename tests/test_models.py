@@ -141,7 +141,7 @@ def test_odd_rows_and_unseen_values_still_get_predictions(spark, pool, tmp_path)
     at, huge = CUT - T0, 1e300
     data = deliver(
         tmp_path,
-        checkout_events=[checkout("new", at, category="?", sales_channel=None, unit_price=huge)],
+        checkout_events=[checkout("new", at, currency="?", sales_channel=None, unit_price=huge)],
         payment_events=[payment("new", at, gateway="?", payment_method=None, amount=huge)],
     )
     results = pool.map(lambda name: rows_of(JOBS[name](spark, data)), PREDICTIONS)

@@ -108,7 +108,7 @@ def unpaid_checkout_model(
 ) -> DataFrame:
     """Predict at checkout whether no payment will come within the interval, to target reminders."""
     history, folder = History(spark, data_dir, policy), output_folder(spark, output_dir)
-    traits = ["sales_channel", "customer_tier", "category", "currency"]
+    traits = ["sales_channel", "customer_tier", "currency"]
     is_guest = (F.col("customer_id") == guest_account).alias("is_guest")
     known = history.checkouts().select(
         "event_id", "order_id", "event_ts", "expected_amount", is_guest, *traits
@@ -164,7 +164,7 @@ def payment_latency_model(
     predicted = F.greatest(F.least(F.sinh("prediction") * _LATENCY_SCALE_MS, limit), -limit)
     result = materialize(scored.select(*shown, predicted.alias("predicted_latency_ms")))
 
-    median = training.agg(F.percentile_approx(latency, 0.5)).first()[0]
+    median = training.agg(F.percentile_approx(latency, 0.5, accuracy=200)).first()[0]
     quality = result.agg(
         F.count("*").alias("held_out_rows"),
         F.avg(F.abs(latency - F.col("predicted_latency_ms"))).alias("mean_absolute_error_ms"),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.choices import first_that_applies
 from tillstream.functions.times import local_date, local_text
-from tillstream.operators.pairing import Lanes, pair_events
+from tillstream.operators.lanes import Lanes
+from tillstream.operators.pairing import pair_events
 from tillstream.operators.validation import AUTHORIZED, has_status
 from tillstream.policy import DEFAULT_POLICY, Policy
 from tillstream.schemas import FULFILLMENT_COLUMNS, REVIEW_COLUMNS

@@ -70,7 +70,7 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         .where(F.col("a_into") != F.col("b_into"))
         .select(F.greatest("a_into", "b_into").alias("a"), F.least("a_into", "b_into").alias("b"))
     )
-    return merges, left.distinct()
+    return merges, materialize(left.distinct())
 
 
 def nearest_sources(

@@ -1,0 +1,86 @@
+"""Salting the hot orders of a streaming join, which cannot be split at run time."""
+
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from tillstream.operators.sketches import frequent_values
+from tillstream.schemas import CHECKOUT, PAYMENT
+
+_MOST_HOT_ORDERS = 500
+_LANES_PER_PARTITION = 4
+_LEAST_ROWS_PER_LANE = 50
+
+# Widths of the join's time slices, in match intervals.
+_HOT_ORDER_SLICE = 2
+_QUIET_ORDER_SLICE = 36
+
+
+def profile_feed(events: DataFrame) -> DataFrame:
+    """One row with a feed's number of `rows`, its `busiest` orders and its `newest` event time."""
+    by_size = F.sort_array(F.collect_list(F.struct("count_estimate", "key_value")), asc=False)
+    return frequent_values(events, ["order_id"], greatest_of=["event_ts"]).agg(
+        F.max("field_total").alias("rows"),
+        F.slice(by_size, 1, _MOST_HOT_ORDERS).alias("busiest"),
+        F.max("event_ts").alias("newest"),
+    )
+
+
+@dataclass(frozen=True)
+class Lanes:
+    """For each feed, the orders that dominate it and the number of lanes each is split into.
+
+    An event takes one lane of its own feed and is copied to every lane of the other, so each pair
+    still meets exactly once.
+    """
+
+    checkout: dict[str, int]
+    payment: dict[str, int]
+
+    @classmethod
+    def sized_for(cls, feeds: Mapping[str, Row], partitions: int) -> "Lanes":
+        """Lanes of a fraction of a partition's fair share each, from the rows of `profile_feed`."""
+
+        def wanted(feed: Row) -> dict[str, float]:
+            size = max(feed.rows / (partitions * _LANES_PER_PARTITION), _LEAST_ROWS_PER_LANE)
+            return {order: rows / size for rows, order in feed.busiest if rows and rows > size}
+
+        def granted(own: dict[str, float], other: dict[str, float]) -> dict[str, int]:
+            # The lanes of an order that is hot in both feeds multiply, so each side needs fewer.
+            return {
+                order: math.ceil(lanes / math.sqrt(min(lanes, other.get(order, 1))))
+                for order, lanes in own.items()
+            }
+
+        checkout, payment = wanted(feeds[CHECKOUT]), wanted(feeds[PAYMENT])
+        return cls(granted(checkout, payment), granted(payment, checkout))
+
+    def slice_width(self) -> Column:
+        """Narrow slices for the hot orders, and wide ones for all that are known to be quiet."""
+        is_hot = F.col("order_id").isin(*self.checkout, *self.payment)
+        return F.when(is_hot, _HOT_ORDER_SLICE).otherwise(_QUIET_ORDER_SLICE).cast("long")
+
+    def assign(self, events: DataFrame, kind: str) -> tuple[DataFrame, list[str]]:
+        """Add the lane columns to events of one kind; also return their names."""
+        names = []
+        for feed, hot in [(CHECKOUT, self.checkout), (PAYMENT, self.payment)]:
+            if not hot:
+                continue
+            if feed == kind:
+                # The input split is part of the draw, which separates even exact copies.
+                draw = F.xxhash64("event_id", "event_ts", F.spark_partition_id())
+                lane = F.pmod(draw, _lane_count(hot)).cast("int")
+            else:
+                lane = F.explode(F.sequence(F.lit(0), _lane_count(hot) - 1))
+            names.append(f"{feed}_lane")
+            events = events.withColumn(names[-1], lane)
+        return events, names
+
+
+def _lane_count(hot: dict[str, int]) -> Column:
+    order = F.col("order_id")
+    counts = F.create_map(*(F.lit(part) for entry in hot.items() for part in entry))
+    return F.when(order.isin(*hot), counts[order]).otherwise(1)

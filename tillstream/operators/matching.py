@@ -36,10 +36,10 @@ def match_in_order(
             for is_checkout, rows in sides.items()
         ).distinct()
     )
-    large = events.groupBy("order_id").count().where(F.col("count") > most_events_walked)
+    sizes = events.groupBy("order_id").count()
+    large = materialize(sizes.where(F.col("count") > most_events_walked))
     if large.isEmpty():
         return _walk(events, policy.match_interval_ms)
-    large = materialize(large)
     return stack(
         match(events.join(large, "order_id", how), policy.match_interval_ms)
         for match, how in [(_walk, "left_anti"), (_scan, "left_semi")]

@@ -6,94 +6,22 @@ splits a slice that is still too large. A streaming join cannot be split at run
 hot orders are dealt out over `Lanes`.
 """
 
-import math
-from collections.abc import Mapping
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import duration, event_time, floor_to
+from tillstream.operators.lanes import Lanes
 from tillstream.policy import DEFAULT_POLICY, Policy
-from tillstream.schemas import CHECKOUT, EVENT_KINDS, PAYMENT
+from tillstream.schemas import CHECKOUT, PAYMENT
 
 _NAMES_IN_PAIR = {
     CHECKOUT: {"event_ts": "checkout_ts", "currency": "order_currency"},
     PAYMENT: {"event_ts": "payment_ts", "amount": "paid_amount", "gateway": "payment_gateway"},
 }
 
-# Slice widths, in match intervals. A checkout near a slice's edge is copied into the next one, so
-# narrow slices mean more copies and wide ones more comparisons that find no pair.
+# In match intervals. A checkout near a slice's edge is copied into the next one, so narrow slices
+# mean more copies and wide ones more comparisons that find no pair.
 ANY_ORDER_SLICE = 6
-_HOT_ORDER_SLICE = 2
-_QUIET_ORDER_SLICE = 36
-
-_MOST_HOT_ORDERS = 500
-_LANES_PER_PARTITION = 4
-_LEAST_ROWS_PER_LANE = 50
-
-
-@dataclass(frozen=True)
-class Lanes:
-    """For each feed, the orders that dominate it and the number of lanes each is split into.
-
-    An event takes one lane of its own feed and is copied to every lane of the other, so each pair
-    still meets exactly once.
-    """
-
-    checkout: dict[str, int]
-    payment: dict[str, int]
-
-    @classmethod
-    def sized_for(cls, feeds: Mapping[str, Row], partitions: int) -> "Lanes":
-        """Lanes of a fraction of a partition's fair share each, from `order_profile` rows."""
-
-        def wanted(feed: Row) -> dict[str, float]:
-            size = max(feed.rows / (partitions * _LANES_PER_PARTITION), _LEAST_ROWS_PER_LANE)
-            return {order: rows / size for order, rows in feed.busiest if rows > size}
-
-        def granted(own: dict[str, float], other: dict[str, float]) -> dict[str, int]:
-            # The lanes of an order that is hot in both feeds multiply, so each side needs fewer.
-            return {
-                order: math.ceil(lanes / math.sqrt(min(lanes, other.get(order, 1))))
-                for order, lanes in own.items()
-            }
-
-        checkout, payment = wanted(feeds[CHECKOUT]), wanted(feeds[PAYMENT])
-        return cls(granted(checkout, payment), granted(payment, checkout))
-
-    def slice_width(self) -> Column:
-        """Narrow slices for the hot orders, and wide ones for all that are known to be quiet."""
-        is_hot = F.col("order_id").isin(*self.checkout, *self.payment)
-        return F.when(is_hot, _HOT_ORDER_SLICE).otherwise(_QUIET_ORDER_SLICE).cast("long")
-
-    def assign(self, events: DataFrame, kind: str) -> tuple[DataFrame, list[str]]:
-        """Add the lane columns to events of one kind; also return their names."""
-        names = []
-        for feed in EVENT_KINDS:
-            if hot := getattr(self, feed):
-                count = _lane_count(hot)
-                if feed == kind:
-                    # The input split is part of the draw, which separates even exact copies.
-                    draw = F.xxhash64("event_id", "event_ts", F.spark_partition_id())
-                    lane = F.pmod(draw, count).cast("int")
-                else:
-                    lane = F.explode(F.sequence(F.lit(0), count - 1))
-                names.append(f"{feed}_lane")
-                events = events.withColumn(names[-1], lane)
-        return events, names
-
-
-def order_profile() -> list[Column]:
-    """Aggregates over a feed: its `rows`, and its `busiest` orders from a fixed-size sketch."""
-    busiest = F.expr(f"approx_top_k(order_id, {_MOST_HOT_ORDERS})")
-    return [F.count("*").alias("rows"), busiest.alias("busiest")]
-
-
-def _lane_count(hot: dict[str, int]) -> Column:
-    order = F.col("order_id")
-    counts = F.create_map(*(F.lit(part) for entry in hot.items() for part in entry))
-    return F.when(order.isin(*hot), counts[order]).otherwise(1)
 
 
 def slices_between(first: Column, last: Column, width: int | Column) -> Column:

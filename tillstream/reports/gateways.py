@@ -10,8 +10,8 @@ from tillstream.operators.validation import AUTHORIZED, FAILED, has_status
 from tillstream.plans.history import History
 from tillstream.policy import DEFAULT_POLICY, Policy
 
-# A quantile is off by at most this many parts of its group's size: one in 10,000.
-_QUANTILE_ACCURACY = 10_000
+# A quantile's rank is off by a thousandth of its group at most, which keeps each sketch small.
+_QUANTILE_ACCURACY = 1_000
 
 
 def gateway_scorecard(

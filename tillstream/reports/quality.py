@@ -7,6 +7,7 @@ from pyspark.sql.types import DoubleType, MapType, StringType, StructField
 from tillstream.functions import strict_json
 from tillstream.operators.groups import stack, sum_where
 from tillstream.operators.pricing import audit_prices
+from tillstream.operators.sketches import frequent_values
 from tillstream.plans.history import History
 from tillstream.schemas import CHECKOUT, EVENT_KINDS, EVENT_SCHEMAS, PAYMENT
 from tillstream.sources.inputs import Inputs
@@ -130,38 +131,18 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def frequent_values(rows: DataFrame, fields: list[str], share: float) -> DataFrame:
-    """The values that make up at least `share` of a field, and none below half that share.
+def heavy_hitter_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Spot the order, customer and product ids that dominate a feed, such as placeholders.
 
-    Each field has a frequent-items sketch, so the table is scanned once and no value is shuffled.
-    The sketch is sized to miscount by less than a twentieth of `share`.
+    Every value with at least `share` of its field is reported, and none with less than half that.
     """
-    reported, tracked = int(2 / share), int(100 / share)
-    sketches = rows.agg(
-        *(
-            F.struct(
-                F.lit(field).alias("field_name"),
-                F.expr(f"approx_top_k({field}, {reported}, {tracked})").alias("top"),
-                F.count(field).alias("field_total"),
-            ).alias(field)
-            for field in fields
-        )
-    )
-    return (
-        sketches.select(F.inline(F.array(*fields)))
-        .select("field_name", F.inline("top").alias("key_value", "count_estimate"), "field_total")
-        .where(F.col("key_value").isNotNull())
-        .where(F.col("count_estimate") >= 0.75 * share * F.col("field_total"))
-    )
-
-
-def heavy_hitter_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Spot the order, customer and product ids that dominate a feed, such as placeholders."""
-    inputs = Inputs(spark, data_dir)
-    return stack(
-        _of_kind(frequent_values(inputs.events(kind), fields, share), kind)
+    inputs, resolution = Inputs(spark, data_dir), int(20 / share)
+    candidates = stack(
+        _of_kind(frequent_values(inputs.events(kind), fields, resolution), kind)
         for kind, fields in _ID_FIELDS.items()
     )
+    is_heavy = F.col("count_estimate") >= 0.75 * share * F.col("field_total")
+    return candidates.where(F.col("key_value").isNotNull() & is_heavy)
 
 
 def checkout_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:

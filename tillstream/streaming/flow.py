@@ -129,16 +129,9 @@ class Flow:
         Followers thus get that backlog in one piece, and none of it looks late to them.
         """
         query = self.queries[name]
-
-        def has_stored_backlog() -> bool:
-            if name in self._live:
-                return query.lastProgress is not None
-            # After its last input a query may still evict state, which no follower need wait for.
-            progress = None if query.status["isDataAvailable"] else query.lastProgress
-            return bool(progress and progress.numInputRows) and not query.status["isDataAvailable"]
-
-        while not (query.awaitTermination(_POLL_SECONDS) or has_stored_backlog()):
-            continue
+        while not query.awaitTermination(_POLL_SECONDS):
+            if name in self._live and query.lastProgress is not None:
+                break
         return self._tables[name]
 
     def follow(self, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillstream.operators.decisions import correlate, decision_time
 from tillstream.operators.groups import stack
-from tillstream.operators.pairing import Lanes, order_profile
+from tillstream.operators.lanes import Lanes, profile_feed
 from tillstream.policy import Policy
 from tillstream.schemas import CHECKOUT, DECISION_COLUMNS, DECISIONS, EVENT_KINDS, PAYMENT
 from tillstream.sources.tables import AppendedTable
@@ -26,10 +26,8 @@ _SETTLED_VERSION = 0
 
 def _profile(backlog: Mapping[str, DataFrame], partitions: int, policy: Policy) -> dict:
     """One pass over the backlog: the watermark that it leads to, and its hot orders' lanes."""
-    newest = F.max("event_ts").alias("newest")
     profiles = stack(
-        events.agg(F.lit(kind).alias("kind"), newest, *order_profile())
-        for kind, events in backlog.items()
+        profile_feed(events).withColumn("kind", F.lit(kind)) for kind, events in backlog.items()
     ).collect()
     lanes = Lanes.sized_for({row.kind: row for row in profiles}, partitions)
     settled_before = watermark_after([row.newest for row in profiles], policy.grace_ms)
