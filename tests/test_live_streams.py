@@ -59,7 +59,7 @@ def traffic_within_grace(deliveries: int) -> list[dict]:
 
     def timed(build, **fields):
         at = draw.randrange(0, deliveries * length, 30 * SECOND)
-        order = draw.choice(["hot", f"o{at // (25 * MINUTE)}_{draw.randrange(25)}"][: 1 + at % 7])
+        order = draw.choice(["hot", f"o{at // (25 * MINUTE)}_{draw.randrange(25)}"])
         arrival = instant(T0 + at + draw.choice([0, MINUTE, 2 * MINUTE]))
         return build(order, at, received_at=arrival, **fields)
 
@@ -143,6 +143,23 @@ def test_backlog_stays_out_of_the_joins_state(spark, shop):
     assert 0 < ever_stored < flow.read(schemas.DECISIONS).count() / 100
 
 
+def test_declared_placeholder_is_spread_although_the_backlog_lacks_it(spark, tmp_path):
+    def run(**tables):
+        inputs = Inputs(spark, deliver(tmp_path / "in", **tables))
+        with Flow(spark, str(tmp_path / "out")) as flow:
+            stages.store_decisions(flow, inputs, Policy(hot_order_ids=("none",)))
+        return flow
+
+    run()
+    flow = run(
+        checkout_events=[checkout("none") for _ in range(3)],
+        payment_events=[payment("none") for _ in range(40)],
+    )
+    assert flow.remembered("backlog", dict)["lanes"]["payment"]["none"] > 1
+    decisions = rows_of(flow.read(schemas.DECISIONS))
+    assert_same_rows(decisions, sql_rows(schemas.DECISIONS, str(tmp_path / "in")))
+
+
 def test_join_refuses_to_resume_with_another_interval(spark, tmp_path, restart):
     restart(schemas.DECISIONS)
     folders = str(tmp_path / "in"), str(tmp_path / "out")

@@ -44,7 +44,9 @@ def _typed(text: str) -> Any:
 
 def _typed_assignment(text: str) -> tuple[str, Any]:
     name, value = _assignment(text)
-    return name, [*map(_typed, value.split(","))] if name in _LISTS else _typed(value)
+    if name == "hot_order_ids":
+        return name, tuple(value.split(","))
+    return name, tuple(map(_typed, value.split(","))) if name in _LISTS else _typed(value)
 
 
 def _parser() -> argparse.ArgumentParser:

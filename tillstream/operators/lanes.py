@@ -1,7 +1,7 @@
 """Salting the hot orders of a streaming join, which cannot be split at run time."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -41,8 +41,13 @@ class Lanes:
     payment: dict[str, int]
 
     @classmethod
-    def sized_for(cls, feeds: Mapping[str, Row], partitions: int) -> "Lanes":
-        """Lanes of a fraction of a partition's fair share each, from the rows of `profile_feed`."""
+    def sized_for(
+        cls, feeds: Mapping[str, Row], partitions: int, expected_hot: Iterable[str] = ()
+    ) -> "Lanes":
+        """Lanes of a fraction of a partition's fair share each, from the rows of `profile_feed`.
+
+        An order in `expected_hot` that the profiles do not show is made ready to fill either feed.
+        """
 
         def wanted(feed: Row) -> dict[str, float]:
             size = max(feed.rows / (partitions * _LANES_PER_PARTITION), _LEAST_ROWS_PER_LANE)
@@ -56,6 +61,8 @@ class Lanes:
             }
 
         checkout, payment = wanted(feeds[CHECKOUT]), wanted(feeds[PAYMENT])
+        for order in set(expected_hot) - {*checkout, *payment}:
+            checkout[order] = payment[order] = partitions * _LANES_PER_PARTITION
         return cls(granted(checkout, payment), granted(payment, checkout))
 
     def slice_width(self) -> Column:

@@ -29,7 +29,7 @@ def _profile(backlog: Mapping[str, DataFrame], partitions: int, policy: Policy)
     profiles = stack(
         profile_feed(events).withColumn("kind", F.lit(kind)) for kind, events in backlog.items()
     ).collect()
-    lanes = Lanes.sized_for({row.kind: row for row in profiles}, partitions)
+    lanes = Lanes.sized_for({row.kind: row for row in profiles}, partitions, policy.hot_order_ids)
     settled_before = watermark_after([row.newest for row in profiles], policy.grace_ms)
     return {"lanes": asdict(lanes), "settled_before": settled_before}
 
