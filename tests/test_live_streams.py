@@ -25,6 +25,7 @@ from tillstream.sources.filesystem import Location
 from tillstream.sources.inputs import Inputs
 from tillstream.sources.tables import VersionedTable
 from tillstream.streaming import stages
+from tillstream.streaming.alerts import gateway_windows
 from tillstream.streaming.detectors import Findings
 from tillstream.streaming.flow import Flow
 from tillstream.streaming.health import MONITORED
@@ -259,6 +260,29 @@ def test_crash_just_after_a_write_neither_loses_nor_doubles(restart, tmp_path, m
     assert_same_rows(rows_of(result), sql_rows(name, str(tmp_path / "in")))
 
 
+@pytest.mark.parametrize("crashing_batch", [0, 1])
+def test_followers_wait_beyond_a_replayed_batch(spark, tmp_path, monkeypatch, crashing_batch):
+    monkeypatch.setattr("tillstream.streaming.flow._POLL_SECONDS", 0.001)
+    commit = VersionedTable.commit
+
+    def crash(table, version, rows):
+        if version == crashing_batch:
+            raise RuntimeError("made-up crash")
+        return commit(table, version, rows)
+
+    def payments_seen_by_a_follower(at: int) -> int:
+        inputs = Inputs(spark, deliver(tmp_path / "in", payment_events=[payment(at=at)]))
+        windows = gateway_windows(inputs.as_streams().events("payment"), 5 * MINUTE, DEFAULT_POLICY)
+        with Flow(spark, str(tmp_path / "out")) as flow:
+            flow.upsert("windows", windows, ["gateway", "window_start"])
+            return flow.read("windows").count()
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+        patch.setattr(VersionedTable, "commit", crash)
+        payments_seen_by_a_follower(at=0)
+    assert payments_seen_by_a_follower(at=HOUR) == 2
+
+
 def test_change_feed_rebuilds_the_table_from_changes_only(spark, shop):
     received = rows_of(JOBS["outcome_change_feed"](spark, shop))
     snapshots = sql_rows("outcome_snapshots", shop)

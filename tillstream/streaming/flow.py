@@ -30,6 +30,7 @@ _DEFAULT_SETTINGS = {
 }
 
 _POLL_SECONDS = 0.05
+_EVICTING = "No new data but cleaning up state"
 
 # Keeps flows in different threads from taking each other's settings for the session's own.
 _settings_lock = threading.Lock()
@@ -130,7 +131,7 @@ class Flow:
         """
         query = self.queries[name]
         while not query.awaitTermination(_POLL_SECONDS):
-            if name in self._live and query.lastProgress is not None:
+            if _only_evicts(query) or (name in self._live and query.lastProgress is not None):
                 break
         return self._tables[name]
 
@@ -195,6 +196,15 @@ def drain(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
+def _only_evicts(query: StreamingQuery) -> bool:
+    """Whether a query has committed input, looked for more, found none, and now evicts state."""
+    if query.status["message"] != _EVICTING:
+        return False
+    # A batch that is replayed after a crash says nothing about newer input.
+    progress = query.lastProgress
+    return bool(progress and progress.numInputRows) and query.status["message"] == _EVICTING
+
+
 def _default_settings(spark: SparkSession) -> dict[str, str]:
     """The library's streaming defaults, wherever the session has not made its own choice."""
     defaults = {_SHUFFLE_PARTITIONS: spark.conf.get(_SHUFFLE_PARTITIONS)}
