@@ -124,10 +124,10 @@ def values(result: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
-def sql_rows(name: str, data_dir: str) -> list[dict]:
+def sql_rows(name: str, data_dir: str, tables: Iterable[str] = TABLES) -> list[dict]:
     """The result of one of the library's plain SQL statements, computed by DuckDB."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in tables:
             path = Path(data_dir) / f"{table}.parquet"
             database.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(table)
         return database.sql(plain_sql.statement(name)).to_arrow_table().to_pylist()

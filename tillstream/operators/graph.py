@@ -1,6 +1,6 @@
 """Connected components and nearest-source search on undirected graphs of any size and depth.
 
-An edge is a row with two different text nodes, `a` and `b`. Every pass starts from a written
+An edge is a row with two different nodes, `a` and `b`. Every pass starts from a written
 table, so plans stay short and a lost executor costs one pass at most.
 """
 
@@ -55,7 +55,7 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         return F.struct(draw(node).alias("draw"), F.col(node).alias("node"))
 
     drawn = edges.hint("rebalance", "b").withColumns({"a_draw": draw("a"), "b_draw": draw("b")})
-    flattened = drawn.mapInPandas(kernels.shorten_paths, "a string, b string")
+    flattened = drawn.mapInPandas(kernels.shorten_paths, edges.select("a", "b").schema)
     stars = materialize(flattened.withColumn("row", F.monotonically_increasing_id()))
     place = 2 * F.col("row") + F.col("side")
     choice = F.min(F.least(by_draw("a"), by_draw("b")).withField("place", place))
@@ -78,26 +78,26 @@ def nearest_sources(
 ) -> DataFrame:
     """For each `node` that some source reaches: its `distance` in edges, and the nearest `origin`.
 
-    Ties go to the smallest origin. `sources` has the column `node`. The edges also have a
-    `locality`, which need only sort neighbours roughly together.
+    Nodes are texts, and ties go to the smallest origin. `sources` has the column `node`. The edges
+    also have a `locality`, which need only sort neighbours roughly together.
 
     The edges are cut into blocks of bounded size, and each pass searches the affected blocks to
     their ends. The number of passes thus depends on how many blocks a path crosses, not on its
-    length.
+    length. A pass writes only the labels that it improved.
     """
     order = ["locality", "a", "b"]
     block = F.call_function("div", F.monotonically_increasing_id(), F.lit(block_edges))
     ordered = edges.repartitionByRange(*order).sortWithinPartitions(*order)
     blocks = materialize(ordered.select(block.alias("block"), "a", "b"))
     places = blocks.select("block", F.explode(F.array("a", "b")).alias("node")).distinct()
+    borders = places.groupBy("node").count().where(F.col("count") > 1)
+    borders = borders.select("node", F.lit(True).alias("is_border"))
 
-    label = F.col("label")
     as_label = F.struct("distance", "origin").alias("label")
     news = sources.withColumns({"distance": F.lit(0), "origin": F.col("node")})
     news = news.select("node", as_label)
-    borders = places.groupBy("node").agg((F.count("*") > 1).alias("is_border"))
-    known = stack([news, borders.where(F.col("is_border"))])
-    while True:
+    improvements = [news]
+    while not news.isEmpty():
         starts = places.join(news, "node").select("block", F.col("node").alias("a"), "label.*")
         affected = blocks.join(starts.select("block").distinct(), "block", "left_semi")
         reached = (
@@ -105,15 +105,18 @@ def nearest_sources(
             .groupBy("block")
             .applyInPandas(kernels.spread_labels, "node string, distance int, origin string")
         )
-        known = materialize(
-            stack([known.withColumn("before", label), reached.select("node", as_label)])
+        known = stack(improvements).withColumnRenamed("label", "before")
+        improved = materialize(
+            stack([known, borders, reached.select("node", as_label)])
             .groupBy("node")
             .agg(
-                F.min(label).alias("label"),
+                F.min("label").alias("label"),
                 F.min("before").alias("before"),
                 F.bool_or("is_border").alias("is_border"),
             )
+            .where(F.coalesce(F.col("label") < F.col("before"), F.col("label").isNotNull()))
         )
-        news = known.where(F.col("is_border") & ~label.eqNullSafe(F.col("before")))
-        if news.isEmpty():
-            return known.where(label.isNotNull()).select("node", "label.*")
+        improvements.append(improved.select("node", "label"))
+        news = improved.where(F.col("is_border"))
+    best = stack(improvements).groupBy("node").agg(F.min("label").alias("label"))
+    return best.select("node", "label.*")

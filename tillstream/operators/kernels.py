@@ -3,9 +3,7 @@
 The module is sent to executors by value, so they need only numpy and pandas, not this library.
 """
 
-import heapq
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,49 +43,71 @@ def _chunks(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame
         yield pd.concat(held)
 
 
-def _neighbours(edges: pd.DataFrame) -> dict[str, list[str]]:
-    neighbours = defaultdict(list)
-    for a, b in zip(edges["a"], edges["b"]):
-        neighbours[a].append(b)
-        neighbours[b].append(a)
-    return neighbours
+def merge_steps(a: np.ndarray, b: np.ndarray, nodes: int) -> list[np.ndarray]:
+    """Each node's label after every step of hooking trees to their lowest neighbour.
+
+    Nodes are numbered from 0. The last labels name the lowest node of each component, and take a
+    logarithmic number of steps to reach.
+    """
+    labels = [np.arange(nodes)]
+    while (apart := a != b).any():
+        a, b, parent = a[apart], b[apart], np.arange(nodes)
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while ((above := parent[parent]) != parent).any():
+            parent = above
+        labels.append(parent[labels[-1]])
+        a, b = parent[a], parent[b]
+    return labels
 
 
 def shorten_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace each chunk of edges by stars that connect the same nodes.
 
     An edge joins `a` and `b`, which rank by `a_draw` and `b_draw`. In a star, `b` is the node with
-    the lowest draw, and the others come in depth-first order, so neighbours stay close.
+    the lowest draw, and the others come in the order of their merges, so neighbours stay close.
     """
     for edges in _chunks(batches, _EDGES_AT_ONCE):
-        unvisited, stars = _neighbours(edges), []
+        ends = np.append(edges["a"], edges["b"])
         by_draw = np.argsort(np.append(edges["a_draw"], edges["b_draw"]))
-        for centre in pd.unique(np.append(edges["a"], edges["b"])[by_draw]):
-            waiting = unvisited.pop(centre, [])
-            while waiting:
-                if (node := waiting.pop()) in unvisited:
-                    stars.append((node, centre))
-                    waiting += unvisited.pop(node)
-        yield pd.DataFrame(stars, columns=["a", "b"])
+        numbers = np.empty(len(ends), np.int64)
+        numbers[by_draw], nodes = pd.factorize(ends[by_draw])
+        labels = merge_steps(*numbers.reshape(2, -1), len(nodes))
+        order, centre = np.lexsort(labels), labels[-1]
+        leaves = order[centre[order] != order]
+        yield pd.DataFrame({"a": nodes[leaves], "b": nodes[centre[leaves]]})
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integers of several ranges, one range after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
 def spread_labels(block: pd.DataFrame) -> pd.DataFrame:
     """Carry the least (distance, origin) along a block's edges as far as they reach.
 
     A row with a `b` is an edge between `a` and `b`. Any other row is a label to start from at `a`.
+    A label is packed into one integer, and all nodes that just improved move on together.
     """
-    is_edge = block["b"].notna()
-    neighbours, starts = _neighbours(block[is_edge]), block[~is_edge]
-    waiting = sorted(zip(starts["distance"].astype(int), starts["origin"], starts["a"]))
-    reached = {}
-    while waiting:
-        distance, origin, node = heapq.heappop(waiting)
-        if node not in reached:
-            reached[node] = (node, distance, origin)
-            for neighbour in neighbours[node]:
-                if neighbour not in reached:
-                    heapq.heappush(waiting, (distance + 1, origin, neighbour))
-    return pd.DataFrame(list(reached.values()), columns=["node", "distance", "origin"])
+    is_edge = block["b"].notna().to_numpy()
+    numbers, nodes = pd.factorize(np.append(block["a"], block["b"]))
+    ends, seeds = numbers.reshape(2, -1)[:, is_edge], numbers[: len(block)][~is_edge]
+    neighbours = ends[::-1].ravel()[np.argsort(ends.ravel())]
+    degrees = np.bincount(ends.ravel(), minlength=len(nodes))
+    firsts = np.cumsum(degrees) - degrees
+
+    starts, unreached = block[~is_edge], np.iinfo(np.int64).max
+    origin, origins = pd.factorize(starts["origin"], sort=True)
+    label = np.full(len(nodes), unreached)
+    np.minimum.at(label, seeds, starts["distance"].to_numpy(np.int64) * len(origins) + origin)
+    improved = np.unique(seeds)
+    while improved.size:
+        targets = neighbours[ranges(firsts[improved], degrees[improved])]
+        offers = np.repeat(label[improved] + len(origins), degrees[improved])
+        improved = np.unique(targets[offers < label[targets]])
+        np.minimum.at(label, targets, offers)
+    reached = label != unreached
+    distance, origin = np.divmod(label[reached], len(origins))
+    return pd.DataFrame({"node": nodes[reached], "distance": distance, "origin": origins[origin]})
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
