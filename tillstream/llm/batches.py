@@ -57,8 +57,8 @@ def gather_ids(
     return spelled.flatten().to_numpy(), spelled.offsets.to_numpy()[bounds].astype(np.int64)
 
 
-def ids_as_binary(ids: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
-    """One binary value for each stretch of token ids."""
-    offsets = (bounds * TOKEN_ID.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype(TOKEN_ID, copy=False))]
+def as_binary(numbers: np.ndarray, bounds: np.ndarray, dtype: np.dtype = TOKEN_ID) -> pa.Array:
+    """One binary value for each stretch of numbers."""
+    offsets = (bounds * dtype.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(numbers.astype(dtype, copy=False))]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

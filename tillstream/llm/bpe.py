@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 from tillstream.llm.batches import (
     CHUNK_BYTES,
     TOKEN_ID,
+    as_binary,
     bounds_of,
     chunk_slices,
     gather_ids,
     id_and_text,
-    ids_as_binary,
     text_chunks,
 )
 
@@ -45,6 +45,7 @@ _BLOCK = (
     "block long, doc_ids array<long>, word_counts binary, slots binary,"
     " words binary, word_lengths binary"
 )
+_PARCEL = "block long, slots binary, lengths binary, ids binary"
 
 Ranks = dict[bytes, int]
 
@@ -90,6 +91,17 @@ def _unsqueeze(packed: pa.Scalar) -> np.ndarray:
     return np.stack(planes, axis=1).view("<u4").ravel()
 
 
+def _numbers(values: pa.BinaryArray, dtype: np.dtype = TOKEN_ID) -> np.ndarray:
+    """The numbers in all of some binary values, back to back, without a copy."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
+    return np.frombuffer(data[bounds[0] : bounds[-1]], dtype)
+
+
+def _lists(numbers: np.ndarray | pa.Array, lengths: np.ndarray, **options) -> pa.ListArray:
+    return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), numbers, **options)
+
+
 def _next_block(chunks: Iterator[pa.RecordBatch], pattern: str, limit: int) -> dict | None:
     """Take about `limit` bytes of documents off `chunks`. The block is named after its content."""
     split = partial(regex.compile(pattern).findall, concurrent=False)
@@ -102,11 +114,18 @@ def _next_block(chunks: Iterator[pa.RecordBatch], pattern: str, limit: int) -> d
         size += chunk.nbytes
     if not doc_ids:
         return None
+    # Frequent words get the low slots, and equally rare ones lie in order: both compress better.
+    positions, words = np.concatenate(slots), pa.array(list(slot_of), pa.binary())
+    uses = np.zeros(len(words), np.int64)
+    np.add.at(uses, positions, 1)
+    vocabulary = pa.table({"uses": uses, "word": words})
+    order = pc.sort_indices(vocabulary, [("uses", "descending"), ("word", "ascending")])
+    words = words.take(order)
     content = {
         "word_counts": _squeeze([len(document) for document in slots]),
-        "slots": _squeeze(np.concatenate(slots)),
-        "words": zstandard.compress("".join(slot_of).encode()),
-        "word_lengths": _squeeze([len(word.encode()) for word in slot_of]),
+        "slots": _squeeze(np.argsort(order).astype(np.uint32)[positions]),
+        "words": zstandard.compress(_numbers(words, np.dtype(np.uint8))),
+        "word_lengths": _squeeze(pc.binary_length(words)),
     }
     name = xxhash.xxh3_64_intdigest(b"".join([repr(doc_ids).encode(), *content.values()]))
     return {"block": name - 2**63, "doc_ids": pa.array(doc_ids, pa.int64()), **content}
@@ -135,37 +154,46 @@ def _explode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
+def _narrow_type(ranks: Ranks) -> np.dtype:
+    return np.min_scalar_type(max(ranks.values())).newbyteorder("<")
+
+
 def _encode_words(ranks: Ranks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give rows that are sorted by word their ids. A word that spans batches is merged once."""
-    last_word, last_ids = None, None
+    """Encode rows that are sorted by word, and send the ids back in one parcel for each block.
+
+    A word whose rows span batches is still merged only once.
+    """
+    last_word, last_ids, narrow = None, None, _narrow_type(ranks)
     for batch in batches:
         runs, merged = pc.run_end_encode(batch["word"]), []
         for word in runs.values.to_pylist():
             if word != last_word:
                 last_word, last_ids = word, merge_word(word, ranks)
             merged.append(last_ids)
-        ids = np.fromiter(chain.from_iterable(merged), TOKEN_ID)
-        encoded = ids_as_binary(ids, bounds_of([len(word) for word in merged]))
         run = np.repeat(np.arange(len(merged)), np.diff(runs.run_ends, prepend=0))
-        yield batch.drop_columns("word").append_column("ids", encoded.take(run))
-
-
-def _unpacked(ids: pa.BinaryArray) -> pa.ListArray:
-    """Binary values, none of them null, as lists of token ids."""
-    _, offsets, data = ids.buffers()
-    bounds = np.frombuffer(offsets, np.int32, len(ids) + 1, 4 * ids.offset)
-    values = np.frombuffer(data[bounds[0] : bounds[-1]], TOKEN_ID)
-    return pa.ListArray.from_arrays((bounds - bounds[0]) // TOKEN_ID.itemsize, values)
-
-
-def _reassemble(blocks: pa.Table, words: pa.Table) -> pa.Table:
+        by_block = np.lexsort([batch["slot"], batch["block"]])
+        encoded = pa.array(merged, pa.list_(pa.uint32())).take(run[by_block])
+        blocks, sizes = np.unique(batch["block"], return_counts=True)
+        parcels, ends = bounds_of(sizes), encoded.offsets.to_numpy()
+        yield pa.record_batch(
+            {
+                "block": blocks,
+                "slots": as_binary(batch["slot"].to_numpy()[by_block], parcels),
+                "lengths": as_binary(np.diff(ends), parcels),
+                "ids": as_binary(encoded.values.to_numpy(), ends[parcels], narrow),
+            }
+        )
+
+
+def _reassemble(blocks: pa.Table, parcels: pa.Table, narrow: np.dtype) -> pa.Table:
     """Spell out the documents of a block. Identical blocks share their name and their words."""
-    _, by_slot = np.unique(words["slot"].to_numpy(), return_index=True)
+    slots, lengths, ids = (parcels[name].combine_chunks() for name in ("slots", "lengths", "ids"))
+    _, by_slot = np.unique(_numbers(slots), return_index=True)
     if not len(blocks) or len(by_slot) != len(_unsqueeze(blocks["word_lengths"][0])):
         raise ValueError("the documents changed while they were being encoded")
-    word_ids = _unpacked(words["ids"].take(by_slot).combine_chunks())
+    word_ids = _lists(_numbers(ids, narrow), _numbers(lengths)).take(by_slot)
     bounds = bounds_of(_unsqueeze(blocks["word_counts"][0]))
-    ids = ids_as_binary(*gather_ids(word_ids, _unsqueeze(blocks["slots"][0]), bounds))
+    ids = as_binary(*gather_ids(word_ids, _unsqueeze(blocks["slots"][0]), bounds))
     documents = pa.table({"doc_id": blocks["doc_ids"][0].values, "ids": ids})
     return pa.concat_tables([documents] * len(blocks))
 
@@ -191,14 +219,19 @@ def encode(
         .mapInArrow(partial(_split_texts, pattern, block_bytes), _BLOCK)
         .repartition("block")
     )
-    words = (
+    parcels = (
         blocks.mapInArrow(_explode_words, "block long, slot int, word binary")
         .repartition("word")
         .sortWithinPartitions("word")
-        .mapInArrow(partial(_encode_words, ranks), "block long, slot int, ids binary")
+        .mapInArrow(partial(_encode_words, ranks), _PARCEL)
     )
-    joined = blocks.groupBy("block").cogroup(words.groupBy("block"))
-    return joined.applyInArrow(_reassemble, "doc_id long, ids binary")
+    narrow = _narrow_type(ranks)
+
+    def reassemble(block: pa.Table, its_parcels: pa.Table) -> pa.Table:
+        return _reassemble(block, its_parcels, narrow)
+
+    joined = blocks.groupBy("block").cogroup(parcels.groupBy("block"))
+    return joined.applyInArrow(reassemble, "doc_id long, ids binary")
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -212,10 +245,10 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     token_bytes = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
 
     def join_bytes(rows: pa.Array) -> pa.Array:
-        ids = _unpacked(rows.fill_null(b""))
-        tokens = token_bytes.take(np.minimum(ids.values.to_numpy(), unknown))
-        documents = pa.ListArray.from_arrays(ids.offsets, tokens, mask=rows.is_null())
-        return pc.binary_join(documents, b"")
+        ids = rows.fill_null(b"")
+        tokens = token_bytes.take(np.minimum(_numbers(ids), unknown))
+        lengths = pc.binary_length(ids).to_numpy() // TOKEN_ID.itemsize
+        return pc.binary_join(_lists(tokens, lengths, mask=rows.is_null()), b"")
 
     @F.arrow_udf("binary")
     def decoded(rows: pa.Array) -> pa.Array:

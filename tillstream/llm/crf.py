@@ -79,7 +79,7 @@ def minimize(
     start: np.ndarray,
     iterations: int = 60,
 ) -> np.ndarray:
-    """Limited-memory BFGS with backtracking, for an objective that gives a loss and its gradient."""
+    """Limited-memory BFGS with backtracking. The objective gives a loss and its gradient."""
     point, history = start, []
     loss, gradient = objective(point)
     for _ in range(iterations):

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import TOKEN_ID, id_and_text, ids_as_binary, text_chunks
+from tillstream.llm.batches import TOKEN_ID, as_binary, id_and_text, text_chunks
 from tillstream.llm.tokenizing import TextEncoder
 from tillstream.operators import kernels
 
@@ -137,7 +137,7 @@ def _cut_documents(
                 "doc_id": chunk["doc_id"].take(owner),
                 "start": start,
                 "doc_tokens": tokens[owner],
-                "ids": ids_as_binary(ids, np.append(bounds[owner] + start, len(ids))),
+                "ids": as_binary(ids, np.append(bounds[owner] + start, len(ids))),
             }
         )
 
