@@ -41,7 +41,10 @@ def gapless_length(pieces: list[dict], position: str) -> int:
 def test_encoder_gives_the_ids_of_whole_texts(vocabularies, name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 20)
     encoder = tokenizing.TextEncoder((vocabularies / name).read_text())
+    draw = random.Random(1)
+    parts = [*"aJsÉé1.,!'*~  \n\u030c", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = [text or "" for _, text in ODD_ROWS]
+    texts += ["".join(draw.choices(parts, k=40)) for _ in range(500)]
     for chunk in (texts[:2], texts[:6], texts[:6], texts, texts[5:8]):
         ids, bounds = encoder.encode(pa.array(chunk))
         found = [part.tolist() for part in np.split(ids, bounds[1:-1])]

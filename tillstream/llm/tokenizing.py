@@ -15,35 +15,60 @@ _WORDS_PER_CALL = 128
 # A word that is rare in prose, put between the others to tell where each one's ids end.
 _FENCE = "~"
 
+# Signs that often close a word, and a text that shows whether a tokenizer reads them apart from it.
+_CLOSING_SIGNS = '.,;:!?)]"*#$%&'
+_PROBE = f" One  TWO,\n3\t{_FENCE} \r\v\fend " + " ".join(f"Ab{sign}" for sign in _CLOSING_SIGNS)
+
 
 def _as_lists(ids: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.uint32))
 
 
+def _stems_and_signs(words: pa.StringArray) -> pa.StringArray:
+    """Two parts for each word: its stem, and any closing signs that follow an ASCII letter.
+
+    Stems of ASCII letters alone come in lower case.
+    """
+    _, offsets, data = words.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(words) + 1)
+    stems = pc.ascii_rtrim(words, _CLOSING_SIGNS).view(pa.binary())
+    ends_in_letter = pc.ascii_is_alpha(pc.binary_slice(stems, -1).view(pa.string()))
+    cuts = np.repeat(bounds, 2)[:-1]
+    cuts[1::2] += np.where(ends_in_letter, pc.binary_length(stems), np.diff(bounds))
+    parts = pa.Array.from_buffers(pa.string(), 2 * len(words), [None, pa.py_buffer(cuts), data])
+    return pc.if_else(pc.ascii_is_alpha(parts), pc.ascii_lower(parts), parts)
+
+
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
-    If the tokenizer drops white space, a text's ids are those of its words one after the other.
-    A word is then tokenized only when it is first seen, which is several times faster.
+    If the tokenizer drops case and white space and splits off signs, a text's ids are those of its
+    words one after the other. A word is then tokenized only when it is first seen, which is several
+    times faster.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = f" One  two,\n3\t{_FENCE} \r\v\fend "
-        whole, self._fence, *words = self._ids([probe, _FENCE, *probe.split()])
-        self._by_word = whole == [*chain(*words)] and len(self._fence) == 1
         self._forget()
+        whole, self._fence = self._ids([_PROBE, _FENCE])
+        probe = pa.array([_PROBE])
+        self._by_word = len(self._fence) == 1 and whole == self._of_words(probe)[0].tolist()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids back to back, and the bounds of each text among them."""
-        if not self._by_word:
-            ids, lengths = self._one_by_one(texts.to_pylist())
-            return ids, bounds_of(lengths)
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        if self._by_word:
+            return self._of_words(texts.cast(pa.string()))
+        ids, lengths = self._one_by_one(texts.to_pylist())
+        return ids, bounds_of(lengths)
+
+    def _of_words(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        word_ids = self._look_up(words.dictionary)
+        parts = _stems_and_signs(words.dictionary).dictionary_encode()
+        in_pairs = np.arange(0, len(parts) + 1, 2)
+        word_ids = _as_lists(*gather_ids(self._look_up(parts.dictionary), parts.indices, in_pairs))
         return gather_ids(word_ids, words.indices, split.offsets.to_numpy())
 
     def _forget(self) -> None:
