@@ -24,6 +24,7 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillstream.llm.batches import (
     CHUNK_BYTES,
@@ -41,9 +42,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 BLOCK_BYTES = 2**25
 
-_BLOCK = (
-    "block long, doc_ids array<long>, word_counts binary, slots binary,"
-    " words binary, word_lengths binary"
+# A block lists its distinct words. Its documents lie on pages, each with a slot for every position.
+_PAGE = pa.struct({"doc_ids": pa.list_(pa.int64()), "sizes": pa.binary(), "slots": pa.binary()})
+_BLOCK = pa.schema(
+    {"block": pa.int64(), "words": pa.binary(), "lengths": pa.binary(), "pages": pa.list_(_PAGE)}
 )
 _PARCEL = "block long, slots binary, lengths binary, ids binary"
 
@@ -93,6 +95,8 @@ def _unsqueeze(packed: pa.Scalar) -> np.ndarray:
 
 def _numbers(values: pa.BinaryArray, dtype: np.dtype = TOKEN_ID) -> np.ndarray:
     """The numbers in all of some binary values, back to back, without a copy."""
+    if not len(values):
+        return np.zeros(0, dtype)
     _, offsets, data = values.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
     return np.frombuffer(data[bounds[0] : bounds[-1]], dtype)
@@ -102,47 +106,52 @@ def _lists(numbers: np.ndarray | pa.Array, lengths: np.ndarray, **options) -> pa
     return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), numbers, **options)
 
 
-def _next_block(chunks: Iterator[pa.RecordBatch], pattern: str, limit: int) -> dict | None:
-    """Take about `limit` bytes of documents off `chunks`. The block is named after its content."""
+def _number_words(
+    chunks: Iterator[pa.RecordBatch], pattern: str, limit: int
+) -> tuple[pa.BinaryArray, list[dict]]:
+    """Take about `limit` bytes off `chunks`; give their distinct words and a page for each."""
     split = partial(regex.compile(pattern).findall, concurrent=False)
-    slot_of = defaultdict(count().__next__)
-    doc_ids, slots, size = [], [], 0
-    while size < limit and (chunk := next(chunks, None)) is not None:
-        for words in map(split, chunk["text"].to_pylist()):
-            slots.append(np.fromiter(map(slot_of.__getitem__, words), np.uint32, len(words)))
-        doc_ids += chunk["doc_id"].to_pylist()
-        size += chunk.nbytes
-    if not doc_ids:
-        return None
+    slot_of, pages, taken = defaultdict(count().__next__), [], 0
+    while taken < limit and (chunk := next(chunks, None)) is not None:
+        slots = [
+            np.fromiter(map(slot_of.__getitem__, words), np.uint32, len(words))
+            for words in map(split, chunk["text"].to_pylist())
+        ]
+        doc_ids, sizes = chunk["doc_id"].to_pylist(), _squeeze(list(map(len, slots)))
+        pages.append({"doc_ids": doc_ids, "sizes": sizes, "slots": np.concatenate(slots)})
+        taken += chunk.nbytes
+    return pa.array(list(slot_of), pa.binary()), pages
+
+
+def _block(words: pa.BinaryArray, pages: list[dict]) -> pa.RecordBatch:
+    """Compress a block into one row, which is named after its content."""
     # Frequent words get the low slots, and equally rare ones lie in order: both compress better.
-    positions, words = np.concatenate(slots), pa.array(list(slot_of), pa.binary())
-    uses = np.zeros(len(words), np.int64)
-    np.add.at(uses, positions, 1)
+    uses = sum(np.bincount(page["slots"], minlength=len(words)) for page in pages)
     vocabulary = pa.table({"uses": uses, "word": words})
     order = pc.sort_indices(vocabulary, [("uses", "descending"), ("word", "ascending")])
-    words = words.take(order)
-    content = {
-        "word_counts": _squeeze([len(document) for document in slots]),
-        "slots": _squeeze(np.argsort(order).astype(np.uint32)[positions]),
+    words, new_slot = words.take(order), np.argsort(order).astype(np.uint32)
+    block = {
         "words": zstandard.compress(_numbers(words, np.dtype(np.uint8))),
-        "word_lengths": _squeeze(pc.binary_length(words)),
+        "lengths": _squeeze(pc.binary_length(words)),
+        "pages": [page | {"slots": _squeeze(new_slot[page["slots"]])} for page in pages],
     }
-    name = xxhash.xxh3_64_intdigest(b"".join([repr(doc_ids).encode(), *content.values()]))
-    return {"block": name - 2**63, "doc_ids": pa.array(doc_ids, pa.int64()), **content}
+    name = xxhash.xxh3_64(block["words"] + block["lengths"])
+    for page in block["pages"]:
+        name.update(repr(page["doc_ids"]).encode() + page["sizes"] + page["slots"])
+    return pa.RecordBatch.from_pylist([block | {"block": name.intdigest() - 2**63}], _BLOCK)
 
 
 def _split_texts(
     pattern: str, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     chunks = text_chunks(batches, min(block_bytes, CHUNK_BYTES))
-    while block := _next_block(chunks, pattern, block_bytes):
-        doc_ids = pa.ListArray.from_arrays([0, len(block["doc_ids"])], block["doc_ids"])
-        yield pa.record_batch({name: [block[name]] for name in block} | {"doc_ids": doc_ids})
+    for first in chunks:
+        yield _block(*_number_words(chain([first], chunks), pattern, block_bytes))
 
 
 def _explode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block, words, lengths in zip(batch["block"], batch["words"], batch["word_lengths"]):
+        for block, words, lengths in zip(batch["block"], batch["words"], batch["lengths"]):
             offsets = bounds_of(_unsqueeze(lengths)).astype(np.int32)
             buffers = [offsets, zstandard.decompress(words.as_buffer())]
             slot = np.arange(len(offsets) - 1, dtype=np.int32)
@@ -185,17 +194,19 @@ def _encode_words(ranks: Ranks, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         )
 
 
-def _reassemble(blocks: pa.Table, parcels: pa.Table, narrow: np.dtype) -> pa.Table:
-    """Spell out the documents of a block. Identical blocks share their name and their words."""
-    slots, lengths, ids = (parcels[name].combine_chunks() for name in ("slots", "lengths", "ids"))
-    _, by_slot = np.unique(_numbers(slots), return_index=True)
-    if not len(blocks) or len(by_slot) != len(_unsqueeze(blocks["word_lengths"][0])):
-        raise ValueError("the documents changed while they were being encoded")
-    word_ids = _lists(_numbers(ids, narrow), _numbers(lengths)).take(by_slot)
-    bounds = bounds_of(_unsqueeze(blocks["word_counts"][0]))
-    ids = as_binary(*gather_ids(word_ids, _unsqueeze(blocks["slots"][0]), bounds))
-    documents = pa.table({"doc_id": blocks["doc_ids"][0].values, "ids": ids})
-    return pa.concat_tables([documents] * len(blocks))
+def _reassemble(narrow: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spell out each block page by page. Identical blocks share their name and their parcels."""
+    for batch in batches:
+        for words, pages, parcels in zip(batch["lengths"], batch["pages"], batch["parcels"]):
+            slots, lengths, ids = parcels.values.flatten()
+            _, by_slot = np.unique(_numbers(slots), return_index=True)
+            if len(by_slot) != len(_unsqueeze(words)):
+                raise ValueError("the documents changed while they were being encoded")
+            word_ids = _lists(_numbers(ids, narrow), _numbers(lengths)).take(by_slot)
+            for page in pages:
+                bounds = bounds_of(_unsqueeze(page["sizes"]))
+                spelled = as_binary(*gather_ids(word_ids, _unsqueeze(page["slots"]), bounds))
+                yield pa.record_batch({"doc_id": page["doc_ids"].values, "ids": spelled})
 
 
 def encode(
@@ -216,7 +227,7 @@ def encode(
     blocks = (
         id_and_text(documents)
         .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(partial(_split_texts, pattern, block_bytes), _BLOCK)
+        .mapInArrow(partial(_split_texts, pattern, block_bytes), from_arrow_schema(_BLOCK))
         .repartition("block")
     )
     parcels = (
@@ -224,14 +235,14 @@ def encode(
         .repartition("word")
         .sortWithinPartitions("word")
         .mapInArrow(partial(_encode_words, ranks), _PARCEL)
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("slots", "lengths", "ids")).alias("parcels"))
+    )
+    return (
+        blocks.join(parcels.hint("merge"), "block", "left")
+        .withColumn("parcels", F.coalesce("parcels", F.array()))
+        .mapInArrow(partial(_reassemble, _narrow_type(ranks)), "doc_id long, ids binary")
     )
-    narrow = _narrow_type(ranks)
-
-    def reassemble(block: pa.Table, its_parcels: pa.Table) -> pa.Table:
-        return _reassemble(block, its_parcels, narrow)
-
-    joined = blocks.groupBy("block").cogroup(parcels.groupBy("block"))
-    return joined.applyInArrow(reassemble, "doc_id long, ids binary")
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
