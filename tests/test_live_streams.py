@@ -128,7 +128,7 @@ def test_join_forgets_only_what_can_no_longer_pair(spark, tmp_path):
         checkout_events=[*old, checkout("edge", at=20 * MINUTE), checkout("x", at=32 * MINUTE)],
         payment_events=[payment("early", at=20 * MINUTE), payment("y", at=32 * MINUTE)],
     )
-    assert flow.queries[schemas.DECISIONS].lastProgress.stateOperators[0].numRowsTotal == 4
+    assert flow.totals(schemas.DECISIONS).state_rows == 4
     flow = run(
         checkout_events=[checkout("early", at=30 * MINUTE)],
         payment_events=[payment("edge", at=30 * MINUTE)],
@@ -139,26 +139,21 @@ def test_join_forgets_only_what_can_no_longer_pair(spark, tmp_path):
 def test_backlog_stays_out_of_the_joins_state(spark, shop):
     with Flow(spark) as flow:
         stages.store_decisions(flow, Inputs(spark, shop), DEFAULT_POLICY)
-    progress = flow.progress(schemas.DECISIONS)
-    ever_stored = sum(batch.stateOperators[0].numRowsUpdated for batch in progress)
+    carried = flow.folder / f"checkpoints/{schemas.DECISIONS}_carried"
+    ever_stored = spark.read.parquet(carried.path).count()
     assert 0 < ever_stored < flow.read(schemas.DECISIONS).count() / 100
 
 
-def test_declared_placeholder_is_spread_although_the_backlog_lacks_it(spark, tmp_path):
-    def run(**tables):
-        inputs = Inputs(spark, deliver(tmp_path / "in", **tables))
-        with Flow(spark, str(tmp_path / "out")) as flow:
-            stages.store_decisions(flow, inputs, Policy(hot_order_ids=("none",)))
-        return flow
-
-    run()
-    flow = run(
-        checkout_events=[checkout("none") for _ in range(3)],
-        payment_events=[payment("none") for _ in range(40)],
-    )
-    assert flow.remembered("backlog", dict)["lanes"]["payment"]["none"] > 1
-    decisions = rows_of(flow.read(schemas.DECISIONS))
-    assert_same_rows(decisions, sql_rows(schemas.DECISIONS, str(tmp_path / "in")))
+def test_session_that_never_closes_carries_a_constant_number_of_rows(spark, tmp_path, restart):
+    name = "customer_sessions"
+    for batch in range(4):
+        arrivals = [checkout(f"{n % 70}", n * MINUTE) for n in range(50 * batch, 50 * batch + 50)]
+        sessions = restart(name, checkout_events=arrivals)
+    assert sessions.collect() == [("cust_1", T0, T0 + 199 * MINUTE, 200, 70, 400)]
+    carried = spark.read.parquet(f"{tmp_path}/out/checkpoints/sessions_carried")
+    assert values(carried.groupBy("version").count(), "count") == [4] * 4
+    sessions = restart(name, checkout_events=[checkout("1", 9 * HOUR)])
+    assert values(sessions, "order_count") == [1, 70]
 
 
 def test_join_refuses_to_resume_with_another_interval(spark, tmp_path, restart):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.choices import first_that_applies
 from tillstream.functions.times import local_date, local_text
-from tillstream.operators.lanes import Lanes
+from tillstream.operators.nearest import ends_of_steps
 from tillstream.operators.pairing import pair_events
 from tillstream.operators.validation import AUTHORIZED, has_status
 from tillstream.policy import DEFAULT_POLICY, Policy
@@ -89,13 +89,10 @@ def decide(pairs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
 
 def correlate(
-    checkouts: DataFrame,
-    payments: DataFrame,
-    policy: Policy = DEFAULT_POLICY,
-    lanes: Lanes | None = None,
+    checkouts: DataFrame, payments: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Pair validated events and decide each pair, in batch or on streams."""
-    return decide(pair_events(checkouts, payments, policy, lanes), policy)
+    return decide(pair_events(checkouts, payments, policy), policy)
 
 
 def could_be_ready(policy: Policy = DEFAULT_POLICY) -> Column:
@@ -128,6 +125,20 @@ def pairs_that_agree(
     ).drop("checkout_band", "payment_band")
 
 
+def ready_orders(
+    checkouts: DataFrame, payments: DataFrame, policy: Policy, *by: str
+) -> DataFrame:
+    """Each `order_id`, with the checkout columns `by`, that has a ready pair; repeats may occur.
+
+    Events of one amount are first thinned to two in each interval, so an order that is hot in both
+    feeds does not multiply.
+    """
+    step, hopeful = policy.match_interval_ms, payments.where(could_be_ready(policy))
+    due = ends_of_steps(checkouts, [*by, "currency", "expected_amount"], step)
+    paid = ends_of_steps(hopeful, ["currency", "amount"], step)
+    return pairs_that_agree(due, paid, policy).select(*by, "order_id")
+
+
 def route_to_fulfillment(decisions: DataFrame) -> DataFrame:
     """What the warehouse needs to know of each pair that passes all rules."""
     ready = decisions.where(F.col("is_fulfillment_ready"))

@@ -1,16 +1,14 @@
 """Pairing checkouts with payments of the same order that lie close in event time.
 
 The join key is the order and a slice of time, so a placeholder id that fills a feed is spread over
-its whole history, and an event is only compared with events near it. In batch, adaptive execution
-splits a slice that is still too large. A streaming join cannot be split at run time, so there the
-hot orders are dealt out over `Lanes`.
+its whole history, and an event is only compared with events near it. Adaptive execution splits a
+slice that is still too large.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import duration, event_time, floor_to
-from tillstream.operators.lanes import Lanes
 from tillstream.policy import DEFAULT_POLICY, Policy
 from tillstream.schemas import CHECKOUT, PAYMENT
 
@@ -30,10 +28,7 @@ def slices_between(first: Column, last: Column, width: int | Column) -> Column:
 
 
 def pair_events(
-    checkouts: DataFrame,
-    payments: DataFrame,
-    policy: Policy = DEFAULT_POLICY,
-    lanes: Lanes | None = None,
+    checkouts: DataFrame, payments: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """One row for each valid checkout and valid payment of an order within the match interval.
 
@@ -44,20 +39,19 @@ def pair_events(
     nothing that is still on time could pair with it.
     """
     time, reach = F.col("event_ts"), policy.match_interval_ms
-    width = reach * (lanes.slice_width() if lanes else ANY_ORDER_SLICE)
+    width = reach * ANY_ORDER_SLICE
     shared = set(checkouts.columns) & set(payments.columns) - {"order_id"}
 
-    def side(events: DataFrame, kind: str, time_slice: Column) -> tuple[DataFrame, list[str]]:
+    def side(events: DataFrame, kind: str, time_slice: Column) -> DataFrame:
         if events.isStreaming:
             events = events.withColumn(f"{kind}_clock", event_time(time))
             events = events.withWatermark(f"{kind}_clock", duration(policy.grace_ms))
-        events = events.withColumn("time_slice", time_slice)
-        events, lane_names = lanes.assign(events, kind) if lanes else (events, [])
         names = {name: f"{kind}_{name}" for name in sorted(shared)} | _NAMES_IN_PAIR[kind]
-        return events.withColumnsRenamed(names), ["order_id", "time_slice", *lane_names]
+        return events.withColumn("time_slice", time_slice).withColumnsRenamed(names)
 
-    left, key = side(checkouts, CHECKOUT, slices_between(time - reach, time + reach, width))
-    right, _ = side(payments, PAYMENT, floor_to(time, width))
+    key = ["order_id", "time_slice"]
+    left = side(checkouts, CHECKOUT, slices_between(time - reach, time + reach, width))
+    right = side(payments, PAYMENT, floor_to(time, width))
     other_key = [f"other_{name}" for name in key]
     right = right.withColumnsRenamed(dict(zip(key, other_key)))
 

@@ -72,14 +72,35 @@ def recent_order_counts(checkouts: DataFrame, span_ms: int) -> DataFrame:
     )
 
 
-def sessionize(checkouts: DataFrame, gap_ms: int) -> DataFrame:
-    """One row per run of a customer's checkouts in which none follows more than `gap_ms` later.
+def as_visits(checkouts: DataFrame) -> DataFrame:
+    """Checkouts in the form that `sessionize` takes.
 
-    Checkouts in the same gap-wide step of time always share a session, so the window that finds
-    the breaks sees only one row per customer and step.
+    A visit lasts from `since` to `event_ts`. It is one checkout with its `order_id`, or stands for
+    many with their number of `orders`. `counted_ts` is the last time at which a checkout of the
+    same order went into such a summary.
     """
-    stepped = checkouts.withColumn("step", floor_to(F.col("event_ts"), gap_ms))
-    bounds = [F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")]
+    return checkouts.selectExpr(
+        *("customer_id", "order_id", "event_ts", "event_ts AS since", "1L AS checkouts"),
+        *("0L AS orders", "bigint(quantity) AS units", "bigint(NULL) AS counted_ts"),
+    )
+
+
+def sessions_as_visits(sessions: DataFrame) -> DataFrame:
+    """Each session as a single visit, which later checkouts can continue."""
+    return sessions.selectExpr(
+        *("customer_id", "session_end AS event_ts", "session_start AS since"),
+        *("checkout_count AS checkouts", "order_count AS orders", "unit_count AS units"),
+    )
+
+
+def sessionize(visits: DataFrame, gap_ms: int) -> DataFrame:
+    """One row per run of a customer's visits in which none follows more than `gap_ms` later.
+
+    Visits that end in the same gap-wide step of time always share a session, so the window that
+    finds the breaks sees only one row per customer and step.
+    """
+    stepped = visits.withColumn("step", floor_to(F.col("event_ts"), gap_ms))
+    bounds = [F.min("since").alias("first_ts"), F.max("event_ts").alias("last_ts")]
 
     in_order = Window.partitionBy("customer_id").orderBy("step")
     pause = F.col("first_ts") - F.lag("last_ts").over(in_order)
@@ -89,14 +110,16 @@ def sessionize(checkouts: DataFrame, gap_ms: int) -> DataFrame:
         .withColumn("opens_at", F.when(pause.isNull() | (pause > gap_ms), F.col("first_ts")))
         .select("customer_id", "step", F.max("opens_at").over(in_order).alias("session_start"))
     )
+    is_uncounted = F.coalesce(F.col("counted_ts") < F.col("session_start"), F.lit(True))
+    new_orders = F.count_distinct(F.when(is_uncounted, F.col("order_id")))
     return (
         stepped.join(session_of_step, ["customer_id", "step"])
         .groupBy("customer_id", "session_start")
         .agg(
             F.max("event_ts").alias("session_end"),
-            F.count("*").alias("checkout_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.sum("quantity").alias("unit_count"),
+            F.sum("checkouts").alias("checkout_count"),
+            (F.sum("orders") + new_orders).alias("order_count"),
+            F.sum("units").alias("unit_count"),
         )
     )
 

@@ -8,19 +8,15 @@ from pyspark.sql import functions as F
 _MERGE_GROUPS = 256
 
 
-def frequent_values(
-    rows: DataFrame, fields: Sequence[str], resolution: int = 2_000, greatest_of: Sequence[str] = ()
-) -> DataFrame:
+def frequent_values(rows: DataFrame, fields: Sequence[str], resolution: int = 2_000) -> DataFrame:
     """Candidates as rows of `field_name`, `key_value`, `count_estimate` and `field_total`.
 
     An estimate is off by about one `resolution`-th of all rows at most, so every value with a
     greater share is among the candidates. A field without any has one row with a null value.
-    Each row also has the maximum of the columns in `greatest_of`, which saves another scan.
 
     Every task makes a frequent-items sketch. These are merged in a fixed number of groups, and only
     the groups' short top lists come together in one place.
     """
-    maxima = [F.max(name).alias(name) for name in greatest_of]
     by_group, overall = [], []
     for field in fields:
         top, total = f"{field}_top", f"{field}_total"
@@ -35,11 +31,11 @@ def frequent_values(
         )
     return (
         rows.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
-        .agg(*by_group, *maxima)
-        .agg(F.array(*overall).alias("fields"), *maxima)
-        .select(F.inline("fields"), *greatest_of)
+        .agg(*by_group)
+        .agg(F.array(*overall).alias("fields"))
+        .select(F.inline("fields"))
         .select("*", F.inline_outer("top").alias("key_value", "count"))
-        .groupBy("field_name", "key_value", "field_total", *greatest_of)
+        .groupBy("field_name", "key_value", "field_total")
         .agg(F.sum("count").alias("count_estimate"))
-        .select("field_name", "key_value", "count_estimate", "field_total", *greatest_of)
+        .select("field_name", "key_value", "count_estimate", "field_total")
     )

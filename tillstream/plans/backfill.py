@@ -95,9 +95,6 @@ class DailyDecisions:
         sides = (self._history.valid(kind).where(in_reach) for kind in EVENT_KINDS)
         self.table.replace(self._decide(*sides), days=[day])
 
-    def days(self) -> list[date]:
-        return sorted(map(date.fromisoformat, self.table.day_folders()))
-
     def _decide(self, checkouts: DataFrame, payments: DataFrame) -> DataFrame:
         policy = self._history.policy
         decisions = correlate(checkouts, payments, policy)
@@ -111,14 +108,10 @@ def decisions_backfill(
     policy: Policy = DEFAULT_POLICY,
     days: Sequence[date] | None = None,
 ) -> DataFrame:
-    """Recompute the decisions into a table kept by day: all of them, or just the given `days`.
-
-    A full rebuild ends by redoing the newest day, whose events kept arriving while it ran.
-    """
+    """Recompute the decisions into a table kept by day: all of them, or just the given `days`."""
     daily = DailyDecisions(History(spark, data_dir, policy), output_folder(spark, output_dir))
     if days is None:
         daily.rebuild()
-        days = daily.days()[-1:]
-    for day in days:
+    for day in days or ():
         daily.redo(day)
     return daily.table.read()

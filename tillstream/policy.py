@@ -18,8 +18,6 @@ class Policy:
         medium_value: Net amount from which an order is in the MEDIUM band.
         high_value: Net amount from which an order is in the HIGH band.
         time_zone: Zone of printed times and business dates. The session's zone is never used.
-        hot_order_ids: Placeholder ids that a streaming join should spread over many tasks even if
-            they are rare in the backlog at its first start. They never change a result.
     """
 
     match_interval_ms: int = 10 * MINUTE_MS
@@ -30,7 +28,6 @@ class Policy:
     medium_value: float = 5_000.0
     high_value: float = 20_000.0
     time_zone: str = "Asia/Kolkata"
-    hot_order_ids: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.match_interval_ms <= 0 or self.window_ms <= 0:

@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,17 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._handle)
 
+    def size(self) -> int:
+        return self._files.getContentSummary(self._handle).getLength()
+
+    def beside(self, area: str) -> "Location":
+        """A fresh place for this folder's content in the hidden `area` of the folder above it."""
+        parent, _, name = self.path.rpartition("/")
+        stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        shelf = Location(self.spark, f"{parent or '.'}/_{area}/{name}")
+        shelf.make_folder()
+        return shelf / stamp
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._handle)
 
@@ -65,6 +77,10 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def discard(self) -> None:
+        """Remove a working folder that the caller itself has written in this run."""
+        self._files.delete(self._handle, True)
+
     def make_scratch_folder(self) -> "Location":
         """Make a new folder below this one that goes away when the Spark application ends."""
         folder = self / uuid.uuid4().hex

@@ -1,12 +1,12 @@
 """Stored outputs: plain Parquet folders that can be read whole or followed as a stream.
 
-Nothing is overwritten. A batch write is staged and then renamed to `version=N`, so readers and
-subscribers see all of it or none, and writing the same number again has no effect. Like streaming
-checkpoints, this needs a file system that renames atomically.
+A batch write is staged and then renamed into place, so readers and subscribers never see a part of
+it. Like streaming checkpoints, this needs a file system that renames atomically. Results that are
+replaced are kept in the folder `_replaced` beside their table.
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import cached_property
 
@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillstream.functions.times import DAY_MS
 from tillstream.sources.filesystem import Location
-from tillstream.sources.workspace import materialize
 
 VERSION = "version"
 
+_PART = "part"
+_WINDOW = "window_start"
+
 
 class Table:
     """A folder of files that records its schema, so that it can be read while still empty."""
@@ -68,6 +71,11 @@ class Table:
 class VersionedTable(Table):
     """A table that grows by numbered commits. Its rows carry their number as `version`."""
 
+    @cached_property
+    def _written(self) -> set[int]:
+        """The versions that this very object has committed: the only ones that it may remove."""
+        return set()
+
     def versions(self) -> list[int]:
         return sorted(int(value) for value in self.folder.partition_values(VERSION))
 
@@ -80,26 +88,41 @@ class VersionedTable(Table):
     def has_version(self, version: int) -> bool:
         return self.folder_of(version).exists()
 
-    def commit(self, version: int, rows: DataFrame, notes: dict | None = None) -> bool:
-        """Store `rows`, and small `notes` with them. False if the version was there already."""
+    def commit(
+        self, version: int, rows: DataFrame, notes: dict | Callable[[Location], dict] | None = None
+    ) -> bool:
+        """Store `rows`, and small `notes` with them. False if the version was there already.
+
+        Notes that describe the written files are given as a function of their folder.
+        """
         if self.has_version(version):
             return False
         self.declare(rows.schema)
         staged = self.folder / f"_staged/{uuid.uuid4().hex}"
         rows.write.partitionBy(*self.partition_by).save(staged.path, self.file_format)
         if notes is not None:
-            (staged / "_notes.json").write_json(notes)
+            (staged / "_notes.json").write_json(notes(staged) if callable(notes) else notes)
         staged.move_to(self.folder_of(version))
+        self._written.add(version)
         return True
 
+    def expire(self, keep: Iterable[int]) -> None:
+        """Remove the working copies that this run has committed, except the versions in `keep`."""
+        for version in self._written - set(keep):
+            self._written.remove(version)
+            self.folder_of(version).discard()
+
     def notes(self, version: int) -> dict:
         return (self.folder_of(version) / "_notes.json").read_json()
 
     def read_version(self, version: int) -> DataFrame:
         """The rows of one commit, as they were given."""
-        return self._read_folders([f"{VERSION}={version}"]).drop(VERSION)
+        return self.read_versions([version]).drop(VERSION)
+
+    def read_versions(self, versions: Iterable[int]) -> DataFrame:
+        return self.read_folders(f"{VERSION}={version}" for version in versions)
 
-    def _read_folders(self, names: Iterable[str]) -> DataFrame:
+    def read_folders(self, names: Iterable[str]) -> DataFrame:
         return self._load(self.spark.read, [f"{self.folder}/{name}" for name in names])
 
     def _own_fields(self) -> list[StructField]:
@@ -116,57 +139,63 @@ class AppendedTable(VersionedTable):
         return super().follow().drop(VERSION)
 
 
-class ResultTable(VersionedTable):
-    """The output of a batch job, which each run replaces as a whole."""
+class ResultTable(Table):
+    """The output of a batch job. Its folder holds just the current rows, for any Parquet reader."""
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's content, and read them back."""
-        version = self.next_version()
-        self.commit(version, rows)
-        return self.read_version(version).select(*rows.columns)
-
-    def read(self) -> DataFrame:
-        return self.read_version(self.versions()[-1])
-
-
-class DayTable(VersionedTable):
-    """A table with a folder for each day, in which single days can be replaced."""
+        self._swap(self._stage(rows), self.folder)
+        return self.read().select(*rows.columns)
+
+    def _stage(self, rows: DataFrame) -> Location:
+        if self.folder.exists():
+            if not self._schema_file.exists():
+                raise FileExistsError(f"{self.folder} is not a table; write to a new folder")
+            self.declare(rows.schema)
+        staged = Table(self.folder.beside("staged"), self.partition_by)
+        rows.write.partitionBy(*self.partition_by).save(staged.folder.path, self.file_format)
+        staged.declare(rows.schema)
+        return staged.folder
+
+    def _swap(self, new: Location, current: Location) -> None:
+        if current.exists():
+            archive = self.folder.beside("replaced")
+            archive.make_folder()
+            current.move_to(archive / current.path.rpartition("/")[2])
+        if new.exists():
+            new.move_to(current)
+
+
+class DayTable(ResultTable):
+    """A result with one folder for each day, in which single days can be replaced."""
 
     def __init__(self, folder: Location, day_column: str):
         super().__init__(folder, partition_by=[day_column])
         self.day_column = day_column
 
-    def replace(self, rows: DataFrame, days: Iterable[date] | None = None) -> None:
-        """Make `rows` the content of the given days, or of the whole table."""
-        if days is not None:
-            days = [day.isoformat() for day in days]
-            rows = rows.where(F.col(self.day_column).isin(days))
+    def replace(self, rows: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
+        """Make `rows` the content of the given days, also if they have none, or of all days."""
         # Rebalancing gives few files per day, yet splits a very busy day over many writers.
-        self.commit(self.next_version(), rows.hint("rebalance", self.day_column), {"days": days})
-
-    def day_folders(self) -> dict[str, str]:
-        """The current folder of each day, relative to the table."""
-        current: dict[str, str] = {}
-        replaced: set[str] = set()
-        for version in reversed(self.versions()):
-            for day in set(self.folder_of(version).partition_values(self.day_column)) - replaced:
-                current[day] = f"{VERSION}={version}/{self.day_column}={day}"
-            days = self.notes(version)["days"]
-            if days is None:
-                break
-            replaced.update(days)
-        return current
+        rows = rows.hint("rebalance", self.day_column)
+        if days is None:
+            return super().replace(rows)
+        staged = self._stage(rows.where(F.col(self.day_column).isin(list(map(str, days)))))
+        self.declare(rows.schema)
+        for name in {f"{self.day_column}={day}" for day in days}:
+            self._swap(staged / name, self.folder / name)
+        return self.read()
 
-    def read(self) -> DataFrame:
-        return self._read_folders(self.day_folders().values()).drop(VERSION)
+    def days(self) -> list[date]:
+        return sorted(map(date.fromisoformat, self.folder.partition_values(self.day_column)))
 
 
 class KeyedTable(VersionedTable):
     """A table with one current row per key, stored as an ordered log of changed rows.
 
-    `read` gives the current rows and `follow` the changes. Now and then the current rows are
-    saved as well, so that a read never goes back more than `compact_every` commits. A key whose
-    last change fails `is_current` counts as removed.
+    `read` gives the current rows and `follow` the changes. Every `compact_every` commits, the
+    current rows are saved in parts: by day if the key has a `window_start`, and else in `buckets`
+    by the hash of its first column. Only the parts that changed are written again, and a read by
+    key opens only the parts that it needs. A key whose last change fails `is_current` is removed.
     """
 
     def __init__(
@@ -175,18 +204,22 @@ class KeyedTable(VersionedTable):
         key: Sequence[str],
         compact_every: int = 30,
         is_current: Column | None = None,
+        buckets: int | None = None,
     ):
         super().__init__(folder / "changes")
         self.key = list(key)
         self._compact_every = compact_every
         self._is_current = F.lit(True) if is_current is None else is_current
-        self._compacted = VersionedTable(folder / "compacted")
+        self._buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self._compacted = VersionedTable(folder / "compacted", partition_by=[_PART])
 
     def upsert(self, version: int, rows: DataFrame) -> bool:
         """Insert or update one row per key. False if the version was applied before."""
         is_new = self.commit(version, rows)
-        if is_new and len(self._versions_to_read()[1]) >= self._compact_every:
-            self._compacted.commit(version, self.read())
+        layout, recent = self._state()
+        # The first commit holds a whole backlog, so it is put into parts without a long wait.
+        if is_new and len(recent) >= (self._compact_every if layout["parts"] else 3):
+            self._compact(layout, recent)
         return is_new
 
     def merge(self, version: int, additions: DataFrame, *combined: Column) -> bool:
@@ -201,24 +234,61 @@ class KeyedTable(VersionedTable):
         return super().read()
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that agree with `keys_of` on its key columns."""
-        base, recent = self._versions_to_read()
-        log = self._read_folders(f"{VERSION}={version}" for version in recent)
-        if base is not None:
-            saved = self._compacted.read_version(base)
-            log = log.unionByName(saved.withColumn(VERSION, F.lit(base)))
-        if keys_of is not None and (recent or base is not None):
-            names = [name for name in self.key if name in keys_of.columns]
-            # Written out, the keys have a known size. If it is small, the log is not shuffled.
-            wanted = materialize(keys_of.select(F.struct(*names).alias("wanted_key")).distinct())
-            log = log.join(wanted, F.struct(*names) == F.col("wanted_key"), "left_semi")
-        is_one_commit = len(recent) + (base is not None) <= 1
+        """The current rows, or just those that agree with `keys_of` on its key columns.
+
+        These must include the column that the parts go by.
+        """
+        layout, recent = self._state()
+        if keys_of is None:
+            return self._current(layout["parts"], recent)
+        return self._current(self._parts_of(keys_of, layout), recent, keys_of)
+
+    def _state(self) -> tuple[dict, list[int]]:
+        """Which compaction holds each of the `parts`, and the commits since the last one."""
+        if not (saved := self._compacted.versions()):
+            return {"buckets": self._buckets, "parts": {}}, self.versions()
+        recent = [version for version in self.versions() if version > saved[-1]]
+        return self._compacted.notes(saved[-1]), recent
+
+    def _part(self, layout: dict) -> Column:
+        if _WINDOW in self.key:
+            return F.floor(F.col(_WINDOW) / DAY_MS)
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(layout["buckets"]))
+
+    def _parts_of(self, rows: DataFrame, layout: dict) -> dict[str, int]:
+        """The saved parts that `rows` touch. One number is collected for each day or bucket."""
+        if not layout["parts"]:
+            return {}
+        touched = {str(part) for part, in rows.select(self._part(layout)).distinct().collect()}
+        return {part: version for part, version in layout["parts"].items() if part in touched}
+
+    def _current(
+        self, parts: dict[str, int], recent: list[int], keys_of: DataFrame | None = None
+    ) -> DataFrame:
+        log = self.read_versions(recent)
+        if parts:
+            folders = (f"{VERSION}={version}/{_PART}={part}" for part, version in parts.items())
+            log = log.unionByName(self._compacted.read_folders(folders).drop(_PART))
+        if keys_of is not None:
+            key = F.struct(*(name for name in self.key if name in keys_of.columns))
+            wanted = keys_of.select(key.alias("wanted_key")).distinct()
+            log = log.join(wanted, key == F.col("wanted_key"), "left_semi")
+        is_one_commit = len(recent) + bool(parts) <= 1
         newest = log.drop(VERSION) if is_one_commit else newest_per_key(log, self.key)
         return newest.where(self._is_current)
 
-    def _versions_to_read(self) -> tuple[int | None, list[int]]:
-        base = max(self._compacted.versions(), default=None)
-        return base, [version for version in self.versions() if base is None or version > base]
+    def _compact(self, layout: dict, recent: list[int]) -> None:
+        """Save the changed parts anew. Their last copies stay for readers that are under way."""
+        version, stale = recent[-1], self._parts_of(self.read_versions(recent), layout)
+        rows = self._current(stale, recent).withColumn(_PART, self._part(layout))
+        untouched = {part: held for part, held in layout["parts"].items() if part not in stale}
+
+        def new_layout(written: Location) -> dict:
+            fresh = dict.fromkeys(written.partition_values(_PART), version)
+            return layout | {"parts": untouched | fresh}
+
+        self._compacted.commit(version, rows.hint("rebalance", _PART), new_layout)
+        self._compacted.expire(keep=[version, *layout["parts"].values()])
 
 
 def newest_per_key(changes: DataFrame, key: Sequence[str], *also: Column) -> DataFrame:

@@ -48,6 +48,11 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> Location:
+    """A new folder in the shared one, which lasts as long as the Spark application."""
+    return (shared_folder(spark) / "scratch").make_scratch_folder()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and go on from a written copy, which survives the loss of executors.
 
@@ -55,7 +60,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     its true size.
     """
     spark = rows.sparkSession
-    folder = (shared_folder(spark) / "scratch").make_scratch_folder() / "rows"
+    folder = scratch_folder(spark) / "rows"
     rows.write.parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 

@@ -15,8 +15,10 @@ from tillstream.operators.validation import AUTHORIZED, FAILED, has_status, vali
 from tillstream.policy import DEFAULT_POLICY, Policy
 from tillstream.schemas import CHECKOUT, PAYMENT
 from tillstream.sources.inputs import Inputs
-from tillstream.streaming.detectors import FEED, Detector, store_findings
+from tillstream.streaming.clock import FEED
+from tillstream.streaming.detectors import Detector, store_findings
 from tillstream.streaming.flow import Flow
+from tillstream.streaming.sessions import store_sessions
 
 
 def _valid_stream(spark: SparkSession, data_dir: str, kind: str, *columns: str) -> DataFrame:
@@ -130,20 +132,6 @@ def failure_streak_alerts(
     return found.at_end_of_input()
 
 
-def session_detector(gap_ms: int) -> Detector:
-    """Finds each customer's sessions: runs of checkouts without a pause longer than `gap_ms`."""
-
-    def find(checkouts: DataFrame) -> DataFrame:
-        return patterns.sessionize(checkouts, gap_ms)
-
-    def keep(checkouts: DataFrame, open_sessions: DataFrame, watermark: int) -> DataFrame:
-        starts = open_sessions.groupBy("customer_id").agg(F.min("session_start").alias("since"))
-        known = lookup(checkouts, starts, "customer_id", ["order_id", "event_ts"])
-        return known.where(F.col("event_ts") >= F.col("since"))
-
-    return Detector(find, F.col("session_end") + gap_ms, keep)
-
-
 def customer_sessions(
     spark: SparkSession,
     data_dir: str,
@@ -152,10 +140,9 @@ def customer_sessions(
     gap_ms: int = 30 * MINUTE_MS,
 ) -> DataFrame:
     """Group each customer's checkouts into sessions, which end after half an hour's pause."""
-    visit = ("customer_id", "order_id", "quantity")
-    feeds = {CHECKOUT: _valid_stream(spark, data_dir, CHECKOUT, *visit)}
+    checkouts = _valid_stream(spark, data_dir, CHECKOUT, "customer_id", "order_id", "quantity")
     with Flow(spark, output_dir) as flow:
-        found = store_findings(flow, "sessions", feeds, session_detector(gap_ms), policy.grace_ms)
+        found = store_sessions(flow, "sessions", checkouts, gap_ms, policy.grace_ms)
     return found.at_end_of_input()
 
 

@@ -114,8 +114,6 @@ def replay_from_position(
     with Flow(spark, output_dir) as flow:
         for kind in EVENT_KINDS:
             stages.store_intake(flow, messages_from(flow, inputs, kind, start), kind, policy)
-        intakes = {kind: flow.output(stages.intake_name(kind)) for kind in EVENT_KINDS}
-        valid = {kind: valid_in(intake.follow(), kind) for kind, intake in intakes.items()}
-        backlog = {kind: valid_in(intake.read(), kind) for kind, intake in intakes.items()}
-        store_pairs(flow, valid, backlog, policy)
+        intakes = {kind: flow.follow(stages.intake_name(kind)) for kind in EVENT_KINDS}
+        store_pairs(flow, {kind: valid_in(rows, kind) for kind, rows in intakes.items()}, policy)
     return flow.read(schemas.DECISIONS).select(*schemas.BRIEF_DECISION_COLUMNS)

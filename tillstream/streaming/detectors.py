@@ -1,8 +1,7 @@
 """Running a batch pattern search on a stream, with the state kept in tables.
 
-Spark's keyed state puts all rows of a key through one task, which the guest account or a
-placeholder order would swamp. A `Detector` instead adds to each micro-batch the events carried over
-from the last one, and searches them with ordinary, evenly spread batch operators.
+A `Detector` adds to each micro-batch the events carried over from the last one, and searches them
+with ordinary, evenly spread batch operators.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.groups import stack
 from tillstream.sources.filesystem import Location
-from tillstream.sources.tables import AppendedTable, KeyedTable, VersionedTable
-from tillstream.streaming.flow import Flow, watermark_after
+from tillstream.sources.tables import AppendedTable, KeyedTable
+from tillstream.streaming.clock import EventClock, Tick
+from tillstream.streaming.flow import Flow
 
-FEED = "feed"
 _IS_FINAL = "is_final"
 
 
@@ -46,6 +45,14 @@ class Findings(AppendedTable):
     def __init__(self, folder: Location):
         super().__init__(folder, partition_by=[_IS_FINAL])
 
+    def declare_for(self, found: DataFrame) -> None:
+        self.declare(found.withColumn(_IS_FINAL, F.lit(True)).schema)
+
+    def store(self, tick: Tick, found: DataFrame, settles_at: Column) -> None:
+        """Commit a batch's findings, without those that had settled before it."""
+        recent = found.where(settles_at >= tick.late_before)
+        self.commit(tick.batch_id, recent.withColumn(_IS_FINAL, settles_at < tick.watermark))
+
     def read(self) -> DataFrame:
         """The findings that no event within the grace can change any more."""
         return super().read().where(F.col(_IS_FINAL)).drop(_IS_FINAL)
@@ -61,61 +68,6 @@ class Findings(AppendedTable):
         return stack([self.read(), *map(self.open_at, self.versions()[-1:])])
 
 
-class _Search:
-    """The work of one micro-batch.
-
-    Every write is committed under the batch's number, and the carried events with each feed's
-    newest time come last, so a retried or restarted batch completes what is missing and no more.
-    """
-
-    def __init__(self, flow: Flow, name: str, stream: DataFrame, detector: Detector):
-        self.detector = detector
-        self.columns = stream.columns
-        self.findings = Findings(flow.folder / name)
-        self.late = AppendedTable(flow.folder / f"{name}_late_events")
-        self.carried = VersionedTable(flow.folder / f"checkpoints/{name}_carried")
-        self.shelf = KeyedTable(
-            flow.folder / f"checkpoints/{name}_shelf", self.columns, is_current=F.col("is_kept")
-        )
-        self.late.declare(stream.schema)
-        nothing_found = detector.find(self.late.read())
-        self.findings.declare(nothing_found.withColumn(_IS_FINAL, F.lit(True)).schema)
-
-    def run(self, batch: DataFrame, batch_id: int, feeds: list[str], grace_ms: int) -> None:
-        time, detector, is_first = F.col("event_ts"), self.detector, batch_id == 0
-        newest = dict.fromkeys(feeds) if is_first else self.carried.notes(batch_id - 1)
-        late_before = watermark_after(newest.values(), grace_ms)
-        spans = batch.groupBy(FEED).agg(F.min(time), F.max(time)).collect()
-        newest |= {feed: max(latest, newest[feed] or 0) for feed, _, latest in spans}
-        watermark = watermark_after(newest.values(), grace_ms)
-        if any(earliest < late_before for _, earliest, _ in spans):
-            self.late.commit(batch_id, batch.where(time < late_before))
-
-        events, recalled = batch.where(time >= late_before), []
-        if not is_first:
-            events = stack([events, self.carried.read_version(batch_id - 1)])
-            if detector.recall:
-                recalled = [self.shelf.read(keys_of=detector.recall(events)).drop("is_kept")]
-                events = stack([events, *recalled])
-
-        found = detector.find(events).where(detector.settles_at >= late_before)
-        self.findings.commit(batch_id, found.withColumn(_IS_FINAL, detector.settles_at < watermark))
-
-        settled, onward = events.where(time < watermark), events.where(time >= watermark)
-        kept = detector.keep(settled, self.findings.open_at(batch_id), watermark)
-        if detector.recall:
-            self._shelve(batch_id, kept, recalled)
-        else:
-            onward = stack([onward, kept.select(*self.columns)])
-        self.carried.commit(batch_id, onward.hint("rebalance"), notes=newest)
-
-    def _shelve(self, batch_id: int, kept: DataFrame, recalled: list[DataFrame]) -> None:
-        """Put the kept events on the shelf, and take off the recalled ones that are not kept."""
-        marked = stack([kept.withColumn("is_kept", F.lit(True)), *recalled])
-        is_kept = (F.count("is_kept") > 0).alias("is_kept")
-        self.shelf.upsert(batch_id, marked.groupBy(*self.columns).agg(is_kept))
-
-
 def store_findings(
     flow: Flow, name: str, feeds: Mapping[str, DataFrame], detector: Detector, grace_ms: int
 ) -> Findings:
@@ -123,11 +75,33 @@ def store_findings(
 
     Events that come more than the grace out of order are kept in `NAME_late_events`.
     """
-    stream = stack(rows.withColumn(FEED, F.lit(feed)) for feed, rows in feeds.items())
-    search = _Search(flow, name, stream, detector)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        search.run(batch, batch_id, list(feeds), grace_ms)
+    clock, findings = EventClock(flow, name, feeds, grace_ms), Findings(flow.folder / name)
+    sample, time = clock.sample(), F.col("event_ts")
+    recalled_by = detector.recall(sample).columns if detector.recall else []
+    shelf = KeyedTable(
+        flow.folder / f"checkpoints/{name}_shelf",
+        key=list(dict.fromkeys([*recalled_by, *sample.columns])),
+        is_current=F.col("is_kept"),
+    )
+
+    def search(tick: Tick) -> None:
+        events, recalled = stack([tick.events, *tick.carried]), []
+        if detector.recall and tick.carried:
+            recalled = [shelf.read(keys_of=detector.recall(events)).drop("is_kept")]
+            events = stack([events, *recalled])
+        findings.store(tick, detector.find(events), detector.settles_at)
+
+        settled, onward = events.where(time < tick.watermark), events.where(time >= tick.watermark)
+        kept = detector.keep(settled, findings.open_at(tick.batch_id), tick.watermark)
+        if detector.recall:
+            # Kept events go on the shelf, and recalled ones that are not kept come off it.
+            marked = stack([kept.withColumn("is_kept", F.lit(True)), *recalled])
+            is_kept = (F.count("is_kept") > 0).alias("is_kept")
+            shelf.upsert(tick.batch_id, marked.groupBy(*shelf.key).agg(is_kept))
+        else:
+            onward = stack([onward, kept.select(*sample.columns)])
+        clock.carry(tick, onward)
 
-    flow.start(name, stream.writeStream.foreachBatch(store), search.findings)
-    return search.findings
+    findings.declare_for(detector.find(sample))
+    clock.start(search, findings)
+    return findings

@@ -3,34 +3,33 @@
 import math
 import threading
 import time
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillstream.sources.tables import KeyedTable, Table
 from tillstream.sources.workspace import is_single_machine, output_folder
+from tillstream.streaming.totals import Totals, TotalsListener
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 COUNT_STATE_ROWS = f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows"
 
-# State lives on disk, so a backlog need not fit in memory, and a join needs just one store for
-# each partition. Counting state rows would cost a read for every write.
+# State lives on disk, so a backlog need not fit in memory. Counting state rows would cost a read
+# for every write.
 _DEFAULT_SETTINGS = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     COUNT_STATE_ROWS: "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 _POLL_SECONDS = 0.05
-_EVICTING = "No new data but cleaning up state"
 
 # Keeps flows in different threads from taking each other's settings for the session's own.
 _settings_lock = threading.Lock()
@@ -62,8 +61,8 @@ class Flow:
         self.queries: dict[str, StreamingQuery] = {}
         self._tables: dict[str, Table] = {}
         self._trigger_seconds = trigger_seconds
-        self._live: set[str] = set()
-        self._taken_over: dict[str, StreamingQuery] = {}
+        self._gauges: dict[str, Callable[[], dict]] = {}
+        self._listener, self._is_listening = TotalsListener(), False
         with _settings_lock:
             self._settings = _default_settings(spark) | dict(settings or {})
 
@@ -71,11 +70,6 @@ class Flow:
     def is_live(self) -> bool:
         return self._trigger_seconds is not None
 
-    @property
-    def state_partitions(self) -> int:
-        """The number of partitions that new stateful stages get, and then keep for good."""
-        return int(self._settings[_SHUFFLE_PARTITIONS])
-
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Append a stream to the stored output `name`, exactly once."""
         table = Table(self.folder / name, partition_by)
@@ -95,35 +89,32 @@ class Flow:
         self.start(name, rows.writeStream.outputMode("update").foreachBatch(store), table)
 
     def start(
-        self, name: str, writer: DataStreamWriter, table: Table | None = None, once: bool = False
+        self,
+        name: str,
+        writer: DataStreamWriter,
+        table: Table | None = None,
+        gauges: Callable[[], dict] = dict,
     ) -> None:
         """Start any writer as the stage `name`. `table` is what it writes, if that can be read.
 
-        With `once` the query ends when it has caught up, even in a live flow. Another query may
-        then take over the stage and its checkpoint.
+        A stage that keeps its own state gives `gauges`, which override fields of its `totals`.
         """
-        if name in self._live:
-            raise ValueError(f"the stage {name} is running already")
         if name in self.queries:
-            self.queries[name].awaitTermination()
-            self._taken_over[name] = self.queries[name]
-        if self.is_live and not once:
-            self._live.add(name)
+            raise ValueError(f"the stage {name} has been started already")
+        if self.is_live:
             writer = writer.trigger(processingTime=f"{self._trigger_seconds} seconds")
+            if not self._is_listening:
+                self.spark.streams.addListener(self._listener)
+                self._is_listening = True
         else:
             writer = writer.trigger(availableNow=True)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
         with _settings_lock, _session_settings(self.spark, self._settings):
             self.queries[name] = writer.start()
+        self._gauges[name] = gauges
         if table is not None:
             self._tables[name] = table
 
-    def run_once(self, name: str, writer: DataStreamWriter) -> None:
-        """Run a query over the available input and wait for it. It does not become a stage."""
-        self.start(name, writer, once=True)
-        self.queries[name].awaitTermination()
-        del self.queries[name]
-
     def output(self, name: str) -> Table:
         """A stage's output, once the stage has stored its backlog.
 
@@ -131,7 +122,7 @@ class Flow:
         """
         query = self.queries[name]
         while not query.awaitTermination(_POLL_SECONDS):
-            if _only_evicts(query) or (name in self._live and query.lastProgress is not None):
+            if self.is_live and query.lastProgress is not None:
                 break
         return self._tables[name]
 
@@ -143,10 +134,9 @@ class Flow:
         """A stage's output as it stands."""
         return self.output(name).read()
 
-    def progress(self, name: str) -> list[StreamingQueryProgress]:
-        """The recent progress reports of a stage, oldest first."""
-        earlier = self._taken_over[name].recentProgress if name in self._taken_over else []
-        return earlier + self.queries[name].recentProgress
+    def totals(self, name: str) -> Totals:
+        """What a stage has done in all its micro-batches."""
+        return replace(self._listener.totals(self.queries[name]), **self._gauges[name]())
 
     def remembered(self, name: str, compute: Callable[[], Any]) -> Any:
         """A small value that shapes saved state: computed at the first start, then reused."""
@@ -157,8 +147,8 @@ class Flow:
 
     def catch_up(self) -> None:
         """Wait until every stage, upstream first, has consumed all input that is there."""
-        for name, query in self.queries.items():
-            if name in self._live:
+        for query in self.queries.values():
+            if self.is_live:
                 query.processAllAvailable()
             else:
                 query.awaitTermination()
@@ -174,6 +164,9 @@ class Flow:
     def stop(self) -> None:
         for query in self.queries.values():
             query.stop()
+        if self._is_listening:
+            self.spark.streams.removeListener(self._listener)
+            self._is_listening = False
 
     def __enter__(self) -> "Flow":
         return self
@@ -186,25 +179,11 @@ class Flow:
             self.stop()
 
 
-def watermark_after(newest: Collection[int | None], grace_ms: int) -> int:
-    """The time before which events are late. Of the feeds' newest times, the oldest counts."""
-    return 0 if None in newest else max(0, min(newest) - grace_ms)
-
-
 def drain(batch: DataFrame) -> None:
     """Run a micro-batch whose output is stored already, so that its state is committed too."""
     batch.write.format("noop").mode("append").save()
 
 
-def _only_evicts(query: StreamingQuery) -> bool:
-    """Whether a query has committed input, looked for more, found none, and now evicts state."""
-    if query.status["message"] != _EVICTING:
-        return False
-    # A batch that is replayed after a crash says nothing about newer input.
-    progress = query.lastProgress
-    return bool(progress and progress.numInputRows) and query.status["message"] == _EVICTING
-
-
 def _default_settings(spark: SparkSession) -> dict[str, str]:
     """The library's streaming defaults, wherever the session has not made its own choice."""
     defaults = {_SHUFFLE_PARTITIONS: spark.conf.get(_SHUFFLE_PARTITIONS)}

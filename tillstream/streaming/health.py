@@ -5,9 +5,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import SourceProgress, StreamingQueryProgress
+from pyspark.sql.streaming.listener import SourceProgress
 
-from tillstream.functions.times import MINUTE_MS, SECOND_MS, epoch_millis
+from tillstream.functions.times import MINUTE_MS, SECOND_MS
 from tillstream.operators.groups import stack
 from tillstream.policy import DEFAULT_POLICY, Policy
 from tillstream.schemas import EVENT_KINDS
@@ -17,6 +17,7 @@ from tillstream.sources.workspace import output_folder
 from tillstream.streaming.application import start_application
 from tillstream.streaming.drills import DEFAULT_CUT_MS, Inbox
 from tillstream.streaming.flow import COUNT_STATE_ROWS, Flow
+from tillstream.streaming.totals import Totals
 
 # Give these to a `Flow` whose report should include the number of rows in its state.
 MONITORED = {COUNT_STATE_ROWS: "true"}
@@ -31,51 +32,36 @@ _STAGE_SCHEMA = """
 """
 
 
-def _millis(text: str | None) -> int | None:
-    return None if text is None else epoch_millis(datetime.fromisoformat(text))
-
-
-def _source_path(source: SourceProgress) -> str | None:
-    match = _FILE_SOURCE.fullmatch(source.description)
+def _source_path(description: str) -> str | None:
+    match = _FILE_SOURCE.fullmatch(description)
     return match and from_pattern(match[1])
 
 
-def _source_name(source: SourceProgress) -> str:
-    path = _source_path(source)
-    return path.rsplit("/", 1)[-1] if path else source.description
+def _source_name(description: str) -> str:
+    path = _source_path(description)
+    return path.rsplit("/", 1)[-1] if path else description
 
 
-def _stage_row(name: str, is_active: bool, progress: list[StreamingQueryProgress]) -> tuple:
-    """Sum up the progress reports that Spark retains for a query, a hundred by default."""
-    batches = [entry for entry in progress if "addBatch" in entry.durationMs]
-    if not batches:
-        return (name, is_active, 0, 0, 0.0, 0.0, 0, 0, 0, None, None, None)
-    last = batches[-1]
-    rows = sum(batch.numInputRows for batch in batches)
-    busy_ms = sum(batch.batchDuration for batch in batches)
-    elapsed_ms = _millis(last.timestamp) + last.batchDuration - _millis(progress[0].timestamp)
-    last_fed = next((batch for batch in reversed(batches) if batch.numInputRows), last)
-    idle = [_source_name(source) for source in last_fed.sources if not source.numInputRows]
-    newest = [_millis(batch.eventTime["max"]) for batch in batches if "max" in batch.eventTime]
+def _stage_row(name: str, is_active: bool, totals: Totals) -> tuple:
     return (
         name,
         is_active,
-        len(batches),
-        rows,
-        SECOND_MS * rows / max(elapsed_ms, 1),
-        SECOND_MS * rows / max(busy_ms, 1),
-        sum(max(state.numRowsTotal, 0) for state in last.stateOperators),
-        sum(state.memoryUsedBytes for state in last.stateOperators),
-        sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators),
-        _millis(last.eventTime.get("watermark")),
-        max(newest, default=None),
-        ", ".join(idle) or None,
+        totals.batch_count,
+        totals.input_rows,
+        SECOND_MS * totals.input_rows / max(totals.ended_ms - totals.started_ms, 1),
+        SECOND_MS * totals.input_rows / max(totals.busy_ms, 1),
+        totals.state_rows,
+        totals.state_bytes,
+        totals.late_rows_dropped,
+        totals.watermark_ts,
+        totals.newest_event_ts,
+        ", ".join(map(_source_name, totals.idle_sources)) or None,
     )
 
 
 def _backlog(spark: SparkSession, source: SourceProgress, last_look: str) -> DataFrame:
     """The rows that have reached a source since its stage last looked, as `backlog_rows`."""
-    path = _source_path(source)
+    path = _source_path(source.description)
     if path is None:
         behind = int(source.metrics.get("maxOffsetsBehindLatest", 0))
         return spark.range(1).select(F.lit(behind).cast("long").alias("backlog_rows"))
@@ -95,17 +81,18 @@ def health_of(
     A join's watermark follows its slower input. Event time counts as stalled if one input brought
     nothing while another ran more than `stall_after_ms` ahead: state then grows without end.
 
-    The figures are Spark's own. In the join, an event that was copied to a second time slice or to
-    several lanes counts once for each copy in `state_rows` and `late_rows_dropped`.
+    Totals cover all micro-batches since the start. The join and the detectors count each late event
+    once, also over restarts; a windowed stage counts the late groups that Spark has dropped.
     """
     spark = flow.spark
-    progress = {name: flow.progress(name) for name in flow.queries}
-    rows = [_stage_row(name, flow.queries[name].isActive, seen) for name, seen in progress.items()]
+    stages = flow.queries.items()
+    rows = [_stage_row(name, query.isActive, flow.totals(name)) for name, query in stages]
     report = spark.createDataFrame(rows, _STAGE_SCHEMA)
     waiting = [
-        _backlog(spark, source, seen[-1].timestamp).withColumn("stage", F.lit(name))
-        for name, seen in progress.items()
-        for source in (seen[-1].sources if seen else ())
+        _backlog(spark, source, last.timestamp).withColumn("stage", F.lit(name))
+        for name, query in stages
+        if (last := query.lastProgress)
+        for source in last.sources
     ]
     nothing = report.select("stage", F.lit(0).cast("long").alias("backlog_rows"))
     backlog = stack([nothing, *waiting]).groupBy("stage")
@@ -113,10 +100,12 @@ def health_of(
     ahead_ms = F.col("newest_event_ts") - policy.grace_ms - F.col("watermark_ts")
     is_stalled = (F.col("idle_inputs").isNotNull() & (ahead_ms > stall_after_ms)).eqNullSafe(True)
     late = F.col("late_rows_dropped")
+    is_in_future = F.col("watermark_ts") > F.unix_millis(F.current_timestamp())
     warnings = F.concat_ws(
         "; ",
         F.when(is_stalled, F.format_string("event time stalled by idle %s", "idle_inputs")),
         F.when(late > 0, F.format_string("%d rows dropped as late", late)),
+        F.when(is_in_future, "event time lies in the future, so current events count as late"),
     )
     return report.join(
         backlog.agg(F.sum("backlog_rows").alias("backlog_rows")), "stage"

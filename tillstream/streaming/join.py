@@ -1,87 +1,53 @@
 """The stage that pairs and decides the two streams.
 
-In steady state this is Spark's watermarked stream-stream join. Left to itself, that join would
-write the whole backlog into its state store at the first start, only to evict it again. So the
-backlog's *settled* pairs, which no event within the grace can add to, are formed by a stateless
-query with an ordinary join, and the state only ever receives the last few minutes.
+Each micro-batch joins its new events with each other and with the stored events of the last few
+minutes. That is the batch join, which adaptive execution splits, so an order that turns hot needs
+no notice, and neither a backlog nor a long catch-up passes through a state store.
 """
 
 from collections.abc import Mapping
-from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tillstream.operators.decisions import correlate, decision_time
+from tillstream.operators.decisions import correlate
 from tillstream.operators.groups import stack
-from tillstream.operators.lanes import Lanes, profile_feed
 from tillstream.policy import Policy
-from tillstream.schemas import CHECKOUT, DECISION_COLUMNS, DECISIONS, EVENT_KINDS, PAYMENT
+from tillstream.schemas import DECISION_COLUMNS, DECISIONS, EVENT_KINDS, VALID_COLUMNS
 from tillstream.sources.tables import AppendedTable
-from tillstream.streaming.flow import Flow, drain, watermark_after
+from tillstream.streaming.clock import FEED, EventClock, Tick
+from tillstream.streaming.flow import Flow
 
-_SETTLED_VERSION = 0
 
-
-def _profile(backlog: Mapping[str, DataFrame], partitions: int, policy: Policy) -> dict:
-    """One pass over the backlog: the watermark that it leads to, and its hot orders' lanes."""
-    profiles = stack(
-        profile_feed(events).withColumn("kind", F.lit(kind)) for kind, events in backlog.items()
-    ).collect()
-    lanes = Lanes.sized_for({row.kind: row for row in profiles}, partitions, policy.hot_order_ids)
-    settled_before = watermark_after([row.newest for row in profiles], policy.grace_ms)
-    return {"lanes": asdict(lanes), "settled_before": settled_before}
-
-
-def store_pairs(
-    flow: Flow,
-    valid: Mapping[str, DataFrame],
-    backlog: Mapping[str, DataFrame],
-    policy: Policy,
-    *marks: Column,
-) -> None:
+def store_pairs(flow: Flow, valid: Mapping[str, DataFrame], policy: Policy, *marks: Column) -> None:
     """Append the decisions of two streams to a stored output, exactly once.
 
+    An event is forgotten once nothing that is still on time could pair with it.
+
     Args:
         valid: The streams of valid checkouts and payments.
-        backlog: The same events as far as they are stored, in batch. Read at the first start only.
         marks: Constant columns to add to the decisions that this run writes.
     """
     interval = flow.remembered("match_interval_ms", lambda: policy.match_interval_ms)
     if interval != policy.match_interval_ms:
         raise ValueError(f"the state in {flow.folder} was saved for an interval of {interval} ms")
-    profile = flow.remembered("backlog", lambda: _profile(backlog, flow.state_partitions, policy))
-    lanes, settled_before = Lanes(**profile["lanes"]), profile["settled_before"]
-    time = F.col("event_ts")
+    feeds = {kind: valid[kind].select(*VALID_COLUMNS[kind]) for kind in EVENT_KINDS}
+    clock = EventClock(flow, DECISIONS, feeds, policy.grace_ms)
     table = AppendedTable(flow.folder / DECISIONS)
 
-    def store_joined(decisions: DataFrame, batch_id: int) -> None:
-        if not table.commit(_SETTLED_VERSION + 1 + batch_id, decisions):
-            drain(decisions)
-
-    def join_from(start: int) -> DataStreamWriter:
-        checkouts, payments = (valid[kind].where(time >= start) for kind in (CHECKOUT, PAYMENT))
-        decisions = (
-            correlate(checkouts, payments, policy, lanes)
-            .where(decision_time() >= settled_before)
-            .select(*DECISION_COLUMNS, *marks)
-        )
-        table.declare(decisions.schema)
-        return decisions.writeStream.foreachBatch(store_joined)
-
-    def store_settled(events: DataFrame, batch_id: int) -> None:
+    def decided(checkouts_in: DataFrame, payments_in: DataFrame) -> DataFrame:
         sides = (
-            events.where(F.col("kind") == kind).select(*valid[kind].columns) for kind in EVENT_KINDS
+            events.where(F.col(FEED) == kind).select(*VALID_COLUMNS[kind])
+            for kind, events in zip(EVENT_KINDS, (checkouts_in, payments_in))
         )
-        decisions = correlate(*sides, policy, lanes).select(*DECISION_COLUMNS, *marks)
-        table.commit(_SETTLED_VERSION, decisions)
+        return correlate(*sides, policy).select(*DECISION_COLUMNS, *marks)
+
+    def pair(tick: Tick) -> None:
+        new = tick.events
+        with_new_checkout = decided(new, stack([new, *tick.carried]))
+        with_old_checkout = (decided(old, new) for old in tick.carried)
+        table.commit(tick.batch_id, stack([with_new_checkout, *with_old_checkout]))
+        clock.extend(tick, since=max(0, tick.watermark - interval))
 
-    is_first_start = not table.has_version(_SETTLED_VERSION)
-    if is_first_start:
-        flow.start(DECISIONS, join_from(settled_before - interval), table, once=True)
-        old = stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in valid.items())
-        settled = old.where(time < settled_before).writeStream.foreachBatch(store_settled)
-        flow.run_once("settled_backlog", settled)
-    if flow.is_live or not is_first_start:
-        flow.start(DECISIONS, join_from(0), table)
+    table.declare(decided(clock.sample(), clock.sample()).schema)
+    clock.start(pair, table)

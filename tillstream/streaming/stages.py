@@ -59,17 +59,14 @@ def store_valid(flow: Flow, events: DataFrame, kind: str, policy: Policy) -> Non
 
 def store_decisions(flow: Flow, inputs: Inputs, policy: Policy, *marks: Column) -> None:
     """Validate, pair and decide the two event tables as streams, and store the decisions."""
-
-    def valid_events(source: Inputs) -> dict[str, DataFrame]:
-        return {kind: validate(source.events(kind), kind, policy) for kind in EVENT_KINDS}
-
-    store_pairs(flow, valid_events(inputs.as_streams()), valid_events(inputs), policy, *marks)
+    streams = inputs.as_streams()
+    valid = {kind: validate(streams.events(kind), kind, policy) for kind in EVENT_KINDS}
+    store_pairs(flow, valid, policy, *marks)
 
 
 def store_decisions_of_stages(flow: Flow, names: Mapping[str, str], policy: Policy) -> None:
     """Pair and decide the valid events that two earlier stages store, one for each kind."""
-    valid = {kind: flow.follow(name) for kind, name in names.items()}
-    store_pairs(flow, valid, {kind: flow.read(name) for kind, name in names.items()}, policy)
+    store_pairs(flow, {kind: flow.follow(name) for kind, name in names.items()}, policy)
 
 
 def store_fulfillment(flow: Flow) -> None:
@@ -81,9 +78,6 @@ def store_review(flow: Flow) -> None:
 
 
 def store_outcomes(flow: Flow, policy: Policy) -> None:
-    """Keep the outcome table current, open windows included.
-
-    This is a query of its own because a stream-stream join cannot run in update mode.
-    """
+    """Keep the outcome table current, open windows included."""
     outcomes = summarize_outcomes(flow.follow(schemas.DECISIONS), policy)
     flow.upsert(schemas.OUTCOMES, outcomes, schemas.OUTCOME_KEY)
