@@ -1,5 +1,8 @@
 """Validation, payment rules, routing, outcomes and prices, on hand-worked cases."""
 
+import random
+from decimal import ROUND_HALF_UP, Decimal, localcontext
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -161,6 +164,31 @@ def test_absurd_amounts_do_not_stop_a_job(spark):
     assert tuple(totals.first()) == (1.8e20, -1e300)
 
 
+def test_sums_of_any_size_equal_decimal_arithmetic(spark):
+    draw = random.Random(7)
+    groups = [[9.99999999999999e18, *[1000.0] * 110], [0.0049999999999999, 1e-16], [1e26, 1e-26]]
+    groups += [
+        [float(f"{draw.randrange(1, 10**9)}e{exponent - draw.randrange(9)}") for _ in range(20)]
+        for exponent in (-30, -12, -6, -3, 0, 25, 44, 290)
+    ]
+    rows = [(n, amount) for n, amounts in enumerate(groups) for amount in amounts]
+    paid = F.col("amount")
+    totals = (
+        spark.createDataFrame(rows, "n int, amount double")
+        .groupBy("n")
+        .agg(money.exact_sum(paid), money.exact_difference(paid, F.lit(0.01)))
+    )
+    with localcontext(prec=400, rounding=ROUND_HALF_UP):
+        sums = [sum(Decimal(repr(amount)) for amount in amounts) for amounts in groups]
+        expected = [(float(total), float(round(total - Decimal("0.01"), 2))) for total in sums]
+    assert [row[1:] for row in sorted(totals.collect())] == expected
+
+
+def test_mean_score_is_rounded_only_once(spark):
+    pairs = decided(spark, [checkout()], [payment(fraud_score=0.0004999999999999999)])
+    assert values(summarize_outcomes(pairs), "average_fraud_score") == [0.0]
+
+
 def test_discounts_are_exact_at_any_price(spark):
     prices = [0.09999999999999999, 0.1, 20.1, 1234567890123.45, 1e30]
     catalogue = [{"product_id": str(n), "list_price": value} for n, value in enumerate(prices)]
@@ -171,7 +199,7 @@ def test_discounts_are_exact_at_any_price(spark):
         (0.01, 0.09),
         (1.01, 19.09),
         (61728394506.17, 1172839495617.28),
-        (pytest.approx(5e28), pytest.approx(9.5e29)),
+        (5e28, 9.5e29),
     ]
 
 

@@ -1,15 +1,23 @@
 """Exact arithmetic on amounts that travel as doubles.
 
-A double stands for its shortest decimal form. Sums are taken in decimal, so neither row order nor
-partitioning can move a result by a cent. Amounts too large for a decimal fall back to double
-arithmetic instead of failing the job.
+A double stands for its shortest decimal form. For summing, its digits are cut into *limbs* of 26,
+lowest first, and each limb is added up as a decimal integer. The limbs reach from the 52nd decimal
+place to the largest double, so neither size nor row order can move a result by a cent.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EXACT = "decimal(38,18)"
-_EXACT_BELOW = 1e19
+from tillstream.functions.strict_json import bind
+
+_LIMB_DIGITS = 26
+_PLACES = 2 * _LIMB_DIGITS
+_SUM = "decimal(38,0)"
+
+# The limbs that hold any double, and any value from 0 to 1.
+AMOUNT_LIMBS, SCORE_LIMBS = 14, 3
 
 # A factor of 12 digits leaves 25 for the price. By upper bound, the type that holds all of it.
 _PRICE_TYPES = {1e3: "decimal(25,22)", 1e11: "decimal(25,14)", 1e19: "decimal(25,6)"}
@@ -22,42 +30,95 @@ def is_non_finite(number: Column) -> Column:
     return number.isNotNull() & (F.abs(number) >= float("inf"))
 
 
-def exact(amount: Column) -> Column:
-    """The amount as a decimal, or null if it is too large for one."""
-    return amount.try_cast(_EXACT)
+def _mantissa_and_exponent(amount: Column) -> tuple[Column, Column]:
+    """The two parts of a double's text. Infinity is read as a number just beyond all doubles."""
+    parts = F.split(F.replace(amount.cast("string"), F.lit("Infinity"), F.lit("1.0E311")), "E")
+    return parts[0], F.coalesce(F.get(parts, 1).cast("int"), F.lit(0))
 
 
-def to_cents(exact_total: Column, rough_total: Column, magnitude: Column | None = None) -> Column:
-    """Finish a sum of `exact` terms as a double of two places, halves away from zero.
+def _limbs(amount: Column, count: int) -> list[Column]:
+    """The limbs of an amount that is not negative. Those far above its first digit are null."""
+    mantissa, exponent = _mantissa_and_exponent(amount)
+    length = F.instr(mantissa, ".") + exponent + (_PLACES - 1)
+    digits = F.rpad(F.replace(mantissa, F.lit(".")), length, "0")
+    digits = F.lpad(digits, count * _LIMB_DIGITS, "0")
+
+    def limb(number: int) -> Column:
+        value = F.substring(digits, -(number + 1) * _LIMB_DIGITS, _LIMB_DIGITS).cast(_SUM)
+        unit = 10.0 ** (number * _LIMB_DIGITS - _PLACES)
+        return value if number < SCORE_LIMBS else F.when(amount >= unit / 2, value)
+
+    return [limb(number) for number in range(count)]
 
-    Args:
-        exact_total: The sum taken in decimal.
-        rough_total: The same sum taken in doubles.
-        magnitude: The sum of the terms' absolute values, if some terms are negative.
-    """
-    return _exact_if_small(F.round(exact_total, 2), rough_total, magnitude)
+
+def limb_sums(amount: Column, count: int = AMOUNT_LIMBS) -> Column:
+    """Aggregate: the exact total of amounts that are not negative, as an array of limbs."""
+    return F.array(*map(F.sum, _limbs(amount, count)))
+
+
+def added_limbs(totals: Column, count: int = AMOUNT_LIMBS) -> Column:
+    """Aggregate: the exact total of several results of `limb_sums`."""
+    return F.array(*(F.sum(totals[number]) for number in range(count)))
+
+
+def _digits(total: Column) -> Column:
+    """Carry between the limbs and spell out the total. It starts with "-" if it is negative."""
+    base = F.lit(Decimal(10**_LIMB_DIGITS))
+
+    def carry_on(done: Column, limb: Column) -> Column:
+        value = limb + done["carry"]
+        rest = F.pmod(value, base)
+        text = F.concat(F.lpad(rest.cast("string"), _LIMB_DIGITS, "0"), done["text"])
+        carry = F.call_function("div", value - rest, base)
+        return F.struct(carry.alias("carry"), text.alias("text"))
+
+    start = F.struct(F.lit(0).cast("long").alias("carry"), F.lit("").alias("text"))
+    return F.aggregate(
+        F.array_compact(total), start, carry_on, lambda done: F.concat(done["carry"], done["text"])
+    )
+
+
+def _truncated(total: Column, places: int) -> Column:
+    """The digits of a total that is not negative, down to the given decimal place."""
+    return bind(_digits(total), lambda text: F.left(text, F.length(text) - (_PLACES - places)))
+
+
+def _as_double(digits: Column, places: int) -> Column:
+    return F.concat(F.lit("0"), digits, F.lit(f"E-{places}")).cast("double")
+
+
+def to_cents(total: Column) -> Column:
+    """A total in limbs that is not negative, as a double rounded half up to two places."""
+    half_cent = F.lit(Decimal(5 * 10 ** (_LIMB_DIGITS - 3)))
+    raised = F.transform(total, lambda limb, n: F.when(n == 1, limb + half_cent).otherwise(limb))
+    return _as_double(_truncated(raised, 2), 2)
 
 
 def exact_sum(amount: Column) -> Column:
-    """Aggregate: the exact sum, as the nearest double."""
-    return _exact_if_small(F.try_sum(exact(amount)), F.sum(amount), F.sum(F.abs(amount)))
+    """Aggregate: the exact sum of amounts that are not negative, as a double; 0 for none."""
+    return _as_double(_digits(limb_sums(amount)), _PLACES)
 
 
 def exact_difference(added: Column, deducted: Column) -> Column:
-    """Aggregate: the sum of `added` less the aggregate `deducted`, to two places."""
-    total = F.coalesce(F.sum(added), F.lit(0.0))
-    exact_total = F.coalesce(F.try_sum(exact(added)), exact(F.lit(0.0)))
-    # One digit of headroom keeps Spark from shortening the fraction of the difference.
-    difference = exact_total.try_cast("decimal(37,18)") - deducted.try_cast("decimal(37,18)")
-    return to_cents(difference, total - deducted, total + deducted)
+    """Aggregate: the sum of `added` less the aggregate `deducted`, to cents, halves away from 0."""
+
+    def subtract(plus: Column, minus: Column) -> Column:
+        return F.coalesce(plus - minus, plus, 0 - minus)
+
+    def rounded(total: Column) -> Column:
+        opposite = 0.0 - to_cents(F.transform(total, lambda limb: 0 - limb))
+        return F.when(_digits(total).startswith("-"), opposite).otherwise(to_cents(total))
+
+    taken = bind(deducted, lambda amount: F.array(*_limbs(amount, AMOUNT_LIMBS)))
+    return bind(F.zip_with(limb_sums(added), taken, subtract), rounded)
 
 
-def mean_in_thousandths(exact_total: Column, count: Column) -> Column:
+def mean_in_thousandths(total: Column, count: Column) -> Column:
     """The mean of `count` values from 0 to 1, rounded half up to three places; null for none.
 
     Integer division avoids the second rounding that a decimal quotient would bring.
     """
-    half_thousandths = F.floor(exact_total.cast("decimal(32,18)") * 2000).cast("long")
+    half_thousandths = F.call_function("div", _truncated(total, 4).try_cast("long"), F.lit(5))
     divisor = F.when(count > 0, 2 * count)
     return F.call_function("div", half_thousandths + count, divisor) / 1000.0
 
@@ -65,7 +126,7 @@ def mean_in_thousandths(exact_total: Column, count: Column) -> Column:
 def product_in_cents(price: Column, factor: Column) -> Column:
     """`price` times a factor of at most two places, as a decimal rounded half up to cents.
 
-    Null if the price is too large for a decimal.
+    Null for a price from 1e19 on, whose products are whole numbers; see `whole_product`.
     """
     factor = factor.cast(_FACTOR_TYPE)
     products = (
@@ -75,6 +136,8 @@ def product_in_cents(price: Column, factor: Column) -> Column:
     return F.coalesce(*products)
 
 
-def _exact_if_small(exact_value: Column, rough_value: Column, magnitude: Column | None) -> Column:
-    size = rough_value if magnitude is None else magnitude
-    return F.when(size < _EXACT_BELOW, exact_value.cast("double")).otherwise(rough_value)
+def whole_product(price: Column, factor: Column) -> Column:
+    """The double nearest to the exact product of `price` and a factor of at most two places."""
+    mantissa, exponent = _mantissa_and_exponent(price)
+    digits = (mantissa.try_cast("decimal(25,18)") * factor.cast(_FACTOR_TYPE)).cast("string")
+    return F.concat(F.substring_index(digits, "E", 1), F.lit("E"), exponent).cast("double")

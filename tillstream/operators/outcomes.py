@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import exact, mean_in_thousandths, to_cents
+from tillstream.functions import money
 from tillstream.functions.times import duration, event_time
 from tillstream.operators.decisions import decision_time
 from tillstream.policy import DEFAULT_POLICY, Policy
@@ -20,9 +20,8 @@ def outcome_sums(
     """
     sums = _by_key(decisions, policy).agg(
         F.count("paid_amount").alias("order_count"),
-        F.try_sum(exact(F.col("paid_amount"))).alias("exact_amount"),
-        F.sum("paid_amount").alias("rough_amount"),
-        F.sum(exact(F.col("fraud_score"))).alias("exact_score"),
+        money.limb_sums(F.col("paid_amount")).alias("exact_amount"),
+        money.limb_sums(F.col("fraud_score"), money.SCORE_LIMBS).alias("exact_score"),
         *also,
     )
     bounds = {f"window_{end}": F.unix_millis(F.col("window")[end]) for end in ("start", "end")}
@@ -44,9 +43,8 @@ def added_sums() -> list[Column]:
     """Aggregates that add up rows of `outcome_sums`."""
     return [
         F.sum("order_count").alias("order_count"),
-        F.try_sum("exact_amount").alias("exact_amount"),
-        F.sum("rough_amount").alias("rough_amount"),
-        F.sum("exact_score").alias("exact_score"),
+        money.added_limbs(F.col("exact_amount")).alias("exact_amount"),
+        money.added_limbs(F.col("exact_score"), money.SCORE_LIMBS).alias("exact_score"),
     ]
 
 
@@ -56,8 +54,8 @@ def finish_outcomes(sums: DataFrame, *also: str) -> DataFrame:
     return sums.select(
         *OUTCOME_KEY,
         count,
-        to_cents(F.col("exact_amount"), F.col("rough_amount")).alias("total_payment_amount"),
-        mean_in_thousandths(F.col("exact_score"), count).alias("average_fraud_score"),
+        money.to_cents(F.col("exact_amount")).alias("total_payment_amount"),
+        money.mean_in_thousandths(F.col("exact_score"), count).alias("average_fraud_score"),
         *also,
     )
 

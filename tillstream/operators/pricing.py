@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.choices import first_that_applies
-from tillstream.functions.money import product_in_cents
+from tillstream.functions.money import product_in_cents, whole_product
 
 # The share of the subtotal taken off for each customer tier, lowest tier first.
 TIER_RATES = {"STANDARD": Decimal("0.00"), "SILVER": Decimal("0.05"), "GOLD": Decimal("0.10")}
@@ -32,8 +32,8 @@ def _discount_and_net() -> tuple[Column, Column]:
     discount = product_in_cents(price, quantity * rate)
     net = product_in_cents(price, quantity) - discount
     return (
-        F.coalesce(discount.cast("double"), price * rate * quantity),
-        F.coalesce(net.cast("double"), price * (1 - rate) * quantity),
+        F.coalesce(discount.cast("double"), whole_product(price, quantity * rate)),
+        F.coalesce(net.cast("double"), whole_product(price, quantity * (1 - rate))),
     )
 
 

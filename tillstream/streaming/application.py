@@ -80,7 +80,7 @@ def summarize_outputs(outputs: Mapping[str, DataFrame]) -> DataFrame:
 
     def summary(name: str) -> DataFrame:
         amount = OUTPUT_AMOUNTS[name]
-        total = F.coalesce(exact_sum(F.col(amount)), F.lit(0.0)) if amount else F.lit(0.0)
+        total = exact_sum(F.col(amount)) if amount else F.lit(0.0)
         return outputs[name].agg(
             F.lit(name).alias("output_name"),
             F.count("*").alias("row_count"),
