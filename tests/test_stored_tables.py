@@ -6,10 +6,30 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, HOUR, MINUTE, checkout, deliver, frame, payment, values
+from tests.support import (
+    DAY,
+    HOUR,
+    MINUTE,
+    T0,
+    assert_same_rows,
+    checkout,
+    deliver,
+    frame,
+    instant,
+    payment,
+    rows_of,
+    sql_rows,
+    values,
+)
+from tillstream.functions.times import epoch_millis
 from tillstream.jobs import JOBS
 from tillstream.operators.outcomes import finish_outcomes
-from tillstream.plans.incremental import DecisionLedger, merge_order_status, merge_outcomes
+from tillstream.plans.incremental import (
+    DEFAULT_LOAD_CUTS,
+    DecisionLedger,
+    merge_order_status,
+    merge_outcomes,
+)
 from tillstream.schemas import OUTCOME_KEY
 from tillstream.sources.filesystem import Location
 from tillstream.sources.tables import DayTable, KeyedTable, ResultTable, VersionedTable
@@ -36,10 +56,25 @@ def test_commit_happens_once_and_a_failed_one_leaves_no_trace(spark, folder):
         table.commit(2, spark.range(1).toDF("renamed"))
 
 
-def test_replacing_a_result_does_not_disturb_its_readers(spark, folder):
-    earlier = ResultTable(folder).replace(spark.range(3))
+def test_replaced_result_leaves_its_folder_but_is_not_lost(spark, folder, tmp_path):
+    ResultTable(folder).replace(spark.range(3))
     ResultTable(folder).replace(spark.range(1))
-    assert (values(ResultTable(folder).read(), "id"), values(earlier, "id")) == ([0], [0, 1, 2])
+    assert values(ResultTable(folder).read(), "id") == [0]
+    assert spark.read.parquet(folder.path).collect() == [(0,)]
+    assert values(spark.read.parquet(f"{tmp_path}/_replaced/out/*/out"), "id") == [0, 1, 2]
+    with pytest.raises(FileExistsError, match="not a table"):
+        ResultTable(Location(spark, tmp_path)).replace(spark.range(1))
+
+
+def test_keyed_table_touches_only_the_parts_of_its_keys(spark, folder, tmp_path):
+    table = KeyedTable(folder, ["id"], compact_every=2, buckets=8)
+    table.upsert(0, spark.range(100).withColumn("total", F.col("id") * 0))
+    for version in range(1, 11):
+        addition = spark.range(1).withColumn("total", F.col("id") + 1)
+        table.merge(version, addition, F.sum("total").alias("total"))
+    assert values(table.read(), "total") == [0] * 99 + [10]
+    assert len(table.read(keys_of=spark.range(1)).inputFiles()) == 1
+    assert len(list(tmp_path.glob("out/compacted/version=*/part=*"))) == 8 + 2
 
 
 def test_keyed_table_reads_the_same_across_compactions(spark, folder):
@@ -79,6 +114,26 @@ def test_redoing_a_day_finds_pairs_across_midnight_and_touches_no_other(spark, t
         (date(2024, 1, 2), "spanning"),
         (date(2024, 1, 2), "spanning"),
     ]
+    assert_same_rows(rows_of(spark.read.parquet(f"{folder}/daily_decisions")), rows_of(redone))
+
+
+def test_runs_take_in_whatever_has_arrived_and_nothing_twice(spark, pool, tmp_path):
+    first, second = (epoch_millis(cut) - T0 for cut in DEFAULT_LOAD_CUTS)
+    orders = [([checkout(str(at), at)], [payment(str(at), at)]) for at in (0, first, second)]
+    resent_to_the_first_load = ([], orders[0][1])
+
+    def run(name: str) -> None:
+        counts, output = [], str(tmp_path / name / "out")
+        for checkouts, payments in [*orders, resent_to_the_first_load, ([], [])]:
+            data = deliver(tmp_path / name, checkout_events=checkouts, payment_events=payments)
+            counts.append(len(result := rows_of(JOBS[name](spark, data, output))))
+        assert counts[:3] == [1, 2, 3]
+        assert_same_rows(result, sql_rows(name, data))
+        for cuts in (DEFAULT_LOAD_CUTS[:1], [instant(T0), DEFAULT_LOAD_CUTS[1]]):
+            with pytest.raises(ValueError, match="other cuts"):
+                JOBS[name](spark, data, output, cuts=cuts)
+
+    list(pool.map(run, ["incremental_decisions", "outcomes_late_repair", "order_status_upsert"]))
 
 
 def test_loads_pair_across_days_and_can_be_repeated(spark, folder):

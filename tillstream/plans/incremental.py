@@ -1,10 +1,10 @@
 """Tables that are extended load by load, and for which no event is ever too late."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
@@ -31,9 +31,13 @@ _DAY = "event_day"
 
 @dataclass(frozen=True)
 class Load:
-    """What one load brought: its valid events, and the decisions that they completed."""
+    """What one commit to the ledger brought: valid events, and the decisions they completed.
+
+    `number` counts the commits. A load whose rows come bit by bit takes several, of one `load_no`.
+    """
 
     number: int
+    load_no: int
     events: Mapping[str, DataFrame]
     decisions: DataFrame
 
@@ -41,13 +45,13 @@ class Load:
 class DecisionLedger:
     """The validated events of all loads so far, and the decisions that they have completed.
 
-    Events are kept by load and event day, so a new load is only joined with the days it touches.
-    Everything is committed under the load's number, so a load that failed halfway can be repeated.
+    Events are kept by commit and event day, so new ones are only joined with the days they touch.
+    Everything is written under the commit's number, so one that failed halfway can be repeated.
     """
 
     def __init__(self, folder: Location, policy: Policy = DEFAULT_POLICY):
         self.decisions = VersionedTable(folder / schemas.DECISIONS)
-        self._events = {
+        self.events = {
             kind: VersionedTable(folder / name, partition_by=[_DAY])
             for kind, name in schemas.VALID_OUTPUTS.items()
         }
@@ -56,33 +60,49 @@ class DecisionLedger:
     def loads_done(self) -> list[int]:
         return self.decisions.versions()
 
+    def load(self, number: int) -> Load:
+        stored = {kind: table.read_version(number) for kind, table in self.events.items()}
+        load_no = self.events[CHECKOUT].notes(number)["load_no"]
+        return Load(number, load_no, stored, self.decisions.read_version(number))
+
+    def valid(self, events: DataFrame, kind: str) -> DataFrame:
+        """The valid ones of some unchecked events, in the columns that the ledger keeps."""
+        day = F.floor(F.col("event_ts") / DAY_MS).alias(_DAY)
+        valid = validate(events, kind, self._policy)
+        return valid.select(*schemas.VALID_COLUMNS[kind], "received_at", day)
+
     def add(self, number: int, events: Mapping[str, DataFrame]) -> Load:
         """Take in a load of unchecked checkouts and payments, unless it is done already."""
-        if number not in self.loads_done():
-            self._check_turn(number)
-            run_together(
-                self.decisions.spark, lambda kind: self._store(kind, number, events[kind]), events
-            )
-            self.decisions.commit(number, self._completed_by(number))
-        stored = {kind: table.read_version(number) for kind, table in self._events.items()}
-        return Load(number, stored, self.decisions.read_version(number))
+        valid = {kind: self.valid(rows, kind) for kind, rows in events.items()}
+        self.commit(number, valid, dict.fromkeys(valid, {"load_no": number}))
+        return self.load(number)
+
+    def commit(
+        self, number: int, valid: Mapping[str, DataFrame], notes: Mapping[str, dict]
+    ) -> None:
+        """Store each feed's new valid events with its notes, and then the pairs they complete."""
+        if number in self.loads_done():
+            return
+        self._check_turn(number)
+        run_together(
+            self.decisions.spark,
+            lambda kind: self.events[kind].commit(number, valid[kind], notes[kind]),
+            valid,
+        )
+        load_no = F.lit(notes[CHECKOUT]["load_no"])
+        self.decisions.commit(number, self._completed_by(number).withColumn("load_no", load_no))
 
     def _check_turn(self, number: int) -> None:
         done = set(self.loads_done())
-        begun = {version for table in self._events.values() for version in table.versions()}
+        begun = {version for table in self.events.values() for version in table.versions()}
         if unfinished := begun - done - {number}:
             raise ValueError(f"load {min(unfinished)} must be finished before load {number}")
         if done and number < max(done):
             raise ValueError(f"load {number} cannot follow load {max(done)}")
 
-    def _store(self, kind: str, number: int, events: DataFrame) -> None:
-        day = F.floor(F.col("event_ts") / DAY_MS).alias(_DAY)
-        valid = validate(events, kind, self._policy).select(*schemas.VALID_COLUMNS[kind], day)
-        self._events[kind].commit(number, valid)
-
     def _completed_by(self, number: int) -> DataFrame:
         """New checkouts with all payments, and earlier checkouts with new payments."""
-        checkouts, payments = self._events[CHECKOUT], self._events[PAYMENT]
+        checkouts, payments = self.events[CHECKOUT], self.events[PAYMENT]
         version = F.col(VERSION)
         all_payments = payments.read().where((version <= number) & self._near(checkouts, number))
         old_checkouts = checkouts.read().where((version < number) & self._near(payments, number))
@@ -100,17 +120,79 @@ class DecisionLedger:
         return F.col(_DAY).isin(*{d for day in days for d in range(day - margin, day + margin + 1)})
 
 
+def _arrival_day() -> Column:
+    return F.floor(F.unix_millis("received_at") / DAY_MS)
+
+
+def _check_cuts(cuts: list[int], taken: Iterable[dict]) -> None:
+    """Refuse cuts that would put rows which are taken already into another load."""
+    for notes in taken:
+        earlier, own = notes["cuts"], cuts[notes["load_no"] - 1 :][:1]
+        if notes["rows"] and (cuts[: len(earlier)] != earlier or own and own[0] <= notes["last"]):
+            raise ValueError(f"load {notes['load_no']} was taken with other cuts")
+
+
 def ingest_by_arrival(
-    ledger: DecisionLedger, inputs: Inputs, cuts: Sequence[datetime]
-) -> Iterator[Load]:
-    """Add the event tables to the ledger in loads 1, 2, ..., split by arrival at the `cuts`."""
-    arrival = F.col("received_at")
-    bounds = [F.timestamp_millis(F.lit(epoch_millis(cut))) for cut in sorted(cuts)]
-    starts = [F.lit(True), *(arrival >= bound for bound in bounds)]
-    ends = [*(arrival < bound for bound in bounds), F.lit(True)]
-    events = {kind: inputs.events(kind) for kind in EVENT_KINDS}
-    for number, (start, end) in enumerate(zip(starts, ends), start=1):
-        yield ledger.add(number, {kind: rows.where(start & end) for kind, rows in events.items()})
+    ledger: DecisionLedger, inputs: Inputs, cuts: Sequence[datetime], load: int | None = None
+) -> None:
+    """Add what the ledger lacks of loads 1, 2, ..., or of one `load`, split by arrival at `cuts`.
+
+    Each commit records its load's bounds and how many rows each day of arrival had by then. Where
+    a day has gained rows since, those that are not stored yet are added, so no load is ever closed.
+    """
+    cuts, arrival = sorted(map(epoch_millis, cuts)), F.unix_millis("received_at")
+    load_of_row = sum(((arrival >= cut).cast("int") for cut in cuts), F.lit(1))
+    nothing = {kind: ledger.valid(inputs.events(kind), kind).limit(0) for kind in EVENT_KINDS}
+    taken = {
+        kind: {version: table.notes(version) for version in table.versions()}
+        for kind, table in ledger.events.items()
+    }
+    _check_cuts(cuts, (notes for commits in taken.values() for notes in commits.values()))
+    counts = stack(
+        inputs.events(kind)
+        .groupBy(F.lit(kind).alias("kind"), load_of_row.alias("load"), _arrival_day().alias("day"))
+        .agg(F.count("*").alias("rows"), F.max(arrival).alias("last"))
+        for kind in EVENT_KINDS
+    ).collect()
+
+    def commit(load_no: int, days: list[Row]) -> None:
+        valid, notes = dict(nothing), {}
+        for kind in EVENT_KINDS:
+            own = [day for day in days if day.kind == kind]
+            notes[kind] = {
+                "load_no": load_no,
+                "cuts": cuts[: load_no - 1],
+                "rows": [[day.day, day.rows] for day in own],
+                "last": max((day.last for day in own), default=None),
+            }
+            wanted = (load_of_row == load_no) & _arrival_day().isin([day.day for day in own])
+            if own:
+                since = F.timestamp_millis(F.lit(min(day.day for day in own) * DAY_MS))
+                wanted &= F.col("received_at") >= since
+                valid[kind] = ledger.valid(inputs.events(kind).where(wanted), kind)
+            if earlier := [n for n, had in taken[kind].items() if had["load_no"] == load_no]:
+                stored = ledger.events[kind].read_versions(earlier).where(wanted)
+                valid[kind] = valid[kind].exceptAll(stored.drop(VERSION))
+        ledger.commit(ledger.decisions.next_version(), valid, notes)
+
+    for commits in taken.values():
+        if unfinished := commits.get(ledger.decisions.next_version()):
+            commit(unfinished["load_no"], [])
+    known = {
+        (kind, notes["load_no"], *day)
+        for kind, commits in taken.items()
+        for notes in commits.values()
+        for day in notes["rows"]
+    }
+    grown = [day for day in counts if day[:4] not in known and load in (None, day.load)]
+    for load_no in sorted({day.load for day in grown}):
+        commit(load_no, [day for day in grown if day.load == load_no])
+    if not ledger.loads_done():
+        commit(1, [])
+
+
+def _unmerged(ledger: DecisionLedger, table: KeyedTable) -> Iterator[Load]:
+    return map(ledger.load, sorted(set(ledger.loads_done()) - set(table.versions())))
 
 
 def incremental_decisions(
@@ -119,20 +201,20 @@ def incremental_decisions(
     output_dir: str | None = None,
     policy: Policy = DEFAULT_POLICY,
     cuts: Sequence[datetime] = DEFAULT_LOAD_CUTS,
+    load: int | None = None,
 ) -> DataFrame:
     """Extend the decisions load by load; `load_no` is the load that completed a pair."""
     ledger = DecisionLedger(output_folder(spark, output_dir), policy)
-    list(ingest_by_arrival(ledger, Inputs(spark, data_dir), cuts))
-    load_no = F.col(VERSION).cast("int").alias("load_no")
-    return ledger.decisions.read().select(*schemas.BRIEF_DECISION_COLUMNS, load_no)
+    ingest_by_arrival(ledger, Inputs(spark, data_dir), cuts, load)
+    return ledger.decisions.read().select(*schemas.BRIEF_DECISION_COLUMNS, "load_no")
 
 
 def merge_outcomes(table: KeyedTable, load: Load, policy: Policy = DEFAULT_POLICY) -> None:
     """Add a load's decisions to a table of unrounded outcome sums, touching only their keys."""
     additions = outcome_sums(load.decisions, policy).withColumns(
         {
-            "first_load": F.lit(load.number),
-            "last_load": F.lit(load.number),
+            "first_load": F.lit(load.load_no),
+            "last_load": F.lit(load.load_no),
             "first_count": F.col("order_count"),
         }
     )
@@ -142,7 +224,9 @@ def merge_outcomes(table: KeyedTable, load: Load, policy: Policy = DEFAULT_POLIC
         *added_sums(),
         F.min("first_load").alias("first_load"),
         F.max("last_load").alias("last_load"),
-        F.min_by("first_count", "first_load").alias("first_count"),
+        F.when(F.min("first_load") == F.max("first_load"), F.sum("first_count"))
+        .otherwise(F.min_by("first_count", "first_load"))
+        .alias("first_count"),
     )
 
 
@@ -152,6 +236,7 @@ def outcomes_late_repair(
     output_dir: str | None = None,
     policy: Policy = DEFAULT_POLICY,
     cuts: Sequence[datetime] = DEFAULT_LOAD_CUTS,
+    load: int | None = None,
 ) -> DataFrame:
     """Merge each load's decisions into the outcome table, correcting windows long since closed.
 
@@ -159,8 +244,10 @@ def outcomes_late_repair(
     """
     folder = output_folder(spark, output_dir)
     table = KeyedTable(folder / "outcome_sums", schemas.OUTCOME_KEY)
-    for load in ingest_by_arrival(DecisionLedger(folder, policy), Inputs(spark, data_dir), cuts):
-        merge_outcomes(table, load, policy)
+    ledger = DecisionLedger(folder, policy)
+    ingest_by_arrival(ledger, Inputs(spark, data_dir), cuts, load)
+    for new in _unmerged(ledger, table):
+        merge_outcomes(table, new, policy)
     return finish_outcomes(table.read(), "first_load", "last_load", "first_count")
 
 
@@ -198,7 +285,7 @@ def merge_order_status(table: KeyedTable, load: Load) -> None:
     additions = (
         stack([*sightings, load.decisions.select("order_id", decided.alias("order_status"))])
         .fillna(0, subset=["checkout_count", "payment_count"])
-        .withColumn("last_load", F.lit(load.number))
+        .withColumn("last_load", F.lit(load.load_no))
         .groupBy("order_id")
         .agg(*_combined_status())
     )
@@ -211,10 +298,13 @@ def order_status_upsert(
     output_dir: str | None = None,
     policy: Policy = DEFAULT_POLICY,
     cuts: Sequence[datetime] = DEFAULT_LOAD_CUTS,
+    load: int | None = None,
 ) -> DataFrame:
     """Keep one current status row per order, as its checkouts and payments arrive in any order."""
     folder = output_folder(spark, output_dir)
     table = KeyedTable(folder / "order_status", ["order_id"])
-    for load in ingest_by_arrival(DecisionLedger(folder, policy), Inputs(spark, data_dir), cuts):
-        merge_order_status(table, load)
+    ledger = DecisionLedger(folder, policy)
+    ingest_by_arrival(ledger, Inputs(spark, data_dir), cuts, load)
+    for new in _unmerged(ledger, table):
+        merge_order_status(table, new)
     return table.read()
