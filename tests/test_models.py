@@ -181,3 +181,25 @@ def test_planted_incidents_are_flagged_and_the_daily_rush_is_not(spark, tmp_path
         (T0 + silence, "VOLUME_DROP"),
         (T0 + outage, "DECISION_MIX"),
     ]
+
+
+def test_total_outages_are_flagged_and_a_stray_date_opens_none(spark, tmp_path):
+    windows = [day * DAY + n * 5 * MINUTE for day in range(9) for n in range(6)]
+    silent = [at for at in windows if at // DAY == 3 or at >= 8 * DAY + 15 * MINUTE]
+    orders = [(f"{at}_{n}", at) for at in windows if at not in silent for n in range(40)]
+    orders += [("in_1970", 20 * DAY - T0), ("last_month", -30 * DAY)]
+    data = deliver(
+        tmp_path,
+        checkout_events=[checkout(*order) for order in orders],
+        payment_events=[payment(*order) for order in orders],
+    )
+    flagged = values(JOBS["unusual_outcome_windows"](spark, data), "window_start", "finding")
+    assert flagged == [(T0 + at, "VOLUME_DROP") for at in silent]
+
+
+def test_forecast_learns_from_history_of_any_age(spark, tmp_path):
+    long_ago = CUT - T0 - 400 * DAY
+    data = deliver(
+        tmp_path, checkout_events=[checkout(at=long_ago)], payment_events=[payment(at=long_ago)] * 5
+    )
+    assert values(JOBS["city_volume_forecast"](spark, data), "forecast_count") == [0] * 69 + [5] * 3

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.choices import first_that_applies
-from tillstream.functions.times import MINUTE_MS, local_date, local_time_of_day
+from tillstream.functions.times import DAY_MS, MINUTE_MS, floor_to, local_date, local_time_of_day
 from tillstream.operators.decisions import NEXT_ACTIONS, READY
 from tillstream.operators.groups import sum_where
 from tillstream.operators.outcomes import summarize_outcomes
@@ -21,6 +21,10 @@ _SLOT_MS = 30 * MINUTE_MS
 # A slot's mix of decisions starts from this many pairs' worth of its city's overall mix.
 _MIX_PRIOR_PAIRS = 50
 
+# A trading day has this share of a typical day's pairs. After a longer silence, a new era begins.
+_TRACE_SHARE = 0.02
+_LONGEST_SILENCE_MS = 366 * DAY_MS
+
 
 @dataclass(frozen=True)
 class Sensitivity:
@@ -56,11 +60,32 @@ def _day(policy: Policy) -> Column:
     return local_date(F.col("window_start"), policy.time_zone).alias("day")
 
 
-def _opening_hours(windows: DataFrame, policy: Policy) -> DataFrame:
-    """Every window from the shop's first to its last decision of each day."""
-    span = F.sequence(F.min("window_start"), F.max("window_start"), F.lit(policy.window_ms))
-    days = windows.groupBy(_day(policy)).agg(span.alias("span"))
-    return days.select("day", F.explode("span").alias("window_start")).select("*", _slot(policy))
+def _observed_period(windows: DataFrame, policy: Policy) -> DataFrame:
+    """Every window from the shop's first decision to the end of its last day, silent ones too.
+
+    Days with a mere trace of traffic, such as those of times sent in the wrong unit, do not stretch
+    the period, and windows that have not ended yet are not part of it.
+    """
+    start, pairs, day = F.col("window_start"), F.col("pairs").cast("double"), F.col("day_start")
+    # These windows see one row for each day.
+    all_days, in_order = Window.partitionBy(F.lit(0)), Window.partitionBy(F.lit(0)).orderBy(day)
+    typical = F.sum(pairs * pairs).over(all_days) / F.sum(pairs).over(all_days)
+    previous = F.lag(day).over(in_order)
+    goes_on = day - previous <= _LONGEST_SILENCE_MS
+    trading = (
+        windows.groupBy(floor_to(start, DAY_MS).alias("day_start"))
+        .agg(F.sum("order_count").alias("pairs"), F.min(start).alias("first"))
+        .withColumn("typical", typical)
+        .where(pairs >= _TRACE_SHARE * F.col("typical"))
+        .withColumn("since", F.when(goes_on, previous + DAY_MS).otherwise(F.col("first")))
+    )
+    first = floor_to(F.col("since") + policy.window_ms - 1, policy.window_ms)
+    span = F.sequence(first, day + DAY_MS - 1, F.lit(policy.window_ms))
+    return (
+        trading.select(F.explode(span).alias("window_start"))
+        .where(start + policy.window_ms <= F.unix_millis(F.current_timestamp()))
+        .select("*", _day(policy), _slot(policy))
+    )
 
 
 def learn_normal(windows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -70,7 +95,7 @@ def learn_normal(windows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     not become part of what is normal.
     """
     exposure = (
-        _opening_hours(windows, policy)
+        _observed_period(windows, policy)
         .groupBy("slot")
         .agg(F.count("*").alias("open_windows"), F.count_distinct("day").alias("open_days"))
     )
@@ -115,10 +140,10 @@ def flag_windows(
     observed, expected = F.col("order_count"), F.col("expected_count")
     # An empty window can only be surprising where enough decisions are expected.
     should_be_busy = normal.where(2 * expected >= sensitivity.least_score**2)
-    watched = should_be_busy.join(_opening_hours(windows, policy), "slot")
+    watched = should_be_busy.join(_observed_period(windows, policy), "slot")
     key = ["shipping_city", "window_start"]
     compared = (
-        windows.join(watched.select(*key), key, "full")
+        windows.join(watched.select(*key, F.lit(True).alias("is_watched")), key, "full")
         .fillna(0)
         .select("*", _slot(policy))
         .join(normal, ["shipping_city", "slot"])
@@ -144,11 +169,12 @@ def flag_windows(
 
     mix, volume, growth = F.col("mix"), F.col("volume_score"), sensitivity.least_volume_ratio - 1
     least_rise = sensitivity.least_share_rise * observed
+    is_low = departs(-volume, expected - observed, growth * observed)
     finding = first_that_applies(
         {
             "DECISION_MIX": departs(mix["score"], mix["surplus"], least_rise),
             "VOLUME_SPIKE": departs(volume, observed - expected, growth * expected),
-            "VOLUME_DROP": departs(-volume, expected - observed, growth * observed),
+            "VOLUME_DROP": F.col("is_watched") & is_low,
         }
     )
     return scored.select(

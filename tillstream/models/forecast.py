@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import DAY_MS, HOUR_MS
 from tillstream.models.training import DEFAULT_HOLDOUT_FROM_MS, report_quality
 from tillstream.operators.decisions import decision_time
-from tillstream.operators.groups import sum_where
 from tillstream.plans.history import History
 from tillstream.policy import DEFAULT_POLICY, Policy
 from tillstream.sources.tables import ResultTable
 from tillstream.sources.workspace import materialize, output_folder
 
 _HOURS_A_DAY = 24
-_RHYTHM_DAYS = 56
 
 
 def _trimmed_mean(values: np.ndarray) -> np.ndarray:
@@ -33,19 +31,18 @@ def _is_weekend(day_starts_ms: np.ndarray) -> np.ndarray:
     return ~np.is_busday(middays.astype("datetime64[D]"))
 
 
-def _shop_forecast(days: np.ndarray, cut_ms: int, hours: int) -> list[float]:
-    """The shop's decisions in each coming hour, from its hourly counts of the last days."""
-    totals = days.sum(axis=1)
-    was_open = totals > 0
-    if not was_open.any():
+def _shop_forecast(days: np.ndarray, counts: np.ndarray, cut_ms: int, hours: int) -> list[float]:
+    """The shop's decisions in each coming hour, from the hourly `counts` of its trading `days`."""
+    if not len(days):
         return [0.0] * hours
-    shares = days[was_open] / totals[was_open, None]
+    totals = counts.sum(axis=1)
+    shares = counts / totals[:, None]
     rhythm = _trimmed_mean(shares) if _trimmed_mean(shares).any() else shares.mean(axis=0)
-    was_weekend = _is_weekend(cut_ms + DAY_MS * np.arange(-len(days), 0))
+    was_weekend = _is_weekend(cut_ms + DAY_MS * days)
 
     def usual_total(weekend: bool) -> float:
-        alike = was_open & (was_weekend == weekend)
-        return _trimmed_mean(totals[alike if alike.any() else was_open])
+        alike = was_weekend == weekend
+        return _trimmed_mean(totals[alike] if alike.any() else totals)
 
     coming = _is_weekend(cut_ms + DAY_MS * np.arange(-(-hours // _HOURS_A_DAY)))
     volumes = np.outer([usual_total(weekend) for weekend in coming], rhythm / rhythm.sum())
@@ -63,28 +60,27 @@ def forecast_volume(decisions: DataFrame, cut_ms: int, hours: int) -> DataFrame:
         .groupBy("shipping_city", F.floor((decision_time() - cut_ms) / HOUR_MS).alias("hour"))
         .agg(F.count("*").alias("pairs"))
     )
-    is_recent = hour.between(-_RHYTHM_DAYS * _HOURS_A_DAY, -1)
-    # One number for each hour of eight weeks, whatever the traffic.
-    counts = np.zeros(_RHYTHM_DAYS * _HOURS_A_DAY)
-    for hours_ago, total in hourly.where(is_recent).groupBy(hour).agg(F.sum(pairs)).collect():
-        counts[hours_ago] = total
-    days = counts.reshape(_RHYTHM_DAYS, _HOURS_A_DAY)
-    hours_learned = _HOURS_A_DAY * int(_RHYTHM_DAYS - days.any(axis=1).argmax())
-    shop = F.lit(_shop_forecast(days, cut_ms, hours))
-
-    recent = F.col("recent_pairs")
+    past = hourly.where(hour < 0)
+    # One number for each hour in which the shop has ever traded, whatever the traffic.
+    by_hour = past.groupBy(hour).agg(F.sum(pairs)).toArrow()
+    day, hour_of_day = np.divmod(by_hour[0].to_numpy(), _HOURS_A_DAY)
+    days, day_number = np.unique(day, return_inverse=True)
+    counts = np.zeros((len(days), _HOURS_A_DAY))
+    counts[day_number, hour_of_day] = by_hour[1].to_numpy()
+    shop = F.lit(_shop_forecast(days, counts, cut_ms, hours))
+
+    learned = F.col("learned_pairs")
     return (
-        hourly.where(hour < 0)
-        .groupBy("shipping_city")
-        .agg(sum_where(is_recent, "pairs").alias("recent_pairs"))
+        past.groupBy("shipping_city")
+        .agg(F.sum(pairs).alias("learned_pairs"))
         .select("*", F.posexplode(shop).alias("hour", "shop_count"))
         .join(hourly.where(hour.between(0, hours - 1)), ["shipping_city", "hour"], "left")
         .select(
             "shipping_city",
             (cut_ms + hour.cast("long") * HOUR_MS).alias("hour_start"),
             F.coalesce(pairs, F.lit(0)).alias("actual_count"),
-            (F.col("shop_count") * recent / max(float(counts.sum()), 1.0)).alias("forecast_count"),
-            (recent / hours_learned).alias("flat_count"),
+            (F.col("shop_count") * learned / max(float(counts.sum()), 1.0)).alias("forecast_count"),
+            (learned / max(counts.size, 1)).alias("flat_count"),
         )
     )
 
