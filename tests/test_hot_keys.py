@@ -13,7 +13,6 @@ from tests.support import (
     assert_same_rows,
     checkout,
     deliver,
-    frame,
     payment,
     rows_of,
     sql_rows,
@@ -22,8 +21,6 @@ from tests.support import (
 from tillstream.jobs import JOBS
 from tillstream.operators import running as scans
 from tillstream.operators.groups import lookup, splittable_join
-from tillstream.operators.lanes import Lanes, profile_feed
-from tillstream.operators.pairing import pair_events
 from tillstream.plans.history import History
 
 
@@ -73,21 +70,32 @@ def test_running_measures_equal_a_plain_window(spark, spread_thin, segments):
     )
 
 
-def test_lanes_spread_hot_orders_without_changing_the_pairs(spark):
-    def events(table, build, hot):
-        orders = ["both"] * 150 + [hot] * 150 + [f"o{n}" for n in range(100)] + ["c", "p"]
-        return frame(spark, table, [build(order, at=n * MINUTE) for n, order in enumerate(orders)])
-
-    checkouts = events("checkout_events", checkout, "c")
-    payments = events("payment_events", payment, "p")
-    feeds = {"checkout": checkouts, "payment": payments}
-    profiles = {kind: profile_feed(rows).first() for kind, rows in feeds.items()}
-    lanes = Lanes.sized_for(profiles, partitions=8)
-    assert (set(lanes.checkout), set(lanes.payment)) == ({"both", "c"}, {"both", "p"})
-    ids = ("checkout_event_id", "payment_event_id")
-    assert values(pair_events(checkouts, payments, lanes=lanes), *ids) == values(
-        pair_events(checkouts, payments), *ids
+def test_live_join_splits_an_order_that_turns_hot_unannounced(spark, eager_to_split, tmp_path):
+    source, output = tmp_path / "in", str(tmp_path / "out")
+    JOBS["order_payment_decisions"](spark, deliver(source), output)
+    for _ in range(4):
+        deliver(source, payment_events=[payment("hot") for _ in range(5000)])
+    data = deliver(source, checkout_events=[checkout("hot")])
+    decisions = JOBS["order_payment_decisions"](spark, data, output)
+    by_task = values(decisions.groupBy(F.col("_metadata.file_name")).count(), "count")
+    assert sum(by_task) == 20_000 and max(by_task) <= 5000
+
+
+def test_per_order_reports_do_not_form_the_billion_pairs_of_a_hot_order(spark, pool, tmp_path):
+    times = range(32_000)
+    data = deliver(
+        tmp_path,
+        checkout_events=[checkout("hot", at) for at in times],
+        payment_events=[payment("HOT"), *(payment("hot", at, amount=990.0) for at in times)],
     )
+    expected = {
+        ("checkout_funnel", "authorized"): [1],
+        ("double_charges", "charge_count"): [len(times)],
+        ("open_review_queue", "review_count"): [len(times) ** 2],
+        ("near_miss_pairs", "payment_sent_id"): ["HOT"] * len(times),
+    }
+    found = pool.map(lambda case: values(JOBS[case[0]](spark, data), case[1]), expected)
+    assert dict(zip(expected, found)) == expected
 
 
 def test_batch_join_splits_one_order_at_one_instant(spark, eager_to_split, tmp_path):

@@ -1,6 +1,6 @@
 """Producer mistakes that cost decisions or split the dashboard, each with the likely correction."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import DAY_MS
@@ -11,6 +11,7 @@ from tillstream.plans.history import History
 from tillstream.policy import DEFAULT_POLICY, Policy
 from tillstream.schemas import BRIEF_DECISION_COLUMNS, EVENT_KINDS
 from tillstream.sources.inputs import Inputs
+from tillstream.sources.workspace import materialize
 
 # The units that get sent in place of milliseconds, and how each converts.
 _IN_MILLIS = {
@@ -67,12 +68,21 @@ def near_miss_pairs(
     """Decide the pairs that were missed only because their order ids differ in case or spaces.
 
     `order_id` is the tidied id; `checkout_sent_id` and `payment_sent_id` are the ids as sent.
+    Such a pair has an event with a stray spelling, so events with the usual one are never compared.
     """
     history = History(spark, data_dir, policy)
     ids = {"sent_id": F.col("order_id"), "order_id": _tidied("order_id")}
-    sides = (history.valid(kind).withColumns(ids) for kind in EVENT_KINDS)
+    checkouts, payments = (history.valid(kind).withColumns(ids) for kind in EVENT_KINDS)
+    by_use = Window.partitionBy("order_id").orderBy(F.desc("count"), "sent_id")
+    spellings = stack([checkouts, payments]).groupBy(*ids).count()
+    ranked = spellings.withColumn("place", F.row_number().over(by_use))
+    strays = materialize(ranked.where(F.col("place") > 1).select("sent_id"))
+    sides = [
+        (checkouts.join(strays, "sent_id", "semi"), payments),
+        (checkouts.join(strays, "sent_id", "anti"), payments.join(strays, "sent_id", "semi")),
+    ]
     return (
-        correlate(*sides, policy)
+        stack(correlate(*side, policy) for side in sides)
         .where(F.col("checkout_sent_id") != F.col("payment_sent_id"))
         .select(*BRIEF_DECISION_COLUMNS, "checkout_sent_id", "payment_sent_id")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.operators.decisions import decision_time, next_action
+from tillstream.operators.decisions import correlate, next_action, ready_orders
 from tillstream.operators.groups import stack
 from tillstream.operators.nearest import count_partners
 from tillstream.operators.running import numbered
@@ -12,19 +12,41 @@ from tillstream.policy import DEFAULT_POLICY, Policy
 from tillstream.sources.workspace import materialize
 
 
-def queue_unresolved(decisions: DataFrame) -> DataFrame:
-    """One row per order without a ready pair, showing its newest payment and its place in line."""
-    shown = ["payment_id", "decision", "expected_amount"]
-    unresolved = (
-        decisions.groupBy("order_id")
+def queue_unresolved(checkouts: DataFrame, payments: DataFrame, policy: Policy) -> DataFrame:
+    """One row per order without a ready pair, showing its newest payment and its place in line.
+
+    An order's pairs are counted, and only those of its newest payment are formed. Its first paired
+    checkout and first paired payment always pair with each other, which gives the oldest decision.
+    """
+    reach, time = policy.match_interval_ms, F.col("event_ts")
+    pairs = F.col("checkouts") * F.col(f"payments_within_{reach}")
+    paid_at = F.when(F.col("payments") * F.col(f"checkouts_within_{reach}") > 0, time)
+    waiting = materialize(
+        count_partners({"checkouts": checkouts, "payments": payments}, [reach])
+        .groupBy("order_id")
         .agg(
-            F.min(F.struct(-F.col("payment_ts"), *shown)).alias("newest"),
-            F.min(decision_time()).alias("waiting_since"),
-            F.count("*").alias("review_count"),
-            F.bool_or("is_fulfillment_ready").alias("is_resolved"),
+            F.max(paid_at).alias("event_ts"),
+            F.greatest(F.min(paid_at), F.min(F.when(pairs > 0, time))).alias("waiting_since"),
+            F.sum(pairs).alias("review_count"),
         )
-        .where(~F.col("is_resolved"))
-        .withColumns({name: F.col("newest")[name] for name in shown})
+        .where(F.col("review_count") > 0)
+        .join(ready_orders(checkouts, payments, policy).distinct(), "order_id", "left_anti")
+    )
+    attempt = ["payment_id", "payment_status", "currency", "amount", "fraud_score"]
+    newest = (
+        payments.join(waiting, ["order_id", "event_ts"], "left_semi")
+        .select("order_id", time, *attempt)
+        .distinct()
+        .withColumn("place", F.rank().over(Window.partitionBy("order_id").orderBy("payment_id")))
+        .where(F.col("place") == 1)
+    )
+    shown = ["payment_id", "decision", "expected_amount"]
+    unresolved = (
+        correlate(checkouts, newest, policy)
+        .groupBy("order_id")
+        .agg(F.min(F.struct(*shown)).alias("shown"))
+        .select("order_id", "shown.*")
+        .join(waiting, "order_id")
         .select(
             "order_id",
             "payment_id",
@@ -42,7 +64,8 @@ def open_review_queue(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """List the orders that no successful payment has resolved, oldest first for each action."""
-    return queue_unresolved(History(spark, data_dir, policy).decisions())
+    history = History(spark, data_dir, policy)
+    return queue_unresolved(history.checkouts(), history.payments(), policy)
 
 
 def order_fanout_report(

@@ -9,6 +9,7 @@ from tillstream.operators.decisions import verdict
 from tillstream.operators.groups import stack
 from tillstream.operators.matching import match_in_order
 from tillstream.operators.nearest import with_nearest_partner
+from tillstream.operators.pairing import paired
 from tillstream.operators.validation import AUTHORIZED, has_status
 from tillstream.plans.history import History
 from tillstream.policy import DEFAULT_POLICY, Policy
@@ -22,19 +23,24 @@ def double_charges(
 
     A charge is a distinct payment id, so a resent event or a second checkout never makes one.
     """
-    currency = F.col("order_currency")
+    history = History(spark, data_dir, policy)
+    # With the currency as part of the order, only events of equal currencies count as partners.
+    checkouts, payments = (
+        events.withColumn("order_id", F.struct("order_id", "currency"))
+        for events in (history.checkouts(), history.payments().where(has_status(AUTHORIZED)))
+    )
+    dues = paired(checkouts, payments, policy).selectExpr("order_id.*", "expected_amount AS due")
     charges = (
-        History(spark, data_dir, policy)
-        .decisions()
-        .where(has_status(AUTHORIZED) & (currency == F.col("payment_currency")))
-        .groupBy("order_id", currency.alias("currency"), "payment_id")
-        .agg(F.max("paid_amount").alias("charged"), F.max("expected_amount").alias("due"))
+        paired(payments, checkouts, policy)
+        .groupBy("order_id.order_id", "currency", "payment_id")
+        .agg(F.max("amount").alias("charged"))
     )
     excess = exact_difference(F.col("charged"), F.max("due"))
     return (
-        charges.groupBy("order_id", "currency")
+        stack([dues, charges])
+        .groupBy("order_id", "currency")
         .agg(
-            F.count("*").alias("charge_count"),
+            F.count("charged").alias("charge_count"),
             exact_sum(F.col("charged")).alias("charged_amount"),
             F.max("due").alias("expected_amount"),
             F.greatest(excess, F.lit(0.0)).alias("excess_amount"),
@@ -61,7 +67,7 @@ def settle_orders(checkouts: DataFrame, payments: DataFrame, tolerance: float) -
         .groupBy("order_id", "currency")
         .agg(
             due.alias("due_amount"),
-            F.coalesce(exact_sum(F.col("charged")), F.lit(0.0)).alias("authorized_amount"),
+            exact_sum(F.col("charged")).alias("authorized_amount"),
             exact_difference(F.col("charged"), due).alias("balance"),
         )
         .withColumn("balance_state", first_that_applies(states, "SETTLED"))

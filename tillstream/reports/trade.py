@@ -7,6 +7,7 @@ from tillstream.functions.times import floor_to, local_date
 from tillstream.operators import decisions as rules
 from tillstream.operators.groups import stack
 from tillstream.operators.nearest import with_surrounding_times
+from tillstream.operators.pairing import paired
 from tillstream.operators.pricing import TIER_RATES, with_catalogue
 from tillstream.operators.running import INSTANT, Reach, Running, in_time_segments, running
 from tillstream.operators.validation import AUTHORIZED, has_status
@@ -81,15 +82,17 @@ def checkout_funnel(
     history = History(spark, data_dir, policy)
     group = ["sales_channel", "customer_tier", "order_value_band"]
     steps = ["checked_out", "payment_seen", "authorized", "ready"]
-    step_of_pair = (
-        F.when(F.col("is_fulfillment_ready"), steps.index("ready"))
-        .when(has_status(AUTHORIZED), steps.index("authorized"))
-        .otherwise(steps.index("payment_seen"))
-    )
-    progress = [
-        history.checkouts().select(*group, "order_id", F.lit(0).alias("step")),
-        history.decisions().select(*group, "order_id", step_of_pair.alias("step")),
+    checkouts, payments = history.checkouts(), history.payments()
+    reached = [
+        checkouts,
+        paired(checkouts, payments, policy),
+        paired(checkouts, payments.where(has_status(AUTHORIZED)), policy),
+        rules.ready_orders(checkouts, payments, policy, *group),
     ]
+    progress = (
+        rows.select(*group, "order_id", F.lit(step).alias("step"))
+        for step, rows in enumerate(reached)
+    )
     return (
         stack(progress)
         .groupBy(*group, "order_id")
