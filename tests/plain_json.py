@@ -12,9 +12,24 @@ def _refuse(constant: str):
     raise ValueError(constant)
 
 
+class _Fraction(float):
+    """A number that remembers how it was written."""
+
+    def __init__(self, written: str):
+        self.written = written
+
+
+def _compact(value: object) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_compact(name)}:{_compact(value[name])}" for name in value) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_compact, value)) + "]"
+    return value.written if isinstance(value, _Fraction) else json.dumps(value, ensure_ascii=False)
+
+
 def parse_object(payload: str | None) -> dict | None:
     try:
-        parsed = json.loads(payload or "", parse_constant=_refuse)
+        parsed = json.loads(payload or "", parse_constant=_refuse, parse_float=_Fraction)
     except ValueError:
         return None
     return parsed if isinstance(parsed, dict) else None
@@ -31,7 +46,7 @@ def decode(payload: str | None, kind: str) -> dict | str:
         if value is None or (declared == "string" and isinstance(value, str)):
             event[field.name] = value
         elif declared == "string":
-            event[field.name] = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+            event[field.name] = _compact(value)
         elif declared == "double" and _is_finite_number(value):
             event[field.name] = float(value)
         elif declared != "double" and type(value) is int and _fits(value, _INTEGER_BITS[declared]):
@@ -43,7 +58,7 @@ def decode(payload: str | None, kind: str) -> dict | str:
 
 
 def _is_finite_number(value: object) -> bool:
-    return type(value) in (int, float) and math.isfinite(float(str(value)))
+    return type(value) in (int, _Fraction) and math.isfinite(float(str(value)))
 
 
 def _fits(value: int, bits: int) -> bool:

@@ -40,6 +40,8 @@ ODD_PAYLOADS = [
     '{"event_ts":1,"order_id":{"a": [1, 2.5, true, null, "é"]},"currency":false,"event_id":12}',
     '{"event_ts":1,"order_id":"first","order_id":null,"currency":1,"currency":"last"}',
     '{"event_ts":1,"order_id":' + "7" * 1500 + "}",
+    '{"event_ts":1,"order_id":12345678901234567890.1,"event_id":1e999,"currency":"1.5 \\" 2.50"}',
+    '{"event_ts":1,"\\u006frder_id":[1.50,{"a":-1E-2}],"event_id":"' + "x\\n" * 20_000 + '"}',
     '{"event_ts":"bad","event_ts":5}',
     '{"event_ts":{"a":[1]},"order_id":"kept","event_ts":5}',
     '{"event_ts":5,"event_ts":"5"}',
@@ -84,6 +86,12 @@ def test_decoding_agrees_with_a_plain_parser(spark, topics, kind):
     assert_same_rows(rows_of(JOBS[f"{kind}_source_stream"](spark, topics)), expected)
 
 
+def test_deeply_nested_unknown_field_is_ignored(spark, tmp_path):
+    payload = '{"event_ts":1,"unknown":' + "[" * 1100 + "]" * 1100 + "}"
+    data = deliver(tmp_path, payment_messages=[message(payload)])
+    assert [row["event_ts"] for row in rows_of(JOBS["payment_source_stream"](spark, data))] == [1]
+
+
 def test_error_log_holds_all_other_messages(spark, topics):
     expected = [
         {

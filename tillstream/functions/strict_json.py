@@ -16,6 +16,7 @@ _NO_LIMIT = str(2**31 - 1)
 _STANDARD = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNestingDepth": _NO_LIMIT,
     "maxNumLen": _NO_LIMIT,
     "maxStringLen": _NO_LIMIT,
     "columnNameOfCorruptRecord": _FLAW,
@@ -53,6 +54,25 @@ def parse_object(text: Column, shape: StructType | MapType) -> Column:
     return bind(F.from_json(wrapped, schema, _STANDARD), unwrap)
 
 
+def parse_as_written(text: Column, names: list[str]) -> Column:
+    """The named members of a valid object as a struct of texts, with all numbers as written.
+
+    Spark would pass a fraction through a double. So each one is put between two marks and into
+    quotes before parsing, and taken out of them afterwards.
+    """
+    mark = F.concat(F.lit("#"), F.xxhash64(text), F.lit("#"))
+    up_to_fraction = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
+    quoted = F.format_string('$1"%s$2%s"', mark, mark)
+    marked = F.format_string('"?%s(.+?)%s"?', mark, mark)
+    shape = StructType([StructField(name, StringType()) for name in names])
+
+    def unmark(parsed: Column) -> Column:
+        return F.struct(*(F.regexp_replace(parsed[n], marked, "$1").alias(n) for n in names))
+
+    guarded = F.regexp_replace(text, up_to_fraction, quoted)
+    return bind(F.from_json(guarded, shape, _STANDARD), unmark)
+
+
 def mark_strings(text: Column) -> Column:
     """Make every JSON string, names included, begin with a space.
 

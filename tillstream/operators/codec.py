@@ -15,6 +15,9 @@ from tillstream.schemas import EVENT_SCHEMAS, OUTCOME_KEY, OUTCOME_VALUES
 
 TOPIC_PARTITIONS = 3
 
+# How a text field looks if it was given a JSON fraction, or a value that may hold one.
+_FRACTION_OR_NESTED = r'(?m)^(?:[\[{]|-?\d++\.\d|"-?Infinity")'
+
 
 def decode(messages: DataFrame, kind: str) -> DataFrame:
     """Add the event's fields and an `error_kind` to each message. No message is dropped.
@@ -27,7 +30,12 @@ def decode(messages: DataFrame, kind: str) -> DataFrame:
     payload = F.col("payload")
     # Coming out of a generator, the parse is not copied into the filters that follow.
     parsed = messages.select("*", F.inline(F.array(strict_json.parse_object(payload, schema))))
-    events = parsed.withColumns({name: F.col("value")[name] for name in schema.names})
+    fields = {name: F.col("value")[name] for name in schema.names}
+    texts = [field.name for field in schema if field.dataType == StringType()]
+    may_be_respelled = F.concat_ws("\n", *map(fields.get, texts)).rlike(_FRACTION_OR_NESTED)
+    as_written = F.when(may_be_respelled, strict_json.parse_as_written(payload, texts))
+    fields |= {name: F.coalesce(F.col("written")[name], fields[name]) for name in texts}
+    events = parsed.withColumn("written", F.explode(F.array(as_written))).withColumns(fields)
     fits = F.col("is_exact") | _last_numbers_fit(payload, schema)
     error = first_that_applies(
         {
@@ -38,7 +46,7 @@ def decode(messages: DataFrame, kind: str) -> DataFrame:
     return (
         events.withColumn("error_kind", error)
         .withColumn("payload", F.when(F.col("error_kind").isNotNull(), payload))
-        .drop("value", "is_exact")
+        .drop("value", "is_exact", "written")
     )
 
 

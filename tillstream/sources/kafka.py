@@ -13,6 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillstream.functions.times import epoch_millis
 
+_OFFSET_BITS = 48
+
 
 def start_options(start: datetime | None) -> dict[str, str]:
     """Options that start a new consumer at the earliest record, or at an arrival time."""
@@ -25,9 +27,13 @@ def start_options(start: datetime | None) -> dict[str, str]:
 
 
 def as_messages(records: DataFrame) -> DataFrame:
-    """Kafka's columns in the shape of the message tables."""
+    """Kafka's columns in the shape of the message tables.
+
+    An offset is unique only within its partition, so `message_id` has that in its high bits.
+    """
+    partition = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS)
     return records.select(
-        F.col("offset").alias("message_id"),
+        (partition + F.col("offset")).alias("message_id"),
         F.col("partition").alias("topic_partition"),
         F.col("timestamp").alias("received_at"),
         F.col("value").cast("string").alias("payload"),
