@@ -1,6 +1,7 @@
 """The whole application, its batch twin, replays, health and the command line."""
 
 import json
+from collections import defaultdict
 from datetime import datetime, timezone
 
 import pytest
@@ -28,10 +29,11 @@ from tillstream.plans.backfill import rebuild_outputs
 from tillstream.sources import kafka
 from tillstream.sources.filesystem import Location
 from tillstream.sources.inputs import Inputs
-from tillstream.sources.tables import AppendedTable, ResultTable
+from tillstream.sources.tables import AppendedTable
 from tillstream.streaming import consumers, stages
 from tillstream.streaming.application import OUTPUT_AMOUNTS, TOPICS, start_application
 from tillstream.streaming.correlation import DEFAULT_REPLAY_START
+from tillstream.streaming.drills import DEFAULT_CUT_MS
 from tillstream.streaming.flow import Flow
 from tillstream.streaming.health import MONITORED, health_of
 
@@ -65,7 +67,7 @@ def test_stream_and_batch_store_the_same_outputs_and_reruns_change_nothing(spark
             if is_table
             else AppendedTable(Location(spark, live) / name).read()
         )
-        assert_same_rows(streamed, rows_of(ResultTable(batch / name).read()))
+        assert_same_rows(streamed, rows_of(spark.read.parquet(f"{batch}/{name}")))
         if name != schemas.ERROR_LOG:
             assert_same_rows(streamed, sql_rows(name, events))
         assert line["row_count"] == len(streamed)
@@ -142,6 +144,53 @@ def test_health_shows_late_rows_backlog_state_and_a_stalled_clock(spark, tmp_pat
     assert "payment_events" in stalled["warning"]
 
 
+def test_totals_outlast_the_progress_reports_that_spark_retains(spark, tmp_path):
+    streams = Inputs(spark, deliver(tmp_path / "in")).as_streams()
+    short_memory = {"spark.sql.streaming.numRecentProgressUpdates": "2"}
+    with Flow(spark, str(tmp_path / "out"), 0.05, short_memory) as flow:
+        flow.append("copy", streams.events("payment"))
+        for _ in range(6):
+            deliver(tmp_path / "in", payment_events=[payment()])
+            flow.catch_up()
+        assert flow.totals("copy").input_rows == 6
+
+
+def test_console_shows_what_is_stored(spark, shop, tmp_path, capsys):
+    events, output = decoded_tables(shop, tmp_path / "events"), str(tmp_path / "out")
+    shown = defaultdict(list)
+    for row in rows_of(JOBS["console_queries"](spark, shop, output)):
+        record = json.loads(row.pop("line"))
+        shown[row.pop("command"), row.pop("output_name")].append(record)
+        assert row == {name: record.get(name) for name in row}
+    assert len(shown) == 6
+    for (_, name), records in shown.items():
+        assert_same_rows(records, sql_rows(name, events))
+
+    follow = ["follow", output, schemas.OUTCOMES, "--until-caught-up"]
+    for command in (follow, ["snapshot", output]):
+        cli.main(command)
+        printed = map(json.loads, capsys.readouterr().out.splitlines())
+        assert_same_rows(printed, shown["snapshot", schemas.OUTCOMES])
+
+
+def test_subscribers_get_each_validated_event_during_its_delivery(spark, shop, tmp_path):
+    expected = []
+    for delivery in (1, 2):
+
+        def arriving(messages):
+            cut = instant(DEFAULT_CUT_MS)
+            return [row for row in messages if 1 + (row["received_at"] >= cut) == delivery]
+
+        events = decoded_tables(shop, tmp_path / str(delivery), arriving)
+        expected += [
+            {"output_name": name, "delivery_no": delivery, "amount": row[OUTPUT_AMOUNTS[name]]}
+            | {field: row[field] for field in ("event_id", "event_ts", "order_id", "currency")}
+            for name in schemas.VALID_OUTPUTS.values()
+            for row in sql_rows(name, events)
+        ]
+    assert_same_rows(rows_of(JOBS["follow_validated_streams"](spark, shop)), expected)
+
+
 def test_health_report_covers_every_stage(spark, shop):
     report = {row["stage"]: row for row in rows_of(JOBS["stream_health_report"](spark, shop))}
     assert set(OUTPUT_AMOUNTS) < set(report)
@@ -159,7 +208,7 @@ def test_kafka_records_take_the_shape_of_stored_messages(spark):
         F.lit('{"é":1}'.encode()).alias("value"),
     )
     assert rows_of(kafka.as_messages(records)) == [
-        {"message_id": 7, "topic_partition": 2, "received_at": instant(T0), "payload": '{"é":1}'}
+        message('{"é":1}', message_id=2 * 2**48 + 7, topic_partition=2)
     ]
     assert kafka.start_options(None) == {"startingOffsets": "earliest"}
     new_year = datetime(2024, 1, 1, tzinfo=timezone.utc)

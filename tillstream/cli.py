@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or keep the order application live."""
+"""The command line: list or run the jobs, keep the order application live, and watch it."""
 
 import argparse
 import inspect
@@ -18,7 +18,7 @@ from tillstream.policy import Policy
 from tillstream.schemas import EVENT_KINDS
 from tillstream.sources.inputs import Inputs
 from tillstream.sources.kafka import read_topic
-from tillstream.streaming import application
+from tillstream.streaming import application, console
 from tillstream.streaming.flow import Flow
 from tillstream.streaming.health import MONITORED, health_of
 
@@ -44,8 +44,6 @@ def _typed(text: str) -> Any:
 
 def _typed_assignment(text: str) -> tuple[str, Any]:
     name, value = _assignment(text)
-    if name == "hot_order_ids":
-        return name, tuple(value.split(","))
     return name, tuple(map(_typed, value.split(","))) if name in _LISTS else _typed(value)
 
 
@@ -78,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (run, live):
         assignments(command, "--policy", "a field of Policy", _typed_assignment)
+    console.add_commands(commands)
     return parser
 
 
@@ -140,4 +139,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillstream").setLevel(logging.INFO)
-    arguments.command(arguments)
+    if "query" in arguments:
+        spark = _session()
+        # Spark's own handler would call the JVM from inside an interrupted call to it.
+        signal.signal(signal.SIGINT, signal.default_int_handler)
+        arguments.query(spark, arguments)
+    else:
+        arguments.command(arguments)

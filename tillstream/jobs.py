@@ -20,10 +20,19 @@ from tillstream.reports import (
     tuning,
     unmatched,
 )
-from tillstream.streaming import alerts, application, correlation, drills, health, intake, once
+from tillstream.streaming import (
+    alerts,
+    application,
+    console,
+    correlation,
+    drills,
+    health,
+    intake,
+    once,
+)
 
 _MODULES = (
-    *(application, intake, correlation, once, alerts, drills, health),
+    *(application, intake, correlation, once, alerts, drills, health, console),
     *(backfill, incremental, publishing),
     *(unmatched, grace, settlement, lifecycle, review, quality, repairs, tuning, gateways, trade),
     *(rings, risk),

@@ -15,9 +15,10 @@ from tillstream.policy import DEFAULT_POLICY, Policy
 from tillstream.schemas import EVENT_KINDS
 from tillstream.sources.filesystem import Location
 from tillstream.sources.inputs import Inputs
-from tillstream.sources.tables import VersionedTable, newest_per_key
+from tillstream.sources.tables import AppendedTable, VersionedTable, newest_per_key
 from tillstream.sources.workspace import output_folder, run_together
 from tillstream.streaming import consumers, stages
+from tillstream.streaming.application import OUTPUT_AMOUNTS
 from tillstream.streaming.flow import Flow
 
 # 2024-03-05T14:42:30Z: the height of a sale, and the middle of an outcome window.
@@ -31,11 +32,13 @@ class Inbox:
 
     def __init__(self, folder: Location, tables: Mapping[str, DataFrame], is_first: Column):
         self.inputs = Inputs(folder.spark, folder.path)
+        self.delivered = 0
         self._tables = tables
         self._delivery = F.when(is_first, 1).otherwise(2)
 
     def deliver(self, delivery: int) -> None:
         """Land delivery 1 or 2. Landing it again has no effect."""
+        self.delivered = delivery
 
         def land(name: str) -> None:
             target = VersionedTable(Location(self.inputs.spark, self.inputs.path(name)))
@@ -165,3 +168,54 @@ def outcome_change_feed(
         dashboard.catch_up()
     change_count = F.count("*").alias("change_count")
     return newest_per_key(dashboard.read("received"), schemas.OUTCOME_KEY, change_count)
+
+
+def follow_validated_streams(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    cut_ms: int = DEFAULT_CUT_MS,
+) -> DataFrame:
+    """Follow the two validated streams apart, to see which events reach the pairing at all.
+
+    The messages are split by arrival. Each subscriber joins after the first delivery and stays open
+    through the second; `delivery_no` tells during which one it got a record.
+    """
+    folder, source = output_folder(spark, output_dir), Inputs(spark, data_dir)
+    topics = {f"{kind}_messages": source.messages(kind) for kind in EVENT_KINDS}
+    inbox = Inbox(folder / "inbox", topics, F.unix_millis("received_at") < cut_ms)
+
+    def subscribe(subscribers: Flow, name: str) -> None:
+        def noted(records: DataFrame) -> DataFrame:
+            return records.select(
+                F.lit(name).alias("output_name"),
+                F.lit(inbox.delivered).alias("delivery_no"),
+                *("event_id", "event_ts", "order_id", "currency"),
+                F.col(OUTPUT_AMOUNTS[name]).alias("amount"),
+            )
+
+        records = consumers.subscribe(spark, folder.path, name)
+        received = AppendedTable(subscribers.folder / name)
+        received.declare(noted(records).schema)
+        writer = records.writeStream.foreachBatch(lambda batch, n: received.commit(n, noted(batch)))
+        subscribers.start(name, writer, received)
+
+    inbox.deliver(1)
+    names = schemas.VALID_OUTPUTS.values()
+    with Flow(spark, folder.path, _SUBSCRIBER_TRIGGER_SECONDS) as writers:
+        for kind in EVENT_KINDS:
+            stages.store_intake(writers, inbox.inputs.as_streams().messages(kind), kind, policy)
+        for kind in EVENT_KINDS:
+            events = stages.intake_events(writers.follow(stages.intake_name(kind)), kind)
+            stages.store_valid(writers, events, kind, policy)
+        stages.store_error_log(writers)
+        writers.catch_up()
+        with Flow(spark, f"{folder}/subscribers", _SUBSCRIBER_TRIGGER_SECONDS) as subscribers:
+            for name in names:
+                subscribe(subscribers, name)
+            subscribers.catch_up()
+            inbox.deliver(2)
+            writers.catch_up()
+            subscribers.catch_up()
+    return stack(subscribers.read(name) for name in names)
