@@ -38,7 +38,7 @@ def _mantissa_and_exponent(amount: Column) -> tuple[Column, Column]:
 
 def _limbs(amount: Column, count: int) -> list[Column]:
     """The limbs of an amount that is not negative. Those far above its first digit are null."""
-    mantissa, exponent = _mantissa_and_exponent(amount)
+    mantissa, exponent = _mantissa_and_exponent(F.abs(amount))
     length = F.instr(mantissa, ".") + exponent + (_PLACES - 1)
     digits = F.rpad(F.replace(mantissa, F.lit(".")), length, "0")
     digits = F.lpad(digits, count * _LIMB_DIGITS, "0")
@@ -88,10 +88,10 @@ def _as_double(digits: Column, places: int) -> Column:
 
 
 def to_cents(total: Column) -> Column:
-    """A total in limbs that is not negative, as a double rounded half up to two places."""
+    """A total that is not negative, rounded half up to cents; null if it has no terms."""
     half_cent = F.lit(Decimal(5 * 10 ** (_LIMB_DIGITS - 3)))
     raised = F.transform(total, lambda limb, n: F.when(n == 1, limb + half_cent).otherwise(limb))
-    return _as_double(_truncated(raised, 2), 2)
+    return F.when(total[0].isNotNull(), _as_double(_truncated(raised, 2), 2))
 
 
 def exact_sum(amount: Column) -> Column:
