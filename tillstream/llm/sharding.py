@@ -116,7 +116,8 @@ def _split_level(points: DataFrame, leaves: np.ndarray, axes: int) -> DataFrame:
     points = points.withColumn("key", F.col("keys")[_of_node(widest).cast("int")])
     goes_right = F.col("key") > _of_node(_weighted_quantiles(points, low, high, wanted))
     moved = F.col("shard") + F.when(goes_right, _of_node(leaves // 2)).otherwise(0)
-    return points.withColumn("shard", moved.cast("int")).drop("key")
+    # Coming out of a generator, this step is not copied into the filters of every later level.
+    return points.withColumn("shard", F.explode(F.array(moved.cast("int")))).drop("key")
 
 
 def assign_shards(
