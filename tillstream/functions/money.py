@@ -36,24 +36,27 @@ def _mantissa_and_exponent(amount: Column) -> tuple[Column, Column]:
     return parts[0], F.coalesce(F.get(parts, 1).cast("int"), F.lit(0))
 
 
-def _limbs(amount: Column, count: int) -> list[Column]:
-    """The limbs of an amount that is not negative. Those far above its first digit are null."""
+def digits_of(amount: Column) -> Column:
+    """The digits of an amount that is not negative, down to the last place that sums keep."""
     mantissa, exponent = _mantissa_and_exponent(F.abs(amount))
     length = F.instr(mantissa, ".") + exponent + (_PLACES - 1)
-    digits = F.rpad(F.replace(mantissa, F.lit(".")), length, "0")
-    digits = F.lpad(digits, count * _LIMB_DIGITS, "0")
+    return F.rpad(F.replace(mantissa, F.lit(".")), length, "0")
+
+
+def _limbs(digits: Column, count: int) -> list[Column]:
+    """The limbs of an amount's digits. Those far above the first digit are null."""
+    padded, length = F.lpad(digits, count * _LIMB_DIGITS, "0"), F.length(digits)
 
     def limb(number: int) -> Column:
-        value = F.substring(digits, -(number + 1) * _LIMB_DIGITS, _LIMB_DIGITS).cast(_SUM)
-        unit = 10.0 ** (number * _LIMB_DIGITS - _PLACES)
-        return value if number < SCORE_LIMBS else F.when(amount >= unit / 2, value)
+        value = F.substring(padded, -(number + 1) * _LIMB_DIGITS, _LIMB_DIGITS).cast(_SUM)
+        return value if number < SCORE_LIMBS else F.when(length > number * _LIMB_DIGITS, value)
 
     return [limb(number) for number in range(count)]
 
 
-def limb_sums(amount: Column, count: int = AMOUNT_LIMBS) -> Column:
-    """Aggregate: the exact total of amounts that are not negative, as an array of limbs."""
-    return F.array(*map(F.sum, _limbs(amount, count)))
+def limb_sums(digits: Column, count: int = AMOUNT_LIMBS) -> Column:
+    """Aggregate: the exact total of amounts, given by `digits_of`, as an array of limbs."""
+    return F.array(*map(F.sum, _limbs(digits, count)))
 
 
 def added_limbs(totals: Column, count: int = AMOUNT_LIMBS) -> Column:
@@ -94,9 +97,14 @@ def to_cents(total: Column) -> Column:
     return F.when(total[0].isNotNull(), _as_double(_truncated(raised, 2), 2))
 
 
+def to_double(total: Column) -> Column:
+    """The double nearest to a total that is not negative; 0 if it has no terms."""
+    return _as_double(_digits(total), _PLACES)
+
+
 def exact_sum(amount: Column) -> Column:
     """Aggregate: the exact sum of amounts that are not negative, as a double; 0 for none."""
-    return _as_double(_digits(limb_sums(amount)), _PLACES)
+    return to_double(limb_sums(digits_of(amount)))
 
 
 def exact_difference(added: Column, deducted: Column) -> Column:
@@ -109,8 +117,8 @@ def exact_difference(added: Column, deducted: Column) -> Column:
         opposite = 0.0 - to_cents(F.transform(total, lambda limb: 0 - limb))
         return F.when(_digits(total).startswith("-"), opposite).otherwise(to_cents(total))
 
-    taken = bind(deducted, lambda amount: F.array(*_limbs(amount, AMOUNT_LIMBS)))
-    return bind(F.zip_with(limb_sums(added), taken, subtract), rounded)
+    taken = bind(digits_of(deducted), lambda digits: F.array(*_limbs(digits, AMOUNT_LIMBS)))
+    return bind(F.zip_with(limb_sums(digits_of(added)), taken, subtract), rounded)
 
 
 def mean_in_thousandths(total: Column, count: Column) -> Column:

@@ -18,10 +18,14 @@ def outcome_sums(
     A decision falls in the window of its later event. Decisions without a city are left out,
     though on a stream they still move the watermark. `also` takes further aggregates.
     """
-    sums = _by_key(decisions, policy).agg(
+    digits = {
+        "amount_digits": money.digits_of(F.col("paid_amount")),
+        "score_digits": money.digits_of(F.col("fraud_score")),
+    }
+    sums = _by_key(decisions.withColumns(digits), policy).agg(
         F.count("paid_amount").alias("order_count"),
-        money.limb_sums(F.col("paid_amount")).alias("exact_amount"),
-        money.limb_sums(F.col("fraud_score"), money.SCORE_LIMBS).alias("exact_score"),
+        money.limb_sums(F.col("amount_digits")).alias("exact_amount"),
+        money.limb_sums(F.col("score_digits"), money.SCORE_LIMBS).alias("exact_score"),
         *also,
     )
     bounds = {f"window_{end}": F.unix_millis(F.col("window")[end]) for end in ("start", "end")}

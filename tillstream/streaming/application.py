@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.functions.money import exact_sum
+from tillstream.functions import money
 from tillstream.operators.codec import keyless_records, order_records, outcome_topic_records
 from tillstream.operators.groups import stack
 from tillstream.operators.validation import reject
@@ -78,16 +78,20 @@ def publish_to_kafka(
 def summarize_outputs(outputs: Mapping[str, DataFrame]) -> DataFrame:
     """The row count and money total of each output, empty ones too, for checking a run."""
 
-    def summary(name: str) -> DataFrame:
-        amount = OUTPUT_AMOUNTS[name]
-        total = exact_sum(F.col(amount)) if amount else F.lit(0.0)
-        return outputs[name].agg(
-            F.lit(name).alias("output_name"),
-            F.count("*").alias("row_count"),
-            total.alias("total_amount"),
-        )
-
-    return stack(map(summary, outputs))
+    def counted(name: str) -> DataFrame:
+        amount = F.col(OUTPUT_AMOUNTS[name]) if OUTPUT_AMOUNTS[name] else F.lit(0.0)
+        return outputs[name].select(F.lit(name).alias("output_name"), amount.alias("amount"))
+
+    rows = stack(map(counted, outputs))
+    # One extra row for each output keeps the empty ones in the result.
+    names = rows.sparkSession.range(1).select(F.explode(F.lit(list(outputs))).alias("output_name"))
+    total = money.to_double(money.limb_sums(F.col("digits")))
+    return (
+        stack([names, rows])
+        .withColumn("digits", money.digits_of(F.col("amount")))
+        .groupBy("output_name")
+        .agg((F.count("*") - 1).alias("row_count"), total.alias("total_amount"))
+    )
 
 
 def order_processing_app(
