@@ -43,10 +43,11 @@ def test_odd_rows_survive_the_round_trip(spark, ranks, library_ids, settings, bl
     draw, signs = random.Random(2), "aAbst'  \n\t09½é漢😀́  \x1f.!"
     noise = [(100 + n, "".join(draw.choices(signs, k=n))) for n in range(120)]
     rows = ODD_ROWS + noise
-    encoded = bpe.encode(documents(spark, rows).coalesce(2), ranks, block_bytes=block_bytes)
-    assert Counter(bpe.decode(encoded, ranks).collect()) == Counter(
-        (doc_id, library_ids(text), (text or "").encode()) for doc_id, text in rows
-    )
+    given = documents(spark, rows).coalesce(2)
+    expected = Counter((doc_id, library_ids(text), (text or "").encode()) for doc_id, text in rows)
+    encoded = bpe.encode(given, ranks, block_bytes=block_bytes)
+    assert Counter(bpe.decode(encoded, ranks).collect()) == expected
+    assert Counter(bpe.round_trip(given, ranks, block_bytes=block_bytes).collect()) == expected
 
 
 def test_null_and_unknown_ids_decode_to_null(spark, ranks):

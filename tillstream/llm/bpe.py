@@ -48,6 +48,7 @@ _BLOCK = pa.schema(
     {"block": pa.int64(), "words": pa.binary(), "lengths": pa.binary(), "pages": pa.list_(_PAGE)}
 )
 _PARCEL = "block long, slots binary, lengths binary, ids binary"
+_ENCODED = "doc_id long, ids binary"
 
 Ranks = dict[bytes, int]
 
@@ -209,19 +210,10 @@ def _reassemble(narrow: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator
                 yield pa.record_batch({"doc_id": page["doc_ids"].values, "ids": spelled})
 
 
-def encode(
-    documents: DataFrame,
-    ranks: Ranks,
-    pattern: str = SPLIT_PATTERN,
-    block_bytes: int = BLOCK_BYTES,
+def _blocks_with_ids(
+    documents: DataFrame, ranks: Ranks, pattern: str, block_bytes: int
 ) -> DataFrame:
-    """For every row: `doc_id`, and `ids` as little-endian unsigned 32-bit integers.
-
-    Each match of `pattern`, which must not capture groups, is encoded on its own, and there are no
-    special tokens. A null or empty text has no ids. A task holds one block of `block_bytes` at a
-    time, or one longer text. Repeated rows and null ids are all returned, other columns are
-    ignored, and no rows give no rows.
-    """
+    """Each block of texts with the `parcels` that hold the ids of its words."""
     # Sorting makes a task that is run again cut the same blocks. Both readers of the blocks share
     # one shuffle, so texts are split only once.
     blocks = (
@@ -238,11 +230,38 @@ def encode(
         .groupBy("block")
         .agg(F.collect_list(F.struct("slots", "lengths", "ids")).alias("parcels"))
     )
-    return (
-        blocks.join(parcels.hint("merge"), "block", "left")
-        .withColumn("parcels", F.coalesce("parcels", F.array()))
-        .mapInArrow(partial(_reassemble, _narrow_type(ranks)), "doc_id long, ids binary")
-    )
+    joined = blocks.join(parcels.hint("merge"), "block", "left")
+    return joined.withColumn("parcels", F.coalesce("parcels", F.array()))
+
+
+def _token_table(ranks: Ranks) -> pa.BinaryArray:
+    """The bytes of each token at the place of its id, and a last null for all unknown ids."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+
+
+def _join_bytes(token_table: pa.BinaryArray, rows: pa.Array) -> pa.Array:
+    ids = rows.fill_null(b"")
+    tokens = token_table.take(np.minimum(_numbers(ids), len(token_table) - 1))
+    lengths = pc.binary_length(ids).to_numpy() // TOKEN_ID.itemsize
+    return pc.binary_join(_lists(tokens, lengths, mask=rows.is_null()), b"")
+
+
+def encode(
+    documents: DataFrame,
+    ranks: Ranks,
+    pattern: str = SPLIT_PATTERN,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """For every row: `doc_id`, and `ids` as little-endian unsigned 32-bit integers.
+
+    Each match of `pattern`, which must not capture groups, is encoded on its own, and there are no
+    special tokens. A null or empty text has no ids. A task holds one block of `block_bytes` at a
+    time, or one longer text. Repeated rows and null ids are all returned, other columns are
+    ignored, and no rows give no rows.
+    """
+    blocks = _blocks_with_ids(documents, ranks, pattern, block_bytes)
+    return blocks.mapInArrow(partial(_reassemble, _narrow_type(ranks)), _ENCODED)
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -251,18 +270,27 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     The ids are joined with the token-byte table. It is as small as the vocabulary, so the join is
     done map-side, by position in the table, and keeps each document's order without a shuffle.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    unknown = max(by_id) + 1
-    token_bytes = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
-
-    def join_bytes(rows: pa.Array) -> pa.Array:
-        ids = rows.fill_null(b"")
-        tokens = token_bytes.take(np.minimum(_numbers(ids), unknown))
-        lengths = pc.binary_length(ids).to_numpy() // TOKEN_ID.itemsize
-        return pc.binary_join(_lists(tokens, lengths, mask=rows.is_null()), b"")
+    token_table = _token_table(ranks)
 
     @F.arrow_udf("binary")
     def decoded(rows: pa.Array) -> pa.Array:
-        return pa.concat_arrays([join_bytes(rows[run]) for run in chunk_slices(rows)])
+        return pa.concat_arrays([_join_bytes(token_table, rows[run]) for run in chunk_slices(rows)])
 
     return encoded.withColumn("decoded", decoded("ids"))
+
+
+def round_trip(
+    documents: DataFrame,
+    ranks: Ranks,
+    pattern: str = SPLIT_PATTERN,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The rows of `decode` after `encode`, with one Python worker for each task instead of two."""
+    narrow, token_table = _narrow_type(ranks), _token_table(ranks)
+
+    def reassemble_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for page in _reassemble(narrow, batches):
+            yield page.append_column("decoded", _join_bytes(token_table, page["ids"]))
+
+    blocks = _blocks_with_ids(documents, ranks, pattern, block_bytes)
+    return blocks.mapInArrow(reassemble_and_decode, f"{_ENCODED}, decoded binary")

@@ -97,7 +97,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again, giving digests of both."""
     ranks = bpe.load_ranks(_vocabulary_file(BPE_RANKS, tokenizer_dir))
-    return bpe.decode(bpe.encode(read_table(spark, data_dir), ranks), ranks).select(
+    return bpe.round_trip(read_table(spark, data_dir), ranks).select(
         "doc_id",
         (F.octet_length("ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
