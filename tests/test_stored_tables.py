@@ -33,7 +33,7 @@ from tillstream.plans.incremental import (
 from tillstream.schemas import OUTCOME_KEY
 from tillstream.sources.filesystem import Location
 from tillstream.sources.tables import DayTable, KeyedTable, ResultTable, VersionedTable
-from tillstream.sources.workspace import materialize, shared_folder
+from tillstream.sources.workspace import materialize, scratch_folder, shared_folder
 
 MIDNIGHT_IN_INDIA = 18 * HOUR + 30 * MINUTE
 
@@ -172,6 +172,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_scratch_folders_of_an_application_share_one_root(spark):
+    first, second = (scratch_folder(spark).path.rpartition("/") for _ in range(2))
+    assert first != second
+    assert first[0] == second[0] != (shared_folder(spark) / "scratch").path
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

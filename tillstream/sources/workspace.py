@@ -19,6 +19,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# By application and shared folder, the one folder that the file system must remember to remove.
+_scratch_roots: dict[tuple[str, str], str] = {}
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
@@ -50,7 +53,13 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
 
 def scratch_folder(spark: SparkSession) -> Location:
     """A new folder in the shared one, which lasts as long as the Spark application."""
-    return (shared_folder(spark) / "scratch").make_scratch_folder()
+    shared = shared_folder(spark)
+    owner = spark.sparkContext.applicationId, shared.path
+    if owner not in _scratch_roots:
+        _scratch_roots[owner] = (shared / "scratch").make_scratch_folder().path
+    folder = Location(spark, f"{_scratch_roots[owner]}/{uuid.uuid4().hex}")
+    folder.make_folder()
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
