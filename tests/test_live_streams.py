@@ -23,12 +23,13 @@ from tillstream import DEFAULT_POLICY, Policy, schemas
 from tillstream.jobs import JOBS
 from tillstream.sources.filesystem import Location
 from tillstream.sources.inputs import Inputs
-from tillstream.sources.tables import VersionedTable
+from tillstream.sources.tables import KeyedTable, VersionedTable
 from tillstream.streaming import stages
 from tillstream.streaming.alerts import gateway_windows
 from tillstream.streaming.detectors import Findings
 from tillstream.streaming.flow import Flow
 from tillstream.streaming.health import MONITORED
+from tillstream.streaming.join import RANGE_EVENTS_SETTING
 
 RESUMABLE = [
     "customer_sessions",
@@ -144,6 +145,47 @@ def test_backlog_stays_out_of_the_joins_state(spark, shop):
     assert 0 < ever_stored < flow.read(schemas.DECISIONS).count() / 100
 
 
+def test_large_batches_are_joined_range_by_range_and_resume_at_a_crash(
+    spark, tmp_path, monkeypatch
+):
+    name, folders = schemas.FULFILLMENT, (str(tmp_path / "in"), str(tmp_path / "out"))
+    stored, move_to = tmp_path / "out" / schemas.DECISIONS, Location.move_to
+    session = spark.newSession()
+    session.conf.set(RANGE_EVENTS_SETTING, "150")
+    backlog, catch_up = traffic_within_grace(2)
+
+    def crash_at_the_second_range(source: Location, target: Location) -> None:
+        if target.path.endswith("part-1"):
+            raise RuntimeError("made-up crash")
+        move_to(source, target)
+
+    deliver(tmp_path / "in", **backlog)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+        patch.setattr(Location, "move_to", crash_at_the_second_range)
+        JOBS[name](session, *folders)
+    done_before = {path.name for path in stored.glob("_staged/*/part-0/*.parquet")}
+    assert done_before and not list(stored.glob("version=*"))
+
+    for tables in (catch_up, {"payment_events": [payment("hot", at=100 * MINUTE)]}):
+        deliver(tmp_path / "in", **tables)
+        ready = JOBS[name](session, *folders)
+    assert {path.name for path in stored.glob("version=0/part-0/*.parquet")} == done_before
+    assert [len(list(stored.glob(f"version={n}/part-?"))) for n in range(3)] == [3, 3, 0]
+    assert_same_rows(rows_of(ready), sql_rows(name, folders[0]))
+    decisions = spark.read.parquet(str(stored)).drop("version")
+    assert_same_rows(rows_of(decisions), sql_rows(schemas.DECISIONS, folders[0]))
+
+
+def test_orders_of_closed_sessions_are_forgotten(spark, tmp_path, restart):
+    for hour in range(3):
+        arrivals = [checkout(f"{hour}_{n}", hour * HOUR + 5 * n * MINUTE) for n in range(3)]
+        sessions = restart("customer_sessions", checkout_events=arrivals)
+    assert values(sessions, "order_count") == [3, 3, 3]
+    folder = Location(spark, tmp_path / "out/checkpoints/sessions_orders")
+    counted = KeyedTable(folder, ["order_id", "customer_id"])
+    assert values(counted.read(), "order_id") == ["2_0", "2_1"]
+
+
 def test_session_that_never_closes_carries_a_constant_number_of_rows(spark, tmp_path, restart):
     name = "customer_sessions"
     for batch in range(4):

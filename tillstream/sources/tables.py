@@ -23,6 +23,8 @@ VERSION = "version"
 _PART = "part"
 _WINDOW = "window_start"
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 class Table:
     """A folder of files that records its schema, so that it can be read while still empty."""
@@ -97,15 +99,25 @@ class VersionedTable(Table):
         """
         if self.has_version(version):
             return False
-        self.declare(rows.schema)
-        staged = self.folder / f"_staged/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).save(staged.path, self.file_format)
+        staged = self._stage(rows)
         if notes is not None:
             (staged / "_notes.json").write_json(notes(staged) if callable(notes) else notes)
         staged.move_to(self.folder_of(version))
         self._written.add(version)
         return True
 
+    def commit_in_parts(self, version: int, parts: Iterable[DataFrame]) -> None:
+        """Store all `parts` as a new version, one after the other. Readers see them all at once.
+
+        After a crash, a call with the same parts writes only those that are still missing.
+        """
+        gathered = self.folder / f"_staged/parts-of-{version}"
+        gathered.make_folder()
+        for number, rows in enumerate(parts):
+            if not (part := gathered / f"part-{number}").exists():
+                self._stage(rows).move_to(part)
+        gathered.move_to(self.folder_of(version))
+
     def expire(self, keep: Iterable[int]) -> None:
         """Remove the working copies that this run has committed, except the versions in `keep`."""
         for version in self._written - set(keep):
@@ -125,6 +137,12 @@ class VersionedTable(Table):
     def read_folders(self, names: Iterable[str]) -> DataFrame:
         return self._load(self.spark.read, [f"{self.folder}/{name}" for name in names])
 
+    def _stage(self, rows: DataFrame) -> Location:
+        self.declare(rows.schema)
+        staged = self.folder / f"_staged/{uuid.uuid4().hex}"
+        rows.write.partitionBy(*self.partition_by).save(staged.path, self.file_format)
+        return staged
+
     def _own_fields(self) -> list[StructField]:
         return [StructField(VERSION, LongType())]
 
@@ -213,13 +231,16 @@ class KeyedTable(VersionedTable):
         self._buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         self._compacted = VersionedTable(folder / "compacted", partition_by=[_PART])
 
-    def upsert(self, version: int, rows: DataFrame) -> bool:
-        """Insert or update one row per key. False if the version was applied before."""
+    def upsert(self, version: int, rows: DataFrame, still_needed: RowFilter | None = None) -> bool:
+        """Insert or update one row per key. False if the version was applied before.
+
+        If this commit has parts written again, they keep only the rows that are `still_needed`.
+        """
         is_new = self.commit(version, rows)
         layout, recent = self._state()
         # The first commit holds a whole backlog, so it is put into parts without a long wait.
         if is_new and len(recent) >= (self._compact_every if layout["parts"] else 3):
-            self._compact(layout, recent)
+            self._compact(layout, recent, still_needed)
         return is_new
 
     def merge(self, version: int, additions: DataFrame, *combined: Column) -> bool:
@@ -277,10 +298,11 @@ class KeyedTable(VersionedTable):
         newest = log.drop(VERSION) if is_one_commit else newest_per_key(log, self.key)
         return newest.where(self._is_current)
 
-    def _compact(self, layout: dict, recent: list[int]) -> None:
+    def _compact(self, layout: dict, recent: list[int], still_needed: RowFilter | None) -> None:
         """Save the changed parts anew. Their last copies stay for readers that are under way."""
         version, stale = recent[-1], self._parts_of(self.read_versions(recent), layout)
-        rows = self._current(stale, recent).withColumn(_PART, self._part(layout))
+        rows = self._current(stale, recent)
+        rows = (still_needed(rows) if still_needed else rows).withColumn(_PART, self._part(layout))
         untouched = {part: held for part, held in layout["parts"].items() if part not in stale}
 
         def new_layout(written: Location) -> dict:

@@ -24,6 +24,7 @@ class Tick:
 
     Attributes:
         events: The new events that came in time, each with the name of its `feed`.
+        size: How many these are.
         carried: What earlier batches passed on, as one DataFrame or none.
         late_before: The watermark before this batch.
         watermark: The watermark after it.
@@ -32,6 +33,7 @@ class Tick:
 
     batch_id: int
     events: DataFrame
+    size: int
     carried: list[DataFrame]
     late_before: int
     watermark: int
@@ -91,20 +93,26 @@ class EventClock:
         before = self._carried.notes(batch_id - 1) if batch_id else self._at_first
         self._carried.expire(keep=[batch_id - 1, *(version for version, _ in before["held"])])
         time, late_before = F.col("event_ts"), self._watermark(before["newest"])
-        spans = batch.groupBy(FEED).agg(F.max(time), F.count_if(time < late_before)).collect()
-        if late_rows := sum(late for _, _, late in spans):
+        by_feed = batch.groupBy(FEED).agg(
+            F.max(time).alias("latest"),
+            F.count_if(time < late_before).alias("late"),
+            F.count_if(time >= late_before).alias("on_time"),
+        )
+        spans = by_feed.collect()
+        if late_rows := sum(span.late for span in spans):
             self._late.commit(batch_id, batch.where(time < late_before))
 
         newest = dict(before["newest"])
-        newest |= {feed: max(latest, newest[feed] or 0) for feed, latest, _ in spans}
+        newest |= {span[FEED]: max(span.latest, newest[span[FEED]] or 0) for span in spans}
+        latest = max((span.latest for span in spans), default=-1)
         notes = before | {
             "newest": newest,
             "late_rows": before["late_rows"] + late_rows,
-            "held": [*before["held"], [batch_id, max((span[1] for span in spans), default=-1)]],
+            "held": [*before["held"], [batch_id, latest]],
         }
         carried = [self._waiting(before)] if before["held"] else []
-        events = batch.where(time >= late_before)
-        return Tick(batch_id, events, carried, late_before, self._watermark(newest), notes)
+        events, size = batch.where(time >= late_before), sum(span.on_time for span in spans)
+        return Tick(batch_id, events, size, carried, late_before, self._watermark(newest), notes)
 
     def _gauges(self) -> dict[str, int | None]:
         """The stage's figures for the health report, which Spark's own counters do not see."""

@@ -3,9 +3,13 @@
 Each micro-batch joins its new events with each other and with the stored events of the last few
 minutes. That is the batch join, which adaptive execution splits, so an order that turns hot needs
 no notice, and neither a backlog nor a long catch-up passes through a state store.
+
+A very large micro-batch is cut into ranges of event time, which are joined and stored one by one.
+That bounds each shuffle, and a crash costs the work on one range only.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +17,52 @@ from pyspark.sql import functions as F
 from tillstream.operators.decisions import correlate
 from tillstream.operators.groups import stack
 from tillstream.policy import Policy
-from tillstream.schemas import DECISION_COLUMNS, DECISIONS, EVENT_KINDS, VALID_COLUMNS
-from tillstream.sources.tables import AppendedTable
+from tillstream.schemas import DECISION_COLUMNS, DECISIONS, EVENT_KINDS, PAYMENT, VALID_COLUMNS
+from tillstream.sources.tables import VERSION, AppendedTable, VersionedTable
 from tillstream.streaming.clock import FEED, EventClock, Tick
 from tillstream.streaming.flow import Flow
 
+RANGE_EVENTS_SETTING = "spark.tillstream.join.rangeEvents"
+RANGE_EVENTS = 10**9
+
+_RANGE, _IS_NEW = "time_range", "is_new"
+
+
+def _range_of(time: Column, cuts: Sequence[int], first: int = 0) -> Column:
+    """How many of the sorted `cuts` lie at or before `time`, by binary search."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    earlier = _range_of(time, cuts[:middle], first)
+    later = _range_of(time, cuts[middle + 1 :], first + middle + 1)
+    return F.when(time < cuts[middle], earlier).otherwise(later)
+
+
+def _time_ranges(
+    tick: Tick, count: int, interval_ms: int, spool: VersionedTable
+) -> Iterator[tuple[DataFrame, list[DataFrame]]]:
+    """The new and the carried events of about `count` equally busy ranges, stored in `spool`.
+
+    A checkout lies in one range, and a payment in all that it can reach, so each pair meets once.
+    """
+    if not spool.has_version(tick.batch_id):
+        shares = [number / count for number in range(1, count)]
+        cuts = sorted(set(map(int, tick.events.approxQuantile("event_ts", shares, 0.1 / count))))
+        time, reach = F.col("event_ts"), F.when(F.col(FEED) == PAYMENT, interval_ms).otherwise(0)
+        reached = F.sequence(_range_of(time - reach, cuts), _range_of(time + reach, cuts))
+        events = stack([tick.events.withColumn(_IS_NEW, F.lit(True)), *tick.carried])
+        spool.commit(tick.batch_id, events.withColumn(_RANGE, F.explode(reached)))
+    for number in sorted(spool.folder_of(tick.batch_id).partition_values(_RANGE), key=int):
+        events = spool.read_folders([f"{VERSION}={tick.batch_id}/{_RANGE}={number}"])
+        carried = [events.where(F.col(_IS_NEW).isNull())] if tick.carried else []
+        yield events.where(_IS_NEW), carried
+
 
 def store_pairs(flow: Flow, valid: Mapping[str, DataFrame], policy: Policy, *marks: Column) -> None:
     """Append the decisions of two streams to a stored output, exactly once.
 
-    An event is forgotten once nothing that is still on time could pair with it.
+    An event is forgotten once nothing that is still on time could pair with it. The setting
+    `RANGE_EVENTS_SETTING` says about how many events are joined at once; it changes no result.
 
     Args:
         valid: The streams of valid checkouts and payments.
@@ -34,6 +74,8 @@ def store_pairs(flow: Flow, valid: Mapping[str, DataFrame], policy: Policy, *mar
     feeds = {kind: valid[kind].select(*VALID_COLUMNS[kind]) for kind in EVENT_KINDS}
     clock = EventClock(flow, DECISIONS, feeds, policy.grace_ms)
     table = AppendedTable(flow.folder / DECISIONS)
+    spool = VersionedTable(flow.folder / f"checkpoints/{DECISIONS}_ranges", partition_by=[_RANGE])
+    range_events = int(flow.spark.conf.get(RANGE_EVENTS_SETTING, str(RANGE_EVENTS)))
 
     def decided(checkouts_in: DataFrame, payments_in: DataFrame) -> DataFrame:
         sides = (
@@ -42,11 +84,17 @@ def store_pairs(flow: Flow, valid: Mapping[str, DataFrame], policy: Policy, *mar
         )
         return correlate(*sides, policy).select(*DECISION_COLUMNS, *marks)
 
+    def completed_by(new: DataFrame, carried: list[DataFrame]) -> DataFrame:
+        with_new_checkout = decided(new, stack([new, *carried]))
+        return stack([with_new_checkout, *(decided(old, new) for old in carried)])
+
     def pair(tick: Tick) -> None:
-        new = tick.events
-        with_new_checkout = decided(new, stack([new, *tick.carried]))
-        with_old_checkout = (decided(old, new) for old in tick.carried)
-        table.commit(tick.batch_id, stack([with_new_checkout, *with_old_checkout]))
+        if tick.size <= range_events:
+            table.commit(tick.batch_id, completed_by(tick.events, tick.carried))
+        elif not table.has_version(tick.batch_id):
+            ranges = _time_ranges(tick, ceil(tick.size / range_events), interval, spool)
+            table.commit_in_parts(tick.batch_id, (completed_by(*events) for events in ranges))
+            spool.expire(keep=[])
         clock.extend(tick, since=max(0, tick.watermark - interval))
 
     table.declare(decided(clock.sample(), clock.sample()).schema)

@@ -1,9 +1,12 @@
 """Shopping sessions on a stream, at a cost that does not grow with a session's length.
 
 The settled part of an open session is carried as one summary row. Which orders it has counted is
-kept in a keyed table, of which a micro-batch looks up only the orders that it sees again.
+kept in a keyed table, of which a micro-batch looks up only the orders that it sees again. Once
+their session has closed, they go with the next compaction of their part.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,13 @@ from tillstream.streaming.flow import Flow
 _ORDER = ["order_id", "customer_id"]
 
 
+def _orders_within(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """The orders that were counted since the start of one of their customer's `sessions`."""
+    starts = sessions.select(F.col("customer_id").alias("visitor"), "session_start")
+    is_own = F.col("customer_id") == F.col("visitor")
+    return orders.join(starts, is_own & (F.col("counted_ts") >= F.col("session_start")), "semi")
+
+
 def store_sessions(
     flow: Flow, name: str, checkouts: DataFrame, gap_ms: int, grace_ms: int
 ) -> Findings:
@@ -43,9 +53,11 @@ def store_sessions(
         clock.carry(tick, stack([visits.where(~is_settled), sessions_as_visits(so_far)]))
 
         # This comes last, so that a retried batch never takes its own orders for counted ones.
-        active = sessions.open_at(tick.batch_id).select("customer_id")
-        folded = visits.where(is_settled).dropna(subset=_ORDER).join(active, "customer_id", "semi")
-        counted.upsert(tick.batch_id, folded.groupBy(*_ORDER).agg(F.max(time).alias("counted_ts")))
+        in_open_session = partial(_orders_within, sessions.open_at(tick.batch_id))
+        folded = visits.where(is_settled).select(*_ORDER, time.alias("counted_ts")).dropna()
+        last_counted = F.max("counted_ts").alias("counted_ts")
+        orders = in_open_session(folded).groupBy(*_ORDER).agg(last_counted)
+        counted.upsert(tick.batch_id, orders, still_needed=in_open_session)
 
     sessions.declare_for(sessionize(clock.sample(), gap_ms))
     clock.start(step, sessions)
