@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Names that the operators use for their own columns.
 CLASHING = (
     "block claim count digest document fingerprint found group_size ids key keys language place"
-    " pool position row score shard size slot spans start text_hash toxic winner word"
+    " pool position row score shard size slot spans start stays text_hash toxic winner word"
 ).split()
 
 Row = tuple[int | None, str | None]

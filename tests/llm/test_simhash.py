@@ -82,5 +82,12 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark, spread_thin):
     assert all(row in before for row in kept)
 
 
+def test_repeated_rows_and_ids_are_settled_by_their_texts(spark, spread_thin):
+    first, second = prose(1, 50), prose(2, 50)
+    rows = [(1, first)] * 3 + [(2, first)] * 2 + [(2, second), (None, second)] + [(None, "own")] * 2
+    kept = simhash.drop_near_copies(documents(spark, rows)).select("doc_id", "text").collect()
+    assert Counter(kept) == Counter([(1, first), (2, second), (None, "own")])
+
+
 def test_no_rows(spark):
     assert simhash.find_near_copies(documents(spark, [])).isEmpty()

@@ -180,19 +180,29 @@ def find_near_copies(
 def drop_near_copies(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row of each component of `find_near_copies`, that with the smallest id, unchanged."""
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    key = F.struct(doc_id, F.xxhash64(text_or_empty()).alias("text_hash")).alias("key")
-    keepers = (
+    """One row of each component of `find_near_copies`, that with the smallest id, unchanged.
+
+    The verdicts are reached on ids and hashes alone. The texts then meet just the list of the rows
+    that go or repeat, in one join, so they are shuffled once at most.
+    """
+
+    def key(text_hash: Column) -> Column:
+        doc_id = F.col("doc_id").cast("long").alias("doc_id")
+        return F.struct(doc_id, text_hash.alias("text_hash")).alias("key")
+
+    stays = F.col("key") == F.struct("keeper.doc_id", "keeper.text_hash")
+    contested = materialize(
         _with_keepers(documents, shingle_words, max_distance)
-        .select(F.struct("keeper.doc_id", "keeper.text_hash").alias("key"))
-        .distinct()
-    )
-    place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return (
-        documents.select(F.struct("*").alias("document"), key)
-        .join(keepers, "key", "left_semi")
-        .withColumn("place", place)
-        .where(F.col("place") == 1)
-        .select("document.*")
+        .withColumn("key", key(F.col("text_hash")))
+        .groupBy("key", stays.alias("stays"))
+        .count()
+        .where(~F.col("stays") | (F.col("count") > 1))
+        .drop("count")
     )
+    rows = documents.select(F.struct("*").alias("document"), key(F.xxhash64(text_or_empty())))
+    kept = rows.join(contested, "key", "left_anti")
+    if not (repeated := contested.where("stays")).isEmpty():
+        place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+        repeats = rows.join(repeated, "key", "left_semi").withColumn("place", place)
+        kept = kept.unionByName(repeats.where(F.col("place") == 1).drop("place"))
+    return kept.select("document.*")
