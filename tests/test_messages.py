@@ -92,6 +92,26 @@ def test_deeply_nested_unknown_field_is_ignored(spark, tmp_path):
     assert [row["event_ts"] for row in rows_of(JOBS["payment_source_stream"](spark, data))] == [1]
 
 
+def test_unknown_fields_may_have_names_of_any_length(spark, tmp_path):
+    long = "n" * 60_000
+    payloads = [
+        f'{{"{name}":{value},"order_id":"{long}","event_ts":1}}'
+        for name in (long, "😀" * 30_000, '\\"' * 60_000, long + "\\x", "\t" * 60_000)
+        for value in ("1", "NaN", f'{{"{long}" :2}}', '0,"event_ts":"","event_id":1.50')
+    ]
+    records = [message(text) for text in payloads]
+    decoded = JOBS["payment_source_stream"](spark, deliver(tmp_path, payment_messages=records))
+    assert decoded.count() == 3 * 3
+    assert_same_rows(rows_of(decoded), plain_json.events_in(records, "payment", "message_id"))
+
+
+def test_text_field_with_an_endless_name_inside_is_refused_not_changed(spark, tmp_path):
+    payload = '{"event_ts":1,"order_id":{"' + "n" * 60_000 + '":1}}'
+    data = deliver(tmp_path, payment_messages=[message(payload)])
+    [logged] = rows_of(JOBS["processing_error_log"](spark, data))
+    assert (logged["error_kind"], logged["payload"]) == ("SERIALIZATION_ERROR", payload)
+
+
 def test_error_log_holds_all_other_messages(spark, topics):
     expected = [
         {

@@ -22,12 +22,33 @@ _STANDARD = {
     "columnNameOfCorruptRecord": _FLAW,
 }
 
+# No option lifts the parser's limit of 50,000 units for a name, and a character may take two.
+_LONGEST_NAME = 24_000
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often the body mentions it."""
     return F.transform(F.array(value), body)[0]
 
 
+def stand_in(text: Column) -> Column:
+    """A short mark that does not occur in `text`, because it holds the text's own hash."""
+    return F.concat(F.lit("#"), F.xxhash64(text), F.lit("#"))
+
+
+def shorten_names(text: Column) -> Column:
+    """Put `stand_in(text)` in place of each name that is too long for the parser.
+
+    The text stays as valid or invalid as it was.
+    """
+    short_string = rf'"(?:[^"\\]|\\.){{0,{_LONGEST_NAME}}}+"'
+    string_value = r'"(?:[^"\\]++|\\.)*+"(?!\s*+:)'
+    valid_string = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+    up_to_long_name = rf'\G((?:[^"]++|{short_string}|{string_value})*+){valid_string}'
+    shortened = F.regexp_replace(text, up_to_long_name, F.format_string('$1"%s"', stand_in(text)))
+    return F.when(F.octet_length(text) > _LONGEST_NAME, shortened).otherwise(text)
+
+
 def parse_object(text: Column, shape: StructType | MapType) -> Column:
     """Parse a JSON object into `struct<value: shape, is_exact: boolean>`.
 
@@ -60,7 +81,7 @@ def parse_as_written(text: Column, names: list[str]) -> Column:
     Spark would pass a fraction through a double. So each one is put between two marks and into
     quotes before parsing, and taken out of them afterwards.
     """
-    mark = F.concat(F.lit("#"), F.xxhash64(text), F.lit("#"))
+    mark = stand_in(text)
     up_to_fraction = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
     quoted = F.format_string('$1"%s$2%s"', mark, mark)
     marked = F.format_string('"?%s(.+?)%s"?', mark, mark)

@@ -25,18 +25,24 @@ def decode(messages: DataFrame, kind: str) -> DataFrame:
     `error_kind` is SERIALIZATION_ERROR unless the payload is exactly one standard JSON object
     whose number fields hold finite numbers of the declared types. Otherwise it is TIMESTAMP_ERROR
     if the event has no usable time, and null for a good message. Only bad ones keep `payload`.
+
+    Unknown fields may have names of any length. An object given to a text field is refused, rather
+    than changed, if one of its own names is too long for the parser.
     """
     schema = EVENT_SCHEMAS[kind]
-    payload = F.col("payload")
+    payload, readable = F.col("payload"), F.col("readable")
+    messages = messages.withColumn("readable", strict_json.shorten_names(payload))
     # Coming out of a generator, the parse is not copied into the filters that follow.
-    parsed = messages.select("*", F.inline(F.array(strict_json.parse_object(payload, schema))))
+    parsed = messages.select("*", F.inline(F.array(strict_json.parse_object(readable, schema))))
     fields = {name: F.col("value")[name] for name in schema.names}
     texts = [field.name for field in schema if field.dataType == StringType()]
-    may_be_respelled = F.concat_ws("\n", *map(fields.get, texts)).rlike(_FRACTION_OR_NESTED)
-    as_written = F.when(may_be_respelled, strict_json.parse_as_written(payload, texts))
+    all_texts = F.concat_ws("\n", *map(fields.get, texts))
+    may_be_respelled = all_texts.rlike(_FRACTION_OR_NESTED)
+    as_written = F.when(may_be_respelled, strict_json.parse_as_written(readable, texts))
     fields |= {name: F.coalesce(F.col("written")[name], fields[name]) for name in texts}
     events = parsed.withColumn("written", F.explode(F.array(as_written))).withColumns(fields)
-    fits = F.col("is_exact") | _last_numbers_fit(payload, schema)
+    lost_a_name = (readable != payload) & all_texts.contains(strict_json.stand_in(payload))
+    fits = (F.col("is_exact") | _last_numbers_fit(readable, schema)) & ~lost_a_name
     error = first_that_applies(
         {
             "SERIALIZATION_ERROR": ~fits | has_non_finite_number(kind),
@@ -46,7 +52,7 @@ def decode(messages: DataFrame, kind: str) -> DataFrame:
     return (
         events.withColumn("error_kind", error)
         .withColumn("payload", F.when(F.col("error_kind").isNotNull(), payload))
-        .drop("value", "is_exact", "written")
+        .drop("readable", "value", "is_exact", "written")
     )
 
 
