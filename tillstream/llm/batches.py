@@ -40,6 +40,12 @@ def chunk_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> list[slice]:
     return [slice(*run) for run in pairwise([*cuts, len(texts)])]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_chunks(
     batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -47,6 +53,7 @@ def text_chunks(
     for batch in batches:
         for run in chunk_slices(batch["text"], limit):
             yield batch[run]
+    release_memory()
 
 
 def gather_ids(

@@ -38,9 +38,9 @@ _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
-    """Have texts sent to Python 8 MB at a time, unless the session has chosen a size itself."""
+    """Have texts sent to Python 2 MB at a time, unless the session has chosen a size itself."""
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, "8m")
+        spark.conf.set(_ARROW_BATCH_SETTING, "2m")
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:

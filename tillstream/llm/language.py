@@ -29,6 +29,9 @@ FILTER_CELLS = 2**20
 _ORDERS = range(2, 5)
 _PROBES = 3
 
+# While texts are scored, their n-grams take some thirty times their size.
+_SCORED_BYTES = 2**19
+
 # A filter holds the n-grams with at least this share of the language's, hence 500,000 at most.
 _MIN_SHARE = 2e-6
 
@@ -171,7 +174,8 @@ def fit_filters(
 def _prediction(filters: LanguageFilters) -> Column:
     @F.arrow_udf("lang_pred string, score double, has_letters boolean")
     def predict(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([filters.predict(texts[run]) for run in chunk_slices(texts)])
+        runs = chunk_slices(texts, _SCORED_BYTES)
+        return pa.concat_arrays([filters.predict(texts[run]) for run in runs])
 
     return predict(text_or_empty())
 

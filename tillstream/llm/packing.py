@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import TOKEN_ID, as_binary, id_and_text, text_chunks
+from tillstream.llm.batches import TOKEN_ID, as_binary, id_and_text, release_memory, text_chunks
 from tillstream.llm.tokenizing import TextEncoder
 from tillstream.operators import kernels
 
@@ -140,6 +140,8 @@ def _cut_documents(
                 "ids": as_binary(ids, np.append(bounds[owner] + start, len(ids))),
             }
         )
+    del encoder
+    release_memory()
 
 
 def _pack_pool(pool: pa.Table, tiers: Sequence[int], step_sequences: int) -> pa.Table:
@@ -194,7 +196,9 @@ def pack(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def pack_pool(pieces: pa.Table) -> pa.Table:
-        return _pack_pool(pieces, tiers, step_sequences)
+        packed = _pack_pool(pieces, tiers, step_sequences)
+        release_memory()
+        return packed
 
     return (
         texts.mapInArrow(partial(_cut_documents, definition, separator_id, max(tiers)), _PIECES)
