@@ -60,6 +60,14 @@ def test_clusters_of_unequal_norms_need_few_cells_despite_a_crowd(spark):
     assert depth < np.count_nonzero(index.cell_sizes) / 3
 
 
+def test_only_the_first_copies_of_a_vector_are_searched(spark):
+    given = vectors(spark, [*((n, [1.0, 1.0]) for n in range(500)), (500, [2.0, 2.0])])
+    index = multi_index.build_index(given)
+    assert multi_index.contenders(index, 3).cell_sizes.sum() == 4 + 1
+    found = multi_index.search(index, given.where("vec_id IN (1, 400, 500)"), 3).collect()
+    assert [row.vec_id for row in sorted(found)] == [500, 0, 2, 500, 0, 1, 0, 1, 2]
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (2, [2.0]), (3, [-1.0, 0.0]), (3, [-1.0, 0.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]

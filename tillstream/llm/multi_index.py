@@ -120,6 +120,14 @@ class MultiIndex:
     entries: DataFrame
 
 
+def _stored(codebooks: Codebooks, entries: DataFrame) -> MultiIndex:
+    entries = materialize(entries)
+    counts = entries.groupBy("cell").count().toArrow()
+    cell_sizes = np.zeros(len(codebooks.first) * len(codebooks.second), np.int64)
+    cell_sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+    return MultiIndex(codebooks, cell_sizes, entries)
+
+
 def _sample(vectors: DataFrame, rows: int) -> pa.Table:
     return vectors.orderBy(F.xxhash64("vec_id")).limit(rows).toArrow()
 
@@ -139,11 +147,18 @@ def build_index(vectors: DataFrame, training_vectors: int = TRAINING_VECTORS) ->
     def cell(embeddings: pa.Array) -> pa.Array:
         return pa.array(codebooks.cells(_matrix(embeddings, codebooks.width)))
 
-    entries = materialize(rows.withColumn("cell", cell("embedding")))
-    counts = entries.groupBy("cell").count().toArrow()
-    cell_sizes = np.zeros(len(codebooks.first) * len(codebooks.second), np.int64)
-    cell_sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-    return MultiIndex(codebooks, cell_sizes, entries)
+    return _stored(codebooks, rows.withColumn("cell", cell("embedding")))
+
+
+def contenders(index: MultiIndex, k: int) -> MultiIndex:
+    """The entries that can be among the `k` nearest of any query.
+
+    Ties go to the smaller id, so of equal vectors only the first `k` can be found, and one more in
+    place of the query's own. A query thus does the same work however large a group of copies is.
+    """
+    place = F.row_number().over(Window.partitionBy("cell", "embedding").orderBy("vec_id"))
+    placed = index.entries.withColumn("place", place)
+    return _stored(index.codebooks, placed.where(F.col("place") <= k + 1).drop("place"))
 
 
 def _rerank(k: int, width: int, entries: pa.Table, queries: pa.Table) -> pa.Table:
@@ -263,7 +278,7 @@ def search(
     A task holds about `block_rows` entries and as many queries, however crowded or popular a cell.
     """
     spark, codebooks = queries.sparkSession, index.codebooks
-    queries = materialize(usable_vectors(queries))
+    index, queries = contenders(index, k), materialize(usable_vectors(queries))
     depth = measure_depth(index, _sample(queries, tuning_queries), k, target_recall)
 
     def spread_over(count: Column) -> Column:
