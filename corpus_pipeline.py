@@ -4,11 +4,15 @@ Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before
 last return the columns that they were given, extra ones included, and no rows give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import exact_dedup, jobs, language, pii, simhash
-from tillstream.sources.workspace import materialize
+from tillstream.sources.filesystem import Location
+from tillstream.sources.workspace import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +62,45 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in `sf_dir`, each reading the Parquet of the one before."""
-    docs = jobs.read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def _folder_for(spark: SparkSession, sf_dir: str, output_dir: str) -> Location:
+    """The output folder, which is tied to the path and size of the documents at its first use."""
+    folder, documents = Location(spark, output_dir), Location(spark, f"{sf_dir}/documents.parquet")
+    record, source = folder / "_source.json", {"path": documents.path, "bytes": documents.size()}
+    if not record.exists():
+        record.write_json(source)
+    elif record.read_json() != source:
+        raise ValueError(f"{folder} was made from other documents; write to a new folder")
+    return folder
+
+
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in `sf_dir`, each reading the Parquet of the one before.
+
+    In `output_dir`, each stage's result stays under the stage's name, and a second run goes on
+    after the last finished stage. Without it, a result is freed as soon as the next is written.
+    """
+    is_scratch = output_dir is None
+    folder = scratch_folder(spark) if is_scratch else _folder_for(spark, sf_dir, output_dir)
+    docs, previous = jobs.read_table(spark, sf_dir), None
+    for name, stage in STAGES:
+        if not (result := folder / name).exists():
+            staged = result.beside("staged")
+            stage(spark, docs, sf_dir).write.parquet(staged.path)
+            staged.move_to(result)
+        if is_scratch and previous:
+            previous.discard()
+        docs, previous = spark.read.parquet(result.path), result
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="folder for the result of each stage")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus_pipeline").getOrCreate()
+    run(spark, arguments.data_dir, arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -51,6 +52,28 @@ def test_run_packs_the_redacted_texts(spark, tmp_path, vocabularies):
     assert np.frombuffer(packed, TOKEN_ID).tolist() == [*expected, 1]
 
 
+def test_run_goes_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
+    folders, table, calls = [str(tmp_path), str(tmp_path / "out")], "documents.parquet", []
+
+    def halve(spark, docs, sf_dir):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            return docs.withColumn("text", F.raise_error("made-up crash").cast("string"))
+        return docs.where(F.col("doc_id") < calls[-1] / 2)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", halve)])
+    documents(spark, ROWS[:4]).write.parquet(str(tmp_path / table))
+    with pytest.raises(Exception, match="made-up crash"):
+        corpus_pipeline.main(folders)
+    corpus_pipeline.main(folders)
+    assert values(corpus_pipeline.run(spark, *folders), "doc_id") == [0]
+    assert calls == [4, 2, 2]
+
+    documents(spark, ROWS[4:5]).write.parquet(str(tmp_path / table), mode="append")
+    with pytest.raises(ValueError, match="other documents"):
+        corpus_pipeline.run(spark, *folders)
+
+
 @pytest.mark.parametrize(("rows", "kept"), [([], set()), (ODD_ROWS, {None, -9, 5, 6, 7, 8, 2**62})])
 def test_odd_rows_and_no_rows(spark, rows, kept):
     *_, docs, pieces = stage_results(spark, documents(spark, rows, lang=[str(n) for n, _ in rows]))
