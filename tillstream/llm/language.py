@@ -28,6 +28,7 @@ FILTER_CELLS = 2**20
 
 _ORDERS = range(2, 5)
 _PROBES = 3
+_STRIPE_CELLS = 2**13
 
 # While texts are scored, their n-grams take some thirty times their size.
 _SCORED_BYTES = 2**19
@@ -129,6 +130,34 @@ def _typical_ngrams(examples: DataFrame) -> DataFrame:
     )
 
 
+def _bloom_filters(typical: DataFrame, languages: int, cells: int) -> np.ndarray:
+    """A row of `cells` packed bits for each language.
+
+    The filters are filled together, a stripe of cells at a time. Cells are hashes, so all stripes
+    are equal work, however few the languages and however unequal their numbers of n-grams.
+    """
+    width = min(cells, _STRIPE_CELLS)
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for cell in _cells(batch["ngram"].to_numpy().view(np.uint64), cells):
+                yield pa.record_batch(
+                    {"language": batch["language"], "stripe": cell // width, "place": cell % width}
+                )
+
+    def fill_stripe(hits: pa.Table) -> pa.Table:
+        bits = np.zeros((languages, width), bool)
+        bits[hits["language"].to_numpy(), hits["place"].to_numpy()] = True
+        return pa.table({"stripe": hits["stripe"][:1], "bits": [np.packbits(bits).tobytes()]})
+
+    located = typical.mapInArrow(locate, "language int, stripe long, place long")
+    stripes = located.groupBy("stripe").applyInArrow(fill_stripe, "stripe long, bits binary")
+    filters = np.zeros((languages, cells // width, width // 8), np.uint8)
+    for stripe, bits in stripes.collect():
+        filters[:, stripe] = np.frombuffer(bits, np.uint8).reshape(languages, -1)
+    return filters.reshape(languages, cells // 8)
+
+
 def fit_filters(
     labelled: DataFrame,
     documents_per_language: int = DOCUMENTS_PER_LANGUAGE,
@@ -152,22 +181,14 @@ def fit_filters(
         .select("language", "text")
         .distinct()
     )
-
-    def fill_filter(typical: pa.Table) -> pa.Table:
-        bits = np.zeros(cells, bool)
-        for cell in _cells(typical["ngram"].to_numpy().view(np.uint64), cells):
-            bits[cell] = True
-        packed = np.packbits(bits).tobytes()
-        return pa.table({"language": typical["language"][:1], "bits": [packed]})
-
-    by_language = _typical_ngrams(examples).groupBy("language")
-    filters = sorted(by_language.applyInArrow(fill_filter, "language int, bits binary").collect())
-    masks, filled = np.zeros((cells, (len(filters) + 7) // 8), np.uint8), []
-    for n, row in enumerate(filters):
-        bits = np.unpackbits(np.frombuffer(row.bits, np.uint8))
+    filters = _bloom_filters(_typical_ngrams(examples), len(sizes), cells)
+    learned = np.flatnonzero(filters.any(axis=1))
+    masks, filled = np.zeros((cells, (len(learned) + 7) // 8), np.uint8), []
+    for n, language in enumerate(learned):
+        bits = np.unpackbits(filters[language])
         masks[:, n // 8] |= bits << n % 8
         filled.append(bits.mean())
-    languages = [sizes["lang"][row.language].as_py() for row in filters]
+    languages = sizes["lang"].take(learned).to_pylist()
     return LanguageFilters(languages, masks, np.array(filled) ** _PROBES)
 
 
