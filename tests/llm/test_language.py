@@ -1,3 +1,4 @@
+import tracemalloc
 from statistics import fmean
 
 import pyarrow as pa
@@ -57,7 +58,23 @@ def test_shares_are_corrected_for_crowded_filters(labelled):
     crowded = language.fit_filters(labelled, cells=4096)
     foreign = prose(1, 20_000, " ".join(map(chr, range(0x4E00, 0x4F00))))
     assert crowded.false_positive_rates.max() > 0.5
-    assert abs(crowded.shares(split_words(pa.array([foreign])))).max() < 0.05
+    assert abs(crowded.shares(crowded.popcounts(split_words(pa.array([foreign]))))).max() < 0.05
+
+
+@pytest.mark.parametrize("stretch_bytes", [0, 5, 1000])
+def test_predictions_do_not_depend_on_where_texts_are_cut(filters, stretch_bytes):
+    texts = pa.array([text or "" for _, text in ODD_ROWS])
+    assert filters.predict(texts, stretch_bytes) == filters.predict(texts, texts.nbytes)
+
+
+def test_a_very_long_text_takes_few_times_its_size(filters):
+    texts = pa.array([f"{prose(3, 1000)} " * 2000])
+    tracemalloc.start()
+    found = filters.predict(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found[0]["lang_pred"].as_py() == "l9"
+    assert peak < 4 * texts.nbytes
 
 
 def test_odd_rows_are_judged_by_their_letters(spark, filters, spread_thin):

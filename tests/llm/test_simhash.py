@@ -12,10 +12,11 @@ from tests.support import rows_of
 from tillstream.llm import jobs, simhash
 
 
-def plain_fingerprint(text: str | None) -> int:
+def plain_fingerprint(text: str | None, length: int = 4) -> int:
     lowered = re.sub("[A-Z]", lambda match: match[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
-    shingles = [" ".join(words[at : at + 4]) for at in range(max(len(words) - 3, bool(words)))]
+    starts = range(max(len(words) + 1 - length, bool(words)))
+    shingles = [" ".join(words[at : at + length]) for at in starts]
     hashes = [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles]
     bits = np.array(hashes, np.uint64)[:, None] >> np.arange(64, dtype=np.uint64) & 1
     return sum(1 << bit for bit, votes in enumerate(bits.sum(axis=0)) if votes > len(hashes) / 2)
@@ -46,6 +47,14 @@ def brute_force(rows) -> Counter:
     return Counter((doc_id, value, smallest(value)) for doc_id, value in printed)
 
 
+@pytest.mark.parametrize("length", [1, 4, 5])
+@pytest.mark.parametrize("stretch_bytes", [0, 7, 300])
+def test_fingerprints_do_not_depend_on_where_texts_are_cut(length, stretch_bytes):
+    for text in [*(text or "" for _, text in ODD_ROWS[:-1]), "a b c", "a  b   c d ", prose(2, 700)]:
+        found = simhash.fingerprint(text.encode(), length, stretch_bytes)
+        assert found % 2**64 == plain_fingerprint(text, length)
+
+
 @pytest.mark.parametrize(("distance", "posting_size"), [(4, 16), (1, 1024), (7, 1024)])
 def test_links_connect_what_all_pairs_connect(spark, distance, posting_size):
     draw, values = random.Random(distance), {0, 2**63, 2**64 - 1}

@@ -1,5 +1,6 @@
 """Bringing documents to Python tasks as Arrow data, a bounded amount of text at a time."""
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -10,10 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2**21
+STRETCH_BYTES = 2**18
 
 # Token ids travel in binary columns, as training code maps them: `np.frombuffer(ids, TOKEN_ID)`.
 TOKEN_ID = np.dtype("<u4")
 
+_BLANK = re.compile(rb"\s")
+
 
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -40,6 +44,18 @@ def chunk_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> list[slice]:
     return [slice(*run) for run in pairwise([*cuts, len(texts)])]
 
 
+def cut_at_blanks(text: bytes, limit: int = STRETCH_BYTES) -> Iterator[bytes]:
+    """One or more stretches of a text, each ending at the first ASCII blank after `limit` bytes.
+
+    Words stay whole, so whatever adds up over words can be taken a stretch at a time.
+    """
+    start = 0
+    while blank := _BLANK.search(text, start + limit):
+        yield text[start : blank.end()]
+        start = blank.end()
+    yield text[start:]
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. A worker outlives its task, and would keep its peak."""
     pa.default_memory_pool().release_unused()

@@ -15,7 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import bounds_of, chunk_slices, text_chunks, text_or_empty
+from tillstream.llm.batches import (
+    STRETCH_BYTES,
+    bounds_of,
+    chunk_slices,
+    cut_at_blanks,
+    text_chunks,
+    text_or_empty,
+)
 from tillstream.llm.words import ROLL, Words, mix, split_words
 from tillstream.sources.workspace import materialize
 
@@ -40,6 +47,12 @@ _MIN_SHARE = 2e-6
 _FOREIGN_RATIO = 8
 
 
+def _stretches(texts: pa.Array, limit: int = STRETCH_BYTES) -> pa.ListArray:
+    """Each text in parts of about `limit` bytes. No n-gram is lost, as none spans two words."""
+    parts = [list(cut_at_blanks(text, limit)) for text in texts.cast(pa.binary()).to_pylist()]
+    return pa.array(parts, pa.list_(pa.string()))
+
+
 def _ngrams(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order: the n-gram hashes of the distinct words, and how many each word has.
 
@@ -73,27 +86,33 @@ class LanguageFilters(NamedTuple):
     masks: np.ndarray
     false_positive_rates: np.ndarray
 
-    def shares(self, words: Words) -> np.ndarray:
-        """For each text and language, the estimated share of n-grams truly in the language."""
-        hits = np.zeros((len(self.languages), len(words.limits) - 1), np.int32)
-        ngram_counts = 0
+    def popcounts(self, words: Words) -> np.ndarray:
+        """For each text, how many of its n-grams each filter holds, and last how many it has."""
+        hits = np.zeros((len(self.languages) + 1, len(words.limits) - 1), np.int32)
         for ngrams, counts in _ngrams(words):
             probed = [self.masks.take(cell, axis=0) for cell in _cells(ngrams, len(self.masks))]
             found, bounds = np.bitwise_and.reduce(probed), bounds_of(counts)
             for n in range(len(self.languages)):
                 hits[n] += _sums(found[:, n // 8] >> n % 8 & 1, bounds)
-            ngram_counts += counts
-        popcounts = np.column_stack([_sums(row[words.codes], words.bounds) for row in hits])
-        tested = np.maximum(_sums(ngram_counts[words.codes], words.bounds), 1)
-        observed, chance = popcounts / tested[:, None], self.false_positive_rates
+            hits[-1] += counts
+        return np.column_stack([_sums(row[words.codes], words.bounds) for row in hits])
+
+    def shares(self, popcounts: np.ndarray) -> np.ndarray:
+        """For each text and language, the estimated share of n-grams truly in the language."""
+        observed = popcounts[:, :-1] / np.maximum(popcounts[:, -1:], 1)
+        chance = self.false_positive_rates
         return (observed - chance) / np.maximum(1 - chance, 1e-9)
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        words = split_words(texts)
-        has_letters = np.diff(words.bounds) > 0
+    def predict(self, texts: pa.Array, stretch_bytes: int = STRETCH_BYTES) -> pa.StructArray:
+        """Judge whole texts. Counting `stretch_bytes` at a time only bounds the memory."""
+        stretches = _stretches(texts, stretch_bytes)
+        runs = (stretches.values[run] for run in chunk_slices(stretches.values, _SCORED_BYTES))
+        by_stretch = np.vstack([self.popcounts(split_words(run)) for run in runs])
+        popcounts = np.add.reduceat(by_stretch, stretches.offsets.to_numpy()[:-1])
+        has_letters = popcounts[:, -1] > 0
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            shares = self.shares(words)[has_letters]
+            shares = self.shares(popcounts[has_letters])
             best[has_letters], score[has_letters] = shares.argmax(axis=1), shares.max(axis=1)
         predicted = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays(
@@ -101,16 +120,22 @@ class LanguageFilters(NamedTuple):
         )
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, Words]]:
     for chunk in text_chunks(batches):
         for language in chunk["language"].unique():
-            words = split_words(chunk["text"].filter(pc.equal(chunk["language"], language)))
-            uses = np.bincount(words.codes, minlength=len(words.limits) - 1)
-            for ngrams, counts in _ngrams(words):
-                found = pa.array(ngrams.view(np.int64)).dictionary_encode()
-                total = np.bincount(found.indices, np.repeat(uses, counts)).astype(np.int64)
-                label = pa.repeat(language, len(total))
-                yield pa.record_batch({"language": label, "ngram": found.dictionary, "uses": total})
+            texts = _stretches(chunk["text"].filter(pc.equal(chunk["language"], language))).values
+            for run in chunk_slices(texts):
+                yield language, split_words(texts[run])
+
+
+def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for language, words in _labelled_words(batches):
+        uses = np.bincount(words.codes, minlength=len(words.limits) - 1)
+        for ngrams, counts in _ngrams(words):
+            found = pa.array(ngrams.view(np.int64)).dictionary_encode()
+            total = np.bincount(found.indices, np.repeat(uses, counts)).astype(np.int64)
+            label = pa.repeat(language, len(total))
+            yield pa.record_batch({"language": label, "ngram": found.dictionary, "uses": total})
 
 
 def _typical_ngrams(examples: DataFrame) -> DataFrame:
@@ -195,8 +220,7 @@ def fit_filters(
 def _prediction(filters: LanguageFilters) -> Column:
     @F.arrow_udf("lang_pred string, score double, has_letters boolean")
     def predict(texts: pa.Array) -> pa.Array:
-        runs = chunk_slices(texts, _SCORED_BYTES)
-        return pa.concat_arrays([filters.predict(texts[run]) for run in runs])
+        return filters.predict(texts)
 
     return predict(text_or_empty())
 

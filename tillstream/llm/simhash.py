@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import id_and_text, text_or_empty
+from tillstream.llm.batches import STRETCH_BYTES, cut_at_blanks, id_and_text, text_or_empty
 from tillstream.operators import kernels
 from tillstream.operators.graph import connected_components
 from tillstream.operators.groups import splittable_join
@@ -34,20 +34,34 @@ _PAIRS_TESTED_IN_JOIN = 64
 _LINKS_AT_ONCE = 2**18
 
 
-def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
+def _margins(words: list[bytes], shingle_words: int) -> np.ndarray:
+    """For each bit, how many more of the shingles' hashes have it set than not."""
+    shingles = map(b" ".join, zip(*(words[shift:] for shift in range(shingle_words))))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8")
+    # Each bit becomes a byte. Up to 255 shingles add up eight such bytes at a time, without carry.
+    lanes = np.unpackbits(hashes.view(np.uint8)).view(np.uint64).reshape(-1, 8)
+    votes = np.add.reduceat(lanes, np.arange(0, len(lanes), 255)).view(np.uint8)
+    return 2 * votes.sum(axis=0, dtype=np.int64) - len(hashes)
+
+
+def fingerprint(
+    text: bytes, shingle_words: int = SHINGLE_WORDS, stretch_bytes: int = STRETCH_BYTES
+) -> int:
     """The majority vote of the shingles' XXH64 hashes, bit by bit, as a signed 64-bit integer.
 
     Words lie between ASCII white space, with A-Z in lower case. Repeated shingles vote again, and
     a tie gives 0. A text shorter than a shingle is one shingle; without words the result is 0.
+    Votes are counted `stretch_bytes` at a time, which bounds the memory and changes no result.
     """
-    words = text.lower().split()
-    shifted = (words[shift:] for shift in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-    # Each bit becomes a byte. Up to 255 shingles add up eight such bytes at a time, without carry.
-    lanes = np.unpackbits(hashes.view(np.uint8)).view(np.uint64).reshape(-1, 8)
-    votes = np.add.reduceat(lanes, np.arange(0, len(lanes), 255)).view(np.uint8).sum(axis=0)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
+    margins, words, is_short = 0, [], True
+    for stretch in cut_at_blanks(text, stretch_bytes):
+        unfinished, words = words[max(0, len(words) + 1 - shingle_words) :], stretch.lower().split()
+        words[:0] = unfinished
+        margins += _margins(words, shingle_words)
+        is_short &= len(words) < shingle_words
+    if is_short:
+        margins = _margins(words, len(words))
+    return int.from_bytes(np.packbits(margins > 0).tobytes(), "little", signed=True)
 
 
 def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
