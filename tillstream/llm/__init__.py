@@ -2,7 +2,8 @@
 
 Documents are DataFrames with an integer `doc_id` and a `text`. Unless an operator says otherwise,
 a null text counts as empty, a null id is passed through, each of several repeated rows is treated
-on its own, other columns are ignored whatever their names, and no rows in give no rows out.
+on its own, other columns are ignored whatever their names, and no rows in give no rows out. Bytes
+that are not UTF-8 are read as the replacement character, U+FFFD.
 
 The package is sent to executors by value, so they need its dependencies but not this library.
 """

@@ -20,7 +20,8 @@ _BLANK = re.compile(rb"\s")
 
 
 def text_or_empty() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """The text, never null, and with U+FFFD for bytes that Spark accepts but Python cannot read."""
+    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
 def id_and_text(documents: DataFrame) -> DataFrame:

@@ -264,4 +264,4 @@ def redacted(text: Column, min_score: float = MIN_SCORE) -> Column:
         found = scan_texts(texts, _HINT, lambda one: _masked(one, _scan(one, min_score)), None)
         return pa.array(found, pa.string())
 
-    return F.coalesce(changed(text), text)
+    return F.coalesce(changed(F.make_valid_utf8(text)), text)
