@@ -15,6 +15,7 @@ from tests.support import (
     assert_same_rows,
     checkout,
     deliver,
+    instant,
     payment,
     rows_of,
     sql_rows,
@@ -22,8 +23,11 @@ from tests.support import (
     values,
 )
 from tillstream.jobs import JOBS
+from tillstream.models import anomalies
 from tillstream.models.training import DEFAULT_HOLDOUT_FROM_MS as CUT
 from tillstream.models.training import load_model
+from tillstream.operators.outcomes import summarize_outcomes
+from tillstream.plans.history import History
 from tillstream.sources.filesystem import Location
 from tillstream.sources.tables import ResultTable
 
@@ -197,6 +201,62 @@ def test_total_outages_are_flagged_and_a_stray_date_opens_none(spark, tmp_path):
     assert flagged == [(T0 + at, "VOLUME_DROP") for at in silent]
 
 
+def busy_windows(*days: int) -> list[int]:
+    return [day * DAY + n * 5 * MINUTE for day in days for n in range(6)]
+
+
+def steady_orders(*days: int) -> list[tuple[str, int]]:
+    return [(f"{at}_{n}", at) for at in busy_windows(*days) for n in range(40)]
+
+
+def deliver_orders(folder, orders: list[tuple[str, int]], **changes) -> str:
+    return deliver(
+        folder,
+        checkout_events=[checkout(*order, **changes) for order in orders],
+        payment_events=[payment(*order, **changes) for order in orders],
+    )
+
+
+def drops_on(*days: int) -> list[tuple[int, str]]:
+    return [(T0 + at, "VOLUME_DROP") for at in busy_windows(*days)]
+
+
+def test_an_order_hot_in_both_feeds_hides_no_outage(spark, tmp_path):
+    hot_at = 6 * DAY + 12 * HOUR
+    data = deliver_orders(tmp_path, steady_orders(0, 1, 2, 4, 5, 6, 7) + [("hot", hot_at)] * 200)
+    flagged = values(JOBS["unusual_outcome_windows"](spark, data), "window_start", "finding")
+    assert flagged == [*drops_on(3), (T0 + hot_at, "VOLUME_SPIKE")]
+
+
+@pytest.mark.parametrize(
+    "arrival", [{}, {"received_at": instant(T0 + 500 * DAY)}, {"received_at": None}]
+)
+def test_near_silent_first_and_last_days_are_flagged(spark, tmp_path, arrival):
+    orders = [("first", 0), *steady_orders(1, 2, 3, 4, 5), ("last", 7 * DAY)]
+    data = deliver_orders(tmp_path, orders, **arrival)
+    flagged = values(JOBS["unusual_outcome_windows"](spark, data), "window_start", "finding")
+    assert flagged == drops_on(0, 6, 7)
+
+
+def test_busy_stray_dates_and_a_payment_after_midnight_open_no_outage(spark, tmp_path):
+    deliver_orders(tmp_path, steady_orders(0, 1, 2, 3))
+    deliver_orders(tmp_path, steady_orders(20 - T0 // DAY, -30, 30), received_at=instant(T0))
+    data = deliver(
+        tmp_path,
+        checkout_events=[checkout(at=4 * DAY - MINUTE)],
+        payment_events=[payment(at=4 * DAY + MINUTE)],
+    )
+    assert rows_of(JOBS["unusual_outcome_windows"](spark, data)) == []
+
+
+def test_outcome_table_without_arrival_times_is_examined_whole(spark, tmp_path):
+    orders = [*steady_orders(20 - T0 // DAY, 0, 1, 2, 3, 4), ("last", 5 * DAY)]
+    decisions = History(spark, deliver_orders(tmp_path, orders)).decisions()
+    windows = anomalies.count_windows(summarize_outcomes(decisions))
+    flagged = anomalies.flag_windows(windows, anomalies.learn_normal(windows))
+    assert values(flagged, "window_start", "finding") == drops_on(5)
+
+
 def test_forecast_learns_from_history_of_any_age(spark, tmp_path):
     long_ago = CUT - T0 - 400 * DAY
     data = deliver(

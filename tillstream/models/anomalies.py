@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.choices import first_that_applies
 from tillstream.functions.times import DAY_MS, MINUTE_MS, floor_to, local_date, local_time_of_day
-from tillstream.operators.decisions import NEXT_ACTIONS, READY
+from tillstream.operators.decisions import NEXT_ACTIONS, READY, decision_time
 from tillstream.operators.groups import sum_where
-from tillstream.operators.outcomes import summarize_outcomes
+from tillstream.operators.outcomes import outcome_sums
 from tillstream.plans.history import History
 from tillstream.policy import DEFAULT_POLICY, Policy
+from tillstream.schemas import EVENT_KINDS
 from tillstream.sources.tables import ResultTable
 from tillstream.sources.workspace import materialize, output_folder
 
@@ -21,8 +22,16 @@ _SLOT_MS = 30 * MINUTE_MS
 # A slot's mix of decisions starts from this many pairs' worth of its city's overall mix.
 _MIX_PRIOR_PAIRS = 50
 
-# A trading day has this share of a typical day's pairs. After a longer silence, a new era begins.
-_TRACE_SHARE = 0.02
+# Fewer orders than this, set apart before all other trade, are trials and do not open the shop.
+_OPENING_ORDERS = 8
+
+# Arrival confirms a date if it is no further from it than this, plus twice the usual distance.
+_ARRIVAL_SLACK_MS = 2 * DAY_MS
+
+# So many days in a row are real whenever they arrived. Times in seconds fill one in 1,000 days.
+_SURE_RUN_DAYS = 7
+
+# After a longer silence, a new era begins.
 _LONGEST_SILENCE_MS = 366 * DAY_MS
 
 
@@ -43,12 +52,27 @@ class Sensitivity:
     least_share_rise: float = 0.15
 
 
-def count_windows(outcomes: DataFrame) -> DataFrame:
+def count_windows(outcomes: DataFrame, *also: Column) -> DataFrame:
     """The outcome table with one row for each city and window, and a count for each decision."""
     return outcomes.groupBy("shipping_city", "window_start").agg(
         F.sum("order_count").alias("order_count"),
         *(sum_where(F.col("decision") == name, "order_count").alias(name) for name in _DECISIONS),
+        *also,
+    )
+
+
+def _windows_with_arrivals(decisions: DataFrame, policy: Policy) -> DataFrame:
+    """`count_windows` with the `orders` begun that day, and the least `delay` of any arrival."""
+    time = decision_time()
+    began_that_day = F.least("checkout_ts", "payment_ts") >= floor_to(time, DAY_MS)
+    delays = [F.abs(F.unix_millis(f"{kind}_received_at") - time) for kind in EVENT_KINDS]
+    outcomes = outcome_sums(
+        decisions,
+        policy,
+        F.count_distinct(F.when(began_that_day, F.col("order_id"))).alias("orders"),
+        F.min(F.least(*delays)).alias("delay"),
     )
+    return count_windows(outcomes, F.sum("orders").alias("orders"), F.min("delay").alias("delay"))
 
 
 def _slot(policy: Policy) -> Column:
@@ -60,25 +84,52 @@ def _day(policy: Policy) -> Column:
     return local_date(F.col("window_start"), policy.time_zone).alias("day")
 
 
+def _trading_days(windows: DataFrame) -> DataFrame:
+    """The `day_start` and `first` window of every day with real orders since the shop opened.
+
+    Days in a row stand or fall together, however thin or busy. They are stray, like times sent in
+    the wrong unit, if they are few and arrival confirms none of them. The usual distance of arrival
+    is a median over days, so a hot day cannot move it and a history that was loaded late is kept.
+    Windows without arrival times, such as those of the live table, count as arriving now.
+    """
+    start, day, orders, delay = map(F.col, ["window_start", "day_start", "orders", "delay"])
+    if "delay" not in windows.columns:
+        windows = windows.withColumns({"orders": F.col("order_count"), "delay": F.lit(None)})
+    age = F.abs(F.unix_millis(F.current_timestamp()) - start)
+    days = windows.groupBy(floor_to(start, DAY_MS).alias("day_start")).agg(
+        F.min(start).alias("first"),
+        F.sum(orders).alias("orders"),
+        F.min(F.coalesce(delay, age)).alias("delay"),
+    )
+    # These windows see one row for each day.
+    all_days, run = Window.partitionBy(F.lit(0)), Window.partitionBy("run")
+    median = F.percentile_approx(F.when(orders >= _OPENING_ORDERS, delay), 0.5).over(all_days)
+    usual = F.coalesce(median, F.min(delay).over(all_days))
+    is_real = F.bool_or("is_confirmed").over(run) | (F.count("*").over(run) >= _SURE_RUN_DAYS)
+    opening = F.min(F.when(F.col("could_open"), day)).over(all_days)
+    return (
+        days.where(orders > 0)
+        .withColumn("run", day - F.row_number().over(all_days.orderBy(day)).cast("long") * DAY_MS)
+        .withColumn("is_confirmed", delay <= 2 * usual + _ARRIVAL_SLACK_MS)
+        .withColumns({"is_real": is_real, "could_open": F.sum(orders).over(run) >= _OPENING_ORDERS})
+        .where("is_real")
+        .withColumn("opening", F.coalesce(opening, day))
+        .where(day >= F.col("opening"))
+        .select(day, "first")
+    )
+
+
 def _observed_period(windows: DataFrame, policy: Policy) -> DataFrame:
     """Every window from the shop's first decision to the end of its last day, silent ones too.
 
-    Days with a mere trace of traffic, such as those of times sent in the wrong unit, do not stretch
-    the period, and windows that have not ended yet are not part of it.
+    Neither stray dates nor pairs that are completed just after the last midnight stretch the
+    period, and windows that have not ended yet are not part of it.
     """
-    start, pairs, day = F.col("window_start"), F.col("pairs").cast("double"), F.col("day_start")
-    # These windows see one row for each day.
-    all_days, in_order = Window.partitionBy(F.lit(0)), Window.partitionBy(F.lit(0)).orderBy(day)
-    typical = F.sum(pairs * pairs).over(all_days) / F.sum(pairs).over(all_days)
-    previous = F.lag(day).over(in_order)
+    start, day = F.col("window_start"), F.col("day_start")
+    previous = F.lag(day).over(Window.partitionBy(F.lit(0)).orderBy(day))
     goes_on = day - previous <= _LONGEST_SILENCE_MS
-    trading = (
-        windows.groupBy(floor_to(start, DAY_MS).alias("day_start"))
-        .agg(F.sum("order_count").alias("pairs"), F.min(start).alias("first"))
-        .withColumn("typical", typical)
-        .where(pairs >= _TRACE_SHARE * F.col("typical"))
-        .withColumn("since", F.when(goes_on, previous + DAY_MS).otherwise(F.col("first")))
-    )
+    since = F.when(goes_on, previous + DAY_MS).otherwise(F.col("first"))
+    trading = _trading_days(windows).withColumn("since", since)
     first = floor_to(F.col("since") + policy.window_ms - 1, policy.window_ms)
     span = F.sequence(first, day + DAY_MS - 1, F.lit(policy.window_ms))
     return (
@@ -92,24 +143,26 @@ def learn_normal(windows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     """Per city and half-hour `slot` of the day: the `expected_count` and each decision's share.
 
     Given three days or more, the volume leaves out the slot's busiest day, so that one spike does
-    not become part of what is normal.
+    not become part of what is normal. Pairs outside the observed period add nothing to it.
     """
-    exposure = (
-        _observed_period(windows, policy)
-        .groupBy("slot")
-        .agg(F.count("*").alias("open_windows"), F.count_distinct("day").alias("open_days"))
+    period = _observed_period(windows, policy)
+    exposure = period.groupBy("slot").agg(
+        F.count("*").alias("open_windows"), F.count_distinct("day").alias("open_days")
     )
-    sums = [F.sum(name).alias(name) for name in ["order_count", *_DECISIONS]]
+    sums = [F.sum(name).alias(name) for name in ["order_count", "volume", *_DECISIONS]]
     slots = (
-        windows.groupBy("shipping_city", _slot(policy), _day(policy))
+        windows.join(period.select("window_start", F.lit(1).alias("open")), "window_start", "left")
+        .withColumn("volume", F.col("order_count") * F.coalesce("open", F.lit(0)))
+        .groupBy("shipping_city", _slot(policy), _day(policy))
         .agg(*sums)
         .groupBy("shipping_city", "slot")
-        .agg(*sums, F.max("order_count").alias("busiest_day"))
+        .agg(*sums, F.max("volume").alias("busiest_day"))
         .join(exposure, "slot")
     )
     total, days, open_windows = F.col("order_count"), F.col("open_days"), F.col("open_windows")
-    # One pair stands in for the day left out, which keeps the rate above zero.
-    trimmed = (total - F.col("busiest_day") + 1) / (open_windows * (days - 1) / days)
+    # One pair stands in for what is left out, which keeps the rate above zero.
+    trimmed = (F.col("volume") - F.col("busiest_day") + 1) / (open_windows * (days - 1) / days)
+    untrimmed = F.greatest("volume", F.lit(1)) / open_windows
     city = Window.partitionBy("shipping_city")
 
     def share(name: str) -> Column:
@@ -119,7 +172,7 @@ def learn_normal(windows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     return slots.select(
         "shipping_city",
         "slot",
-        F.when(days >= 3, trimmed).otherwise(total / open_windows).alias("expected_count"),
+        F.when(days >= 3, trimmed).otherwise(untrimmed).alias("expected_count"),
         *(share(name).alias(f"{name}_share") for name in _DECISIONS),
     )
 
@@ -203,7 +256,7 @@ def unusual_outcome_windows(
 
     What was learned is stored in `normal_outcomes`; `flag_windows` can apply it to the live table.
     """
-    outcomes = summarize_outcomes(History(spark, data_dir, policy).decisions(), policy)
-    windows = materialize(count_windows(outcomes))
+    decisions = History(spark, data_dir, policy).decisions()
+    windows = materialize(_windows_with_arrivals(decisions, policy))
     table = ResultTable(output_folder(spark, output_dir) / "normal_outcomes")
     return flag_windows(windows, table.replace(learn_normal(windows, policy)), policy, sensitivity)
