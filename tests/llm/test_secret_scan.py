@@ -147,6 +147,27 @@ def test_candidates_are_reported_only_if_they_parse(spark):
     assert found == [[(kind, text)] for text, kind in secrets.items()] + [[]] * len(harmless)
 
 
+def test_the_shortest_findings_are_found_when_encoded(spark):
+    # Made up for the test, like all credentials here.
+    shortest, access_key = "token=madeup", "AKIA" + "MADEUP00" * 2
+    secrets = [
+        *map(in_base64, [shortest, access_key, "password=madeup22", in_base64(shortest)]),
+        in_base64(access_key).rstrip("="),
+        f"{in_base64(access_key)[:16]}\n{in_base64(access_key)[16:]}",
+        shortest.encode().hex().upper(),
+        shortest.encode().hex(":"),
+    ]
+    harmless = [in_base64("token=short"), in_base64("nothing to see"), "internationalization"]
+    expected = [[("encoded_secret", text)] for text in secrets] + [[]] * len(harmless)
+    assert confirmed(spark, [f"é😀 {text} and so on" for text in secrets + harmless]) == expected
+
+
+def test_a_harmless_line_before_a_secret_does_not_hide_it(spark):
+    secrets = [in_base64("token=" + "madeup" * n) for n in (1, 6, 30)]
+    texts = [f"{'x' * width}\n{text}" for width in (17, 41) for text in secrets]
+    assert confirmed(spark, texts) == [[("encoded_secret", text)] for text in secrets] * 2
+
+
 def test_long_runs_take_linear_time(spark):
     parts = ["a", "ey", "eyJ.", "30", "30:", "-----BEGIN KEY-----", "token ", "AKIA", "-"]
     assert confirmed(spark, [part * 100_000 + " token" for part in parts]) == [[]] * len(parts)

@@ -32,17 +32,21 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]++)-----((?:[^-]++|-(?!----))*+)-----END \1-----")
 _LINE_BREAK = re.compile(r"[\r\n]|\\+[rn]")
 _TOKEN = re.compile(r"(?<![\w-])(e[wy][\w-]++)\.[\w-]*+\.([\w-]{43,}+)", re.ASCII)
+
+# The shortest finding, "token=" with six characters, takes 16 digits in base64 and 12 pairs in hex.
 _ENCODED = re.compile(
     r"[\w+/-]{77,}+={0,2}"
-    r"|([\w+/-]{40,}+(?:\r?\n[\w+/-]{40,}+)*+)(\r?\n(?:[\w+/=-]{2})++(?![\w+/-]))?={0,2}"
-    r"|[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){31,}+",
+    r"|([\w+/-]{40,}+(?:\r?\n[\w+/-]{40,}+)*+|[\w+/-]{16,}+(?:\r?\n[\w+/-]{16,39}+(?![\w+/-]))*+)"
+    r"(\r?\n(?:[\w+/=-]{2})++(?![\w+/-]))?={0,2}"
+    r"|[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){11,}+",
     re.ASCII,
 )
+_ENCODED_LINE = re.compile(r"[\w+/-]{16,}+={0,2}", re.ASCII)
 _MOST_LAYERS = 3
 
 # Every text with a finding holds a match of this.
 _HINT = (
-    r"(?i:password|passwd|secret|token|api_?key)|AKIA|-----BEGIN|[A-Za-z0-9+/_-]{40}|[0-9a-f]{24}"
+    r"(?i:password|passwd|secret|token|api_?key)|AKIA|-----BEGIN|[A-Za-z0-9+/_-]{16}"
     r"|(:[0-9A-Fa-f]{2}){8}"
 )
 
@@ -87,12 +91,18 @@ def _kind_of(data: bytes, layer: int) -> str | None:
 
 
 def _encoded_spans(text: str, start: int, end: int, layer: int) -> Iterator[Span]:
-    for match in _ENCODED.finditer(text, start, end):
+    while match := _ENCODED.search(text, start, end):
         # After wrapped lines, a short one may be the end of the data or the text's next word.
         for stop in [match.end(), match.end(1)] if match[2] else [match.end()]:
             if kind := _kind_of(_decoded(text[match.start() : stop]), layer):
                 yield kind, match.start(), stop
                 break
+        # Lines that hold nothing together may each be encoded by themselves.
+        if not kind and "\n" in (match[1] or ""):
+            for line in _ENCODED_LINE.finditer(text, match.start(), stop):
+                if kind := _kind_of(_decoded(line[0]), layer):
+                    yield kind, *line.span()
+        start = stop
 
 
 def _spans(text: str, layer: int = 0) -> Iterator[Span]:
