@@ -3,9 +3,10 @@ from statistics import fmean
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_ROWS, documents, prose
-from tests.support import rows_of, stored_rows
+from tests.support import rows_of, stored_rows, values
 from tillstream.llm import jobs, language
 from tillstream.llm.words import split_words
 
@@ -48,6 +49,29 @@ def test_job_is_right_on_held_out_documents(spark, corpus):
     assert all(language.MIN_SCORE <= row["score"] <= 1 for row in found)
 
 
+def test_an_unlearned_language_in_the_same_alphabet_is_dropped(spark, corpus):
+    docs = jobs.read_table(spark, corpus)
+    is_held_out, is_learned = F.col("doc_id") % 3 == 0, F.col("lang") != "es"
+    learned = language.fit_filters(docs.where(is_learned & ~is_held_out))
+    kept = language.keep_known_languages(docs, learned)
+    assert kept.where(is_learned).count() == docs.where(is_learned).count()
+    assert kept.where(~is_learned).count() < 0.02 * docs.where(~is_learned).count()
+
+
+def test_a_text_that_mixes_learned_languages_stays(spark, filters):
+    mixed = " ".join(prose(7, 20, syllables) for syllables in SYLLABLES.values())
+    assert language.keep_known_languages(documents(spark, [(1, mixed)]), filters).count() == 1
+
+
+def test_a_language_with_few_recurring_ngrams_stays(spark):
+    # A made-up language of a hundred signs, in which most long n-grams of a new text are new too.
+    signs = " ".join(map(chr, range(0x4E00, 0x4E64)))
+    rows = [(n, prose(n, 300, signs)) for n in range(30)]
+    given = documents(spark, rows, lang=["xx"] * 20 + [None] * 10)
+    kept = language.keep_known_languages(given, language.fit_filters(given))
+    assert values(kept, "doc_id") == list(range(30))
+
+
 def test_every_language_is_recognised(spark, filters):
     rows = [(n, prose(999, 6, syllables).upper()) for n, syllables in enumerate(SYLLABLES.values())]
     found = language.identify_languages(documents(spark, rows), filters).collect()

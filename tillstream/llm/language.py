@@ -29,6 +29,13 @@ from tillstream.sources.workspace import materialize
 UNDETERMINED = "und"
 MIN_SCORE = 0.1
 
+# A text is in a language if it reaches this part of the language's usual share of long n-grams.
+# Of held-out texts 99% reach over 0.9 of it; those of unlearned languages typically 0.2 to 0.4.
+_PART_OF_USUAL = 0.5
+
+# A text that mixes languages has at least this share of its long n-grams in one or another.
+_MIXED_SHARE = 0.8
+
 DOCUMENTS_PER_LANGUAGE = 10_000
 MAX_LANGUAGES = 1024
 FILTER_CELLS = 2**20
@@ -37,6 +44,9 @@ _ORDERS = range(2, 5)
 _PROBES = 3
 _STRIPE_CELLS = 2**13
 
+# Languages with one alphabet share most bigrams, so these cannot tell that a language is unknown.
+_LONG_ORDERS = range(3, 5)
+
 # While texts are scored, their n-grams take some thirty times their size.
 _SCORED_BYTES = 2**19
 
@@ -53,7 +63,7 @@ def _stretches(texts: pa.Array, limit: int = STRETCH_BYTES) -> pa.ListArray:
     return pa.array(parts, pa.list_(pa.string()))
 
 
-def _ngrams(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _ngrams(words: Words, orders: range = _ORDERS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order: the n-gram hashes of the distinct words, and how many each word has.
 
     A word counts with a blank on either side, so that its beginning and end are told apart.
@@ -63,8 +73,9 @@ def _ngrams(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for order in _ORDERS:
         rolled = rolled[:-1] * ROLL + padded[order - 1 :]
         in_one_word = in_one_word[:-1] & ((padded[order - 2 : -1] != 0) | (order == 2))
-        counts = np.maximum(np.diff(words.limits) + 3 - order, 0)
-        yield rolled[in_one_word] * ROLL + np.uint64(order), counts
+        if order in orders:
+            counts = np.maximum(np.diff(words.limits) + 3 - order, 0)
+            yield rolled[in_one_word] * ROLL + np.uint64(order), counts
 
 
 def _cells(ngrams: np.ndarray, cells: int) -> Iterator[np.ndarray]:
@@ -79,45 +90,68 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(bounds_of(values)[bounds])
 
 
+def _beyond_chance(hits: np.ndarray, tries: np.ndarray, chance: np.ndarray | float) -> np.ndarray:
+    return (hits / np.maximum(tries, 1) - chance) / np.maximum(1 - chance, 1e-9)
+
+
 class LanguageFilters(NamedTuple):
-    """`masks` has a row for each cell, in which bit `n` belongs to `languages[n]`."""
+    """`masks` has a row for each cell, in which bit `n` belongs to `languages[n]`.
+
+    `usual_shares` says how much of a new text's long n-grams its own language's filter holds.
+    """
 
     languages: list[str]
     masks: np.ndarray
     false_positive_rates: np.ndarray
+    usual_shares: np.ndarray
 
-    def popcounts(self, words: Words) -> np.ndarray:
-        """For each text, how many of its n-grams each filter holds, and last how many it has."""
-        hits = np.zeros((len(self.languages) + 1, len(words.limits) - 1), np.int32)
-        for ngrams, counts in _ngrams(words):
+    def popcounts(self, words: Words, orders: range = _ORDERS) -> np.ndarray:
+        """For each text, how many of its n-grams each filter holds, then any, and last all it has."""
+        hits = np.zeros((len(self.languages) + 2, len(words.limits) - 1), np.int32)
+        for ngrams, counts in _ngrams(words, orders):
             probed = [self.masks.take(cell, axis=0) for cell in _cells(ngrams, len(self.masks))]
             found, bounds = np.bitwise_and.reduce(probed), bounds_of(counts)
             for n in range(len(self.languages)):
                 hits[n] += _sums(found[:, n // 8] >> n % 8 & 1, bounds)
+            hits[-2] += _sums(found.any(axis=1), bounds)
             hits[-1] += counts
         return np.column_stack([_sums(row[words.codes], words.bounds) for row in hits])
 
     def shares(self, popcounts: np.ndarray) -> np.ndarray:
         """For each text and language, the estimated share of n-grams truly in the language."""
-        observed = popcounts[:, :-1] / np.maximum(popcounts[:, -1:], 1)
-        chance = self.false_positive_rates
-        return (observed - chance) / np.maximum(1 - chance, 1e-9)
+        return _beyond_chance(popcounts[:, :-2], popcounts[:, -1:], self.false_positive_rates)
 
-    def predict(self, texts: pa.Array, stretch_bytes: int = STRETCH_BYTES) -> pa.StructArray:
-        """Judge whole texts. Counting `stretch_bytes` at a time only bounds the memory."""
+    def joint_shares(self, popcounts: np.ndarray) -> np.ndarray:
+        """For each text, the estimated share of n-grams truly in any of the languages."""
+        chance = 1 - np.prod(1 - self.false_positive_rates)
+        return _beyond_chance(popcounts[:, -2], popcounts[:, -1], chance)
+
+    def _count(self, texts: pa.Array, stretch_bytes: int, orders: range) -> np.ndarray:
         stretches = _stretches(texts, stretch_bytes)
         runs = (stretches.values[run] for run in chunk_slices(stretches.values, _SCORED_BYTES))
-        by_stretch = np.vstack([self.popcounts(split_words(run)) for run in runs])
-        popcounts = np.add.reduceat(by_stretch, stretches.offsets.to_numpy()[:-1])
+        by_stretch = np.vstack([self.popcounts(split_words(run), orders) for run in runs])
+        return np.add.reduceat(by_stretch, stretches.offsets.to_numpy()[:-1])
+
+    def knows(self, texts: pa.Array, min_score: float = MIN_SCORE) -> np.ndarray:
+        """Whether each text is in one of the languages or mixes them, by its long n-grams."""
+        popcounts = self._count(texts, STRETCH_BYTES, _LONG_ORDERS)
+        # Two standard errors of doubt, so that one name or key does not remove a short text.
+        doubt = np.maximum(popcounts[:, -1:], 1) ** -0.5
+        least = np.maximum((_PART_OF_USUAL - doubt) * self.usual_shares, min_score)
+        in_one = (self.shares(popcounts) >= least).any(axis=1)
+        is_mixed = self.joint_shares(popcounts) >= max(_MIXED_SHARE, min_score)
+        return (popcounts[:, -1] > 0) & (in_one | is_mixed | (not self.languages))
+
+    def predict(self, texts: pa.Array, stretch_bytes: int = STRETCH_BYTES) -> pa.StructArray:
+        """Judge whole texts. Counting `stretch_bytes` at a time only bounds the memory."""
+        popcounts = self._count(texts, stretch_bytes, _ORDERS)
         has_letters = popcounts[:, -1] > 0
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
             shares = self.shares(popcounts[has_letters])
             best[has_letters], score[has_letters] = shares.argmax(axis=1), shares.max(axis=1)
         predicted = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays(
-            [predicted, score.clip(0, 1), has_letters], ["lang_pred", "score", "has_letters"]
-        )
+        return pa.StructArray.from_arrays([predicted, score.clip(0, 1)], ["lang_pred", "score"])
 
 
 def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, Words]]:
@@ -131,27 +165,37 @@ def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scal
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for language, words in _labelled_words(batches):
         uses = np.bincount(words.codes, minlength=len(words.limits) - 1)
-        for ngrams, counts in _ngrams(words):
+        for order, (ngrams, counts) in zip(_ORDERS, _ngrams(words)):
             found = pa.array(ngrams.view(np.int64)).dictionary_encode()
             total = np.bincount(found.indices, np.repeat(uses, counts)).astype(np.int64)
-            label = pa.repeat(language, len(total))
-            yield pa.record_batch({"language": label, "ngram": found.dictionary, "uses": total})
+            label, is_long = (pa.repeat(x, len(total)) for x in (language, order in _LONG_ORDERS))
+            yield pa.record_batch(
+                {"language": label, "ngram": found.dictionary, "is_long": is_long, "uses": total}
+            )
 
 
 def _typical_ngrams(examples: DataFrame) -> DataFrame:
+    """Each language's n-grams, with what each adds to its `usual_share`.
+
+    One that was seen just once adds nothing, as it would be unknown had its text been held out.
+    """
     counts = materialize(
-        examples.mapInArrow(_count_ngrams, "language int, ngram long, uses long")
-        .groupBy("language", "ngram")
+        examples.mapInArrow(_count_ngrams, "language int, ngram long, is_long boolean, uses long")
+        .groupBy("language", "ngram", "is_long")
         .agg(F.sum("uses").alias("uses"))
     )
-    totals = counts.groupBy("language").agg(F.sum("uses").alias("total"))
+    long_uses = F.when(F.col("is_long"), F.col("uses")).otherwise(0)
+    totals = counts.groupBy("language").agg(
+        F.sum("uses").alias("total"), F.sum(long_uses).alias("long_total")
+    )
+    usual_share = F.when(long_uses > 1, long_uses / F.col("long_total")).otherwise(0.0)
     share = F.col("uses") / F.col("total")
     return (
         counts.join(F.broadcast(totals), "language")
         .where(share >= _MIN_SHARE)
         .withColumn("highest", F.max(share).over(Window.partitionBy("ngram")))
         .where(share * _FOREIGN_RATIO >= F.col("highest"))
-        .select("language", "ngram")
+        .select("language", "ngram", usual_share.alias("usual_share"))
     )
 
 
@@ -206,7 +250,9 @@ def fit_filters(
         .select("language", "text")
         .distinct()
     )
-    filters = _bloom_filters(_typical_ngrams(examples), len(sizes), cells)
+    typical = _typical_ngrams(examples)
+    filters = _bloom_filters(typical, len(sizes), cells)
+    usual = dict(typical.groupBy("language").sum("usual_share").collect())
     learned = np.flatnonzero(filters.any(axis=1))
     masks, filled = np.zeros((cells, (len(learned) + 7) // 8), np.uint8), []
     for n, language in enumerate(learned):
@@ -214,11 +260,12 @@ def fit_filters(
         masks[:, n // 8] |= bits << n % 8
         filled.append(bits.mean())
     languages = sizes["lang"].take(learned).to_pylist()
-    return LanguageFilters(languages, masks, np.array(filled) ** _PROBES)
+    usual_shares = np.array([usual[language] for language in learned])
+    return LanguageFilters(languages, masks, np.array(filled) ** _PROBES, usual_shares)
 
 
 def _prediction(filters: LanguageFilters) -> Column:
-    @F.arrow_udf("lang_pred string, score double, has_letters boolean")
+    @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         return filters.predict(texts)
 
@@ -239,11 +286,15 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 def keep_known_languages(
     documents: DataFrame, filters: LanguageFilters, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows whose text has letters and reaches `min_score` in a language, unchanged.
+    """The rows whose text has letters and is in the learned languages, unchanged.
 
+    Judged by its 3- and 4-grams, a text must reach half the share that is usual in some language,
+    less if it is short, or four fifths in all languages together; and always `min_score`.
     If no language was learned there is nothing to judge by, and every text with a letter stays.
     """
-    least = min_score if filters.languages else 0.0
-    judged = documents.select(F.struct("*").alias("document"), _prediction(filters).alias("found"))
-    is_known = F.col("found.has_letters") & (F.col("found.score") >= least)
-    return judged.where(is_known).select("document.*")
+
+    @F.arrow_udf("boolean")
+    def is_known(texts: pa.Array) -> pa.Array:
+        return pa.array(filters.knows(texts, min_score))
+
+    return documents.where(is_known(text_or_empty()))
