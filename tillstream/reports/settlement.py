@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.choices import first_that_applies
-from tillstream.functions.money import exact_difference, exact_sum
+from tillstream.functions.money import (
+    added_subtotals,
+    digits_of,
+    exact_difference,
+    exact_sum,
+    magnitude,
+    subtotal,
+)
 from tillstream.operators.decisions import verdict
 from tillstream.operators.groups import stack
 from tillstream.operators.matching import match_in_order
@@ -16,6 +23,18 @@ from tillstream.policy import DEFAULT_POLICY, Policy
 from tillstream.schemas import BRIEF_DECISION_COLUMNS
 
 
+def _charges(payments: DataFrame) -> DataFrame:
+    """Per order, currency and magnitude, the number of distinct payments and their subtotal."""
+    digits = F.col("digits")
+    return (
+        payments.groupBy("order_id", "currency", "payment_id")
+        .agg(digits_of(F.max("amount")).alias("digits"))
+        .groupBy("order_id", "currency", magnitude(digits))
+        .agg(F.count("*").alias("charges"), subtotal(digits).alias("charged"))
+        .select("order_id", "currency", "charges", "charged")
+    )
+
+
 def double_charges(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -29,21 +48,27 @@ def double_charges(
         events.withColumn("order_id", F.struct("order_id", "currency"))
         for events in (history.checkouts(), history.payments().where(has_status(AUTHORIZED)))
     )
-    dues = paired(checkouts, payments, policy).selectExpr("order_id.*", "expected_amount AS due")
-    charges = (
-        paired(payments, checkouts, policy)
-        .groupBy("order_id.order_id", "currency", "payment_id")
-        .agg(F.max("amount").alias("charged"))
+    # Grouped first, so that no task holds both the sorts of this join and the totals below.
+    dues = (
+        paired(checkouts, payments, policy)
+        .groupBy("order_id.order_id", "currency")
+        .agg(F.max("expected_amount").alias("due"))
+    )
+    charges = _charges(
+        paired(payments, checkouts, policy).select("order_id.*", "payment_id", "amount")
     )
-    excess = exact_difference(F.col("charged"), F.max("due"))
+    count = F.coalesce(F.sum("charges"), F.lit(0))
+    charged = exact_sum(F.col("charged"), added_subtotals)
+    excess = exact_difference(F.col("charged"), F.max("due"), added_subtotals)
+    # Spelling out an exact total is slow, so it is done only for the orders that are reported.
     return (
         stack([dues, charges])
         .groupBy("order_id", "currency")
         .agg(
-            F.count("charged").alias("charge_count"),
-            exact_sum(F.col("charged")).alias("charged_amount"),
+            count.alias("charge_count"),
+            F.when(count > 1, charged).alias("charged_amount"),
             F.max("due").alias("expected_amount"),
-            F.greatest(excess, F.lit(0.0)).alias("excess_amount"),
+            F.greatest(F.when(count > 1, excess), F.lit(0.0)).alias("excess_amount"),
         )
         .where(F.col("charge_count") > 1)
     )
@@ -51,11 +76,7 @@ def double_charges(
 
 def settle_orders(checkouts: DataFrame, payments: DataFrame, tolerance: float) -> DataFrame:
     """Per order and currency, the distinct authorized payments less the newest checkout's total."""
-    charges = (
-        payments.where(has_status(AUTHORIZED))
-        .groupBy("order_id", "currency", "payment_id")
-        .agg(F.max("amount").alias("charged"))
-    )
+    charges = _charges(payments.where(has_status(AUTHORIZED)))
     dues = checkouts.select(
         "order_id", "currency", F.struct("event_ts", "expected_amount").alias("checkout")
     )
@@ -67,8 +88,8 @@ def settle_orders(checkouts: DataFrame, payments: DataFrame, tolerance: float) -
         .groupBy("order_id", "currency")
         .agg(
             due.alias("due_amount"),
-            exact_sum(F.col("charged")).alias("authorized_amount"),
-            exact_difference(F.col("charged"), due).alias("balance"),
+            exact_sum(F.col("charged"), added_subtotals).alias("authorized_amount"),
+            exact_difference(F.col("charged"), due, added_subtotals).alias("balance"),
         )
         .withColumn("balance_state", first_that_applies(states, "SETTLED"))
     )
